@@ -1,0 +1,119 @@
+"""How saved models behave on stored reviews and on live requests."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.numbers import finite, share
+from starsift.functions.ratings import sentiment
+from starsift.functions.tokens import text_terms
+from starsift.models.linear import TextModel
+from starsift.operators.joins import Lookup, attach_all, group_lookups
+from starsift.operators.metrics import absolute_error
+from starsift.operators.quality import labelled, with_text
+from starsift.runtime import spread
+
+CONFIDENCE_BANDS = 10
+
+_COMPARISON_SCHEMA = (
+    "model_name string, review_count bigint, "
+    "accuracy double, mean_abs_error double, avg_confidence double"
+)
+
+
+def compare_models(reviews: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
+    """Accuracy, mean error and mean confidence of each model, from one pass over the reviews."""
+    if not models:
+        return reviews.sparkSession.createDataFrame([], _COMPARISON_SCHEMA)
+
+    def summary(name: str, answer: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("model_name"),
+            F.count("*").alias("review_count"),
+            share(answer["label"] == F.col("rating")).alias("accuracy"),
+            F.avg(absolute_error(F.col("rating"), answer["label"])).alias("mean_abs_error"),
+            F.avg(answer["confidence"]).alias("avg_confidence"),
+        )
+
+    answers = F.array(*(model.predict(F.col("reviewtext")) for model in models.values()))
+    summaries = [summary(name, F.col("answers")[index]) for index, name in enumerate(models)]
+    scored = labelled(reviews).select("rating", answers.alias("answers"))
+    return scored.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def confidence_calibration(reviews: DataFrame, model: TextModel) -> DataFrame:
+    """Mean confidence beside accuracy, for each tenth of the confidence range."""
+    band = F.floor(F.col("answer.confidence") * CONFIDENCE_BANDS).cast("int")
+    return (
+        _scored(labelled(reviews), model)
+        .groupBy(F.least(band, F.lit(CONFIDENCE_BANDS - 1)).alias("band"))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.avg("answer.confidence").alias("avg_confidence"),
+            share(F.col("answer.label") == F.col("rating")).alias("accuracy"),
+        )
+    )
+
+
+def rating_text_mismatch(reviews: DataFrame, model: TextModel, min_gap: int = 2) -> DataFrame:
+    """Reviews whose text reads ``min_gap`` or more stars off, beside their item's mean stars."""
+    item_mean = F.avg(finite(F.col("overall"))).alias("asin_overall_avg")
+    mismatches = (
+        _scored(labelled(spread(reviews, "review_id")), model)
+        .select("review_id", "asin", "rating", "answer.*")
+        .withColumnRenamed("label", "predicted_rating")
+        .where(absolute_error(F.col("rating"), F.col("predicted_rating")) >= min_gap)
+    )
+    return attach_all(mismatches, group_lookups(reviews, {"asin": [item_mean]}), "review_id")
+
+
+def item_sentiment_rollup(reviews: DataFrame, model: TextModel) -> DataFrame:
+    """Per item, how positive its reviews read, how positive their stars are, and the agreement."""
+    by_text, by_stars = F.col("answer.label") == 1, sentiment(F.col("overall")) == 1
+    return (
+        _scored(with_text(reviews).where(F.col("asin").isNotNull()), model)
+        .groupBy("asin")
+        .agg(
+            F.count("*").alias("review_count"),
+            share(by_text).alias("text_positive_share"),
+            share(by_stars).alias("stars_positive_share"),
+            share(by_text == by_stars).alias("agreement"),
+        )
+    )
+
+
+def vocabulary_coverage(
+    requests: DataFrame, terms: DataFrame, stop_words: Sequence[str]
+) -> DataFrame:
+    """Per day, how many of the requests' tokens occur in the ``term`` column of ``terms``.
+
+    Each task reduces its tokens to one row of counts per request, so no text is shuffled to
+    drop redeliveries: equal copies add up to a multiple that is divided out again.
+    """
+    vocabulary = Lookup.of(terms.select("term", F.lit(True).alias("is_known")), "term")
+    tokens = requests.where(F.col("text") != "").select(
+        "request_id",
+        F.col("received_at").cast("date").alias("request_date"),
+        F.posexplode_outer(text_terms(F.col("text"), stop_words, 1)).alias("position", "term"),
+    )
+    deliveries = F.count_if(F.coalesce("position", F.lit(0)) == 0)
+    counts = (
+        vocabulary.attach_to(tokens, "request_id")
+        .groupBy("request_id", "request_date")
+        .agg(
+            (F.count("term") / deliveries).cast("bigint").alias("tokens"),
+            (F.count("is_known") / deliveries).cast("bigint").alias("known"),
+        )
+    )
+    return counts.groupBy("request_date").agg(
+        F.count("*").alias("requests"),
+        F.sum("tokens").alias("tokens"),
+        F.sum("known").alias("known_tokens"),
+        F.try_divide(F.sum("known"), F.sum("tokens")).alias("coverage"),
+        F.count_if(F.col("known") == 0).alias("blind_requests"),
+    )
+
+
+def _scored(reviews: DataFrame, model: TextModel) -> DataFrame:
+    return reviews.withColumn("answer", model.predict(F.col("reviewtext")))

@@ -1,0 +1,64 @@
+"""The best unread items for every reader, exactly and without scoring all pairs."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starsift.models.offsets import OffsetModel
+from starsift.operators.joins import Lookup
+from starsift.operators.ranking import with_place
+
+
+def recommend_items(reviews: DataFrame, model: OffsetModel, count: int = 10) -> DataFrame:
+    """``reviewerid, place, asin, predicted_rating`` for each reader's ``count`` best unread items.
+
+    The model orders the items alike for every reader, so the answer is the first gaps that
+    a reader's own reviews leave in one shared ranking. Finding them takes work in proportion
+    to the reviews, where scoring would take readers times items. Any review, rated or not,
+    marks its item as read.
+    """
+    shelf = model.quality().withColumn("shelf", F.lit(0))
+    ranking = with_place(shelf, "shelf", [F.desc("quality"), F.asc("asin")])
+    by_item = Lookup.of(ranking.select("asin", "quality", F.col("place").alias("rank")), "asin")
+    by_rank = Lookup(by_item.table, "rank", by_item.size_bytes)
+
+    readings = reviews.dropna(subset="reviewerid").select("review_id", "reviewerid", "asin")
+    picks = _first_gaps(by_item.attach_to(readings, "review_id"), count)
+    with_reader = picks.join(model.leniency(), "reviewerid", "left")
+    return (
+        by_rank.attach_to(with_reader, "reviewerid", like=picks)
+        .where(F.col("asin").isNotNull())
+        .select("reviewerid", "place", "asin", model.stars().alias("predicted_rating"))
+    )
+
+
+def _first_gaps(readings: DataFrame, count: int) -> DataFrame:
+    """The ``count`` lowest ranks, from 1, that each reader has not read.
+
+    Ranks are grouped into pages of ``count``, so that no group grows with a reader's reviews.
+    An untouched page alone fills the list, and the first one is page 0 or follows a touched
+    page, so no other page needs looking at.
+    """
+    page = F.floor((F.col("rank") - 1) / count)
+    no_rank = F.lit(None).cast("bigint").alias("rank")
+    visits = F.array(
+        F.struct(page.alias("page"), "rank"),
+        F.struct((page + 1).alias("page"), no_rank),
+        F.struct(F.lit(0).cast("bigint").alias("page"), no_rank),
+    )
+    on_page = F.sequence(F.col("page") * count + 1, (F.col("page") + 1) * count)
+    open_pages = (
+        readings.select("reviewerid", F.inline(visits))
+        .where(F.col("page").isNotNull())
+        .groupBy("reviewerid", "page")
+        .agg(F.collect_set("rank").alias("read"))
+        .where(F.size("read") < count)
+        .withColumn("nth", F.row_number().over(Window.partitionBy("reviewerid").orderBy("page")))
+        .where(F.col("nth") <= count)
+    )
+    gaps = F.sort_array(F.flatten(F.collect_list(F.array_except(on_page, "read"))))
+    return (
+        open_pages.groupBy("reviewerid")
+        .agg(F.slice(gaps, 1, count).alias("ranks"))
+        .select("reviewerid", F.posexplode("ranks").alias("place", "rank"))
+        .withColumn("place", F.col("place") + 1)
+    )

@@ -1,0 +1,52 @@
+"""Answering rating requests with a linear text model."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.models.linear import TextModel
+
+MAX_BATCH_TEXTS = 100
+
+
+def with_answer(rows: DataFrame, model: TextModel, text: Column) -> DataFrame:
+    """Add the predicted ``rating`` and its ``confidence``, both null where the text is."""
+    return rows.withColumn("answer", model.predict(text)).select(
+        *rows.columns, F.col("answer.label").cast("double").alias("rating"), "answer.confidence"
+    )
+
+
+def answer_requests(requests: DataFrame, model: TextModel) -> DataFrame:
+    """Replace each request's ``text`` by ``rating, confidence, error``, in a table or a stream.
+
+    A missing or empty text is rejected rather than scored.
+    """
+    text = F.col("text")
+    error = F.when(text.isNull(), "missing_text").when(text == "", "empty_text")
+    answers = with_answer(requests, model, F.when(text != "", text))
+    return answers.withColumn("error", error).drop("text")
+
+
+def answer_once(requests: DataFrame, model: TextModel) -> DataFrame:
+    """``request_id, rating, confidence``, once per request however often it was delivered.
+
+    Redeliveries get equal answers, so they are dropped after scoring: the shuffle then carries
+    three numbers per request instead of its text.
+    """
+    return answer_requests(requests.select("request_id", "text"), model).drop("error").distinct()
+
+
+def answer_batches(
+    batches: DataFrame, model: TextModel, max_texts: int = MAX_BATCH_TEXTS
+) -> DataFrame:
+    """One answer per text of each valid batch, in order, and one ``error`` row per other batch."""
+    texts = F.col("texts")
+    is_invalid = texts.isNull() | F.exists(texts, lambda text: text.isNull())
+    error = F.when(is_invalid, "invalid").when(F.size(texts) > max_texts, "too_many")
+    accepted_texts = F.when(F.col("error").isNull(), texts)
+    entries = (
+        batches.withColumn("error", error)
+        .select("batch_id", "error", F.posexplode_outer(accepted_texts).alias("position", "text"))
+        .where(F.col("error").isNotNull() | F.col("position").isNotNull())
+    )
+    answers = with_answer(entries, model, F.col("text"))
+    return answers.select("batch_id", "position", "rating", "confidence", "error").distinct()

@@ -1,0 +1,111 @@
+"""File access beside Spark's own readers: Hadoop's when planning a job, Arrow's inside tasks."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+# Hadoop connector schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_QUALIFIED_PATH = re.compile(r"([\w+.-]+):(?://([^/]*))?(/.*)", re.DOTALL)
+
+
+def join(folder: str, *parts: str) -> str:
+    """Join path parts with ``/``, whatever the file system."""
+    return posixpath.join(folder, *parts)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as an object of it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path`` with its scheme, which means the same on every machine."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its qualified path."""
+    filesystem, location = hadoop_path(spark, path)
+    filesystem.mkdirs(location)
+    return qualified(spark, path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    filesystem, location = hadoop_path(spark, pattern)
+    return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or any match of a glob pattern, exists."""
+    filesystem, location = hadoop_path(spark, path)
+    return bool(filesystem.globStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file."""
+    filesystem, location = hadoop_path(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small text file, or None if there is no such file."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def arrow_path(qualified_path: str) -> tuple[FileSystem, str]:
+    """Inside a task: the Arrow file system for a qualified path, and the path within it."""
+    scheme, authority, path = _QUALIFIED_PATH.fullmatch(qualified_path).groups("")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+
+
+def open_file(qualified_path: str) -> pa.NativeFile:
+    """Inside a task: open a file for random access."""
+    filesystem, path = arrow_path(qualified_path)
+    return filesystem.open_input_file(path)
+
+
+@contextmanager
+def create_atomically(filesystem: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Inside a task: write a file that appears under ``path`` only once it is complete.
+
+    The draft is hidden from Spark's listings and private to the attempt, so retried and
+    speculative tasks cannot disturb each other.
+    """
+    own_draft = join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+    stream = filesystem.open_output_stream(own_draft, compression=None)
+    try:
+        with stream:
+            yield stream
+        filesystem.move(own_draft, path)
+    except BaseException:
+        filesystem.delete_file(own_draft)
+        raise
