@@ -1,7 +1,8 @@
-"""Fitting logistic regressions with MLlib.
+"""Fitting logistic regressions.
 
 Penalties are stated against the summed log loss, as ``1 / c`` times half the squared weights
-(L2) or the absolute weights (L1), on features as they are given. Intercepts are free.
+(L2) or the absolute weights (L1), on features as they are given. Intercepts are free. MLlib
+fits the L1 models; :mod:`starsift.models.ridge` explains why it does not fit the L2 ones.
 """
 
 import math
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from starsift.errors import InputError
 from starsift.functions.numbers import finite
 from starsift.models.linear import ONE_VS_REST, SOFTMAX, Classifier
-from starsift.runtime import checkpoint, collect_bounded, map_concurrently, partitions_for
+from starsift.models.ridge import RidgeProblem, to_blocks
+from starsift.models.sums import FAN_IN
+from starsift.runtime import cached, checkpoint, collect_bounded, map_concurrently, partitions_for
 
 MAX_CLASSES = 1_000
 
 # Every iteration is a Spark job, so its tasks should be neither trivially small nor too large.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 11_000, 2_000_000
-_GRADIENTS_PER_MERGE = 64
+_MIN_RIDGE_TASK_ROWS, _MIN_MLLIB_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 11_000, 2_000_000
+# The relative gain below which a fit stops: over twenty iterations for L1, over the next for L2.
+_L1_TOLERANCE, _L2_TOLERANCE = 1e-4, 1e-5
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,6 @@ class Objective:
     balanced: bool = False
     c: float = 1.0
     max_iter: int = 1_000
-    tolerance: float = 1e-4
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,6 @@ class TrainingSet:
     rows: DataFrame
     class_sizes: Mapping[int, int]
     width: int
-    partitions: int
 
     @classmethod
     def of(cls, rows: DataFrame, features: Column, label: Column, width: int) -> "TrainingSet":
@@ -55,83 +57,82 @@ class TrainingSet:
         """
         examples = checkpoint(rows.select(features.alias("features"), label.alias("class")))
         sizes = collect_bounded(examples.groupBy("class").count(), MAX_CLASSES, "The set of labels")
-        class_sizes = dict(zip(*sizes.to_pydict().values()))
-        if not class_sizes or None in class_sizes:
+        if not sizes.num_rows or sizes["class"].null_count:
             raise InputError("Training needs at least one row, and a label on every row")
-        total = sum(class_sizes.values())
-        partitions = partitions_for(rows.sparkSession, total, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
-        return cls(examples.coalesce(partitions), class_sizes, width, partitions)
+        return cls(examples, dict(zip(*sizes.sort_by("class").to_pydict().values())), width)
 
     @property
     def classes(self) -> list[int]:
         """The classes that occur, in ascending order."""
-        return sorted(self.class_sizes)
-
-    @property
-    def size(self) -> int:
-        """The number of rows."""
-        return sum(self.class_sizes.values())
+        return list(self.class_sizes)
 
     def class_index(self) -> Column:
-        """A row's class as its position in :attr:`classes`, which is what MLlib expects."""
+        """A row's class as its position in :attr:`classes`."""
         return (F.array_position(F.lit(self.classes), F.col("class")) - 1).cast("int")
 
+    def fit(self, objective: Objective) -> Classifier:
+        """The classifier that minimises ``objective`` over all rows."""
+        if len(self.classes) == 1:
+            kind, layer = SOFTMAX, np.zeros((self.width + 1, 1))
+        elif objective.penalty == "l1" and self.width:
+            kind, layer = ONE_VS_REST, self._fit_l1(objective)
+        else:
+            kind, layer = SOFTMAX, self._fit_l2(objective, pin_first=False)
+        return Classifier(kind, self.classes, layer[0], layer[1:])
+
+    def fit_binary(self, objective: Objective) -> Classifier:
+        """An L2 model of class 1 against class 0, whose own score stays at zero."""
+        if self.classes == [0, 1]:
+            layer = self._fit_l2(objective, pin_first=True)
+        else:
+            # No finite model is best here; the absent class is credited with half a row.
+            layer = np.zeros((self.width + 1, 2))
+            layer[0, 1] = math.log(self.class_sizes.get(1, 0.5) / self.class_sizes.get(0, 0.5))
+        return Classifier(SOFTMAX, [0, 1], layer[0], layer[1:])
+
     def regress(
         self, target: Column, weight: Column | float = 1.0, **params: object
     ) -> LogisticRegressionModel:
         """Run MLlib's estimator, with a gradient tree deep enough for the number of tasks."""
-        depth = max(2, math.ceil(math.log(self.partitions, _GRADIENTS_PER_MERGE)))
+        tasks = self._tasks(_MIN_MLLIB_TASK_ROWS)
+        depth = max(2, math.ceil(math.log(tasks, FAN_IN)))
         estimator = LogisticRegression(weightCol="weight", aggregationDepth=depth, **params)
         columns = {"label": target.cast("double"), "weight": F.lit(weight)}
-        return estimator.fit(self.rows.withColumns(columns))
-
-    def fit(self, objective: Objective) -> Classifier:
-        """The classifier that minimises ``objective`` over all rows."""
-        classes = self.classes
-        if len(classes) == 1 or not self.width:
-            return self._intercepts_only(classes, objective)
-        if objective.penalty == "l2":
-            solution = self._solve(self.class_index(), "multinomial", objective)
-            return Classifier(SOFTMAX, classes, *solution)
-        solutions = map_concurrently(
-            self.rows.sparkSession,
-            lambda one: self._solve(F.col("class") == one, "binomial", objective),
-            classes,
-        )
-        intercepts, weights = zip(*solutions)
-        return Classifier(ONE_VS_REST, classes, np.concatenate(intercepts), np.hstack(weights))
-
-    def fit_binary(self, objective: Objective) -> Classifier:
-        """One set of weights for class 1 against class 0, whose own score stays at zero."""
-        if len(self.classes) == 1 or not self.width:
-            return self._intercepts_only([0, 1], objective)
-        intercept, weights = self._solve(F.col("class"), "binomial", objective)
-        both = np.hstack([np.zeros_like(weights), weights])
-        return Classifier(SOFTMAX, [0, 1], np.append(0.0, intercept), both)
-
-    def _solve(
-        self, target: Column, family: str, objective: Objective
-    ) -> tuple[np.ndarray, np.ndarray]:
-        even_size = self.size / len(self.classes)
-        class_weights = F.lit([even_size / self.class_sizes[one] for one in self.classes])
-        model = self.regress(
-            target,
-            class_weights[self.class_index()] if objective.balanced else 1.0,
-            family=family,
-            # MLlib penalises the mean loss; balanced weights add up to the row count as well.
-            regParam=1 / (objective.c * self.size),
-            elasticNetParam=float(objective.penalty == "l1"),
-            standardization=False,
-            maxIter=objective.max_iter,
-            tol=objective.tolerance,
-        )
-        return model.interceptVector.toArray(), model.coefficientMatrix.toArray().T
-
-    def _intercepts_only(self, classes: list[int], objective: Objective) -> Classifier:
-        """With nothing to tell apart, predict the class shares; an absent class gets half a row."""
-        sizes = dict.fromkeys(self.classes, self.size) if objective.balanced else self.class_sizes
-        logs = np.log([sizes.get(one, 0.5) for one in classes])
-        return Classifier(SOFTMAX, classes, logs - logs[0], np.zeros((self.width, len(classes))))
+        return estimator.fit(self.rows.withColumns(columns).coalesce(tasks))
+
+    def _fit_l1(self, objective: Objective) -> np.ndarray:
+        sizes, weights = self._sizes_and_weights(objective)
+
+        def against_the_rest(one: int) -> np.ndarray:
+            model = self.regress(
+                F.col("class") == one,
+                F.lit(weights.tolist())[self.class_index()],
+                # MLlib penalises the mean loss; balanced weights add up to the row count too.
+                regParam=1 / (objective.c * sizes.sum()),
+                elasticNetParam=1.0,
+                standardization=False,
+                maxIter=objective.max_iter,
+                tol=_L1_TOLERANCE,
+            )
+            return np.append(model.intercept, model.coefficients.toArray())
+
+        spark = self.rows.sparkSession
+        return np.column_stack(map_concurrently(spark, against_the_rest, self.classes))
+
+    def _fit_l2(self, objective: Objective, pin_first: bool) -> np.ndarray:
+        sizes, weights = self._sizes_and_weights(objective)
+        rows = self.rows.coalesce(self._tasks(_MIN_RIDGE_TASK_ROWS))
+        with cached(checkpoint(to_blocks(rows, F.col("features"), self.class_index()))) as blocks:
+            problem = RidgeProblem(blocks, self.width, sizes, weights, 1 / objective.c, pin_first)
+            return problem.solve(objective.max_iter, _L2_TOLERANCE)
+
+    def _tasks(self, smallest: int) -> int:
+        total = sum(self.class_sizes.values())
+        return partitions_for(self.rows.sparkSession, total, smallest, _MAX_TASK_ROWS)
+
+    def _sizes_and_weights(self, objective: Objective) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.array(list(self.class_sizes.values()))
+        return sizes, sizes.mean() / sizes if objective.balanced else np.ones(len(sizes))
 
 
 def fit_embedding_head(rows: DataFrame, width: int, label: str = "label") -> Classifier:

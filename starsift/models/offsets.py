@@ -50,7 +50,7 @@ class OffsetModel:
         tolerance: float = 1e-4,
         max_iterations: int = 200,
     ) -> "OffsetModel":
-        """Fit to the rows of :func:`rated`, to within about ``tolerance`` stars."""
+        """Fit to the rows of :func:`rated`, every offset to within ``tolerance`` stars."""
         pairs, totals = checkpoint_with_totals(
             ratings.groupBy("reviewerid", "asin").agg(
                 F.count("*").alias("reviews"), F.sum("overall").alias("stars")
@@ -151,8 +151,8 @@ def _solve(
         "curvature": F.sum(direction * image),
         "overlap": F.sum(residual * image / diagonal),
         "image_energy": F.sum(image * image / diagonal),
-        # The denser the ratings, the more error a given imbalance can stand for.
-        "error": F.max(F.abs(residual) / diagonal) * F.avg(diagonal) / shrinkage,
+        # The diagonal outweighs the rest of its row by the shrinkage, which proves this bound.
+        "error": F.max(F.abs(residual)) / shrinkage,
     }
     state = nodes.select("node", SALTS, "reviews", "residual").withColumns(
         {"offset": F.lit(0.0), "direction": residual / diagonal}

@@ -1,0 +1,188 @@
+"""L2-penalised logistic regression on features that must keep their scale.
+
+MLlib always divides each feature by its deviation, and expresses an unscaled penalty by
+weighting it with the inverse variance. A term that occurs only in long reviews has almost no
+variance, so the problem becomes so badly conditioned that a thousand iterations can end several
+percent above the minimum. Here Spark sums the same gradient, but the steps are scaled by the
+curvature of loss and penalty together, and a few dozen passes over the data suffice.
+"""
+
+import logging
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.models.arrays import log_softmax, offsets_of
+from starsift.models.sums import sum_over_tasks
+
+log = logging.getLogger(__name__)
+
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_DECREASE = 1e-4
+
+
+class _Block(NamedTuple):
+    """Rows of a sparse matrix: each row's class and number of entries, then all entries."""
+
+    target: np.ndarray
+    lengths: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+
+
+_BLOCK_TYPES = (np.int32, np.int32, np.int32, np.float64)
+
+
+def to_blocks(rows: DataFrame, features: Column, target: Column) -> DataFrame:
+    """Pack vectors and class indices into one row per batch, which a pass can use as it is.
+
+    Every vector gets a leading 1, whose weight is the intercept.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["values"]).to_numpy()
+            starts = offsets_of(lengths)[:-1]
+            block = _Block(
+                target=batch["target"].to_numpy(),
+                lengths=lengths + 1,
+                indices=np.insert(batch["indices"].flatten().to_numpy() + 1, starts, 0),
+                values=np.insert(batch["values"].flatten().to_numpy(), starts, 1.0),
+            )
+            yield pa.record_batch([[part.tobytes()] for part in block], names=_Block._fields)
+
+    vector = F.unwrap_udt(features)
+    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    columns = rows.select(target, indices, vector["values"]).toDF("target", "indices", "values")
+    return columns.mapInArrow(pack, ", ".join(f"`{name}` binary" for name in _Block._fields))
+
+
+@dataclass(frozen=True, eq=False)
+class RidgeProblem:
+    """Weighted log loss plus ``strength / 2`` times the squared weights, over stored blocks.
+
+    A *layer* has a column per class, with the intercepts in row 0 and then a row per feature.
+    With ``pin_first``, class 0 keeps the score zero, as in a binary model.
+    """
+
+    blocks: DataFrame
+    width: int
+    class_sizes: np.ndarray
+    class_weights: np.ndarray
+    strength: float
+    pin_first: bool = False
+
+    def solve(self, max_iter: int, tolerance: float) -> np.ndarray:
+        """The best layer, starting from the one that predicts the class shares."""
+        shares = self.class_sizes * self.class_weights / (self.class_sizes @ self.class_weights)
+        start = np.zeros((self.width + 1, len(shares)))
+        start[0] = np.log(shares / shares[0])
+        return minimise(self.evaluate, start, self._preconditioner(shares), max_iter, tolerance)
+
+    def evaluate(self, layer: np.ndarray) -> tuple[float, np.ndarray]:
+        """The objective and its gradient, from one pass over the data."""
+        # Only differences between scores matter, so class 0 needs no products of its own.
+        columns, class_weights = (layer[:, 1:] - layer[:, :1]).T.copy(), self.class_weights
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            return (_loss_and_slopes(block, columns, class_weights) for block in _unpack(batches))
+
+        loss, slopes = sum_over_tasks(self.blocks, summarise, [(), columns.shape])
+        first = np.zeros(len(layer)) if self.pin_first else -slopes.sum(axis=0)
+        gradient = np.column_stack([first, *slopes])
+        gradient[1:] += self.strength * layer[1:]
+        return float(loss) + self.strength / 2 * (layer[1:] ** 2).sum(), gradient
+
+    def _preconditioner(self, shares: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """The inverse curvature at the start, treating the centred features as uncorrelated."""
+        size, class_weights = self.width + 1, self.class_weights
+
+        def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for target, lengths, indices, values in _unpack(batches):
+                weight = np.repeat(class_weights[target], lengths)
+                yield [np.bincount(indices, weight * values**power, size) for power in (1, 2)]
+
+        sums, squares = sum_over_tasks(self.blocks, moments, [(size, 1), (size, 1)])
+        total, uncertainty = sums[0], shares * (1 - shares)
+        means = sums[1:] / total
+        curvature = np.maximum(squares[1:] - total * means**2, 0) * uncertainty + self.strength
+
+        def precondition(gradient: np.ndarray) -> np.ndarray:
+            weights = (gradient[1:] - means * gradient[0]) / curvature
+            intercepts = gradient[0] / (total * uncertainty) - (means * weights).sum(axis=0)
+            return np.vstack([intercepts, weights])
+
+        return precondition
+
+
+def minimise(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    precondition: Callable[[np.ndarray], np.ndarray],
+    max_iter: int,
+    tolerance: float,
+) -> np.ndarray:
+    """L-BFGS, until a step promises to gain less than ``tolerance`` of the objective."""
+    value, gradient = evaluate(point)
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(max_iter):
+        step = -_inverse_curvature_times(gradient, history, precondition)
+        while True:
+            if (promised := -(gradient * step).sum()) <= tolerance * value:
+                return point
+            new_value, new_gradient = evaluate(point + step)
+            if new_value <= value - _SUFFICIENT_DECREASE * promised:
+                break
+            step = step / 4
+        history.append((step, new_gradient - gradient))
+        point, value, gradient = point + step, new_value, new_gradient
+    log.warning("The fit was still improving after its %d iterations", max_iter)
+    return point
+
+
+def _inverse_curvature_times(
+    gradient: np.ndarray,
+    history: Sequence[tuple[np.ndarray, np.ndarray]],
+    precondition: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Nocedal's two-loop recursion over earlier steps and the changes of gradient they caused."""
+    result, shares = gradient, []
+    for step, change in reversed(history):
+        shares.append((step * result).sum() / (step * change).sum())
+        result = result - shares[-1] * change
+    result = precondition(result)
+    if history:
+        step, change = history[-1]
+        result *= (step * change).sum() / (change * precondition(change)).sum()
+    for (step, change), share in zip(history, reversed(shares)):
+        result += (share - (change * result).sum() / (step * change).sum()) * step
+    return result
+
+
+def _loss_and_slopes(
+    block: _Block, columns: np.ndarray, class_weights: np.ndarray
+) -> tuple[float, list[np.ndarray]]:
+    """A block's log loss, and its gradient for every class but the first."""
+    indices, starts = block.indices.astype(np.intp), offsets_of(block.lengths)[:-1]
+    scores = [np.add.reduceat(block.values * column.take(indices), starts) for column in columns]
+    log_p = log_softmax(np.vstack([np.zeros(len(starts)), *scores]).T)
+    truth, weight = np.eye(len(class_weights))[block.target], class_weights[block.target, None]
+    slopes = [
+        np.bincount(indices, block.values * np.repeat(error, block.lengths), columns.shape[1])
+        for error in (weight * (np.exp(log_p) - truth)).T[1:]
+    ]
+    return -(weight * truth * log_p).sum(), slopes
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            parts = zip(cells, _BLOCK_TYPES)
+            yield _Block(*(np.frombuffer(cell.as_buffer(), dtype) for cell, dtype in parts))

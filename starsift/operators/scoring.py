@@ -1,8 +1,9 @@
-"""Answering rating requests with a linear text model."""
+"""Answering rating requests."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.models.encoder import Encoder, best_rating
 from starsift.models.linear import TextModel
 
 MAX_BATCH_TEXTS = 100
@@ -35,6 +36,12 @@ def answer_once(requests: DataFrame, model: TextModel) -> DataFrame:
     return answer_requests(requests.select("request_id", "text"), model).drop("error").distinct()
 
 
+def answer_with_encoder(requests: DataFrame, encoder: Encoder) -> DataFrame:
+    """``request_id, logits, rating``, once per request; both are null for a null text."""
+    scored = requests.select("request_id", encoder.logits(F.col("text")).alias("logits"))
+    return scored.dropDuplicates(["request_id"]).withColumn("rating", best_rating(F.col("logits")))
+
+
 def answer_batches(
     batches: DataFrame, model: TextModel, max_texts: int = MAX_BATCH_TEXTS
 ) -> DataFrame:

@@ -125,7 +125,8 @@ def approx_frequent_terms(
             F.count("*").alias("terms"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no sketches, which cannot be combined.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("terms").alias("total_terms"),
     )

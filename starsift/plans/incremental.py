@@ -50,6 +50,9 @@ class EnrichedTable:
         Stored texts are not cleaned again and unaffected rows are not rewritten. The merge is
         a single write, so after a stop it has either happened or can simply be repeated.
         """
+        if not self.table.exists():
+            self.rebuild(increment)
+            return
         stored = self.table.read()
         unseen = increment.join(stored.select("review_id"), "review_id", "left_anti")
         new, totals = checkpoint_with_totals(unseen.select(*REVIEWS.names), rows=F.count("*"))
@@ -84,6 +87,9 @@ class ProfileTable:
 
         Increments must not overlap. One that is sent again is known by its review ids and skipped.
         """
+        if not self.table.exists():
+            self.rebuild(increment)
+            return
         label = _fingerprint(increment)
         if self.table.has_label(label):
             log.info("%s already includes increment %s", self.table.path, label)

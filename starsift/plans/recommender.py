@@ -16,7 +16,7 @@ def on_scale(reviews: DataFrame) -> DataFrame:
     return ratings.select("review_id", "reviewerid", "asin", "overall")
 
 
-def train_recommender(reviews: DataFrame, output: str) -> DataFrame:
+def run_recommender_training(reviews: DataFrame, output: str) -> DataFrame:
     """Fit on about 80% of the reviewer and item pairs, and return a prediction for every rating.
 
     All reviews of a pair share a side of the split, so a repeat cannot leak into the test.

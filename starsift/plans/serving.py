@@ -15,8 +15,7 @@ from starsift.operators.terms import SERVING_TERMS
 from starsift.plans.experiments import RATING_EXPERIMENT
 from starsift.plans.training import train_rating_model
 from starsift.runtime import spread
-from starsift.schemas import TABLES
-from starsift.sources.tables import publish, read_parquet
+from starsift.sources.tables import publish, read_checked
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +62,5 @@ def answer_with_best(
 
 def run_batch_scoring(spark: SparkSession, source: str, output: str, model: TextModel) -> DataFrame:
     """Answer a table of multi-text requests, and publish the answers and rejections."""
-    schema = TABLES["batch_requests"]
-    batches = read_parquet(spark, source, schema.names).to(schema)
+    batches = read_checked(spark, source, "batch_requests")
     return publish(answer_batches(spread(batches), model), output)

@@ -4,10 +4,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.models.encoder import Encoder, best_rating
+from starsift.models.encoder import Encoder
 from starsift.models.logistic import fit_embedding_head
 from starsift.models.subwords import Subwords
 from starsift.operators.quality import with_text
+from starsift.operators.scoring import answer_with_encoder
 from starsift.plans import encoder_training
 from starsift.queries import inputs
 from starsift.runtime import new_folder
@@ -30,9 +31,7 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored checkpoint's scores and rating for each request."""
-    logits = Encoder.open(spark, data_dir).logits(F.col("text")).alias("logits")
-    scored = inputs.requests(spark, data_dir).select("request_id", logits)
-    return scored.dropDuplicates(["request_id"]).withColumn("rating", best_rating(F.col("logits")))
+    return answer_with_encoder(inputs.requests(spark, data_dir), Encoder.open(spark, data_dir))
 
 
 def encoder_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models.offsets import OffsetModel, rated
 from starsift.operators import recommend
-from starsift.plans.recommender import on_scale, train_recommender
+from starsift.plans.recommender import on_scale, run_recommender_training
 from starsift.queries import inputs
 from starsift.runtime import new_folder
 
@@ -16,7 +16,8 @@ def adjusted_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_rating_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to predict the stars that a reader gives an item, and return the predictions."""
-    return train_recommender(inputs.reviews(spark, data_dir), new_folder(spark, "recommender"))
+    reviews = inputs.reviews(spark, data_dir)
+    return run_recommender_training(reviews, new_folder(spark, "recommender"))
 
 
 def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:

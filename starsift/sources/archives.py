@@ -140,10 +140,20 @@ def _report(archive: dict, action: MemberAction) -> dict:
     return row | {"status": OK, "member_name": member.name, "size_bytes": size, "sha256": digest}
 
 
+def _open_archive(archive: dict) -> BinaryIO:
+    if "content" in archive:
+        return io.BytesIO(archive["content"])
+    file = open_file(archive["path"])
+    if file.size() > _CHUNK_BYTES:
+        return file
+    # One read instead of many, and zipfile may seek before the start of a tiny archive.
+    with file:
+        return io.BytesIO(file.read())
+
+
 @contextmanager
 def _open_member(archive: dict) -> Iterator[zipfile.ZipExtFile | None]:
-    source = io.BytesIO(archive["content"]) if "content" in archive else open_file(archive["path"])
-    with source, zipfile.ZipFile(source) as directory:
+    with _open_archive(archive) as source, zipfile.ZipFile(source) as directory:
         entries = (e for e in directory.infolist() if e.filename.lower().endswith(".csv"))
         if (entry := next(entries, None)) is None:
             yield None

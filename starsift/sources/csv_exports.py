@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, StructType
 
-from starsift.errors import InputError
 from starsift.functions.numbers import is_decimal_text, parse_decimal, parse_whole
 from starsift.schemas import REVIEW_FIELDS, REVIEWS
 from starsift.sources.csv_blocks import read_blocks
@@ -35,14 +34,6 @@ EXPORT_HEADER = (
 _TYPE_LADDER = ("int", "bigint", "double", "string")
 
 
-def find_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """List a folder's CSV files, and fail if there is none."""
-    files = list_exports(spark, folder)
-    if files.isEmpty() and not files.inputFiles():
-        raise InputError(f"No CSV input file in {folder}")
-    return files
-
-
 def bind_records(blocks: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFrame:
     """One row per record, with its raw text under each of the schema's column names.
 

@@ -5,12 +5,13 @@ with. Any other ``*.csv`` file goes by its own name and gets an id from its path
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
 from starsift.runtime import checkpoint
 from starsift.sources.filesystem import arrow_path, create_atomically, join, make_folder
 from starsift.sources.tables import require_input
@@ -63,6 +64,18 @@ def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _identify(_listing(spark, folder))
 
 
+def find_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`list_exports`, but with the empty files, and failing if there is no file."""
+    listing = _listing(spark, folder)
+    # Spark's scans skip empty files, though its listing holds them.
+    if not (uris := listing.inputFiles()):
+        raise InputError(f"No CSV input file in {folder}")
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris]
+    files = spark.createDataFrame(pa.table({"path": paths})).withColumn("length", F.lit(0))
+    sized = listing.select("path", "length").union(files).groupBy("path")
+    return _identify(sized.agg(F.max("length").alias("length")))
+
+
 def fingerprint_exports(spark: SparkSession, folder: str) -> str:
     """A value that changes whenever a CSV file under the folder is added, changed or taken out."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

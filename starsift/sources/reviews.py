@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import InputError
 from starsift.runtime import staged
-from starsift.schemas import REVIEW_FIELDS, REVIEWS
+from starsift.schemas import REVIEW_FIELDS
 from starsift.sources.csv_blocks import read_blocks
-from starsift.sources.csv_exports import ROW_INDEX, find_exports, record_id, typed_records
-from starsift.sources.tables import read_parquet
+from starsift.sources.csv_exports import ROW_INDEX, record_id, typed_records
+from starsift.sources.landing import find_exports
+from starsift.sources.tables import read_checked
 
 FORMATS = ("parquet", "csv")
 
@@ -23,7 +24,7 @@ def open_reviews(spark: SparkSession, path: str, input_format: str) -> Iterator[
     than once. Their rows also carry ``file_id`` and ``row_index``.
     """
     if input_format == "parquet":
-        yield read_parquet(spark, path, REVIEWS.names).to(REVIEWS)
+        yield read_checked(spark, path, "reviews")
     elif input_format == "csv":
         records = typed_records(read_blocks(find_exports(spark, path)))
         columns = [record_id().alias("review_id"), "file_id", ROW_INDEX, *REVIEW_FIELDS]

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import InputError
@@ -54,8 +55,16 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return table
 
 
-def load_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The words of a stop list table, sorted."""
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A job's input, checked against and brought into the declared schema of the named table."""
+    schema = TABLES[name]
+    return read_parquet(spark, path, schema.names).to(schema)
+
+
+def load_stop_words(spark: SparkSession, path: str | None = None) -> tuple[str, ...]:
+    """The sorted words of a stop list table or, without a path, of Spark's English list."""
+    if path is None:
+        return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
     require_input(spark, path)
     table = spark.read.schema(TABLES["stop_words"]).parquet(path)
     words = collect_bounded(table, MAX_STOP_WORDS, "The stop list")["word"]

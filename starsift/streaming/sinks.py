@@ -27,12 +27,16 @@ class RunningJob:
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
-    def result(self) -> DataFrame:
-        """Wait until the stream ends, then return its table."""
+    def wait(self) -> None:
+        """Block until the stream ends; an interruption stops it."""
         try:
             self.query.awaitTermination()
         finally:
             self.query.stop()
+
+    def result(self) -> DataFrame:
+        """Wait until the stream ends, then return its table."""
+        self.wait()
         return self.read()
 
 
