@@ -16,6 +16,7 @@ from starsift.models.linear import ModelCatalog, TextModel
 from starsift.models.offsets import OffsetModel
 from starsift.models.store import load_model
 from starsift.operators.recommend import recommend_items
+from starsift.operators.sampling import sample_exact
 from starsift.operators.scoring import answer_once, answer_with_encoder
 from starsift.plans import ingest
 from starsift.plans.encoder_training import run_fine_tuning, run_head_training
@@ -31,8 +32,9 @@ from starsift.runtime import spread
 from starsift.schemas import TABLES
 from starsift.session import build_session
 from starsift.sources.archives import list_archives
+from starsift.sources.csv_exports import export_reviews
 from starsift.sources.filesystem import exists
-from starsift.sources.landing import find_exports, watch_exports
+from starsift.sources.landing import require_exports, watch_exports, with_empty_files
 from starsift.sources.reviews import FORMATS
 from starsift.sources.tables import load_stop_words, publish, read_checked, table_path
 from starsift.streaming import jobs
@@ -53,12 +55,13 @@ ARGUMENTS = {
     "interval": {"help": "keep running, with a batch every e.g. '1 minute' (default: catch up)"},
     "epochs": {"type": int, "help": "passes over the training rows"},
     "learning_rate": {"type": float, "help": "step size of the optimiser"},
+    "size": {"type": int, "help": "number of reviews to draw"},
     "count": {"type": int, "help": "items to recommend per reader"},
 }
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
-    """Offer a function of ``(spark, ...)`` as a command; its keyword-only parameters are options."""
+    """Offer a function of ``(spark, ...)`` as a command; keyword-only parameters are options."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -72,7 +75,8 @@ def extract(spark, source, output, report):
 @command
 def load(spark, source, output, report):
     """Load CSV exports into a typed table, and quarantine their damaged records."""
-    publish(ingest.load_exports(find_exports(spark, source), output), report)
+    files = with_empty_files(require_exports(spark, source))
+    publish(ingest.load_exports(files, output), report)
 
 
 @command
@@ -81,6 +85,18 @@ def validate(spark, source, output):
     ingest.validate_reviews(read_checked(spark, source, "reviews"), output)
 
 
+@command
+def sample(spark, source, output, size):
+    """Publish a repeatable random sample of an exact number of reviews, for trial runs."""
+    publish(sample_exact(read_checked(spark, source, "reviews"), size), output)
+
+
+@command
+def export(spark, source, output):
+    """Write a review table as CSV files in the export layout."""
+    export_reviews(read_checked(spark, source, "reviews"), output)
+
+
 @command
 def enrich(spark, source, output, *, input_format="parquet", as_of=None):
     """Publish the enriched review table."""

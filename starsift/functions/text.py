@@ -1,8 +1,13 @@
-r"""Text cleaning and counting. In these patterns ``\s`` and ``\w`` are ASCII only."""
+"""Text cleaning and counting. White space means U+0009 to U+000D and the space."""
+
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java matches a class that lists its members with one table lookup. Written with ranges, the
+# same class is a chain of tests and makes cleaning about six times slower.
+_PLAIN = ascii_letters + digits + r" \t\n\x0B\f\r"
 # The second branch of each tag pattern takes an unclosed "<" with the rest of the text and
 # puts it back. Without it, a text full of "<" would be rescanned from each one of them.
 _TAG = r"<[^>]*+>|(<[^>]*+)"
@@ -11,7 +16,7 @@ _NON_EMPTY_TAG = r"<[^>]++>|<([^>]++)"
 
 def normalize_text(text: Column) -> Column:
     """Lower-case, then delete all but ASCII letters, digits and white space; null gives ``""``."""
-    return F.coalesce(F.regexp_replace(F.lower(text), r"[^a-z0-9\s]", ""), F.lit(""))
+    return F.coalesce(F.regexp_replace(F.lower(text), f"[^{_PLAIN}]", ""), F.lit(""))
 
 
 def remove_tags(text: Column) -> Column:
@@ -21,19 +26,19 @@ def remove_tags(text: Column) -> Column:
 
 def strip_markup(text: Column) -> Column:
     """Delete tags, turn every other symbol into a space and lower-case. Nothing is trimmed."""
-    return F.lower(F.regexp_replace(remove_tags(text), r"[^a-zA-Z0-9\s]", " "))
+    return F.lower(F.regexp_replace(remove_tags(text), f"[^{_PLAIN}]", " "))
 
 
 def strip_markup_spaced(text: Column) -> Column:
     """Lower-case and turn each tag and symbol into a space, so that words stay apart."""
     spaced = F.regexp_replace(text, _NON_EMPTY_TAG, " $1")
     untagged = F.when(text.contains("<"), spaced).otherwise(text)
-    return F.regexp_replace(F.lower(untagged), r"[^\w\s]", " ")
+    return F.regexp_replace(F.lower(untagged), f"[^_{_PLAIN}]", " ")
 
 
 def word_count(text: Column) -> Column:
     """One more than the number of white space runs, so empty edge pieces count as words."""
-    return F.regexp_count(text, F.lit(r"\s+")) + 1
+    return F.array_size(F.split(text, r"\s+"))
 
 
 def count_character(text: Column, character: str) -> Column:

@@ -1,12 +1,14 @@
 """Words, tokens and n-gram terms as array columns."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token: two or more Unicode letters, numbers or underscores.
-TOKEN = r"[\p{L}\p{N}_]{2,}"
+# A token is a run of two or more Unicode letters, numbers or underscores.
+MIN_TOKEN_LENGTH = 2
+_WORD_CHARACTERS = r"\p{L}\p{N}_"
 _ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -22,7 +24,15 @@ def whitespace_words(text: Column) -> Column:
 
 def word_tokens(text: Column) -> Column:
     """The tokens of the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    token = f"[{_WORD_CHARACTERS}]{{{MIN_TOKEN_LENGTH},}}"
+    return F.regexp_extract_all(F.lower(text), F.lit(token), 0)
+
+
+def spaced_words(text: Column) -> Column:
+    """The lower-cased text, with a space for everything that cannot be part of a token."""
+    # The commonest characters are settled by a table before the Unicode classes are tried.
+    separator = f"[[^{ascii_lowercase} ]&&[^{_WORD_CHARACTERS}]]"
+    return F.regexp_replace(F.lower(text), separator, " ")
 
 
 def remove_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:

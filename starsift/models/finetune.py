@@ -76,7 +76,8 @@ def loss_and_gradient(
     d_logits = (np.exp(log_p) - truth) / len(target)
     d_sum = (d_logits @ weights.head) * keep * (1 - step.state**2)
     d_pooled = (d_sum @ weights.value)[step.text]
-    d_scores = step.attention * np.einsum("ij,ij->i", step.inputs - step.pooled[step.text], d_pooled)
+    off_centre = step.inputs - step.pooled[step.text]
+    d_scores = step.attention * np.einsum("ij,ij->i", off_centre, d_pooled)
 
     first, scale = step.inputs[0], np.sqrt(step.inputs.shape[1])
     query = weights.query @ first

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ModelError
-from starsift.functions.tokens import word_tokens
+from starsift.functions.tokens import spaced_words
 from starsift.models.arrays import lists_to_matrix, matrix_to_lists
 from starsift.models.tfidf import Tfidf
 from starsift.operators.terms import MAX_VOCABULARY
@@ -81,18 +81,18 @@ class TextModel:
     def predict(self, text: Column) -> Column:
         """A struct of ``label`` and ``confidence``, both null for a null text. No shuffle."""
 
-        def predict_text(tokens: pa.Array) -> pa.Array:
-            found = self.tfidf.features(tokens)
+        def predict_text(spaced: pa.Array) -> pa.Array:
+            found = self.tfidf.features(spaced)
             sums = [
-                np.bincount(found.row, found.weight * column[found.term], len(tokens))
+                np.bincount(found.row, found.weight * column[found.term], len(spaced))
                 for column in self.classifier.weights.T
             ]
             scores = np.column_stack(sums) + self.classifier.intercepts
-            missing = tokens.is_null().to_numpy(zero_copy_only=False)
+            missing = spaced.is_null().to_numpy(zero_copy_only=False)
             answers = [pa.array(part, mask=missing) for part in self.classifier.decide(scores)]
             return pa.StructArray.from_arrays(answers, ["label", "confidence"])
 
-        return F.arrow_udf(predict_text, "label int, confidence double")(word_tokens(text))
+        return F.arrow_udf(predict_text, "label int, confidence double")(spaced_words(text))
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """``rating, term, weight`` for each class and term, and for ``(intercept)``."""

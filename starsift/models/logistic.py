@@ -7,7 +7,8 @@ fits the L1 models; :mod:`starsift.models.ridge` explains why it does not fit th
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
@@ -43,7 +44,7 @@ class Objective:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``features`` and ``class``, with the size of each class."""
+    """Rows of ``features`` and ``class``, with the size of each class."""
 
     rows: DataFrame
     class_sizes: Mapping[int, int]
@@ -51,11 +52,8 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Column, label: Column, width: int) -> "TrainingSet":
-        """Compute the feature vectors once, for any number of fits.
-
-        They are checkpointed, so an executor lost in mid-fit does not repeat the text work.
-        """
-        examples = checkpoint(rows.select(features.alias("features"), label.alias("class")))
+        """Count the classes of ``rows``. The feature vectors are not computed yet."""
+        examples = rows.select(features.alias("features"), label.alias("class"))
         sizes = collect_bounded(examples.groupBy("class").count(), MAX_CLASSES, "The set of labels")
         if not sizes.num_rows or sizes["class"].null_count:
             raise InputError("Training needs at least one row, and a label on every row")
@@ -70,25 +68,33 @@ class TrainingSet:
         """A row's class as its position in :attr:`classes`."""
         return (F.array_position(F.lit(self.classes), F.col("class")) - 1).cast("int")
 
-    def fit(self, objective: Objective) -> Classifier:
-        """The classifier that minimises ``objective`` over all rows."""
+    def fit(self, *objectives: Objective) -> list[Classifier]:
+        """For each objective the classifier that minimises it, all fitted side by side.
+
+        The features are computed once and checkpointed, so neither another fit nor the loss
+        of an executor repeats the text work.
+        """
         if len(self.classes) == 1:
-            kind, layer = SOFTMAX, np.zeros((self.width + 1, 1))
-        elif objective.penalty == "l1" and self.width:
-            kind, layer = ONE_VS_REST, self._fit_l1(objective)
-        else:
-            kind, layer = SOFTMAX, self._fit_l2(objective, pin_first=False)
-        return Classifier(kind, self.classes, layer[0], layer[1:])
+            return [self._classifier(SOFTMAX, np.zeros((self.width + 1, 1)))] * len(objectives)
+        is_l1 = {one: one.penalty == "l1" and self.width > 0 for one in objectives}
+        examples = replace(self, rows=checkpoint(self.rows)) if any(is_l1.values()) else self
+        with nullcontext() if all(is_l1.values()) else cached(examples._blocks()) as blocks:
+
+            def fit_one(objective: Objective) -> Classifier:
+                if is_l1[objective]:
+                    return examples._fit_l1(objective)
+                return examples._fit_l2(blocks, objective, pin_first=False)
+
+            return map_concurrently(self.rows.sparkSession, fit_one, objectives)
 
     def fit_binary(self, objective: Objective) -> Classifier:
         """An L2 model of class 1 against class 0, whose own score stays at zero."""
         if self.classes == [0, 1]:
-            layer = self._fit_l2(objective, pin_first=True)
-        else:
-            # No finite model is best here; the absent class is credited with half a row.
-            layer = np.zeros((self.width + 1, 2))
-            layer[0, 1] = math.log(self.class_sizes.get(1, 0.5) / self.class_sizes.get(0, 0.5))
-        return Classifier(SOFTMAX, [0, 1], layer[0], layer[1:])
+            with cached(self._blocks()) as blocks:
+                return self._fit_l2(blocks, objective, pin_first=True)
+        # No finite model is best here; the absent class is credited with half a row.
+        log_odds = math.log(self.class_sizes.get(1, 0.5) / self.class_sizes.get(0, 0.5))
+        return Classifier(SOFTMAX, [0, 1], np.array([0.0, log_odds]), np.zeros((self.width, 2)))
 
     def regress(
         self, target: Column, weight: Column | float = 1.0, **params: object
@@ -100,7 +106,7 @@ class TrainingSet:
         columns = {"label": target.cast("double"), "weight": F.lit(weight)}
         return estimator.fit(self.rows.withColumns(columns).coalesce(tasks))
 
-    def _fit_l1(self, objective: Objective) -> np.ndarray:
+    def _fit_l1(self, objective: Objective) -> Classifier:
         sizes, weights = self._sizes_and_weights(objective)
 
         def against_the_rest(one: int) -> np.ndarray:
@@ -116,15 +122,20 @@ class TrainingSet:
             )
             return np.append(model.intercept, model.coefficients.toArray())
 
-        spark = self.rows.sparkSession
-        return np.column_stack(map_concurrently(spark, against_the_rest, self.classes))
+        columns = map_concurrently(self.rows.sparkSession, against_the_rest, self.classes)
+        return self._classifier(ONE_VS_REST, np.column_stack(columns))
 
-    def _fit_l2(self, objective: Objective, pin_first: bool) -> np.ndarray:
+    def _fit_l2(self, blocks: DataFrame, objective: Objective, pin_first: bool) -> Classifier:
         sizes, weights = self._sizes_and_weights(objective)
-        rows = self.rows.coalesce(self._tasks(_MIN_RIDGE_TASK_ROWS))
-        with cached(checkpoint(to_blocks(rows, F.col("features"), self.class_index()))) as blocks:
-            problem = RidgeProblem(blocks, self.width, sizes, weights, 1 / objective.c, pin_first)
-            return problem.solve(objective.max_iter, _L2_TOLERANCE)
+        problem = RidgeProblem(blocks, self.width, sizes, weights, 1 / objective.c, pin_first)
+        return self._classifier(SOFTMAX, problem.solve(objective.max_iter, _L2_TOLERANCE))
+
+    def _blocks(self) -> DataFrame:
+        blocks = checkpoint(to_blocks(self.rows, F.col("features"), self.class_index()))
+        return blocks.coalesce(self._tasks(_MIN_RIDGE_TASK_ROWS))
+
+    def _classifier(self, kind: str, layer: np.ndarray) -> Classifier:
+        return Classifier(kind, self.classes, intercepts=layer[0], weights=layer[1:])
 
     def _tasks(self, smallest: int) -> int:
         total = sum(self.class_sizes.values())
@@ -140,4 +151,4 @@ def fit_embedding_head(rows: DataFrame, width: int, label: str = "label") -> Cla
     all_finite = F.forall("embedding", lambda value: finite(value).isNotNull())
     complete = rows.where(F.col(label).isNotNull() & (F.size("embedding") == width) & all_finite)
     examples = TrainingSet.of(complete, array_to_vector("embedding"), F.col(label), width)
-    return examples.fit(Objective())
+    return examples.fit(Objective())[0]

@@ -175,9 +175,8 @@ def _solve(
 def _with_image(graph: DataFrame, state: DataFrame, diagonal: Column) -> DataFrame:
     """Set ``image`` to the system's matrix times ``direction``."""
     copies = state.select("node", "direction", joins.each_salt().alias(SALT))
-    from_neighbours = graph.join(copies.hint("shuffle_hash"), ["node", SALT]).select(
-        F.col("neighbour").alias("node"), (F.col("reviews") * F.col("direction")).alias("image")
-    )
+    edges = graph.join(copies.hint("shuffle_hash"), ["node", SALT])
+    from_neighbours = edges.selectExpr("neighbour AS node", "reviews * direction AS image")
     own = state.withColumn("image", diagonal * F.col("direction"))
-    totals = [F.sum(name).alias(name) for name in own.columns if name != "node"]
+    totals = [F.expr(f"sum({name}) AS {name}") for name in own.columns if name != "node"]
     return own.unionByName(from_neighbours, allowMissingColumns=True).groupBy("node").agg(*totals)

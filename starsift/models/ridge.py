@@ -117,7 +117,9 @@ class RidgeProblem:
         def precondition(gradient: np.ndarray) -> np.ndarray:
             weights = (gradient[1:] - means * gradient[0]) / curvature
             intercepts = gradient[0] / (total * uncertainty) - (means * weights).sum(axis=0)
-            return np.vstack([intercepts, weights])
+            step = np.vstack([intercepts, weights])
+            # Moving all classes alike changes no probability and only adds to the penalty.
+            return step if self.pin_first else step - step.mean(axis=1, keepdims=True)
 
         return precondition
 

@@ -1,11 +1,11 @@
 """Unit-length TF-IDF over a fitted vocabulary of words and word pairs.
 
-Spark tokenises the text. Looking the tokens up and weighting them is one vectorised step per
-Arrow batch, which needs no shuffle and therefore works on streams as it does on tables.
+Spark finds the words of each text. Looking them up and weighting them is one vectorised step
+per Arrow batch, which needs no shuffle and therefore works on streams as it does on tables.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import ModelError
-from starsift.functions.tokens import text_terms, word_tokens
+from starsift.functions.tokens import spaced_words
 from starsift.models.arrays import to_lists
-from starsift.operators.terms import VocabularySpec, choose_terms, count_terms
+from starsift.operators.terms import VocabularySpec, build_vocabulary, find_terms
 
 
 class Features(NamedTuple):
@@ -52,15 +52,14 @@ class Tfidf:
         cls, texts: DataFrame, text: Column, spec: VocabularySpec, stop_words: Sequence[str]
     ) -> "Tfidf":
         """Choose the vocabulary from all non-null texts. Only the chosen terms are collected."""
-        counts = count_terms(texts, text_terms(text, stop_words, spec.ngram_max))
-        chosen = choose_terms(counts, spec)
+        chosen = build_vocabulary(texts, text, spec, stop_words)
         return cls(chosen["term"].to_pylist(), chosen["idf"].to_numpy(), stop_words, spec.ngram_max)
 
     def vector(self, text: Column) -> Column:
         """The text's features as a sparse MLlib vector."""
 
-        def vectors(tokens: pa.Array) -> pa.Array:
-            found, rows = self.features(tokens), len(tokens)
+        def vectors(spaced: pa.Array) -> pa.Array:
+            found, rows = self.features(spaced), len(spaced)
             lengths = np.bincount(found.row, minlength=rows)
             parts = {
                 "type": np.zeros(rows, np.int8),
@@ -70,43 +69,46 @@ class Tfidf:
             }
             return pa.record_batch(parts).to_struct_array()
 
-        return F.arrow_udf(vectors, VectorUDT())(word_tokens(text))
+        return F.arrow_udf(vectors, VectorUDT())(spaced_words(text))
 
-    def explode(self, texts: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-        """One row per text and known term: ``keep``, then ``term``, ``tf`` and ``weight``."""
-        return texts.select(*keep, F.inline_outer(self.weighted_terms(text))).where(
-            F.col("term").isNotNull()
-        )
-
-    def weighted_terms(self, text: Column) -> Column:
-        """The text's known terms as an array of ``term, tf, weight``."""
+    def entries(self, text: Column) -> Column:
+        """The text's known terms as an array of ``index, tf, weight``."""
 
-        def entries(tokens: pa.Array) -> pa.Array:
-            found = self.features(tokens)
+        def tfidf_entries(spaced: pa.Array) -> pa.Array:
+            found = self.features(spaced)
             parts = {
-                "term": pa.array(self.terms, pa.string()).take(found.term),
+                "index": found.term.astype(np.int32),
                 "tf": found.count.astype(np.int32),
                 "weight": found.weight,
             }
-            lengths = np.bincount(found.row, minlength=len(tokens))
+            lengths = np.bincount(found.row, minlength=len(spaced))
             return to_lists(pa.record_batch(parts).to_struct_array(), lengths)
 
-        entry_type = "array<struct<term string, tf int, weight double>>"
-        return F.arrow_udf(entries, entry_type)(word_tokens(text))
-
-    def features(self, tokens: pa.ListArray) -> Features:
-        """Inside a task: the features of a batch of token lists."""
-        words, rows = tokens.flatten(), pc.list_parent_indices(tokens)
-        kept = pc.invert(pc.is_in(words, pa.array(self.stop_words, words.type)))
-        terms, rows = words.filter(kept), rows.filter(kept).to_numpy()
-        if self.ngram_max == 2 and len(terms):
-            in_one_text = rows[:-1] == rows[1:]
-            pairs = pc.binary_join_element_wise(terms[:-1], terms[1:], pa.scalar(" ", terms.type))
-            terms = pa.concat_arrays([terms, pairs.filter(in_one_text)])
-            rows = np.concatenate([rows, rows[1:][in_one_text]])
-
-        index = pc.index_in(terms, pa.array(self.terms, terms.type)).fill_null(-1).to_numpy()
-        cells = (rows * len(self.terms) + index)[index >= 0]
+        entry_type = "array<struct<index int, tf int, weight double>>"
+        return F.arrow_udf(tfidf_entries, entry_type)(spaced_words(text))
+
+    def with_term(self, entries: DataFrame) -> DataFrame:
+        """Add the ``term`` of each ``index``. A vocabulary is capped, so it can be broadcast."""
+        indices = np.arange(len(self.terms), dtype=np.int32)
+        names = pa.table({"index": indices, "term": pa.array(self.terms, pa.string())})
+        return entries.join(F.broadcast(entries.sparkSession.createDataFrame(names)), "index")
+
+    def explode(self, texts: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
+        """One row per text and known term: ``keep``, then ``term``, ``tf`` and ``weight``."""
+        entries = texts.select(*keep, F.inline_outer(self.entries(text)))
+        return self.with_term(entries).select(*keep, "term", "tf", "weight")
+
+    def in_term_order(self) -> "Tfidf":
+        """The same vocabulary, with indices that follow the code point order of the terms."""
+        order = sorted(range(len(self.terms)), key=self.terms.__getitem__)
+        return replace(self, terms=sorted(self.terms), idf=self.idf[order])
+
+    def features(self, spaced: pa.Array) -> Features:
+        """Inside a task: the features of a batch of :func:`spaced_words`."""
+        found = find_terms(spaced, self.stop_words, self.ngram_max)
+        known = pc.index_in(found.terms, pa.array(self.terms, found.terms.type))
+        index = known.fill_null(-1).to_numpy()[found.code]
+        cells = (found.row * len(self.terms) + index)[index >= 0]
         cells, count = np.unique(cells, return_counts=True)
         row, term = np.divmod(cells, max(len(self.terms), 1))
         weight = count * self.idf[term]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import round_half_even
 from starsift.models.tfidf import Tfidf
 
 # Scores that agree to this many decimals tie, whatever order they were summed in.
@@ -15,20 +16,21 @@ def item_keywords(reviews: DataFrame, tfidf: Tfidf, count: int = 10) -> DataFram
     Weights are summed per item and term before anything is ranked, so an item's window holds
     at most one row per vocabulary term, however many reviews it has.
     """
-    # A null term of weight 1 in every review makes the same aggregation count the reviews.
-    no_term = F.lit(None).cast("string").alias("term")
-    marker = F.struct(no_term, F.lit(1).alias("tf"), F.lit(1.0).alias("weight"))
-    entries = F.array_append(tfidf.weighted_terms(F.col("reviewtext")), marker)
-    item = Window.partitionBy("asin")
-    review_count = F.max(F.when(F.col("term").isNull(), F.col("total"))).over(item)
-    by_score = item.orderBy(F.round("score", _SCORE_DECIMALS).desc(), "term")
-    return (
+    tfidf = tfidf.in_term_order()
+    # An extra entry of weight 1 in every review makes the same aggregation count the reviews.
+    counter = F.struct(F.lit(-1).alias("index"), F.lit(1).alias("tf"), F.lit(1.0).alias("weight"))
+    entries = F.array_append(tfidf.entries(F.col("reviewtext")), counter)
+    is_term, item = F.col("index") >= 0, Window.partitionBy("asin")
+    review_count = F.max(F.when(~is_term, F.col("total"))).over(item)
+    by_score = item.orderBy(round_half_even(F.col("score"), _SCORE_DECIMALS).desc(), "index")
+    best = (
         reviews.where(F.col("asin").isNotNull())
         .select("asin", F.inline(entries))
-        .groupBy("asin", "term")
+        .groupBy("asin", "index")
         .agg(F.sum("weight").alias("total"))
         .withColumn("score", F.col("total") / review_count)
-        .where(F.col("term").isNotNull() & (F.col("score") > 0))
-        .select("asin", F.row_number().over(by_score).alias("place"), "term", "score")
+        .where(is_term & (F.col("score") > 0))
+        .withColumn("place", F.row_number().over(by_score))
         .where(F.col("place") <= count)
     )
+    return tfidf.with_term(best).select("asin", "place", "term", "score")

@@ -28,9 +28,9 @@ def leaderboard(runs: DataFrame) -> DataFrame:
 
 def best_runs(runs: DataFrame) -> DataFrame:
     """The most accurate run of each experiment, and whether serving can load its family."""
-    start = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01")), "started_at")
+    latest_first = F.to_timestamp_ntz(F.lit("1970-01-01")) - F.col("started_at")
     # The least struct is the first run in merit order; each task keeps one per experiment.
-    ranked = F.struct(-F.col("accuracy"), -start, "run_id", "run_name", "accuracy")
+    ranked = F.struct(-F.col("accuracy"), latest_first, "run_id", "run_name", "accuracy")
     winners = (
         runs.where(logged_accuracy().isNotNull())
         .groupBy("experiment")

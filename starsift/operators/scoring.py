@@ -33,7 +33,8 @@ def answer_once(requests: DataFrame, model: TextModel) -> DataFrame:
     Redeliveries get equal answers, so they are dropped after scoring: the shuffle then carries
     three numbers per request instead of its text.
     """
-    return answer_requests(requests.select("request_id", "text"), model).drop("error").distinct()
+    answers = answer_requests(requests.select("request_id", "text"), model)
+    return answers.drop("error").dropDuplicates(["request_id"])
 
 
 def answer_with_encoder(requests: DataFrame, encoder: Encoder) -> DataFrame:
@@ -56,4 +57,5 @@ def answer_batches(
         .where(F.col("error").isNotNull() | F.col("position").isNotNull())
     )
     answers = with_answer(entries, model, F.col("text"))
-    return answers.select("batch_id", "position", "rating", "confidence", "error").distinct()
+    delivered = answers.select("batch_id", "position", "rating", "confidence", "error")
+    return delivered.dropDuplicates(["batch_id", "position", "error"])

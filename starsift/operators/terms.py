@@ -1,17 +1,17 @@
 """Counting words and word pairs across a corpus."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.tokens import text_terms
-from starsift.runtime import cached, map_concurrently
+from starsift.functions.tokens import MIN_TOKEN_LENGTH, spaced_words
 
 MAX_VOCABULARY = 2_000_000
 
@@ -43,93 +43,117 @@ RATING_TERMS = VocabularySpec(max_features=5_000, ngram_max=2, min_doc_freq=2)
 SERVING_TERMS = VocabularySpec(max_features=1_000)
 
 
-def count_terms(texts: DataFrame, terms: Column, by: Sequence[str] = ()) -> DataFrame:
+class Occurrences(NamedTuple):
+    """The terms of a batch. Each occurrence has a ``row`` and a ``code`` into ``terms``."""
+
+    terms: pa.Array
+    row: np.ndarray
+    code: np.ndarray
+
+
+def find_terms(spaced: pa.Array, stop_words: Sequence[str], ngram_max: int) -> Occurrences:
+    """Inside a task: the terms of :func:`text_terms`, for a batch of :func:`spaced_words`.
+
+    Working on integer codes, so that each distinct word and pair is handled as a string only
+    once, makes this several times faster than building every term in the JVM.
+    """
+    pieces = pc.split_pattern(spaced, " ")
+    encoded = pieces.flatten().dictionary_encode()
+    words, code = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    is_stop_word = pc.is_in(words, pa.array(stop_words, words.type))
+    is_term = pc.and_not(pc.greater_equal(pc.utf8_length(words), MIN_TOKEN_LENGTH), is_stop_word)
+    kept = np.flatnonzero(is_term.to_numpy(zero_copy_only=False)[code])
+    row, code = pc.list_parent_indices(pieces).to_numpy()[kept], code[kept]
+    if ngram_max == 1 or not len(code):
+        return Occurrences(words, row, code)
+
+    has_follower = np.flatnonzero(row[:-1] == row[1:])
+    pairs = pa.array(code[has_follower] * len(words) + code[has_follower + 1]).dictionary_encode()
+    halves = [words.take(half) for half in np.divmod(pairs.dictionary.to_numpy(), len(words))]
+    return Occurrences(
+        pa.concat_arrays([words, pc.binary_join_element_wise(*halves, pa.scalar(" ", words.type))]),
+        np.concatenate([row, row[has_follower]]),
+        np.concatenate([code, pairs.indices.to_numpy() + len(words)]),
+    )
+
+
+def count_terms(
+    texts: DataFrame, text: Column, stop_words: Sequence[str], ngram_max: int
+) -> DataFrame:
     """Occurrences (``term_count``) and texts (``doc_freq``) per term, in one pass.
 
     The row of the empty term counts all texts, also those without terms.
     """
-    counted = texts.select(*by, terms.alias("terms"))
-    once_each = F.array_append(F.array_distinct("terms"), _ANY_TEXT)
-    occurrences = counted.select(
-        *by, F.size("terms").alias("size"), F.concat("terms", once_each).alias("listed")
-    ).select(*by, "size", F.posexplode_outer("listed").alias("position", "term"))
-    return occurrences.groupBy("term", *by).agg(
-        F.count_if(F.col("position") < F.col("size")).alias("term_count"),
-        F.count_if(F.col("position") >= F.col("size")).alias("doc_freq"),
+
+    def count_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, row, code = find_terms(batch["spaced"], stop_words, ngram_max)
+            cells = np.sort(code * batch.num_rows + row)
+            once_per_text = cells[np.diff(cells, prepend=-1) > 0] // batch.num_rows
+            counts = {
+                "term": pa.concat_arrays([terms, pa.array([_ANY_TEXT], terms.type)]),
+                "term_count": np.bincount(code, minlength=len(terms) + 1),
+                "doc_freq": np.append(np.bincount(once_per_text, minlength=len(terms)), len(batch)),
+            }
+            yield pa.record_batch(counts).filter(counts["doc_freq"] > 0)
+
+    return (
+        texts.select(spaced_words(text).alias("spaced"))
+        .mapInArrow(count_each_batch, "term string, term_count bigint, doc_freq bigint")
+        .groupBy("term")
+        .agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
     )
 
 
-def choose_terms(counts: DataFrame, spec: VocabularySpec) -> pa.Table:
-    """The most frequent terms that ``spec`` admits, ties in code point order, with their idf."""
+def build_vocabulary(
+    texts: DataFrame, text: Column, spec: VocabularySpec, stop_words: Sequence[str]
+) -> pa.Table:
+    """``term, term_count, doc_freq, idf`` of the most frequent terms, ties in code point order.
+
+    Only the chosen terms are collected, so the result is bounded by the spec's cap.
+    """
     is_total = F.col("term") == _ANY_TEXT
-    admitted = F.col("doc_freq") >= max(spec.min_doc_freq, 1)
-    if spec.ngram_max == 1:
-        admitted &= ~F.col("term").contains(" ")
     top = (
-        counts.where(is_total | admitted)
+        count_terms(texts, text, stop_words, spec.ngram_max)
+        .where(is_total | (F.col("doc_freq") >= spec.min_doc_freq))
         .orderBy(is_total.desc(), F.desc("term_count"), "term")
         .limit(spec.max_features + 1)
         .toArrow()
     )
-    texts = top["doc_freq"][0].as_py() if top.num_rows else 0
+    text_count = top["doc_freq"][0].as_py() if top.num_rows else 0
     chosen = top.slice(1)
-    idf = np.log((texts + 1) / (chosen["doc_freq"].to_numpy() + 1)) + 1
+    idf = np.log((text_count + 1) / (chosen["doc_freq"].to_numpy() + 1)) + 1
     return chosen.append_column("idf", pa.array(idf, pa.float64()))
 
 
-def build_vocabularies(
-    texts: DataFrame,
-    text: Column,
-    stop_words: Sequence[str],
-    presets: Mapping[str, tuple[Column, VocabularySpec]],
-) -> DataFrame:
-    """Several vocabularies from one pass; each preset names the rows it uses and its spec."""
-    spark = texts.sparkSession
-    flags = {name: f"in_preset_{index}" for index, name in enumerate(presets)}
-    flagged = texts.withColumns({flags[name]: uses for name, (uses, _) in presets.items()})
-    terms = text_terms(text, stop_words, max(spec.ngram_max for _, spec in presets.values()))
-    with cached(count_terms(flagged, terms, list(flags.values()))) as counts:
-
-        def vocabulary(name: str) -> DataFrame:
-            totals = (
-                counts.where(flags[name])
-                .groupBy("term")
-                .agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
-            )
-            chosen = spark.createDataFrame(choose_terms(totals, presets[name][1]))
-            return chosen.select(F.lit(name).alias("preset"), "*")
-
-        return reduce(DataFrame.unionByName, map_concurrently(spark, vocabulary, presets))
-
-
 def approx_frequent_terms(
     texts: DataFrame, terms: Column, min_share: float = 2e-4, max_error: float = 5e-5
 ) -> DataFrame:
     """Every term that makes up ``min_share`` of all occurrences, without shuffling the long tail.
 
-    Each task fills one frequent-items sketch of fixed size, and the sketches are merged in two
-    levels. Counts are off by at most ``max_error`` of ``total_terms``, which is exact; no
+    Each task fills one frequent-items sketch of fixed size, and the sketches are merged in a
+    tree. Counts are off by at most ``max_error`` of ``total_terms``, which is exact; no
     reported term is rarer than ``min_share - 2 * max_error``.
     """
     counters = math.ceil(_SKETCH_ERROR_FACTOR / max_error)
     most_reported = math.ceil(1 / (min_share - 2 * max_error))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    merger = F.spark_partition_id() % math.ceil(cores / _SKETCHES_PER_MERGE)
-    sketches = (
-        texts.select(merger.alias("merger"), terms.alias("terms"))
+    mergers = texts.sparkSession.sparkContext.defaultParallelism
+    merged = (
+        texts.select((F.spark_partition_id() % mergers).alias("merger"), terms.alias("terms"))
         .select("merger", F.explode_outer("terms").alias("term"))
         .where(F.col("term").isNotNull())
         .groupBy("merger")
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
-            F.count("*").alias("terms"),
+            F.count("*").alias("total_terms"),
         )
     )
-    # Grouping by a constant gives no row for no sketches, which cannot be combined.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("terms").alias("total_terms"),
-    )
+    while mergers > 1:
+        mergers = math.ceil(mergers / _SKETCHES_PER_MERGE)
+        merged = merged.groupBy((F.col("merger") % mergers).alias("merger")).agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("total_terms").alias("total_terms"),
+        )
     frequent = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
     return merged.select(F.inline(frequent).alias("term", "term_count"), "total_terms").where(
         F.col("term_count") >= (min_share - max_error) * F.col("total_terms")

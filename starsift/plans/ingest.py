@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.quality import ACCEPTED, review_status
-from starsift.runtime import cached
+from starsift.runtime import cached, new_folder
 from starsift.sources import archives as zips
 from starsift.sources.csv_blocks import read_blocks
 from starsift.sources.csv_exports import (
@@ -17,23 +17,40 @@ from starsift.sources.csv_exports import (
     typed_columns,
     typed_records,
 )
-from starsift.sources.filesystem import join
+from starsift.sources.filesystem import join, size_in_bytes
+from starsift.sources.landing import list_exports
 from starsift.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
+LARGE_MEMBER_BYTES = 4 * 2**20
 
-def extract_archives(archives: DataFrame, landing_folder: str, report_path: str) -> DataFrame:
+
+def extract_archives(
+    archives: DataFrame, landing_folder: str, report_path: str, from_bytes: int = 0
+) -> DataFrame:
     """Land the CSV member of each good archive, and publish one report row per archive."""
-    return _publish_archive_report(zips.extract_archives(archives, landing_folder), report_path)
+    report = publish(zips.extract_archives(archives, landing_folder, from_bytes), report_path)
+    if failed := report.where(F.col("status") != zips.OK).count():
+        log.warning("%d archive(s) failed; their reasons are in %s", failed, report_path)
+    return report
+
 
+def scan_archives(
+    archives: DataFrame, report_path: str, large_bytes: int = LARGE_MEMBER_BYTES
+) -> DataFrame:
+    """The reviews inside the archives; the state of every archive goes to ``report_path``.
 
-def scan_archives(archives: DataFrame, report_path: str) -> DataFrame:
-    """The reviews inside the archives, without landing them; failures go to ``report_path``."""
-    failures = zips.inspect_archives(archives).where(F.col("status") != zips.OK)
-    _publish_archive_report(failures, report_path)
-    records = typed_records(zips.read_archive_blocks(archives))
-    return records.select(F.col("file_id").alias("archive_id"), *EXPORT_SCHEMA.names)
+    Most members are parsed as they are inflated. A compressed stream cannot be split, so a
+    large member is unpacked into the shared folder instead, where many tasks can parse it.
+    """
+    spark = archives.sparkSession
+    unpacked = new_folder(spark, "large-members")
+    extract_archives(archives, unpacked, report_path, from_bytes=large_bytes)
+    blocks = zips.read_archive_blocks(archives, below_bytes=large_bytes)
+    if size_in_bytes(spark, unpacked):
+        blocks = blocks.unionByName(read_blocks(list_exports(spark, unpacked)))
+    return typed_records(blocks).select(F.col("file_id").alias("archive_id"), *EXPORT_SCHEMA.names)
 
 
 def load_exports(files: DataFrame, output: str) -> DataFrame:
@@ -70,10 +87,3 @@ def validate_reviews(reviews: DataFrame, output: str) -> DataFrame:
     return accepted.select("review_id", F.lit(ACCEPTED).alias("status")).unionByName(
         quarantined.select("review_id", "status")
     )
-
-
-def _publish_archive_report(rows: DataFrame, path: str) -> DataFrame:
-    report = publish(rows, path)
-    if failed := report.where(F.col("status") != zips.OK).count():
-        log.warning("%d archive(s) failed; their reasons are in %s", failed, path)
-    return report

@@ -20,6 +20,8 @@ from starsift.sources.tables import publish, publish_report
 PREVIEW_ROWS = 1_000
 # The rating regression: L2 strength on the mean loss of standardised features, and iterations.
 L2_STRENGTH, MAX_ITERATIONS = 0.01, 100
+# The fit stops early once twenty iterations in a row have gained less than this share of the loss.
+_TOLERANCE = 1e-3
 
 
 def run_text_analysis(
@@ -66,6 +68,7 @@ def _predict_ratings(features: DataFrame, stop_words: Sequence[str]) -> DataFram
         family="multinomial",
         regParam=L2_STRENGTH,
         maxIter=MAX_ITERATIONS,
+        tol=_TOLERANCE,
         rawPredictionCol="",
         probabilityCol="",
     )

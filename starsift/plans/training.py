@@ -12,7 +12,7 @@ from starsift.models.tfidf import Tfidf
 from starsift.operators.quality import labelled, usable, with_text
 from starsift.operators.sampling import stratified_split
 from starsift.operators.terms import RATING_TERMS, SENTIMENT_TERMS, VocabularySpec
-from starsift.runtime import map_concurrently, spread
+from starsift.runtime import spread
 
 SENTIMENT_OBJECTIVE = Objective(max_iter=100)
 RATING_L2 = Objective()
@@ -51,8 +51,7 @@ def train_rating_models(
     """One model per objective, fitted side by side on one copy of the labelled rows' features."""
     features = tfidf.vector(F.col("reviewtext"))
     examples = TrainingSet.of(train, features, F.col("rating"), len(tfidf.terms))
-    classifiers = map_concurrently(train.sparkSession, examples.fit, objectives)
-    return [TextModel(tfidf, classifier) for classifier in classifiers]
+    return [TextModel(tfidf, classifier) for classifier in examples.fit(*objectives)]
 
 
 def train_rating_model(

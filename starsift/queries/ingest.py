@@ -21,6 +21,14 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.typed_records(read_blocks(files)).drop("file_name", "line")
 
 
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the CSV exports, in columns and types inferred from all of the files."""
+    _, files = inputs.landed_exports(spark, data_dir)
+    blocks = read_blocks(files)
+    records = csv_exports.typed_records(blocks, csv_exports.infer_schema(blocks))
+    return records.drop("file_name", "line")
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred column types of each export, which show the files that drift."""
     _, files = inputs.landed_exports(spark, data_dir)

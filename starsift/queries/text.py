@@ -1,5 +1,7 @@
 """Queries that clean, tokenise and weight review text."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from starsift.models.hashing import HashedTfidf, with_words
 from starsift.models.store import load_model, save_model
 from starsift.models.tfidf import Tfidf
 from starsift.operators import keywords, terms, text_features
-from starsift.operators.quality import is_usable, usable, with_text
+from starsift.operators.quality import usable, with_text
 from starsift.plans.training import rating_tfidf
 from starsift.queries import inputs
-from starsift.runtime import new_folder
+from starsift.runtime import map_concurrently, new_folder
 from starsift.sources.tables import load_table
 
 
@@ -51,14 +53,19 @@ def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabularies of the sentiment, rating and serving models, with counts and idf."""
+    reviews, stop_words = inputs.review_texts(spark, data_dir), inputs.stop_words(spark, data_dir)
     presets = {
-        "sentiment": (F.lit(True), terms.SENTIMENT_TERMS),
-        "rating": (is_usable(), terms.RATING_TERMS),
-        "serving": (is_usable(), terms.SERVING_TERMS),
+        "sentiment": (with_text(reviews), terms.SENTIMENT_TERMS),
+        "rating": (usable(reviews), terms.RATING_TERMS),
+        "serving": (usable(reviews), terms.SERVING_TERMS),
     }
-    texts = with_text(inputs.review_texts(spark, data_dir))
-    stop_words = inputs.stop_words(spark, data_dir)
-    return terms.build_vocabularies(texts, F.col("reviewtext"), stop_words, presets)
+
+    def vocabulary(preset: str) -> DataFrame:
+        texts, spec = presets[preset]
+        chosen = terms.build_vocabulary(texts, F.col("reviewtext"), spec, stop_words)
+        return spark.createDataFrame(chosen).select(F.lit(preset).alias("preset"), "*")
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, vocabulary, presets))
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark remove a checkpoint once nothing refers to it, such as an earlier iteration's.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -62,7 +62,18 @@ _DAMAGE = (
 # The bzip2 codec reports damage as a plain OSError with this message.
 _BZIP2_DAMAGE = "Invalid data stream"
 
-MemberAction = Callable[[int, zipfile.ZipExtFile], tuple[int, str]]
+
+
+class _Member(NamedTuple):
+    """An archive's chosen member, open for reading."""
+
+    archive_id: int
+    name: str
+    size: int
+    stream: BinaryIO
+
+
+_MemberAction = Callable[[_Member], tuple[int, str]]
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,34 +85,33 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(F.xxhash64("path").alias("archive_id"), "path")
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """One row of :data:`REPORT_SCHEMA` per archive, after a trial unpacking of its member."""
-    return _report_each(archives, _measure_member)
-
-
-def extract_archives(archives: DataFrame, landing_folder: str) -> DataFrame:
+def extract_archives(archives: DataFrame, landing_folder: str, from_bytes: int = 0) -> DataFrame:
     """Land each good archive's member as a file, when the returned report is evaluated.
 
-    A file that has landed already is measured and left as it is, so a restart or a retried
-    task only does the work that is missing.
+    The report has one row of :data:`REPORT_SCHEMA` per archive. A file that has landed already
+    is measured and left as it is, so a restart or a retried task only does the missing work.
+    Members smaller than ``from_bytes`` are checked and measured, but not landed.
     """
     target = make_folder(archives.sparkSession, landing_folder)
-    return _report_each(archives, partial(_land_member, target))
+    return _report_each(archives, partial(_land_member, target, from_bytes))
+
 
+def read_archive_blocks(archives: DataFrame, below_bytes: int) -> DataFrame:
+    """The records of the members below a size as CSV blocks, with ``archive_id`` as ``file_id``."""
 
-def read_archive_blocks(archives: DataFrame) -> DataFrame:
-    """The members' records as CSV blocks, with the archive's id as ``file_id``."""
+    def check(member: _Member) -> tuple[int, str]:
+        return _copy(member.stream) if member.size < below_bytes else (member.size, "")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in _rows(batches):
             # A checksum fails only at a member's end, too late to take back its records.
-            if _report(archive, _measure_member)["status"] != OK:
+            if not _report(archive, check).get("sha256"):
                 continue
             with _open_member(archive) as member:
-                records = parse_records(io.BufferedReader(member, _CHUNK_BYTES))
+                records = parse_records(io.BufferedReader(member.stream, _CHUNK_BYTES))
                 _, header = next(records, (0, None))
                 if header:
-                    yield from to_blocks(archive["archive_id"], member.name, header, records)
+                    yield from to_blocks(member.archive_id, member.name, header, records)
 
     return _sources(archives).mapInArrow(read, BLOCKS_SCHEMA)
 
@@ -116,7 +126,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(index, 1).to_pylist()
 
 
-def _report_each(archives: DataFrame, action: MemberAction) -> DataFrame:
+def _report_each(archives: DataFrame, action: _MemberAction) -> DataFrame:
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [_report(archive, action) for archive in _rows([batch])]
@@ -125,14 +135,14 @@ def _report_each(archives: DataFrame, action: MemberAction) -> DataFrame:
     return _sources(archives).mapInArrow(report, REPORT_SCHEMA)
 
 
-def _report(archive: dict, action: MemberAction) -> dict:
+def _report(archive: dict, action: _MemberAction) -> dict:
     """Apply ``action`` to the member. Damage is reported; storage errors fail the task."""
     row = {"archive_id": archive["archive_id"]}
     try:
         with _open_member(archive) as member:
             if member is None:
                 return row | {"status": NO_CSV, "reason": "No member's name ends in .csv"}
-            size, digest = action(archive["archive_id"], member)
+            size, digest = action(member)
     except (*_DAMAGE, OSError) as error:
         if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
             raise
@@ -152,7 +162,7 @@ def _open_archive(archive: dict) -> BinaryIO:
 
 
 @contextmanager
-def _open_member(archive: dict) -> Iterator[zipfile.ZipExtFile | None]:
+def _open_member(archive: dict) -> Iterator[_Member | None]:
     with _open_archive(archive) as source, zipfile.ZipFile(source) as directory:
         entries = (e for e in directory.infolist() if e.filename.lower().endswith(".csv"))
         if (entry := next(entries, None)) is None:
@@ -160,22 +170,20 @@ def _open_member(archive: dict) -> Iterator[zipfile.ZipExtFile | None]:
             return
         if entry.header_offset < 0:
             raise zipfile.BadZipFile("The start of the archive is missing")
-        with directory.open(entry) as member:
-            yield member
-
-
-def _measure_member(_archive_id: int, member: zipfile.ZipExtFile) -> tuple[int, str]:
-    return _copy(member)
+        with directory.open(entry) as stream:
+            yield _Member(archive["archive_id"], entry.filename, entry.file_size, stream)
 
 
-def _land_member(folder: str, archive_id: int, member: zipfile.ZipExtFile) -> tuple[int, str]:
+def _land_member(folder: str, from_bytes: int, member: _Member) -> tuple[int, str]:
+    if member.size < from_bytes:
+        return _copy(member.stream)
     filesystem, root = arrow_path(folder)
-    path = join(root, landed_name(archive_id, posixpath.basename(member.name)))
+    path = join(root, landed_name(member.archive_id, posixpath.basename(member.name)))
     if filesystem.get_file_info(path).type == FileType.File:
         with filesystem.open_input_file(path) as landed:
             return _copy(landed)
     with create_atomically(filesystem, path) as landing:
-        return _copy(member, [landing])
+        return _copy(member.stream, [landing])
 
 
 def _copy(source: BinaryIO, targets: Iterable[BinaryIO] = ()) -> tuple[int, str]:

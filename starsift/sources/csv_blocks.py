@@ -25,10 +25,12 @@ BLOCKS_SCHEMA = (
     "lines array<bigint>, records array<array<string>>"
 )
 MIN_RANGE_BYTES = 2**20
-MAX_RANGE_BYTES = 64 * 2**20
+MAX_TASK_BYTES = 64 * 2**20
 
 Record = tuple[int, list[str]]
 
+# Several ranges to a task even out the load where large and small files mix.
+_RANGES_PER_TASK = 4
 _RECORDS_PER_BLOCK = 1_000
 _MAX_FIELD_CHARACTERS = 2**30
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -89,12 +91,12 @@ def to_blocks(
 def read_blocks(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """The records of the listed files as rows of :data:`BLOCKS_SCHEMA`.
 
-    ``range_bytes`` is how much of a file one task takes. By default it follows from the size
+    ``range_bytes`` is how much of a file is parsed at a time. By default it follows from the size
     of the input and of the cluster; the records do not depend on it.
     """
     total, longest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
-    tasks = partitions_for(files.sparkSession, total, MIN_RANGE_BYTES, MAX_RANGE_BYTES)
-    step = range_bytes or max(MIN_RANGE_BYTES, total // tasks + 1)
+    tasks = partitions_for(files.sparkSession, total, MIN_RANGE_BYTES, MAX_TASK_BYTES)
+    step = range_bytes or max(MIN_RANGE_BYTES, total // (tasks * _RANGES_PER_TASK))
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))
     ranges = (
         files.where(F.col("length") > 0)

@@ -4,15 +4,28 @@ The dialect has a header line, doubled quotes, line breaks inside quoted fields
 backslashes. Every file is read by its own header, so files may order their columns freely.
 """
 
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from starsift.functions.numbers import is_decimal_text, parse_decimal, parse_whole
+from starsift.runtime import collect_bounded
 from starsift.schemas import REVIEW_FIELDS, REVIEWS
 from starsift.sources.csv_blocks import read_blocks
 from starsift.sources.landing import list_exports
+from starsift.sources.tables import require_replaceable
 
+MAX_COLUMNS = 1_000
 ROW_INDEX = "row_index"
 EXPORT_SCHEMA = StructType([StructField(ROW_INDEX, LongType()), *REVIEWS.fields[1:]])
 
@@ -30,8 +43,10 @@ EXPORT_HEADER = (
     "unixReviewTime",
 )
 
+# The columns that the reader itself adds to every record.
+_RESERVED_NAME = rf"\A(?:file_id|file_name|line|fields|header_width|{ROW_INDEX})\z"
 # Inferred column types; each can hold all values of those before it.
-_TYPE_LADDER = ("int", "bigint", "double", "string")
+_TYPE_LADDER = (IntegerType(), LongType(), DoubleType(), StringType())
 
 
 def bind_records(blocks: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFrame:
@@ -40,19 +55,13 @@ def bind_records(blocks: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataF
     Names match ignoring case; absent and empty fields are null. ``line``, ``fields`` and
     ``header_width`` describe the record as it stood in its file.
     """
-    header = F.transform("header", lambda name: F.lower(name))
-
-    def position(name: str) -> Column:
-        if name == ROW_INDEX:
-            return F.when(F.col("header")[0] == "", 0)
-        return (F.array_position(header, name.lower()) - 1).cast("int")
-
-    located = blocks.withColumns(
-        {"positions": F.array(*map(position, schema.names)), "header_width": F.size("header")}
-    )
+    header = F.transform("header", _bound_name)
+    wanted = F.lit([name.lower() for name in schema.names])
+    positions = F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    located = blocks.withColumns({"positions": positions, "header_width": F.size("header")})
     records = located.select("*", F.posexplode("records").alias("ordinal", "fields"))
     values = [
-        F.nullif(F.get("fields", F.col("positions")[index]), F.lit("")).alias(name)
+        F.expr(f"nullif(get(fields, positions[{index}]), '')").alias(name)
         for index, name in enumerate(schema.names)
     ]
     line = F.get("lines", F.col("ordinal")).alias("line")
@@ -63,7 +72,7 @@ def typed_columns(schema: StructType = EXPORT_SCHEMA) -> list[Column]:
     """The columns of :func:`bind_records` in their declared types; bad numbers become null."""
 
     def typed(field: StructField) -> Column:
-        text = F.col(field.name)
+        text = F.col("`" + field.name.replace("`", "``") + "`")
         if isinstance(field.dataType, DoubleType):
             return parse_decimal(text)
         if isinstance(field.dataType, IntegralType):
@@ -100,35 +109,35 @@ def damage() -> Column:
 
 def infer_column_types(blocks: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that holds all of its values."""
-    cells = (
-        blocks.select("file_id", "header", F.explode_outer("records").alias("fields"))
-        .select("file_id", "fields", F.posexplode("header").alias("position", "name"))
-        .withColumn("value", F.nullif(F.get("fields", F.col("position")), F.lit("")))
-        .withColumn("whole", parse_whole(F.col("value")))
-    )
-    value, whole = F.col("value"), F.col("whole")
-    rung = (
-        F.when(whole.between(-(2**31), 2**31 - 1), _TYPE_LADDER.index("int"))
-        .when(whole.isNotNull(), _TYPE_LADDER.index("bigint"))
-        .when(is_decimal_text(value) | (F.trim(value) == "NaN"), _TYPE_LADDER.index("double"))
-        .when(value.isNotNull(), _TYPE_LADDER.index("string"))
-    )
-    columns = cells.groupBy("file_id", "position", "name").agg(
-        F.max(rung).alias("rung"), F.count(value).alias("value_count")
-    )
-    placeholder = F.concat(F.lit("_c"), F.col("position").cast("string"))
-    inferred = F.get(F.lit(list(_TYPE_LADDER)), F.col("rung"))
-    return columns.select(
+    inferred = F.get(F.lit([rung.simpleString() for rung in _TYPE_LADDER]), F.col("rung"))
+    return _column_rungs(blocks).select(
         "file_id",
         "position",
-        F.when(F.col("name") == "", placeholder).otherwise(F.col("name")).alias("column_name"),
+        _written_name(F.col("name"), F.col("position")).alias("column_name"),
         F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
         "value_count",
     )
 
 
+def infer_schema(blocks: DataFrame) -> StructType:
+    """A schema for all files: each column that any has, in a type that holds all its values."""
+    columns = (
+        _column_rungs(blocks)
+        .groupBy(_bound_name(F.col("name"), F.col("position")).alias("name"))
+        .agg(F.max("rung").alias("rung"), F.min(F.array("file_id", "position")).alias("first_seen"))
+    )
+    found = collect_bounded(columns, MAX_COLUMNS, "The list of CSV columns").to_pylist()
+    return StructType(
+        [
+            StructField(row["name"], _TYPE_LADDER[-1 if row["rung"] is None else row["rung"]])
+            for row in sorted(found, key=itemgetter("first_seen"))
+        ]
+    )
+
+
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write CSV files with headers in place of earlier output, keeping every text as it is."""
+    require_replaceable(frame.sparkSession, folder)
     frame.write.mode("overwrite").csv(
         folder,
         header=True,
@@ -148,3 +157,34 @@ def export_reviews(reviews: DataFrame, folder: str) -> None:
 def import_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what :func:`export_reviews` wrote."""
     return read_csv(spark, folder).select(F.col(ROW_INDEX).alias("review_id"), *REVIEW_FIELDS)
+
+
+def _written_name(name: Column, position: Column) -> Column:
+    """A header field as it stands, or ``_c`` and its position if it is empty."""
+    return F.when(name == "", F.format_string("_c%d", position)).otherwise(name)
+
+
+def _bound_name(name: Column, position: Column) -> Column:
+    """The schema column that a header field binds to; a reserved name gets a trailing ``_``."""
+    named = F.regexp_replace(F.lower(_written_name(name, position)), _RESERVED_NAME, "$0_")
+    return F.when((position == 0) & (name == ""), ROW_INDEX).otherwise(named)
+
+
+def _column_rungs(blocks: DataFrame) -> DataFrame:
+    """Per file and header field: its number of values, and the highest rung that one needs."""
+    cells = (
+        blocks.select("file_id", "header", F.explode_outer("records").alias("fields"))
+        .select("file_id", "fields", F.posexplode("header").alias("position", "name"))
+        .withColumn("value", F.nullif(F.get("fields", F.col("position")), F.lit("")))
+        .withColumn("whole", parse_whole(F.col("value")))
+    )
+    value, whole, rung_of = F.col("value"), F.col("whole"), _TYPE_LADDER.index
+    rung = (
+        F.when(whole.between(-(2**31), 2**31 - 1), rung_of(IntegerType()))
+        .when(whole.isNotNull(), rung_of(LongType()))
+        .when(is_decimal_text(value) | (F.trim(value) == "NaN"), rung_of(DoubleType()))
+        .when(value.isNotNull(), rung_of(StringType()))
+    )
+    return cells.groupBy("file_id", "position", "name").agg(
+        F.max(rung).alias("rung"), F.count(value).alias("value_count")
+    )

@@ -47,10 +47,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    filesystem, location = hadoop_path(spark, pattern)
+    return len(filesystem.globStatus(location) or [])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, or any match of a glob pattern, exists."""
-    filesystem, location = hadoop_path(spark, path)
-    return bool(filesystem.globStatus(location))
+    return count_matches(spark, path) > 0
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -64,16 +64,20 @@ def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _identify(_listing(spark, folder))
 
 
-def find_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`list_exports`, but with the empty files, and failing if there is no file."""
-    listing = _listing(spark, folder)
-    # Spark's scans skip empty files, though its listing holds them.
-    if not (uris := listing.inputFiles()):
+def require_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`list_exports`, but fail if there is no CSV file, not even an empty one."""
+    files = list_exports(spark, folder)
+    if files.isEmpty() and not files.inputFiles():
         raise InputError(f"No CSV input file in {folder}")
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris]
-    files = spark.createDataFrame(pa.table({"path": paths})).withColumn("length", F.lit(0))
-    sized = listing.select("path", "length").union(files).groupBy("path")
-    return _identify(sized.agg(F.max("length").alias("length")))
+    return files
+
+
+def with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the empty files to a listing. Spark knows of them, but its scans leave them out."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    known = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = known.join(files, "path", "left_anti").withColumn("length", F.lit(0))
+    return files.unionByName(_identify(empty))
 
 
 def fingerprint_exports(spark: SparkSession, folder: str) -> str:

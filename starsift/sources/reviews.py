@@ -10,7 +10,7 @@ from starsift.runtime import staged
 from starsift.schemas import REVIEW_FIELDS
 from starsift.sources.csv_blocks import read_blocks
 from starsift.sources.csv_exports import ROW_INDEX, record_id, typed_records
-from starsift.sources.landing import find_exports
+from starsift.sources.landing import require_exports
 from starsift.sources.tables import read_checked
 
 FORMATS = ("parquet", "csv")
@@ -26,7 +26,7 @@ def open_reviews(spark: SparkSession, path: str, input_format: str) -> Iterator[
     if input_format == "parquet":
         yield read_checked(spark, path, "reviews")
     elif input_format == "csv":
-        records = typed_records(read_blocks(find_exports(spark, path)))
+        records = typed_records(read_blocks(require_exports(spark, path)))
         columns = [record_id().alias("review_id"), "file_id", ROW_INDEX, *REVIEW_FIELDS]
         with staged(records.select(*columns)) as reviews:
             yield reviews

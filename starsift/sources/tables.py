@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.errors import InputError
 from starsift.runtime import collect_bounded
 from starsift.schemas import TABLES
-from starsift.sources.filesystem import exists, join, write_text
+from starsift.sources.filesystem import count_matches, exists, join, write_text
 
 log = logging.getLogger(__name__)
 
@@ -73,12 +73,20 @@ def load_stop_words(spark: SparkSession, path: str | None = None) -> tuple[str,
     return tuple(sorted(words.to_pylist()))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless all that a folder holds is earlier output, so a mistyped path costs no data."""
+    entries = count_matches(spark, join(folder, "[^_.]*"))
+    if entries and entries != count_matches(spark, join(folder, "part-*")):
+        raise InputError(f"{folder} holds more than earlier output and will not be replaced")
+
+
 def publish(frame: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write a Parquet table in place of earlier output, and return it as read back.
 
     ``files`` fixes the number of data files. It is applied with a shuffle, so the work that
     leads up to the write keeps its parallelism; leave it out for large tables.
     """
+    require_replaceable(frame.sparkSession, path)
     arranged = frame if files is None else frame.repartition(files)
     arranged.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -4,6 +4,9 @@ None of them sets a watermark: a late row still counts, and a redelivery is reco
 long after the first copy it comes.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -56,7 +59,7 @@ def answer_request_stream(requests: DataFrame, model: TextModel, sink: Sink) ->
 def monitor_predictions(requests: DataFrame, model: TextModel, sink: Sink) -> RunningJob:
     """Keep traffic, rejections and mean answers per hour current; a request counts once."""
     # Scoring comes first, so that the shuffle that finds redeliveries carries no text.
-    answers = answer_requests(requests, model).dropDuplicates(["request_id"])
+    answers = _thin_out_copies(answer_requests(requests, model)).dropDuplicates(["request_id"])
     hours = answers.groupBy(hour_start(F.col("received_at")).alias("hour_start")).agg(
         F.count("*").alias("requests"),
         F.count("error").alias("rejected"),
@@ -68,4 +71,19 @@ def monitor_predictions(requests: DataFrame, model: TextModel, sink: Sink) -> Ru
 
 def maintain_run_accuracy(predictions: DataFrame, sink: Sink) -> RunningJob:
     """Keep each run's accuracy current while its held-out predictions arrive."""
-    return sink.upsert(accuracy(evaluable(predictions)), ["run_id"])
+    return sink.upsert(accuracy(evaluable(_thin_out_copies(predictions))), ["run_id"])
+
+
+def _thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row within each Arrow batch.
+
+    Streaming deduplication has no map-side step, so a row redelivered millions of times would
+    otherwise be sent to one task millions of times.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)

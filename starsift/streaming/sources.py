@@ -11,7 +11,7 @@ from starsift.sources.filesystem import size_in_bytes
 from starsift.sources.landing import NEVER_TOO_OLD
 from starsift.sources.tables import require_input
 
-_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**18, 2**27
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**19, 2**27
 
 
 class Replay(NamedTuple):

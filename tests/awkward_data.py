@@ -46,7 +46,8 @@ TEXTS = (
     "I hated the story, it was a dreadful chore.",
     "The plot was passable and the prose decent.",
 )
-STARS = (1.0, 2.0, 3.0, 4.0, 5.0, 5.0, 4.0, 3.9, 5.9, 0.5, -0.5, -1.0, 6.0, 3e9, NAN, INFINITY, None)
+ODD_STARS = (3.9, 5.9, 0.5, -0.5, -1.0, 6.0, 3e9, NAN, INFINITY, None)
+STARS = (1.0, 2.0, 3.0, 4.0, 5.0, 5.0, 4.0, *ODD_STARS)
 VOTES = (
     "[3, 4]",
     "[0, 0]",
@@ -97,7 +98,9 @@ SECONDS = (
 KEYS = ("HOT", "HOT", "HOT", "HOT", "hot", "HOT ", "", None, "a:b", "Ünï", "null")
 
 
-def to_csv(records: Iterable[Sequence], line_end: str = "\n", quoting: int = csv.QUOTE_MINIMAL) -> str:
+def to_csv(
+    records: Iterable[Sequence], line_end: str = "\n", quoting: int = csv.QUOTE_MINIMAL
+) -> str:
     """Records as CSV text."""
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(records)
@@ -239,7 +242,8 @@ def embeddings() -> list[dict]:
     labels = [generator.choice([-4, 0, 0, 90]) for _ in range(90)]
     rows = [([generator.gauss(label % 3 / 4, 1) for _ in range(64)], label) for label in labels]
     whole = [1.0] * 64
-    misshapen = [None, [], whole[1:], [*whole, 1.0], *([v, *whole[1:]] for v in (NAN, INFINITY, None))]
+    misshapen = [None, [], whole[1:], [*whole, 1.0]]
+    misshapen += [[value, *whole[1:]] for value in (NAN, INFINITY, None)]
     rows += [(whole, None), *((vector, 7) for vector in misshapen), *rows[:3]]
     return [
         {"vec_id": number, "embedding": vector, "label": label}

@@ -79,7 +79,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         f"CREATE MACRO round_even(scaled, places) AS round(scaled + {lean}, places)"
         for lean in (-1e-6, 1e-6)
     ]
-    tables = [run_sql(data_dir, sql, setup) for setup in (leanings if "round_even" in sql else [""])]
+    setups = leanings if "round_even" in sql else [""]
+    tables = [run_sql(data_dir, sql, setup) for setup in setups]
     expected_schema = from_arrow_schema(tables[0].schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
     assert_same_rows(rows_of(result), *(table.to_pylist() for table in tables))

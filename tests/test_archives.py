@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 from starsift.plans.ingest import extract_archives, scan_archives
 from starsift.queries import ingest
 from starsift.queries.ingest_sql import EXPORT_RECORDS
-from starsift.sources.archives import inspect_archives, list_archives
+from starsift.sources.archives import list_archives
 from starsift.sources.tables import load_table
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_same_rows, frame, read_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, read_rows, rows_of
 
 
 def unpack(content: bytes) -> tuple[str, str | None, bytes | None]:
@@ -25,6 +25,10 @@ def unpack(content: bytes) -> tuple[str, str | None, bytes | None]:
         return "unreadable", None, None
 
 
+def inspect_archives(archives, folder):
+    return extract_archives(archives, f"{folder}/landing", f"{folder}/report")
+
+
 def members(data_dir: str) -> dict[int, tuple]:
     archives = read_rows(data_dir, "review_archives")
     return {row["archive_id"]: unpack(row["content"]) for row in archives}
@@ -55,9 +59,17 @@ def test_scanning_gives_the_records_of_the_unpacked_members(spark, any_dir, tmp_
     assert_matches_sql(records, unpacked_dir, EXPORT_RECORDS)
 
 
+def test_large_members_take_the_parallel_way_to_the_same_records(spark, awkward_dir, tmp_path):
+    archives = load_table(spark, awkward_dir, "review_archives")
+    sizes = sorted({len(data) for _, _, data in members(awkward_dir).values() if data})
+    mixed = scan_archives(archives, str(tmp_path), large_bytes=sizes[-1])
+    assert "Union" in plan_of(mixed)
+    assert_same_rows(rows_of(mixed), rows_of(ingest.zip_csv_scan(spark, awkward_dir)))
+
+
 def test_scanning_reports_why_archives_failed(spark, awkward_dir, tmp_path):
     scan_archives(load_table(spark, awkward_dir, "review_archives"), str(tmp_path))
-    report = pq.read_table(tmp_path).to_pylist()
+    report = [row for row in pq.read_table(tmp_path).to_pylist() if row["status"] != "ok"]
     failed = {key: status for key, (status, *_) in members(awkward_dir).items() if status != "ok"}
     assert {row["archive_id"]: row["status"] for row in report} == failed
     assert all(row["reason"] for row in report)
@@ -84,12 +96,12 @@ def test_archives_in_a_folder_are_judged_like_those_in_a_table(spark, tmp_path):
     archives = [row for row in awkward_data.review_archives() if row["content"]]
     for row in archives:
         (tmp_path / f"{row['archive_id']} a.ZIP").write_bytes(row["content"])
-    by_path = inspect_archives(list_archives(spark, str(tmp_path)))
-    by_content = inspect_archives(frame(spark, "review_archives", archives))
+    by_path = inspect_archives(list_archives(spark, str(tmp_path)), tmp_path / "by-path")
+    by_content = inspect_archives(frame(spark, "review_archives", archives), tmp_path)
     assert_same_rows(*(rows_of(r.drop("archive_id", "reason")) for r in (by_path, by_content)))
 
 
-def test_no_single_damaged_byte_fails_the_job_or_passes_as_other_content(spark):
+def test_no_single_damaged_byte_fails_the_job_or_passes_as_other_content(spark, tmp_path):
     # Made-up archives, each deliberately corrupted at one position.
     text = "asin,overall\n" + "A,5\n" * 20
     methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
@@ -100,6 +112,6 @@ def test_no_single_damaged_byte_fails_the_job_or_passes_as_other_content(spark):
         for bits in (0x01, 0xFF)
     ]
     archives = [{"archive_id": number, "content": data} for number, data in enumerate(damaged)]
-    report = rows_of(inspect_archives(frame(spark, "review_archives", archives)))
+    report = rows_of(inspect_archives(frame(spark, "review_archives", archives), tmp_path))
     assert len(report) == len(damaged)
     assert {row["sha256"] for row in report} == {None, hashlib.sha256(text.encode()).hexdigest()}

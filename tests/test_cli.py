@@ -41,11 +41,19 @@ def test_from_archives_to_features(data_dir, tmp_path):
     assert size(tmp_path / "flow" / "features") == records
 
 
+def test_a_sample_can_be_exported_and_streamed_back_in(tiny_dir, tmp_path):
+    run("sample", table_path(tiny_dir, "reviews"), tmp_path / "sample", 50)
+    run("export", tmp_path / "sample", tmp_path / "csv")
+    run("stream-ingest", tmp_path / "csv", tmp_path / "ingested")
+    assert size(tmp_path / "ingested" / "table") == 50
+
+
 def test_a_promoted_model_answers_requests(tiny_dir, tmp_path):
     reviews, stop_words = table_path(tiny_dir, "reviews"), table_path(tiny_dir, "stop_words")
     run("analyze-text", reviews, tmp_path / "analysis")
     run("experiments", reviews, tmp_path, "--stop-words", stop_words)
-    run("score", table_path(tiny_dir, "predict_requests"), tmp_path / "production", tmp_path / "one")
+    requests = table_path(tiny_dir, "predict_requests")
+    run("score", requests, tmp_path / "production", tmp_path / "one")
     run("score-batches", table_path(tiny_dir, "batch_requests"), tiny_dir, tmp_path / "many")
     assert size(tmp_path / "one") == distinct_requests(tiny_dir)
     assert size(tmp_path / "many") > 0

@@ -10,12 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
 from starsift.plans.ingest import load_exports, validate_reviews
 from starsift.queries import ingest
+from starsift.queries.ingest_sql import EXPORT_RECORDS
 from starsift.queries.text_sql import REVIEW_TEXT_FEATURES
 from starsift.sources.csv_blocks import parse_records, read_blocks
-from starsift.sources.csv_exports import read_csv
-from starsift.sources.landing import find_exports, land_exports, landed_name, list_exports
+from starsift.sources.csv_exports import infer_schema, read_csv, typed_columns, typed_records
+from starsift.sources.landing import land_exports, landed_name, list_exports, with_empty_files
 from starsift.sources.tables import load_table, publish
 from tests import awkward_data
 from tests.awkward_data import HEADER, to_csv
@@ -103,7 +105,8 @@ def test_loading_quarantines_damaged_records_with_their_evidence(spark, tmp_path
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("asin,overall\nA,5\nB,five\n\nC\n")
     (tmp_path / "in" / "empty 100%.csv").write_text("")
-    report = load_exports(find_exports(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    files = with_empty_files(list_exports(spark, f"{tmp_path}/in"))
+    report = load_exports(files, f"{tmp_path}/out")
 
     assert sorted(tuple(row)[1:] for row in report.collect()) == [
         ("a.csv", 3, 1, 1, 1),
@@ -119,7 +122,8 @@ def test_loading_quarantines_damaged_records_with_their_evidence(spark, tmp_path
 def test_validation_keeps_every_review_whole_in_one_of_two_tables(spark, awkward_dir, tmp_path):
     reviews = load_table(spark, awkward_dir, "reviews")
     validate_reviews(reviews, str(tmp_path))
-    accepted, quarantined = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("accepted", "quarantine"))
+    accepted = spark.read.parquet(f"{tmp_path}/accepted")
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
     assert quarantined.where("status = 'ok'").isEmpty()
     assert accepted.count() + quarantined.count() == reviews.count()
     assert reviews.exceptAll(accepted.union(quarantined.drop("status"))).isEmpty()
@@ -136,3 +140,37 @@ def test_compact_export_has_the_requested_number_of_files(spark, any_dir, files)
 def test_publishing_again_replaces_earlier_output(spark, tmp_path):
     publish(spark.range(100), str(tmp_path), files=3)
     assert publish(spark.range(5), str(tmp_path), files=1).count() == 5
+
+
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "reviews.csv").write_text(HEADER)
+    with pytest.raises(InputError, match="will not be replaced"):
+        publish(spark.range(5), str(tmp_path))
+    assert (tmp_path / "reviews.csv").exists()
+
+
+def test_an_inferred_schema_has_every_column_in_its_widest_type(spark, tmp_path):
+    (tmp_path / landed_name(1, "a")).write_text(",Stars,votes,a.`b\n0,4,1,\n1,5,2,\n")
+    (tmp_path / landed_name(2, "b")).write_text("VOTES,stars,,Line\n3000000000,4.5,7,N/A\n")
+    blocks = read_blocks(list_exports(spark, str(tmp_path)))
+    records = typed_records(blocks, infer_schema(blocks)).orderBy("file_id", "line")
+    assert records.dtypes[3:] == [
+        ("row_index", "int"),
+        ("stars", "double"),
+        ("votes", "bigint"),
+        ("a.`b", "string"),
+        ("_c2", "int"),
+        ("line_", "string"),
+    ]
+    assert [row[3:] for row in records.collect()] == [
+        (0, 4.0, 1, None, None, None),
+        (1, 5.0, 2, None, None, None),
+        (None, 4.5, 3_000_000_000, None, 7, "N/A"),
+    ]
+
+
+def test_the_inferred_scan_keeps_the_values_that_the_declared_one_rejects(spark, data_dir):
+    records = ingest.csv_scan_inferred(spark, data_dir)
+    assert not records.where(F.col("overall") == "five").isEmpty()
+    as_text = records.withColumns({n: F.col(n).cast("string") for n in records.columns[1:]})
+    assert_matches_sql(as_text.select("file_id", *typed_columns()), data_dir, EXPORT_RECORDS)

@@ -68,7 +68,8 @@ def test_requests_are_scored_once_by_the_stored_head(spark, any_dir):
 
 
 def test_token_ids_need_not_be_consecutive(spark, tiny_dir):
-    vocabulary, tensors = (load_table(spark, tiny_dir, n) for n in ("subword_vocab", "encoder_weights"))
+    vocabulary = load_table(spark, tiny_dir, "subword_vocab")
+    tensors = load_table(spark, tiny_dir, "encoder_weights")
     renumbered = vocabulary.withColumn("token_id", 2**40 - 3 * F.col("token_id"))
     model, text = Encoder.from_tables(renumbered, tensors), F.lit("A superb story")
     row = model.subwords.with_fixed_length(spark.range(1), text).withColumn("x", model.embed(text))

@@ -29,7 +29,13 @@ STRING_CASES = {
         "$1 \\ 😀": " 1    ",
         None: None,
     },
-    text.strip_markup_spaced: {"a<br/>b": "a b", "a<>b": "a  b", "É_<$1": " _  1", "": "", None: None},
+    text.strip_markup_spaced: {
+        "a<br/>b": "a b",
+        "a<>b": "a  b",
+        "É_<$1": " _  1",
+        "": "",
+        None: None,
+    },
     text.word_count: {"": 1, " a \t\nb ": 4, None: None},
     dates.review_month: {"05 5, 2014": 5, "2 29, 2012": 2, "02 29, 2013": None, "06 7, 13": None},
     numbers.parse_decimal: {" 4.5 ": 4.5, "-.5e1": -5.0, "5d": None, "NaN": None, "1e999": None},

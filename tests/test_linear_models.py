@@ -63,7 +63,8 @@ def test_the_sentiment_model_minimises_its_objective(spark, any_dir):
     reviews = plain_python.reviews_with_text(any_dir)
     texts = [review["reviewtext"] for review in reviews]
     vectorize = Vectorizer(texts, plain_python.stop_words(any_dir), 5_000, with_pairs=False)
-    truth = np.array([[plain_python.is_finite(r["overall"]) and r["overall"] >= 4] for r in reviews])
+    stars = np.array([[review["overall"]] for review in reviews], float)
+    truth = np.isfinite(stars) & (stars >= 4)
     rows = rows_of(training.train_sentiment(spark, any_dir))
     layer = layer_of(rows, "term", ["(intercept)", *vectorize.terms], "rating", [None])
     assert_near_minimum(Regression(vectorize(texts), truth, "sigmoid"), layer, 1e-3)

@@ -47,7 +47,7 @@ def score_every_pair(reviews: list[dict], model: OffsetModel, count: int) -> lis
             "reviewerid": reader,
             "place": place,
             "asin": asin,
-            "predicted_rating": min(max(model.mean + leniency.get(reader, 0) + quality[asin], 1.0), 5.0),
+            "predicted_rating": np.clip(model.mean + leniency.get(reader, 0) + quality[asin], 1, 5),
         }
         for reader in read.keys() - {None}
         for place, asin in enumerate([a for a in ranking if a not in read[reader]][:count], 1)

@@ -28,7 +28,8 @@ def assert_fair(population: list[dict], chosen: list[int], chance: float) -> Non
 
 
 def test_capped_samples_come_near_their_cap_or_keep_everything(spark, any_dir):
-    usable, rows = plain_python.usable_reviews(any_dir), rows_of(queries.sample_capped(spark, any_dir))
+    usable = plain_python.usable_reviews(any_dir)
+    rows = rows_of(queries.sample_capped(spark, any_dir))
     for cap in (1_000, 100_000):
         kept = ids(row for row in rows if row["cap"] == cap)
         assert len(kept) == len(set(kept) & set(ids(usable)))
@@ -46,7 +47,8 @@ def test_exact_samples_are_drawn_before_any_filter(spark, any_dir):
 
 
 def test_the_random_split_is_complete_fair_and_independent_of_sampling(spark, any_dir):
-    usable, rows = plain_python.usable_reviews(any_dir), rows_of(queries.random_split(spark, any_dir))
+    usable = plain_python.usable_reviews(any_dir)
+    rows = rows_of(queries.random_split(spark, any_dir))
     tested = ids(row for row in rows if row["split"] == "test")
     assert ids(rows) == ids(usable)
     assert_fair(usable, tested, 0.2)
@@ -63,10 +65,11 @@ def test_the_stratified_split_is_complete_exact_and_fair(spark, any_dir):
 
 @pytest.mark.parametrize("rows", [0, 1, 7, 300_000])
 def test_cut_offs_pick_the_same_rows_as_ranking_each_class(spark, rows):
-    label = F.when(F.col("id") == 3, 9).when(F.col("id") % 11 > 0, (F.col("id") % 3 == 0).cast("int"))
+    label = F.expr("CASE WHEN id = 3 THEN 9 WHEN id % 11 > 0 THEN int(id % 3 = 0) END")
     table = spark.range(rows).select(F.col("id").alias("review_id"), label.alias("label"))
     quotas = sampling.holdout_quotas(dict(table.groupBy("label").count().collect()), 0.2)
-    order = Window.partitionBy("label").orderBy(sampling.draw("stratified split", 42, ["review_id"]))
+    draw = sampling.draw("stratified split", 42, ["review_id"])
+    order = Window.partitionBy("label").orderBy(draw)
     tested = (
         table.withColumn("rank", F.row_number().over(order))
         .where(sampling.stratified_split(table, F.col("label")) == "test")

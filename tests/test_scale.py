@@ -23,7 +23,8 @@ FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
 def skewed(spark, hot_key):
     """Rows of which a third share one key."""
-    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise((F.col("id") % 5_000).cast("string"))
+    ordinary_key = (F.col("id") % 5_000).cast("string")
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(ordinary_key)
     return spark.range(120_000).withColumn("key", key)
 
 
@@ -97,9 +98,11 @@ def test_scans_read_only_the_columns_they_need(spark, data_dir, query, columns):
     assert re.findall(r"(\w+):", read) == columns
 
 
-@pytest.mark.parametrize("query", [text.approx_vocabulary, text.tfidf_vocabulary, text.item_keywords])
+@pytest.mark.parametrize(
+    "query", [text.approx_vocabulary, text.tfidf_vocabulary, text.item_keywords]
+)
 def test_the_optimiser_does_not_repeat_the_tokeniser(spark, tiny_dir, query):
-    assert plan_of(query(spark, tiny_dir)).count("regexp_extract_all") == 1
+    assert plan_of(query(spark, tiny_dir)).count("lower(reviewtext") == 1
 
 
 def test_a_scan_with_enough_partitions_is_not_shuffled(spark):

@@ -72,7 +72,8 @@ def test_frequent_terms_meet_their_bounds_when_the_tail_overflows_the_sketches(s
     # Term k occurs 2k + 1 times, among four million terms that occur once.
     texts = spark.range(1_000_000)
     rare = [F.concat(F.lit(prefix), "id") for prefix in "abcd"]
-    rows = rows_of(approx_frequent_terms(texts, F.array(F.floor(F.sqrt("id")).cast("string"), *rare)))
+    common = F.floor(F.sqrt("id")).cast("string")
+    rows = rows_of(approx_frequent_terms(texts, F.array(common, *rare)))
     assert_within_bounds(rows, Counter({str(k): 2 * k + 1 for k in range(1_000)}), 5_000_000)
 
 
