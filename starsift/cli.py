@@ -6,18 +6,21 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from starsift.errors import StarsiftError
+from starsift.errors import InputError, StarsiftError
+from starsift.filesystem import exists
+from starsift.inference.recommend import recommend_items
+from starsift.inference.scoring import answer_once, answer_with_encoder
+from starsift.models.catalog import ModelCatalog
 from starsift.models.encoder import Encoder
 from starsift.models.finetune import Schedule
-from starsift.models.linear import ModelCatalog, TextModel
+from starsift.models.linear import TextModel
 from starsift.models.offsets import OffsetModel
 from starsift.models.store import load_model
-from starsift.operators.recommend import recommend_items
 from starsift.operators.sampling import sample_exact
-from starsift.operators.scoring import answer_once, answer_with_encoder
 from starsift.plans import ingest
 from starsift.plans.encoder_training import run_fine_tuning, run_head_training
 from starsift.plans.end_to_end import run_end_to_end
@@ -33,7 +36,6 @@ from starsift.schemas import TABLES
 from starsift.session import build_session
 from starsift.sources.archives import list_archives
 from starsift.sources.csv_exports import export_reviews
-from starsift.sources.filesystem import exists
 from starsift.sources.landing import require_exports, watch_exports, with_empty_files
 from starsift.sources.reviews import FORMATS
 from starsift.sources.tables import load_stop_words, publish, read_checked, table_path
@@ -55,6 +57,8 @@ ARGUMENTS = {
     "interval": {"help": "keep running, with a batch every e.g. '1 minute' (default: catch up)"},
     "epochs": {"type": int, "help": "passes over the training rows"},
     "learning_rate": {"type": float, "help": "step size of the optimiser"},
+    "name": {"help": "module and function of the query, e.g. runs.leaderboard"},
+    "data_dir": {"help": "folder that holds the tables as <name>.parquet"},
     "size": {"type": int, "help": "number of reviews to draw"},
     "count": {"type": int, "help": "items to recommend per reader"},
 }
@@ -235,6 +239,17 @@ def stream_run_accuracy(spark, source, output, *, interval=None):
     jobs.maintain_run_accuracy(predictions, Sink(output, interval)).wait()
 
 
+@command
+def query(spark, name, data_dir, output):
+    """Publish the result of a ready-made query over a data folder."""
+    module, _, function = name.partition(".")
+    try:
+        run = getattr(import_module(f"starsift.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise InputError(f"There is no query named {name!r}") from error
+    publish(run(spark, data_dir), output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="starsift", description="Review analytics on Spark.")

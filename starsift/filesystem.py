@@ -41,10 +41,10 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order."""
+def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, from the last in name order, fetched as needed."""
     filesystem, location = hadoop_path(spark, pattern)
-    return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
+    return (found.getPath().toString() for found in reversed(filesystem.globStatus(location) or []))
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

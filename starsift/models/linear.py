@@ -1,6 +1,5 @@
-"""Linear text classifiers: scoring with them, and loading them from the model tables."""
+"""Linear text classifiers, and scoring text with them."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,18 +13,11 @@ from starsift.errors import ModelError
 from starsift.functions.tokens import spaced_words
 from starsift.models.arrays import lists_to_matrix, matrix_to_lists
 from starsift.models.tfidf import Tfidf
-from starsift.operators.terms import MAX_VOCABULARY
-from starsift.runtime import collect_bounded
-from starsift.sources.tables import load_stop_words, load_table, table_path
-
-log = logging.getLogger(__name__)
 
 SOFTMAX, ONE_VS_REST = "softmax", "one_vs_rest"
 # The confidence of any other kind of model, which has no probabilities.
 DEFAULT_CONFIDENCE = 0.8
 INTERCEPT_TERM = "(intercept)"
-PRODUCTION = "production"
-MAX_LOADED_MODELS = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +38,24 @@ class Classifier:
         if not (np.isfinite(self.intercepts).all() and np.isfinite(self.weights).all()):
             raise ModelError("Intercepts and weights must be finite")
 
+    def scores(
+        self, row: np.ndarray, index: np.ndarray, value: np.ndarray, rows: int
+    ) -> np.ndarray:
+        """The class scores of ``rows`` sparse vectors, given as their non-zero entries."""
+        sums = [np.bincount(row, value * column[index], rows) for column in self.weights.T]
+        return np.column_stack(sums) + self.intercepts
+
+    def predict(self, features: Column) -> Column:
+        """The best class for each of a column of sparse MLlib vectors."""
+
+        def predict_vectors(vectors: pa.Array) -> pa.Array:
+            indices, values = vectors.field("indices"), vectors.field("values")
+            entries = pc.list_parent_indices(indices), indices.flatten(), values.flatten()
+            scores = self.scores(*(part.to_numpy() for part in entries), len(indices))
+            return pa.array(self.decide(scores)[0])
+
+        return F.arrow_udf(predict_vectors, "int")(F.unwrap_udt(features))
+
     def decide(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best class for each row of scores, the first on ties, and the confidence in it."""
         winners = np.asarray(self.classes, np.int32)[scores.argmax(axis=1)]
@@ -83,11 +93,7 @@ class TextModel:
 
         def predict_text(spaced: pa.Array) -> pa.Array:
             found = self.tfidf.features(spaced)
-            sums = [
-                np.bincount(found.row, found.weight * column[found.term], len(spaced))
-                for column in self.classifier.weights.T
-            ]
-            scores = np.column_stack(sums) + self.classifier.intercepts
+            scores = self.classifier.scores(found.row, found.term, found.weight, len(spaced))
             missing = spaced.is_null().to_numpy(zero_copy_only=False)
             answers = [pa.array(part, mask=missing) for part in self.classifier.decide(scores)]
             return pa.StructArray.from_arrays(answers, ["label", "confidence"])
@@ -119,54 +125,3 @@ class TextModel:
             weights=lists_to_matrix(record["weights"], len(classes), "Term weights"),
         )
         return cls(Tfidf.from_record(record), classifier)
-
-
-@dataclass(frozen=True)
-class ModelCatalog:
-    """Named models, held as one table of models and one of their terms."""
-
-    models: DataFrame
-    terms: DataFrame
-    stop_words: Sequence[str]
-
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "ModelCatalog":
-        """The catalogue in the ``saved_models`` and ``model_terms`` tables of a data folder."""
-        return cls(
-            load_table(spark, data_dir, "saved_models"),
-            load_table(spark, data_dir, "model_terms"),
-            load_stop_words(spark, table_path(data_dir, "stop_words")),
-        )
-
-    def load(self, name: str = PRODUCTION) -> TextModel:
-        """One model; raises :class:`ModelError` if it is missing or misshapen."""
-        if not (found := self.load_where(F.col("model_name") == name)):
-            raise ModelError(f"No saved model is named {name!r}")
-        return found[name]
-
-    def load_where(self, condition: Column) -> dict[str, TextModel]:
-        """The models that meet a condition on the model table, by name."""
-        headers = collect_bounded(
-            self.models.where(condition), MAX_LOADED_MODELS, "The selection of models"
-        ).to_pylist()
-        chosen = F.col("model_name").isin([header["model_name"] for header in headers])
-        terms = collect_bounded(self.terms.where(chosen), MAX_VOCABULARY, "The models' vocabulary")
-        return {header["model_name"]: self._assemble(header, terms) for header in headers}
-
-    def _assemble(self, header: dict, all_terms: pa.Table) -> TextModel:
-        name = header["model_name"]
-        terms = all_terms.filter(pc.field("model_name") == name).sort_by("term")
-        if not terms.num_rows:
-            log.warning("Model %r has no terms, so its intercepts decide every text", name)
-        record = header | {
-            "classes": pa.array(header["classes"] or [], pa.int32()),
-            "intercepts": pa.array(header["intercepts"] or [], pa.float64()),
-            "stop_words": pa.array(self.stop_words, pa.string()),
-            "terms": terms["term"],
-            "idf": terms["idf"],
-            "weights": terms["weights"],
-        }
-        try:
-            return TextModel.from_record(record)
-        except ModelError as error:
-            raise ModelError(f"Saved model {name!r} is misshapen: {error}") from error

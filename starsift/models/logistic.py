@@ -5,6 +5,7 @@ Penalties are stated against the summed log loss, as ``1 / c`` times half the sq
 fits the L1 models; :mod:`starsift.models.ridge` explains why it does not fit the L2 ones.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from contextlib import nullcontext
@@ -12,7 +13,7 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +25,28 @@ from starsift.models.ridge import RidgeProblem, to_blocks
 from starsift.models.sums import FAN_IN
 from starsift.runtime import cached, checkpoint, collect_bounded, map_concurrently, partitions_for
 
+log = logging.getLogger(__name__)
+
 MAX_CLASSES = 1_000
 
 # Every iteration is a Spark job, so its tasks should be neither trivially small nor too large.
 _MIN_RIDGE_TASK_ROWS, _MIN_MLLIB_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 11_000, 2_000_000
-# The relative gain below which a fit stops: over twenty iterations for L1, over the next for L2.
-_L1_TOLERANCE, _L2_TOLERANCE = 1e-4, 1e-5
+# MLlib measures the gain over this many iterations when it decides whether to stop.
+_MLLIB_GAIN_WINDOW = 20
 
 
 @dataclass(frozen=True)
 class Objective:
-    """What a fit minimises. L1 fits each class against the rest; L2 fits one softmax."""
+    """What a fit minimises. L1 fits each class against the rest; L2 fits one softmax.
+
+    The fit stops when an iteration gains less than ``tolerance`` of the objective.
+    """
 
     penalty: Literal["l1", "l2"] = "l2"
     balanced: bool = False
     c: float = 1.0
     max_iter: int = 1_000
+    tolerance: float = 1e-5
 
 
 @dataclass(frozen=True)
@@ -55,8 +62,8 @@ class TrainingSet:
         """Count the classes of ``rows``. The feature vectors are not computed yet."""
         examples = rows.select(features.alias("features"), label.alias("class"))
         sizes = collect_bounded(examples.groupBy("class").count(), MAX_CLASSES, "The set of labels")
-        if not sizes.num_rows or sizes["class"].null_count:
-            raise InputError("Training needs at least one row, and a label on every row")
+        if sizes["class"].null_count:
+            raise InputError("Training needs a label on every row")
         return cls(examples, dict(zip(*sizes.sort_by("class").to_pydict().values())), width)
 
     @property
@@ -64,10 +71,6 @@ class TrainingSet:
         """The classes that occur, in ascending order."""
         return list(self.class_sizes)
 
-    def class_index(self) -> Column:
-        """A row's class as its position in :attr:`classes`."""
-        return (F.array_position(F.lit(self.classes), F.col("class")) - 1).cast("int")
-
     def fit(self, *objectives: Objective) -> list[Classifier]:
         """For each objective the classifier that minimises it, all fitted side by side.
 
@@ -75,9 +78,9 @@ class TrainingSet:
         of an executor repeats the text work.
         """
         if len(self.classes) == 1:
-            return [self._classifier(SOFTMAX, np.zeros((self.width + 1, 1)))] * len(objectives)
+            return [self._only_class()] * len(objectives)
         is_l1 = {one: one.penalty == "l1" and self.width > 0 for one in objectives}
-        examples = replace(self, rows=checkpoint(self.rows)) if any(is_l1.values()) else self
+        examples = self._stored() if any(is_l1.values()) else self
         with nullcontext() if all(is_l1.values()) else cached(examples._blocks()) as blocks:
 
             def fit_one(objective: Objective) -> Classifier:
@@ -92,53 +95,75 @@ class TrainingSet:
         if self.classes == [0, 1]:
             with cached(self._blocks()) as blocks:
                 return self._fit_l2(blocks, objective, pin_first=True)
-        # No finite model is best here; the absent class is credited with half a row.
+        log.warning("Only classes %s occur, so the model predicts a constant", self.classes)
+        # No finite model is best here; an absent class is credited with half a row.
         log_odds = math.log(self.class_sizes.get(1, 0.5) / self.class_sizes.get(0, 0.5))
         return Classifier(SOFTMAX, [0, 1], np.array([0.0, log_odds]), np.zeros((self.width, 2)))
 
-    def regress(
-        self, target: Column, weight: Column | float = 1.0, **params: object
-    ) -> LogisticRegressionModel:
-        """Run MLlib's estimator, with a gradient tree deep enough for the number of tasks."""
-        tasks = self._tasks(_MIN_MLLIB_TASK_ROWS)
-        depth = max(2, math.ceil(math.log(tasks, FAN_IN)))
-        estimator = LogisticRegression(weightCol="weight", aggregationDepth=depth, **params)
-        columns = {"label": target.cast("double"), "weight": F.lit(weight)}
-        return estimator.fit(self.rows.withColumns(columns).coalesce(tasks))
+    def fit_standardised(self, strength: float, max_iter: int, tolerance: float) -> Classifier:
+        """MLlib's own softmax model: an L2 penalty on standardised features and the mean loss."""
+        if len(self.classes) == 1:
+            return self._only_class()
+        layer = self._stored()._regress(
+            self._class_index(),
+            family="multinomial",
+            regParam=strength,
+            maxIter=max_iter,
+            tol=tolerance * _MLLIB_GAIN_WINDOW,
+        )
+        return self._classifier(SOFTMAX, layer)
 
     def _fit_l1(self, objective: Objective) -> Classifier:
         sizes, weights = self._sizes_and_weights(objective)
 
         def against_the_rest(one: int) -> np.ndarray:
-            model = self.regress(
+            return self._regress(
                 F.col("class") == one,
-                F.lit(weights.tolist())[self.class_index()],
+                F.lit(weights.tolist())[self._class_index()],
                 # MLlib penalises the mean loss; balanced weights add up to the row count too.
                 regParam=1 / (objective.c * sizes.sum()),
                 elasticNetParam=1.0,
                 standardization=False,
                 maxIter=objective.max_iter,
-                tol=_L1_TOLERANCE,
+                tol=objective.tolerance * _MLLIB_GAIN_WINDOW,
             )
-            return np.append(model.intercept, model.coefficients.toArray())
 
         columns = map_concurrently(self.rows.sparkSession, against_the_rest, self.classes)
-        return self._classifier(ONE_VS_REST, np.column_stack(columns))
+        return self._classifier(ONE_VS_REST, np.hstack(columns))
+
+    def _regress(self, target: Column, weight: Column | float = 1.0, **params) -> np.ndarray:
+        """MLlib's intercepts and weights, summed by a tree deep enough for the number of tasks."""
+        tasks = self._tasks(_MIN_MLLIB_TASK_ROWS)
+        depth = max(2, math.ceil(math.log(tasks, FAN_IN)))
+        estimator = LogisticRegression(weightCol="weight", aggregationDepth=depth, **params)
+        columns = {"label": target.cast("double"), "weight": F.lit(weight)}
+        model = estimator.fit(self.rows.withColumns(columns).coalesce(tasks))
+        return np.vstack([model.interceptVector.toArray(), model.coefficientMatrix.toArray().T])
 
     def _fit_l2(self, blocks: DataFrame, objective: Objective, pin_first: bool) -> Classifier:
         sizes, weights = self._sizes_and_weights(objective)
         problem = RidgeProblem(blocks, self.width, sizes, weights, 1 / objective.c, pin_first)
-        return self._classifier(SOFTMAX, problem.solve(objective.max_iter, _L2_TOLERANCE))
+        return self._classifier(SOFTMAX, problem.solve(objective.max_iter, objective.tolerance))
+
+    def _stored(self) -> "TrainingSet":
+        return replace(self, rows=checkpoint(self.rows))
+
+    def _class_index(self) -> Column:
+        return (F.array_position(F.lit(self.classes), F.col("class")) - 1).cast("int")
 
     def _blocks(self) -> DataFrame:
-        blocks = checkpoint(to_blocks(self.rows, F.col("features"), self.class_index()))
+        blocks = checkpoint(to_blocks(self.rows, F.col("features"), self._class_index()))
         return blocks.coalesce(self._tasks(_MIN_RIDGE_TASK_ROWS))
 
+    def _only_class(self) -> Classifier:
+        return self._classifier(SOFTMAX, np.zeros((self.width + 1, 1)))
+
     def _classifier(self, kind: str, layer: np.ndarray) -> Classifier:
         return Classifier(kind, self.classes, intercepts=layer[0], weights=layer[1:])
 
     def _tasks(self, smallest: int) -> int:
-        total = sum(self.class_sizes.values())
+        if not (total := sum(self.class_sizes.values())):
+            raise InputError("Training needs at least one row")
         return partitions_for(self.rows.sparkSession, total, smallest, _MAX_TASK_ROWS)
 
     def _sizes_and_weights(self, objective: Objective) -> tuple[np.ndarray, np.ndarray]:

@@ -1,0 +1,200 @@
+"""Solving for the offsets of reviewers and items.
+
+The offsets minimise the squared error plus ``shrinkage`` times their own squares, which is a
+sparse linear system with an unknown per reviewer and item. Both solvers run preconditioned
+conjugate gradients on it. In each row the diagonal outweighs the rest by ``shrinkage``, so no
+offset is further from the solution than the largest residual divided by ``shrinkage``.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.errors import ConvergenceError
+from starsift.models.sums import sum_over_tasks
+from starsift.operators import joins
+from starsift.operators.joins import KEY_ROWS, SALT, SALTS
+from starsift.runtime import cached, checkpoint, partitions_for, totals
+
+REVIEWER, ITEM = "reviewer", "item"
+
+_COLUMNS = ("entity", "entity_key", "review_count", "offset")
+_MIN_TASK_EDGES, _MAX_TASK_EDGES = 50_000, 5_000_000
+
+
+@dataclass(frozen=True)
+class OffsetSolver:
+    """The settings of a fit. ``tolerance`` bounds the error of every offset, in stars."""
+
+    shrinkage: float = 5.0
+    tolerance: float = 1e-4
+    max_iterations: int = 200
+    max_vector_items: int = 250_000
+
+    def solve(self, ratings: DataFrame) -> tuple[float, DataFrame]:
+        """The mean stars, and ``entity, entity_key, review_count, offset`` around that mean.
+
+        While the items are few enough, one number per item is sent to the tasks and an
+        iteration needs no shuffle. Beyond that, every vector is a DataFrame column.
+        """
+        sums = [F.count("*").alias("reviews"), F.sum("overall").alias("stars")]
+        items = checkpoint(ratings.groupBy("asin").agg(*sums))
+        pairs = ratings.groupBy("reviewerid", "asin").agg(*sums)
+        whole = totals(items, items=F.count("*"), mean=F.sum("stars") / F.sum("reviews"))
+        mean = whole["mean"] or 0.0
+        if whole["items"] <= self.max_vector_items:
+            vector = items.select(_item_hash(), "reviews", "stars").toArrow().sort_by("item")
+            if len(vector["item"].unique()) == whole["items"]:
+                return mean, self._with_item_vector(pairs, items, vector, mean)
+        return mean, self._with_joins(checkpoint(pairs), mean)
+
+    def _with_item_vector(
+        self, pairs: DataFrame, items: DataFrame, vector: pa.Table, mean: float
+    ) -> DataFrame:
+        """Solve for the items alone; a reviewer's offset follows from those of its items."""
+        hashes, reviews, stars = (column.to_numpy() for column in vector.columns)
+        # A reviewer's list holds an item at most once, so the item limit bounds it too.
+        reviewers = checkpoint(
+            pairs.groupBy("reviewerid").agg(
+                F.sum("reviews").alias("reviews"),
+                (F.sum("reviews") + self.shrinkage).alias("diagonal"),
+                (F.sum("stars") - mean * F.sum("reviews")).alias("excess"),
+                F.collect_list(F.struct(_item_hash(), "reviews")).alias("rated"),
+            )
+        )
+        diagonal = reviews + self.shrinkage
+        _, explained = _through_reviewers(reviewers, hashes, np.zeros(len(hashes)))
+        offsets = self._iterate_on_vector(
+            lambda values: diagonal * values - _through_reviewers(reviewers, hashes, values)[0],
+            diagonal,
+            residual=stars - mean * reviews - explained,
+        )
+
+        def own_offsets(item: pa.Array) -> pa.Array:
+            return pa.array(offsets[np.searchsorted(hashes, item.to_numpy())])
+
+        def rated_offsets(rated: pa.Array) -> pa.Array:
+            row, item, count = _edges(rated, hashes)
+            return pa.array(np.bincount(row, count * offsets[item], len(rated)))
+
+        rest = F.col("excess") - F.arrow_udf(rated_offsets, "double")("rated")
+        quality = F.arrow_udf(own_offsets, "double")(F.xxhash64("asin"))
+        return (
+            reviewers.select(F.lit(REVIEWER), "reviewerid", "reviews", rest / F.col("diagonal"))
+            .union(items.select(F.lit(ITEM), "asin", "reviews", quality))
+            .toDF(*_COLUMNS)
+        )
+
+    def _iterate_on_vector(
+        self, times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, residual: np.ndarray
+    ) -> np.ndarray:
+        offsets, direction = np.zeros_like(residual), residual / diagonal
+        for _ in self._iterations():
+            if np.abs(residual).max(initial=0) <= self.tolerance * self.shrinkage:
+                break
+            energy, image = residual @ (residual / diagonal), times(direction)
+            step = energy / (direction @ image)
+            offsets, residual = offsets + step * direction, residual - step * image
+            direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
+        return offsets
+
+    def _with_joins(self, pairs: DataFrame, mean: float) -> DataFrame:
+        """Solve for all nodes of the rating graph. Only dot products are collected."""
+        edges = _both_directions(pairs)
+        nodes = checkpoint(
+            edges.groupBy("node").agg(
+                F.count("*").alias(KEY_ROWS),
+                F.sum("reviews").alias("reviews"),
+                F.sum(F.col("stars") - mean * F.col("reviews")).alias("residual"),
+            )
+        )
+        # The edges are salted and partitioned once, so an iteration never moves them again.
+        hot, edge_count = joins.hot_keys(nodes, "node"), 2 * pairs.count()
+        tasks = partitions_for(pairs.sparkSession, edge_count, _MIN_TASK_EDGES, _MAX_TASK_EDGES)
+        salted = joins.with_salt(edges.drop("stars"), hot, "node", "neighbour")
+        with cached(salted.repartition(tasks, "node", SALT)) as graph:
+            # The planner relies on a cache's partitioning only once the cache is filled.
+            graph.count()
+            solved = self._iterate_on_graph(graph, joins.with_salt_count(nodes, hot, "node"))
+        entity = F.substring_index("node", ":", 1)
+        key = F.substr("node", F.length(entity) + 2)
+        return solved.select(entity, key, "reviews", "offset").toDF(*_COLUMNS)
+
+    def _iterate_on_graph(self, graph: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The steps are arranged so that one aggregation yields all of their dot products."""
+        diagonal = F.col("reviews") + self.shrinkage
+        residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+        dot_products = {
+            "energy": F.sum(residual * residual / diagonal),
+            "curvature": F.sum(direction * image),
+            "overlap": F.sum(residual * image / diagonal),
+            "image_energy": F.sum(image * image / diagonal),
+            "largest": F.max(F.abs(residual)),
+        }
+        state = nodes.select("node", SALTS, "reviews", "residual").withColumns(
+            {"offset": F.lit(0.0), "direction": residual / diagonal}
+        )
+        for _ in self._iterations():
+            state = checkpoint(_with_image(graph, state, diagonal))
+            dots = totals(state, **dot_products)
+            if dots["largest"] <= self.tolerance * self.shrinkage:
+                break
+            step = dots["energy"] / dots["curvature"]
+            carry = 1 + step * (step * dots["image_energy"] - 2 * dots["overlap"]) / dots["energy"]
+            state = state.withColumns(
+                {"offset": F.col("offset") + step * direction, "residual": residual - step * image}
+            ).withColumn("direction", residual / diagonal + carry * direction)
+        return state
+
+    def _iterations(self) -> Iterator[int]:
+        yield from range(self.max_iterations)
+        raise ConvergenceError(f"The offsets did not settle in {self.max_iterations} iterations")
+
+
+def _item_hash() -> Column:
+    return F.xxhash64("asin").alias("item")
+
+
+def _edges(rated: pa.ListArray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each rated item of a batch of reviewers: the reviewer, the item's place, the reviews."""
+    item, count = (column.to_numpy() for column in rated.flatten().flatten())
+    return pc.list_parent_indices(rated).to_numpy(), np.searchsorted(hashes, item), count
+
+
+def _through_reviewers(reviewers: DataFrame, hashes: np.ndarray, values: np.ndarray) -> list:
+    """Per item, what its reviewers' offsets absorb of the items' ``values``, and of the stars."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            row, item, count = _edges(batch["rated"], hashes)
+            share = count / batch["diagonal"].to_numpy()[row]
+            seen = np.bincount(row, count * values[item]), batch["excess"].to_numpy()
+            yield [np.bincount(item, share * total[row], len(hashes)) for total in seen]
+
+    return sum_over_tasks(reviewers, summarise, [hashes.shape, hashes.shape])
+
+
+def _both_directions(pairs: DataFrame) -> DataFrame:
+    """Each reviewer and item pair as two edges between nodes named ``entity:key``."""
+    reviewer = F.concat(F.lit(f"{REVIEWER}:"), "reviewerid")
+    item = F.concat(F.lit(f"{ITEM}:"), "asin")
+    directions = [
+        F.struct(node.alias("node"), neighbour.alias("neighbour"))
+        for node, neighbour in ((reviewer, item), (item, reviewer))
+    ]
+    return pairs.select(F.inline(F.array(*directions)), "reviews", "stars")
+
+
+def _with_image(graph: DataFrame, state: DataFrame, diagonal: Column) -> DataFrame:
+    """Set ``image`` to the system's matrix times ``direction``."""
+    copies = state.select("node", "direction", joins.each_salt().alias(SALT))
+    edges = graph.join(copies.hint("shuffle_hash"), ["node", SALT])
+    from_neighbours = edges.selectExpr("neighbour AS node", "reviews * direction AS image")
+    own = state.withColumn("image", diagonal * F.col("direction"))
+    sums = [F.sum(name).alias(name) for name in own.columns if name != "node"]
+    return own.unionByName(from_neighbours, allowMissingColumns=True).groupBy("node").agg(*sums)

@@ -1,34 +1,18 @@
-"""A rating model of who rated what: the overall mean, a reviewer's leniency and an item's quality.
-
-The offsets minimise the squared error plus ``shrinkage`` times their own squares. That is one
-sparse linear system with an unknown per reviewer and item, solved here by preconditioned
-conjugate gradients. All vectors are DataFrame columns; only dot products are collected.
-"""
+"""A model of who rated what: the overall mean, a reviewer's leniency and an item's quality."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.errors import ConvergenceError, ModelError
+from starsift.errors import ModelError
 from starsift.functions.numbers import is_finite
 from starsift.functions.ratings import RATINGS
-from starsift.operators import joins
-from starsift.operators.joins import SALT, SALTS, Lookup
-from starsift.runtime import (
-    cached,
-    checkpoint,
-    checkpoint_with_totals,
-    map_concurrently,
-    partitions_for,
-)
+from starsift.models.offset_solvers import ITEM, REVIEWER, OffsetSolver
+from starsift.operators.joins import Lookup, attach_all
+from starsift.runtime import map_concurrently
 from starsift.sources.keyed_table import KeyedTable
 
-REVIEWER, ITEM = "reviewer", "item"
-SHRINKAGE = 5.0
-
-_MIN_TASK_EDGES, _MAX_TASK_EDGES = 50_000, 5_000_000
-
 
 def rated(reviews: DataFrame) -> DataFrame:
     """The reviews with finite stars, an item and a reviewer."""
@@ -43,47 +27,9 @@ class OffsetModel:
     offsets: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        ratings: DataFrame,
-        shrinkage: float = SHRINKAGE,
-        tolerance: float = 1e-4,
-        max_iterations: int = 200,
-    ) -> "OffsetModel":
-        """Fit to the rows of :func:`rated`, every offset to within ``tolerance`` stars."""
-        pairs, totals = checkpoint_with_totals(
-            ratings.groupBy("reviewerid", "asin").agg(
-                F.count("*").alias("reviews"), F.sum("overall").alias("stars")
-            ),
-            pairs=F.count("*"),
-            mean=F.try_divide(F.sum("stars"), F.sum("reviews")),
-        )
-        mean = totals["mean"] or 0.0
-        edges = _both_directions(pairs)
-        nodes = checkpoint(
-            edges.groupBy("node").agg(
-                F.count("*").alias(joins.KEY_ROWS),
-                F.sum("reviews").alias("reviews"),
-                F.sum(F.col("stars") - mean * F.col("reviews")).alias("residual"),
-            )
-        )
-        # The edges are salted and partitioned once, so an iteration shuffles only the nodes.
-        hot = joins.hot_keys(nodes, "node")
-        spark, edge_count = ratings.sparkSession, 2 * totals["pairs"]
-        tasks = partitions_for(spark, edge_count, _MIN_TASK_EDGES, _MAX_TASK_EDGES)
-        salted = joins.with_salt(edges.drop("stars"), hot, "node", "neighbour")
-        with cached(salted.repartition(tasks, "node", SALT)) as graph:
-            graph.count()
-            start = joins.with_salt_count(nodes, hot, "node")
-            solved = _solve(graph, start, shrinkage, tolerance, max_iterations)
-        entity = F.substring_index("node", ":", 1)
-        offsets = solved.select(
-            entity.alias("entity"),
-            F.substr("node", F.length(entity) + 2).alias("entity_key"),
-            F.col("reviews").alias("review_count"),
-            "offset",
-        )
-        return cls(mean, offsets)
+    def fit(cls, ratings: DataFrame, solver: OffsetSolver | None = None) -> "OffsetModel":
+        """Fit to the rows of :func:`rated`."""
+        return cls(*(solver or OffsetSolver()).solve(ratings))
 
     def adjusted_ratings(self) -> DataFrame:
         """Each reviewer's and item's mean rating, freed from the effect of the other side."""
@@ -109,7 +55,7 @@ class OffsetModel:
         lookups = map_concurrently(
             reviews.sparkSession, lambda side: Lookup.of(side, side.columns[0]), sides
         )
-        joined = joins.attach_all(reviews, lookups, "review_id")
+        joined = attach_all(reviews, lookups, "review_id")
         return joined.select(*reviews.columns, self.stars().alias("prediction"))
 
     def save(self, path: str) -> None:
@@ -127,56 +73,3 @@ class OffsetModel:
 
     def _side(self, entity: str) -> DataFrame:
         return self.offsets.where(F.col("entity") == entity).select("entity_key", "offset")
-
-
-def _both_directions(pairs: DataFrame) -> DataFrame:
-    """Each reviewer and item pair as two edges between nodes named ``entity:key``."""
-    reviewer = F.concat(F.lit(f"{REVIEWER}:"), "reviewerid")
-    item = F.concat(F.lit(f"{ITEM}:"), "asin")
-    directions = [
-        F.struct(node.alias("node"), neighbour.alias("neighbour"))
-        for node, neighbour in ((reviewer, item), (item, reviewer))
-    ]
-    return pairs.select(F.inline(F.array(*directions)), "reviews", "stars")
-
-
-def _solve(
-    graph: DataFrame, nodes: DataFrame, shrinkage: float, tolerance: float, max_iterations: int
-) -> DataFrame:
-    """Conjugate gradients, arranged so that one checkpoint yields all of a step's dot products."""
-    diagonal = F.col("reviews") + shrinkage
-    offset, residual, direction, image = map(F.col, ("offset", "residual", "direction", "image"))
-    dot_products = {
-        "energy": F.sum(residual * residual / diagonal),
-        "curvature": F.sum(direction * image),
-        "overlap": F.sum(residual * image / diagonal),
-        "image_energy": F.sum(image * image / diagonal),
-        # The diagonal outweighs the rest of its row by the shrinkage, which proves this bound.
-        "error": F.max(F.abs(residual)) / shrinkage,
-    }
-    state = nodes.select("node", SALTS, "reviews", "residual").withColumns(
-        {"offset": F.lit(0.0), "direction": residual / diagonal}
-    )
-    for _ in range(max_iterations):
-        state, dots = checkpoint_with_totals(_with_image(graph, state, diagonal), **dot_products)
-        if not dots["curvature"]:
-            return state
-        step = dots["energy"] / dots["curvature"]
-        state = state.withColumns(
-            {"offset": offset + step * direction, "residual": residual - step * image}
-        )
-        if dots["error"] <= tolerance:
-            return state
-        carry = 1 + step * (step * dots["image_energy"] - 2 * dots["overlap"]) / dots["energy"]
-        state = state.withColumn("direction", residual / diagonal + carry * direction)
-    raise ConvergenceError(f"The rating offsets did not settle in {max_iterations} iterations")
-
-
-def _with_image(graph: DataFrame, state: DataFrame, diagonal: Column) -> DataFrame:
-    """Set ``image`` to the system's matrix times ``direction``."""
-    copies = state.select("node", "direction", joins.each_salt().alias(SALT))
-    edges = graph.join(copies.hint("shuffle_hash"), ["node", SALT])
-    from_neighbours = edges.selectExpr("neighbour AS node", "reviews * direction AS image")
-    own = state.withColumn("image", diagonal * F.col("direction"))
-    totals = [F.expr(f"sum({name}) AS {name}") for name in own.columns if name != "node"]
-    return own.unionByName(from_neighbours, allowMissingColumns=True).groupBy("node").agg(*totals)

@@ -7,9 +7,7 @@ percent above the minimum. Here Spark sums the same gradient, but the steps are
 curvature of loss and penalty together, and a few dozen passes over the data suffice.
 """
 
-import logging
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,12 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.arrays import log_softmax, offsets_of
+from starsift.models.lbfgs import Preconditioner, minimise
 from starsift.models.sums import sum_over_tasks
 
-log = logging.getLogger(__name__)
-
-_REMEMBERED_STEPS = 20
-_SUFFICIENT_DECREASE = 1e-4
+# Keeps the curvature above zero for a class that is predicted with certainty.
+_LEAST_UNCERTAINTY = 1e-9
 
 
 class _Block(NamedTuple):
@@ -81,15 +78,14 @@ class RidgeProblem:
 
     def solve(self, max_iter: int, tolerance: float) -> np.ndarray:
         """The best layer, starting from the one that predicts the class shares."""
-        shares = self.class_sizes * self.class_weights / (self.class_sizes @ self.class_weights)
+        shares = self.class_sizes * self.class_weights
         start = np.zeros((self.width + 1, len(shares)))
         start[0] = np.log(shares / shares[0])
-        return minimise(self.evaluate, start, self._preconditioner(shares), max_iter, tolerance)
+        return minimise(self.evaluate, start, self.preconditioner, max_iter, tolerance)
 
     def evaluate(self, layer: np.ndarray) -> tuple[float, np.ndarray]:
         """The objective and its gradient, from one pass over the data."""
-        # Only differences between scores matter, so class 0 needs no products of its own.
-        columns, class_weights = (layer[:, 1:] - layer[:, :1]).T.copy(), self.class_weights
+        columns, class_weights = _against_first(layer), self.class_weights
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             return (_loss_and_slopes(block, columns, class_weights) for block in _unpack(batches))
@@ -100,23 +96,20 @@ class RidgeProblem:
         gradient[1:] += self.strength * layer[1:]
         return float(loss) + self.strength / 2 * (layer[1:] ** 2).sum(), gradient
 
-    def _preconditioner(self, shares: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """The inverse curvature at the start, treating the centred features as uncorrelated."""
-        size, class_weights = self.width + 1, self.class_weights
+    def preconditioner(self, layer: np.ndarray) -> Preconditioner:
+        """The inverse curvature at ``layer``, treating the centred features as uncorrelated."""
+        columns, class_weights = _against_first(layer), self.class_weights
 
-        def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for target, lengths, indices, values in _unpack(batches):
-                weight = np.repeat(class_weights[target], lengths)
-                yield [np.bincount(indices, weight * values**power, size) for power in (1, 2)]
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            return (_curvature_moments(block, columns, class_weights) for block in _unpack(batches))
 
-        sums, squares = sum_over_tasks(self.blocks, moments, [(size, 1), (size, 1)])
-        total, uncertainty = sums[0], shares * (1 - shares)
-        means = sums[1:] / total
-        curvature = np.maximum(squares[1:] - total * means**2, 0) * uncertainty + self.strength
+        sums, squares = sum_over_tasks(self.blocks, summarise, [layer.shape, layer.shape])
+        means = sums[1:] / sums[0]
+        curvature = np.maximum(squares[1:] - sums[1:] * means, 0) + self.strength
 
         def precondition(gradient: np.ndarray) -> np.ndarray:
             weights = (gradient[1:] - means * gradient[0]) / curvature
-            intercepts = gradient[0] / (total * uncertainty) - (means * weights).sum(axis=0)
+            intercepts = gradient[0] / sums[0] - (means * weights).sum(axis=0)
             step = np.vstack([intercepts, weights])
             # Moving all classes alike changes no probability and only adds to the penalty.
             return step if self.pin_first else step - step.mean(axis=1, keepdims=True)
@@ -124,67 +117,43 @@ class RidgeProblem:
         return precondition
 
 
-def minimise(
-    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    precondition: Callable[[np.ndarray], np.ndarray],
-    max_iter: int,
-    tolerance: float,
-) -> np.ndarray:
-    """L-BFGS, until a step promises to gain less than ``tolerance`` of the objective."""
-    value, gradient = evaluate(point)
-    history = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(max_iter):
-        step = -_inverse_curvature_times(gradient, history, precondition)
-        while True:
-            if (promised := -(gradient * step).sum()) <= tolerance * value:
-                return point
-            new_value, new_gradient = evaluate(point + step)
-            if new_value <= value - _SUFFICIENT_DECREASE * promised:
-                break
-            step = step / 4
-        history.append((step, new_gradient - gradient))
-        point, value, gradient = point + step, new_value, new_gradient
-    log.warning("The fit was still improving after its %d iterations", max_iter)
-    return point
-
-
-def _inverse_curvature_times(
-    gradient: np.ndarray,
-    history: Sequence[tuple[np.ndarray, np.ndarray]],
-    precondition: Callable[[np.ndarray], np.ndarray],
-) -> np.ndarray:
-    """Nocedal's two-loop recursion over earlier steps and the changes of gradient they caused."""
-    result, shares = gradient, []
-    for step, change in reversed(history):
-        shares.append((step * result).sum() / (step * change).sum())
-        result = result - shares[-1] * change
-    result = precondition(result)
-    if history:
-        step, change = history[-1]
-        result *= (step * change).sum() / (change * precondition(change)).sum()
-    for (step, change), share in zip(history, reversed(shares)):
-        result += (share - (change * result).sum() / (step * change).sum()) * step
-    return result
-
-
-def _loss_and_slopes(
-    block: _Block, columns: np.ndarray, class_weights: np.ndarray
-) -> tuple[float, list[np.ndarray]]:
-    """A block's log loss, and its gradient for every class but the first."""
-    indices, starts = block.indices.astype(np.intp), offsets_of(block.lengths)[:-1]
-    scores = [np.add.reduceat(block.values * column.take(indices), starts) for column in columns]
-    log_p = log_softmax(np.vstack([np.zeros(len(starts)), *scores]).T)
-    truth, weight = np.eye(len(class_weights))[block.target], class_weights[block.target, None]
-    slopes = [
-        np.bincount(indices, block.values * np.repeat(error, block.lengths), columns.shape[1])
-        for error in (weight * (np.exp(log_p) - truth)).T[1:]
-    ]
+def _against_first(layer: np.ndarray) -> np.ndarray:
+    """One row per class after the first. Only differences between scores matter."""
+    return (layer[:, 1:] - layer[:, :1]).T.copy()
+
+
+def _log_probabilities(block: _Block, columns: np.ndarray) -> np.ndarray:
+    starts = offsets_of(block.lengths)[:-1]
+    scores = [np.add.reduceat(block.values * one.take(block.indices), starts) for one in columns]
+    return log_softmax(np.vstack([np.zeros(len(starts)), *scores]).T)
+
+
+def _sum_by_feature(block: _Block, entries: np.ndarray, by_row: np.ndarray, size: int) -> list:
+    """For each column of ``by_row``, each feature's sum of entries times their row's factor."""
+    factors = (np.repeat(column, block.lengths) for column in by_row.T)
+    return [np.bincount(block.indices, entries * factor, size) for factor in factors]
+
+
+def _loss_and_slopes(block: _Block, columns: np.ndarray, class_weights: np.ndarray) -> tuple:
+    log_p, weight = _log_probabilities(block, columns), class_weights[block.target, None]
+    truth = np.eye(len(class_weights))[block.target]
+    errors = weight * (np.exp(log_p) - truth)
+    slopes = _sum_by_feature(block, block.values, errors[:, 1:], columns.shape[1])
     return -(weight * truth * log_p).sum(), slopes
 
 
+def _curvature_moments(block: _Block, columns: np.ndarray, class_weights: np.ndarray) -> list:
+    p = np.exp(_log_probabilities(block, columns))
+    uncertainty = class_weights[block.target, None] * np.maximum(p * (1 - p), _LEAST_UNCERTAINTY)
+    return [
+        np.column_stack(_sum_by_feature(block, entries, uncertainty, columns.shape[1]))
+        for entries in (block.values, block.values**2)
+    ]
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         for cells in zip(*batch.columns):
             parts = zip(cells, _BLOCK_TYPES)
-            yield _Block(*(np.frombuffer(cell.as_buffer(), dtype) for cell, dtype in parts))
+            block = _Block(*(np.frombuffer(cell.as_buffer(), dtype) for cell, dtype in parts))
+            yield block._replace(indices=block.indices.astype(np.intp))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from starsift.runtime import checkpoint_with_totals, map_concurrently
+from starsift.runtime import checkpoint, map_concurrently, totals
 
 KEY_ROWS, SALTS, SALT = "key_rows", "salts", "salt"
 
@@ -29,9 +29,9 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> "Lookup":
-        """Checkpoint ``table`` and measure it on the way."""
-        stored, totals = checkpoint_with_totals(table, size=F.sum(_row_bytes(table)))
-        return cls(stored, key, totals["size"] or 0)
+        """Checkpoint ``table`` and measure it."""
+        stored = checkpoint(table)
+        return cls(stored, key, totals(stored, size=F.sum(_row_bytes(table)))["size"] or 0)
 
     def attach_to(self, rows: DataFrame, row_id: str, like: DataFrame | None = None) -> DataFrame:
         """Add this table's columns to ``rows`` by a left join in which null matches null.
@@ -41,18 +41,18 @@ class Lookup:
         found in the table's own ``key_rows`` column if it has one, else by counting ``like``:
         a frame with the keys of ``rows`` that is cheaper to compute, by default ``rows``.
         """
-        values = [name for name in self.table.columns if name not in (self.key, KEY_ROWS)]
+        values = self.table.drop(KEY_ROWS)
         if self.size_bytes <= _broadcast_threshold(rows.sparkSession):
-            joined = _join_null_safe(rows, F.broadcast(self.table), [self.key])
-        else:
-            counts = self.table
-            if KEY_ROWS not in counts.columns:
-                counts = count_keys(rows if like is None else like, self.key)
-            hot = hot_keys(counts, self.key)
-            copies = with_salt_count(self.table, hot, self.key).withColumn(SALT, each_salt())
-            salted = with_salt(rows, hot, self.key, row_id)
-            joined = _join_null_safe(salted, copies, [self.key, SALT])
-        return joined.select(*rows.columns, *values)
+            return _join_null_safe(rows, F.broadcast(values), [self.key])
+        hot = hot_keys(self._key_counts(rows if like is None else like), self.key)
+        copies = with_salt_count(values, hot, self.key).withColumn(SALT, each_salt())
+        salted = with_salt(rows, hot, self.key, row_id)
+        return _join_null_safe(salted, copies, [self.key, SALT]).drop(SALT, SALTS)
+
+    def _key_counts(self, rows: DataFrame) -> DataFrame:
+        if KEY_ROWS in self.table.columns:
+            return self.table
+        return checkpoint(rows.groupBy(self.key).agg(F.count("*").alias(KEY_ROWS)))
 
 
 def group_lookups(rows: DataFrame, aggregates: Mapping[str, Sequence[Column]]) -> list[Lookup]:
@@ -69,13 +69,8 @@ def group_lookups(rows: DataFrame, aggregates: Mapping[str, Sequence[Column]]) -
 
 
 def attach_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataFrame:
-    """Attach several lookups in turn."""
-    return reduce(lambda frame, lookup: lookup.attach_to(frame, row_id), lookups, rows)
-
-
-def count_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The number of rows per key, as ``key_rows``."""
-    return rows.groupBy(key).agg(F.count("*").alias(KEY_ROWS))
+    """Attach several lookups in turn, each on a column of ``rows``."""
+    return reduce(lambda frame, lookup: lookup.attach_to(frame, row_id, like=rows), lookups, rows)
 
 
 def hot_keys(counts: DataFrame, key: str) -> DataFrame:
@@ -85,7 +80,7 @@ def hot_keys(counts: DataFrame, key: str) -> DataFrame:
     partition however large the data is. That bound makes the result safe to broadcast.
     """
     partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = counts.agg(F.sum(KEY_ROWS)).first()[0] or 0
+    total = totals(counts, rows=F.sum(KEY_ROWS))["rows"] or 0
     piece = max(_MIN_PIECE_ROWS, total / (partitions * _PIECES_PER_PARTITION))
     salts = F.ceil(F.col(KEY_ROWS) / piece).alias(SALTS)
     return F.broadcast(counts.where(F.col(KEY_ROWS) > piece).select(key, salts))
@@ -93,8 +88,7 @@ def hot_keys(counts: DataFrame, key: str) -> DataFrame:
 
 def with_salt_count(frame: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Add ``salts``: the number of pieces that the row's key is cut into, 1 unless it is hot."""
-    joined = _join_null_safe(frame, hot, [key])
-    return joined.select(*frame.columns, F.coalesce(SALTS, F.lit(1)).alias(SALTS))
+    return _join_null_safe(frame, hot, [key]).fillna({SALTS: 1})
 
 
 def with_salt(rows: DataFrame, hot: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -109,9 +103,9 @@ def each_salt() -> Column:
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.withColumnsRenamed({key: f"matched_{key}" for key in keys})
-    matches = [F.col(key).eqNullSafe(F.col(f"matched_{key}")) for key in keys]
-    return left.join(renamed, matches, "left")
+    aliases = {key: f"matched_{key}" for key in keys}
+    matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -7,6 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join
 from starsift.models.encoder import Encoder, best_rating
 from starsift.models.finetune import Schedule, fine_tune
 from starsift.models.head import Epoch, fit_head, head_epochs
@@ -15,7 +16,6 @@ from starsift.plans.experiments import RATING_EXPERIMENT
 from starsift.plans.tracking import Run, RunLog
 from starsift.plans.training import split_by_rating
 from starsift.runtime import checkpoint
-from starsift.sources.filesystem import join
 from starsift.sources.reviews import open_reviews
 from starsift.sources.tables import publish, publish_report
 

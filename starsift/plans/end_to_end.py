@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.filesystem import join, read_text, write_text
 from starsift.operators.enrich import today
 from starsift.plans.enrichment import run_enrichment
 from starsift.plans.sentiment import FEATURES, run_sentiment_features
-from starsift.sources.filesystem import join, read_text, write_text
 from starsift.sources.landing import fingerprint_exports
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.models.linear import PRODUCTION, TextModel
+from starsift.filesystem import join
+from starsift.models.catalog import PRODUCTION
+from starsift.models.linear import TextModel
 from starsift.models.store import load_model, save_model
 from starsift.operators.metrics import metric_rows
 from starsift.operators.runs import LINEAR_FAMILY
@@ -16,7 +18,6 @@ from starsift.operators.terms import RATING_TERMS
 from starsift.plans import training
 from starsift.plans.tracking import Run, RunLog
 from starsift.runtime import map_concurrently, spread
-from starsift.sources.filesystem import join
 from starsift.sources.reviews import open_reviews
 from starsift.sources.tables import publish, publish_report
 

@@ -15,9 +15,9 @@ from starsift.operators.enrich import (
     group_statistics,
     row_features,
 )
-from starsift.operators.joins import KEY_ROWS, Lookup, attach_all
+from starsift.operators.joins import Lookup, attach_all
 from starsift.operators.profiles import USER, Entity
-from starsift.runtime import checkpoint_with_totals, map_concurrently
+from starsift.runtime import checkpoint, map_concurrently
 from starsift.schemas import REVIEWS
 from starsift.sources.keyed_table import INSERTED, KEPT, UPDATED, KeyedTable
 
@@ -55,8 +55,8 @@ class EnrichedTable:
             return
         stored = self.table.read()
         unseen = increment.join(stored.select("review_id"), "review_id", "left_anti")
-        new, totals = checkpoint_with_totals(unseen.select(*REVIEWS.names), rows=F.count("*"))
-        if not totals["rows"]:
+        new = checkpoint(unseen.select(*REVIEWS.names))
+        if new.isEmpty():
             log.info("%s already holds every review of the increment", self.table.path)
             return
         inserted = new.withColumns(row_features(self.as_of) | {"change": F.lit(INSERTED)})
@@ -117,7 +117,7 @@ def _affected_rows(rows: DataFrame) -> DataFrame:
 
     def affected_keys(key: str) -> Lookup:
         has_new = F.bool_or(F.col("change") == INSERTED).alias(f"{key}_affected")
-        groups = rows.groupBy(key).agg(F.count("*").alias(KEY_ROWS), has_new, *statistics[key])
+        groups = rows.groupBy(key).agg(has_new, *statistics[key])
         return Lookup.of(groups.where(f"{key}_affected"), key)
 
     lookups = map_concurrently(rows.sparkSession, affected_keys, statistics)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join, size_in_bytes
 from starsift.operators.quality import ACCEPTED, review_status
 from starsift.runtime import cached, new_folder
 from starsift.sources import archives as zips
@@ -17,7 +18,6 @@ from starsift.sources.csv_exports import (
     typed_columns,
     typed_records,
 )
-from starsift.sources.filesystem import join, size_in_bytes
 from starsift.sources.landing import list_exports
 from starsift.sources.tables import publish
 
@@ -80,10 +80,10 @@ def load_exports(files: DataFrame, output: str) -> DataFrame:
 
 def validate_reviews(reviews: DataFrame, output: str) -> DataFrame:
     """Publish ``accepted`` and ``quarantine`` tables, and return each review's ``status``."""
-    judged = reviews.withColumn("status", review_status())
+    checked = reviews.withColumn("status", review_status())
     is_accepted = F.col("status") == ACCEPTED
-    accepted = publish(judged.where(is_accepted).drop("status"), join(output, "accepted"))
-    quarantined = publish(judged.where(~is_accepted), join(output, "quarantine"))
+    accepted = publish(checked.where(is_accepted).drop("status"), join(output, "accepted"))
+    quarantined = publish(checked.where(~is_accepted), join(output, "quarantine"))
     return accepted.select("review_id", F.lit(ACCEPTED).alias("status")).unionByName(
         quarantined.select("review_id", "status")
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join
 from starsift.functions.ratings import RATINGS
 from starsift.models.offsets import OffsetModel, rated
 from starsift.operators.sampling import TEST, TRAIN, random_split
-from starsift.sources.filesystem import join
+from starsift.runtime import totals
 from starsift.sources.tables import publish, publish_report
 
 
@@ -26,12 +27,13 @@ def run_recommender_training(reviews: DataFrame, output: str) -> DataFrame:
     model = OffsetModel.fit(ratings.where(F.col("split") == TRAIN))
     model.save(join(output, "model"))
     predictions = publish(model.predict(ratings), join(output, "predictions"))
-    errors = predictions.where(F.col("split") == TEST).agg(
-        F.count("*").alias("test_rows"),
-        _root_mean_squared_error(F.col("prediction")).alias("test_rmse"),
-        _root_mean_squared_error(F.lit(model.mean)).alias("test_rmse_of_train_mean"),
+    errors = totals(
+        predictions.where(F.col("split") == TEST),
+        test_rows=F.count("*"),
+        test_rmse=_root_mean_squared_error(F.col("prediction")),
+        test_rmse_of_train_mean=_root_mean_squared_error(F.lit(model.mean)),
     )
-    publish_report(reviews.sparkSession, output, errors.first().asDict())
+    publish_report(reviews.sparkSession, output, errors)
     return predictions
 
 

@@ -6,6 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join
 from starsift.functions.ratings import sentiment
 from starsift.models.linear import TextModel
 from starsift.models.store import save_model
@@ -16,8 +17,7 @@ from starsift.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, stratifie
 from starsift.operators.terms import SENTIMENT_TERMS
 from starsift.plans.tracking import Run, RunLog
 from starsift.plans.training import SENTIMENT_OBJECTIVE, train_sentiment_model
-from starsift.runtime import spread
-from starsift.sources.filesystem import join
+from starsift.runtime import spread, totals
 from starsift.sources.tables import publish, publish_report, read_parquet
 
 FEATURES = "features"
@@ -68,9 +68,9 @@ def _with_prediction(rows: DataFrame, model: TextModel) -> DataFrame:
 def _held_out_metrics(features: DataFrame) -> dict[str, float]:
     is_test = F.col("split") == TEST
     is_right = (F.col("prediction") == F.col("sentiment")).cast("int")
-    totals = features.agg(
-        F.avg(F.when(is_test, is_right)).alias("accuracy"),
-        F.count_if(~is_test).alias("train_samples"),
-        F.count_if(is_test).alias("test_samples"),
+    return totals(
+        features,
+        accuracy=F.avg(F.when(is_test, is_right)),
+        train_samples=F.count_if(~is_test),
+        test_samples=F.count_if(is_test),
     )
-    return totals.first().asDict()

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ModelError
-from starsift.models.linear import ModelCatalog, TextModel
+from starsift.inference.scoring import answer_batches, answer_once
+from starsift.models.catalog import ModelCatalog
+from starsift.models.linear import TextModel
 from starsift.models.store import load_model, save_model
 from starsift.operators.runs import best_servable_run
-from starsift.operators.scoring import answer_batches, answer_once
 from starsift.operators.terms import SERVING_TERMS
 from starsift.plans.experiments import RATING_EXPERIMENT
-from starsift.plans.training import train_rating_model
+from starsift.plans.training import RATING_SERVING, train_rating_model
 from starsift.runtime import spread
 from starsift.sources.tables import publish, read_checked
 
@@ -31,7 +32,7 @@ def load_or_train(reviews: DataFrame, stop_words: Sequence[str], model_path: str
         return load_model(spark, TextModel, model_path)
     except ModelError as error:
         log.warning("Training a serving model, because none loads: %s", error)
-    model = train_rating_model(reviews, stop_words, spec=SERVING_TERMS)
+    model = train_rating_model(reviews, stop_words, RATING_SERVING, SERVING_TERMS)
     save_model(spark, model, model_path)
     return model
 

@@ -5,23 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join
 from starsift.functions.ratings import RATINGS
 from starsift.models.hashing import BUCKETS, HashedTfidf
 from starsift.models.logistic import TrainingSet
 from starsift.operators.sampling import TEST, TRAIN, random_split
 from starsift.operators.statistics import count_by_rating, summarize_lengths
 from starsift.operators.text_features import TEXT_FEATURES, review_text_features
-from starsift.runtime import map_concurrently, spread
+from starsift.runtime import collect_bounded, map_concurrently, spread
 from starsift.sources.csv_exports import write_csv
-from starsift.sources.filesystem import join
 from starsift.sources.reviews import open_reviews
 from starsift.sources.tables import publish, publish_report
 
 PREVIEW_ROWS = 1_000
 # The rating regression: L2 strength on the mean loss of standardised features, and iterations.
 L2_STRENGTH, MAX_ITERATIONS = 0.01, 100
-# The fit stops early once twenty iterations in a row have gained less than this share of the loss.
-_TOLERANCE = 1e-3
+# The fit stops early once an iteration gains less than this share of the loss.
+_TOLERANCE = 5e-5
+_MAX_REPORT_ROWS = 100_000
 
 
 def run_text_analysis(
@@ -33,15 +34,15 @@ def run_text_analysis(
 ) -> DataFrame:
     """Return each usable review's text features, ``split`` and predicted rating.
 
-    ``output`` receives the ``text_features`` table, a CSV ``preview`` and a report.
+    ``output`` receives ``text_features``, their CSV ``preview``, ``predictions`` and a report.
     """
     with open_reviews(spark, source, input_format) as reviews:
         loaded = reviews.count()
         features = review_text_features(spread(reviews, "review_id"))
         features = publish(features, join(output, "text_features"))
     write_preview(features, join(output, "preview"))
-    predictions = _predict_ratings(features, stop_words)
-    publish_report(spark, output, {"loaded": loaded} | _describe(features, predictions))
+    predictions = publish(_predict_ratings(features, stop_words), join(output, "predictions"))
+    publish_report(spark, output, {"loaded": loaded} | _describe(predictions))
     return predictions
 
 
@@ -63,35 +64,23 @@ def _predict_ratings(features: DataFrame, stop_words: Sequence[str]) -> DataFram
     )
     train = vectors.where(F.col("split") == TRAIN)
     examples = TrainingSet.of(train, F.col("features"), F.col("rating"), BUCKETS)
-    model = examples.regress(
-        examples.class_index(),
-        family="multinomial",
-        regParam=L2_STRENGTH,
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-        rawPredictionCol="",
-        probabilityCol="",
-    )
-    rating = F.lit(examples.classes)[F.col("prediction").cast("int")]
-    return model.transform(vectors).select(
-        *rows.columns, "split", F.when(is_labelled, rating).alias("prediction")
-    )
+    model = examples.fit_standardised(L2_STRENGTH, MAX_ITERATIONS, _TOLERANCE)
+    prediction = F.when(is_labelled, model.predict(F.col("features")))
+    return vectors.withColumn("prediction", prediction).drop("features")
 
 
-def _describe(features: DataFrame, predictions: DataFrame) -> dict:
+def _describe(predictions: DataFrame) -> dict:
+    is_test = F.col("split") == TEST
     is_right = (F.col("prediction") == F.col("rating")).cast("int")
-    sizes, accuracy, lengths, ratings = map_concurrently(
-        features.sparkSession,
-        lambda summary: [row.asDict() for row in summary.collect()],
-        [
-            predictions.agg(
-                F.count("*").alias("cleaned"),
-                F.count_if(F.col("split") == TRAIN).alias("trained_on"),
-                F.count_if(F.col("split") == TEST).alias("tested"),
-            ),
-            predictions.where(F.col("split") == TEST).agg(F.avg(is_right).alias("accuracy")),
-            summarize_lengths(features),
-            count_by_rating(features),
-        ],
+    outcome = predictions.agg(
+        F.count("*").alias("cleaned"),
+        F.count_if(~is_test).alias("trained_on"),
+        F.count_if(is_test).alias("tested"),
+        F.avg(F.when(is_test, is_right)).alias("accuracy"),
+    )
+    (sizes,), (lengths,), ratings = map_concurrently(
+        predictions.sparkSession,
+        lambda summary: collect_bounded(summary, _MAX_REPORT_ROWS, "The report").to_pylist(),
+        [outcome, summarize_lengths(predictions), count_by_rating(predictions)],
     )
-    return sizes[0] | accuracy[0] | {"text_length": lengths[0], "ratings": ratings}
+    return sizes | {"text_length": lengths, "ratings": ratings}

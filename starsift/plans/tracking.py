@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join
 from starsift.operators.metrics import evaluable, metric_rows
 from starsift.operators.runs import logged_accuracy
 from starsift.schemas import TABLES
-from starsift.sources.filesystem import join
 from starsift.sources.keyed_table import INSERTED, UPDATED, KeyedTable
 
 _METRIC_KEY = ["run_id", "metric"]
@@ -26,7 +26,7 @@ class Run:
     run_name: str
     model_name: str
     params: Mapping[str, object]
-    metrics: Mapping[str, float]
+    metrics: Mapping[str, float | None]
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.UTC))
 
@@ -70,6 +70,7 @@ class RunLog:
             {"run_id": run.run_id, "metric": name, "value": float(value), "change": INSERTED}
             for run in runs
             for name, value in run.metrics.items()
+            if value is not None
         ]
         self.metrics.upsert(self.spark.createDataFrame(pa.Table.from_pylist(metrics)).coalesce(1))
         rows = pa.Table.from_pylist([run.to_row() for run in runs])

@@ -18,6 +18,8 @@ SENTIMENT_OBJECTIVE = Objective(max_iter=100)
 RATING_L2 = Objective()
 RATING_BALANCED = Objective(balanced=True)
 RATING_L1 = Objective(penalty="l1")
+# Rare terms hardly move the objective, but they do move the confidence of a single answer.
+RATING_SERVING = Objective(tolerance=1e-8)
 
 
 def rating_tfidf(

@@ -4,11 +4,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.inference.scoring import answer_with_encoder
 from starsift.models.encoder import Encoder
 from starsift.models.logistic import fit_embedding_head
 from starsift.models.subwords import Subwords
 from starsift.operators.quality import with_text
-from starsift.operators.scoring import answer_with_encoder
 from starsift.plans import encoder_training
 from starsift.queries import inputs
 from starsift.runtime import new_folder

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join
 from starsift.operators.quality import usable
 from starsift.operators.text_features import review_text_features
 from starsift.plans import ingest
@@ -11,7 +12,6 @@ from starsift.queries import inputs
 from starsift.runtime import new_folder, spread
 from starsift.sources import csv_exports
 from starsift.sources.csv_blocks import read_blocks
-from starsift.sources.filesystem import join
 from starsift.sources.tables import load_table, publish
 
 

@@ -80,7 +80,7 @@ GROUP BY file_id, place, name
 """
 
 LOAD_REPORT = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT file_id, CASE
         WHEN len(fields) <> len(header) THEN 'ragged'
         WHEN {_field("overall")} IS NOT NULL
@@ -96,7 +96,7 @@ SELECT file_id, file_name, count(kind) AS records,
     count(*) FILTER (kind = 'ragged') AS ragged_records,
     count(*) FILTER (kind = 'bad') AS bad_value_records,
     count(*) FILTER (kind = 'good') AS good_records
-FROM review_files LEFT JOIN judged USING (file_id)
+FROM review_files LEFT JOIN checked USING (file_id)
 GROUP BY file_id, file_name
 """
 

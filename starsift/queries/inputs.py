@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.models.linear import PRODUCTION, ModelCatalog, TextModel
+from starsift.models.catalog import PRODUCTION, ModelCatalog
+from starsift.models.linear import TextModel
 from starsift.runtime import new_folder, spread
 from starsift.sources.landing import land_exports
 from starsift.sources.tables import load_stop_words, load_table, table_path

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.inference import recommend
 from starsift.models.offsets import OffsetModel, rated
-from starsift.operators import recommend
 from starsift.plans.recommender import on_scale, run_recommender_training
 from starsift.queries import inputs
 from starsift.runtime import new_folder

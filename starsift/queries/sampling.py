@@ -1,6 +1,7 @@
 """Queries that sample and split the reviews."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.operators import sampling
 from starsift.operators.quality import is_usable, labelled, usable
 from starsift.queries import inputs
+from starsift.runtime import map_concurrently
 
 
 def sample_capped(
@@ -25,7 +27,8 @@ def sample_exact(
 ) -> DataFrame:
     """For each size, a repeatable sample of exactly that many raw reviews."""
     rows = inputs.reviews(spark, data_dir)
-    size = _each_sample({size: sampling.in_exact_sample(rows, size) for size in sizes})
+    memberships = map_concurrently(spark, partial(sampling.in_exact_sample, rows), sizes)
+    size = _each_sample(dict(zip(sizes, memberships)))
     fit_for_use = F.coalesce(is_usable(), F.lit(False)).alias("usable")
     return rows.select(size.alias("sample_size"), "review_id", "overall", "reviewtext", fit_for_use)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import RATINGS
-from starsift.models.linear import PRODUCTION, ModelCatalog
-from starsift.operators import model_checks
-from starsift.operators.scoring import with_answer
+from starsift.inference import model_checks
+from starsift.inference.scoring import with_answer
+from starsift.models.catalog import PRODUCTION, ModelCatalog
 from starsift.plans.serving import answer_with_best, run_batch_scoring
 from starsift.queries import inputs
 from starsift.runtime import new_folder

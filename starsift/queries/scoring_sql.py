@@ -59,7 +59,7 @@ FROM (SELECT DISTINCT * FROM ({DELIVERY_ANSWERS}))
 GROUP BY hour_start
 """
 
-_JUDGED_BATCHES = """(
+_CHECKED_BATCHES = """(
     SELECT DISTINCT *, CASE
         WHEN texts IS NULL OR list_count(texts) < len(texts) THEN 'invalid'
         WHEN len(texts) > 100 THEN 'too_many'
@@ -68,7 +68,7 @@ _JUDGED_BATCHES = """(
 )"""
 _BATCH_TEXTS = f"""(
     SELECT batch_id, (generate_subscripts(texts, 1) - 1)::INTEGER AS position, unnest(texts) AS text
-    FROM {_JUDGED_BATCHES}
+    FROM {_CHECKED_BATCHES}
     WHERE error IS NULL
 )"""
 
@@ -76,7 +76,7 @@ BATCH_ANSWERS = f"""
 SELECT batch_id, position, label::DOUBLE AS rating, confidence, NULL::VARCHAR AS error
 FROM {_answers(_BATCH_TEXTS, "batch_id, position", "text")}
 UNION ALL
-SELECT batch_id, NULL, NULL, NULL, error FROM {_JUDGED_BATCHES} WHERE error IS NOT NULL
+SELECT batch_id, NULL, NULL, NULL, error FROM {_CHECKED_BATCHES} WHERE error IS NOT NULL
 """
 
 _BEST_LINEAR_RUN = """(

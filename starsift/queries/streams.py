@@ -21,7 +21,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the text features of reviews as they arrive."""
-    return jobs.append_text_features(*_replay(spark, data_dir, "reviews")).result()
+    return jobs.append_text_features(*_replay(spark, data_dir, "reviews", batches=1)).result()
 
 
 def stream_item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each arriving request, rejecting those without text."""
     model = inputs.saved_model(spark, data_dir)
-    requests, sink = _replay(spark, data_dir, "predict_requests")
+    requests, sink = _replay(spark, data_dir, "predict_requests", batches=1)
     return jobs.answer_request_stream(requests, model, sink).result()
 
 
@@ -48,6 +48,8 @@ def stream_prediction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.monitor_predictions(requests, model, sink).result()
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Sink]:
-    stream, partitions = replay_table(spark, table_path(data_dir, table), TABLES[table])
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, batches: int = 3
+) -> tuple[DataFrame, Sink]:
+    stream, partitions = replay_table(spark, table_path(data_dir, table), TABLES[table], batches)
     return stream, Sink(new_folder(spark, "stream"), state_partitions=partitions)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text as cleaning
 from starsift.functions.tokens import remove_stop_words, text_terms, with_word_pairs, word_tokens
+from starsift.inference import keywords
 from starsift.models.hashing import HashedTfidf, with_words
 from starsift.models.store import load_model, save_model
 from starsift.models.tfidf import Tfidf
-from starsift.operators import keywords, terms, text_features
+from starsift.operators import terms, text_features
 from starsift.operators.quality import usable, with_text
 from starsift.plans.training import rating_tfidf
 from starsift.queries import inputs

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import join
+from starsift.inference.scoring import answer_once
 from starsift.models.logistic import Objective
 from starsift.models.store import save_model
 from starsift.operators.enrich import ENRICHED_COLUMNS
-from starsift.operators.scoring import answer_once
 from starsift.plans import training
 from starsift.plans.end_to_end import run_end_to_end
 from starsift.plans.enrichment import run_enrichment
@@ -16,7 +17,6 @@ from starsift.plans.serving import load_or_train
 from starsift.plans.text_analysis import run_text_analysis
 from starsift.queries import inputs
 from starsift.runtime import new_folder
-from starsift.sources.filesystem import join
 from starsift.sources.tables import table_path
 
 

@@ -11,10 +11,10 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.errors import ConfigurationError, InputError
-from starsift.sources.filesystem import hadoop_path, join
+from starsift.filesystem import hadoop_path, join
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -47,11 +47,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and evaluate aggregates over it in the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return checkpoint(frame.observe(observation, *named)), observation.get
+def totals(frame: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Evaluate named aggregates over all of ``frame``."""
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    (row,) = frame.agg(*named).collect()
+    return row.asDict()
 
 
 @contextmanager

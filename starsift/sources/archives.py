@@ -8,10 +8,11 @@ memory does not grow with their unpacked size.
 import hashlib
 import io
 import lzma
+import math
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO, NamedTuple
@@ -21,14 +22,8 @@ from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import arrow_path, create_atomically, join, make_folder, open_file
 from starsift.sources.csv_blocks import BLOCKS_SCHEMA, parse_records, to_blocks
-from starsift.sources.filesystem import (
-    arrow_path,
-    create_atomically,
-    join,
-    make_folder,
-    open_file,
-)
 from starsift.sources.landing import landed_name
 from starsift.sources.tables import require_input
 
@@ -63,7 +58,6 @@ _DAMAGE = (
 _BZIP2_DAMAGE = "Invalid data stream"
 
 
-
 class _Member(NamedTuple):
     """An archive's chosen member, open for reading."""
 
@@ -99,13 +93,11 @@ def extract_archives(archives: DataFrame, landing_folder: str, from_bytes: int =
 def read_archive_blocks(archives: DataFrame, below_bytes: int) -> DataFrame:
     """The records of the members below a size as CSV blocks, with ``archive_id`` as ``file_id``."""
 
-    def check(member: _Member) -> tuple[int, str]:
-        return _copy(member.stream) if member.size < below_bytes else (member.size, "")
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in _rows(batches):
             # A checksum fails only at a member's end, too late to take back its records.
-            if not _report(archive, check).get("sha256"):
+            trial = _report(archive, lambda member: _copy(member.stream, up_to=below_bytes))
+            if trial["status"] != OK or trial["size_bytes"] >= below_bytes:
                 continue
             with _open_member(archive) as member:
                 records = parse_records(io.BufferedReader(member.stream, _CHUNK_BYTES))
@@ -183,15 +175,17 @@ def _land_member(folder: str, from_bytes: int, member: _Member) -> tuple[int, st
         with filesystem.open_input_file(path) as landed:
             return _copy(landed)
     with create_atomically(filesystem, path) as landing:
-        return _copy(member.stream, [landing])
+        return _copy(member.stream, landing)
 
 
-def _copy(source: BinaryIO, targets: Iterable[BinaryIO] = ()) -> tuple[int, str]:
-    """Read a stream to its end into any targets, and return its size and SHA-256."""
+def _copy(
+    source: BinaryIO, target: BinaryIO | None = None, up_to: float = math.inf
+) -> tuple[int, str]:
+    """Read a stream until it ends or passes ``up_to`` bytes, and return their size and SHA-256."""
     size, digest = 0, hashlib.sha256()
-    while chunk := source.read(_CHUNK_BYTES):
+    while size < up_to and (chunk := source.read(_CHUNK_BYTES)):
         size += len(chunk)
         digest.update(chunk)
-        for target in targets:
+        if target is not None:
             target.write(chunk)
     return size, digest.hexdigest()

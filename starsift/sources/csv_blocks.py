@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.filesystem import open_file
 from starsift.runtime import partitions_for
-from starsift.sources.filesystem import open_file
 
 BLOCKS_SCHEMA = (
     "file_id bigint, file_name string, header array<string>, "

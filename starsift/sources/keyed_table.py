@@ -6,7 +6,7 @@ has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.sources.filesystem import glob, join
+from starsift.filesystem import exists, glob_descending, join
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 _VERSION = "table_version"
-_COMPLETE_FOLDER = re.compile(r"(.*/(\d{10})-(full|changes)-([\w-]*))/_SUCCESS")
+_FOLDER_NAME = re.compile(r"/(\d{10})-([a-z]+)-([\w-]*)$")
 
 
 class Version(NamedTuple):
-    """One completed write: all rows of the table if ``is_full``, else only changed ones."""
+    """One completed write.
+
+    Its kind is ``changes`` if it holds only changed rows. It holds all rows if it is ``full``
+    (new content) or ``compacted`` (the earlier writes folded into one).
+    """
 
     path: str
     number: int
-    is_full: bool
+    kind: str
     label: str
 
 
@@ -40,19 +44,20 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 24
 
-    def versions(self) -> list[Version]:
-        """The completed writes, oldest first."""
-        markers = glob(self.spark, join(self.path, "*", "_SUCCESS"))
-        matches = filter(None, map(_COMPLETE_FOLDER.fullmatch, markers))
-        return [Version(m[1], int(m[2]), m[3] == "full", m[4]) for m in matches]
+    def history(self) -> Iterator[Version]:
+        """The completed writes, newest first. Older ones are checked only if they are asked for."""
+        for folder in glob_descending(self.spark, join(self.path, "*")):
+            found = _FOLDER_NAME.search(folder)
+            if found and exists(self.spark, join(folder, "_SUCCESS")):
+                yield Version(folder, int(found[1]), found[2], found[3])
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.versions())
+        return any(self.history())
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label has completed, so that a job can skip repeating it."""
-        return any(version.label == label for version in self.versions())
+        """Whether the current content includes a write with this label."""
+        return any(version.label == label for version in self._since_last("full"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
@@ -60,25 +65,26 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
-        if len(self._live_versions()) > self.compact_after:
-            self.replace(self.read())
-        self._write(rows, "changes" if self.exists() else "full", label)
+        live = self._live_versions()
+        if len(live) > self.compact_after:
+            self._write(self.read(), "compacted", "")
+        self._write(rows, "changes" if live else "full", label)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current_rows().drop(_VERSION)
+        return self._current_rows(self._live_versions()).drop(_VERSION)
 
     def read_last_change(self) -> DataFrame:
         """The current rows, with ``change`` reset to ``kept`` unless the last write set it."""
-        rows = self._current_rows()
-        is_fresh = F.col(_VERSION) == self.versions()[-1].number
-        change = F.when(is_fresh, F.col("change")).otherwise(KEPT)
+        live = self._live_versions()
+        rows = self._current_rows(live)
+        change = F.when(F.col(_VERSION) == live[-1].number, F.col("change")).otherwise(KEPT)
         return rows.withColumn("change", change).drop(_VERSION)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
+        number = next((version.number for version in self.history()), 0) + 1
         (
             rows.withColumn(_VERSION, F.lit(number))
             .write.mode("overwrite")
@@ -87,19 +93,26 @@ class KeyedTable:
         )
 
     def _live_versions(self) -> list[Version]:
-        versions = self.versions()
-        last_full = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-        return versions[last_full:]
-
-    def _current_rows(self) -> DataFrame:
-        if not (live := self._live_versions()):
+        return self._since_last("full", "compacted")
+
+    def _since_last(self, *kinds: str) -> list[Version]:
+        """The last write of one of these kinds and all after it, oldest first."""
+        versions = []
+        for version in self.history():
+            versions.append(version)
+            if version.kind in kinds:
+                break
+        return versions[::-1]
+
+    def _current_rows(self, live: Sequence[Version]) -> DataFrame:
+        if not live:
             raise InputError(f"No table has been written to {self.path}")
-        full = self.spark.read.parquet(live[0].path)
+        base = self.spark.read.parquet(live[0].path)
         if len(live) == 1:
-            return full
-        changes = self.spark.read.schema(full.schema).parquet(*(v.path for v in live[1:]))
-        untouched = full.join(changes.select(*self.keys), list(self.keys), "left_anti")
+            return base
+        changes = self.spark.read.schema(base.schema).parquet(*(v.path for v in live[1:]))
+        untouched = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
         if len(live) > 2:
-            newest = F.max_by(F.struct(*full.columns), _VERSION).alias("row")
+            newest = F.max_by(F.struct(*base.columns), _VERSION).alias("row")
             changes = changes.groupBy(*self.keys).agg(newest).select("row.*")
         return changes.unionByName(untouched)

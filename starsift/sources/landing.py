@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
+from starsift.filesystem import arrow_path, create_atomically, join, make_folder
 from starsift.runtime import checkpoint
-from starsift.sources.filesystem import arrow_path, create_atomically, join, make_folder
 from starsift.sources.tables import require_input
 
 FILES_SCHEMA = "file_id bigint, file_name string, path string, length bigint"

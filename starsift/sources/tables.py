@@ -10,9 +10,9 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import InputError
+from starsift.filesystem import count_matches, exists, join, write_text
 from starsift.runtime import collect_bounded
 from starsift.schemas import TABLES
-from starsift.sources.filesystem import count_matches, exists, join, write_text
 
 log = logging.getLogger(__name__)
 

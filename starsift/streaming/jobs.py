@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starsift.functions.dates import hour_start
+from starsift.inference.scoring import answer_requests
 from starsift.models.linear import TextModel
 from starsift.operators.metrics import accuracy, evaluable
 from starsift.operators.profiles import ITEM, profile
-from starsift.operators.scoring import answer_requests
 from starsift.operators.text_features import TEXT_FEATURES, review_text_features
 from starsift.sources.csv_blocks import read_blocks
 from starsift.sources.csv_exports import EXPORT_SCHEMA, record_id, typed_records

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starsift.sources.filesystem import join, make_folder
+from starsift.filesystem import join, make_folder
 from starsift.sources.keyed_table import KeyedTable
 
 # Nothing is ever too late for these jobs, so their state keeps growing and belongs on disk.

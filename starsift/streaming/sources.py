@@ -1,13 +1,14 @@
 """Streams of Parquet files."""
 
 import math
+import posixpath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.filesystem import hadoop_path, join, size_in_bytes
 from starsift.runtime import new_folder, partitions_for
-from starsift.sources.filesystem import size_in_bytes
 from starsift.sources.landing import NEVER_TOO_OLD
 from starsift.sources.tables import require_input
 
@@ -27,11 +28,11 @@ def watch_table(
     """The rows of the Parquet files that arrive in a folder, however late."""
     require_input(spark, folder)
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": NEVER_TOO_OLD}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**options).parquet(_watchable(spark, folder))
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> Replay:
-    """Feed a stored table through a streaming job in several batches, as a backfill does.
+    """Feed a stored table through a streaming job in a number of batches, as a backfill does.
 
     A batch is made of whole files. The table is read where it lies unless it has too few of
     them, in which case its rows are first dealt into more.
@@ -40,7 +41,14 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
     table, size = spark.read.schema(schema).parquet(path), size_in_bytes(spark, path)
     tasks = partitions_for(spark, size // batches, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
     files = len(table.inputFiles())
-    if files < max(batches, 2):
+    if files < batches:
         path, files = new_folder(spark, "replay"), batches * tasks
         table.repartition(files).write.parquet(path)
     return Replay(watch_table(spark, path, schema, math.ceil(files / batches)), tasks)
+
+
+def _watchable(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a glob, so a single file becomes a glob for itself."""
+    filesystem, location = hadoop_path(spark, path)
+    folder, name = posixpath.split(path)
+    return join(folder, f"{{{name}}}") if filesystem.isFile(location) else path

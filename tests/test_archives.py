@@ -92,7 +92,7 @@ def test_a_restart_lands_only_what_is_missing_and_no_partial_file(spark, awkward
     )
 
 
-def test_archives_in_a_folder_are_judged_like_those_in_a_table(spark, tmp_path):
+def test_archives_in_a_folder_are_treated_like_those_in_a_table(spark, tmp_path):
     archives = [row for row in awkward_data.review_archives() if row["content"]]
     for row in archives:
         (tmp_path / f"{row['archive_id']} a.ZIP").write_bytes(row["content"])

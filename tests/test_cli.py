@@ -99,6 +99,12 @@ def test_a_stream_catches_up_with_its_folder_and_stops(tiny_dir, tmp_path, comma
     assert size(tmp_path / "out" / "table") > 0
 
 
+def test_a_ready_made_query_is_run_by_name(tiny_dir, tmp_path):
+    run("query", "runs.leaderboard", tiny_dir, tmp_path)
+    assert size(tmp_path) == len(read_rows(tiny_dir, "model_runs"))
+    assert main(["query", "runs.unknown", tiny_dir, str(tmp_path)]) == 1
+
+
 def test_a_missing_input_is_explained_and_sets_the_exit_status(tmp_path, capsys):
     assert main(["stream-ingest", f"{tmp_path}/absent", str(tmp_path)]) == 1
     assert "Input is missing" in capsys.readouterr().err

@@ -29,7 +29,16 @@ def test_the_newest_row_per_key_wins_also_across_compactions(spark, tmp_path):
         table.upsert(pairs(spark, **change))
         expected |= change
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert sum(version.is_full for version in table.versions()) == 3
+    assert [version.kind for version in table.history()].count("compacted") == 2
+
+
+def test_a_label_outlives_compaction_but_not_new_content(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1)
+    for label in ("first", "second", "third"):
+        table.upsert(pairs(spark, a=1), label)
+    assert table.has_label("second")
+    table.replace(pairs(spark, b=2))
+    assert not table.has_label("second")
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
@@ -47,7 +56,7 @@ def test_a_stopped_merge_completes_on_a_rerun_and_then_changes_nothing(spark, ti
     for _ in range(2):
         table.merge(reviews.where(is_new))
         assert_matches_sql(table.read(), tiny_dir, enrichment_sql.MERGED_ENRICHED_REVIEWS)
-    assert len(table.table.versions()) == 2
+    assert len(list(table.table.history())) == 2
 
 
 def test_a_stopped_upsert_completes_on_a_rerun_and_then_changes_nothing(spark, tiny_dir, tmp_path):

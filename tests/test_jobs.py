@@ -187,6 +187,24 @@ def test_the_whole_flow_resumes_at_the_stage_that_failed(spark, tiny_dir, tmp_pa
     assert run().count() == size + 1
 
 
+@pytest.mark.parametrize("records", ["", "5,\n", "5,superb\n", "5,superb\n" * 9])
+def test_too_little_text_to_learn_from_does_not_hold_up_the_features(spark, tmp_path, records):
+    (tmp_path / "few.csv").write_text("overall,reviewText\n" + records)
+    features = end_to_end.run_end_to_end(spark, f"{tmp_path}/few.csv", f"{tmp_path}/out", [])
+    assert features.count() == records.count("\n")
+
+
+@pytest.mark.parametrize("ratings", [[4], [2, 4]])
+def test_text_analysis_copes_with_absent_ratings(spark, tmp_path, ratings):
+    reviews = [
+        {"review_id": number, "overall": stars, "reviewtext": f"worth {stars} stars"}
+        for number, stars in enumerate(ratings * 20)
+    ]
+    frame(spark, "reviews", reviews).write.parquet(f"{tmp_path}/in")
+    result = run_text_analysis(spark, f"{tmp_path}/in", f"{tmp_path}/out", [])
+    assert set(result.select("rating", "prediction").collect()) == set(zip(ratings, ratings))
+
+
 def test_recording_runs_again_changes_no_value(spark, awkward_dir, tmp_path):
     run_log, runs = RunLog(spark, str(tmp_path)), load_table(spark, awkward_dir, "model_runs")
     for _ in range(2):

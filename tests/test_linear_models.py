@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError, ModelError
+from starsift.models.catalog import ModelCatalog
 from starsift.models.encoder import Encoder
-from starsift.models.linear import ModelCatalog, TextModel
+from starsift.models.linear import TextModel
 from starsift.models.store import load_model, save_model
 from starsift.plans import serving
 from starsift.plans.training import train_rating_model, train_sentiment_model

@@ -45,6 +45,13 @@ def test_a_hot_key_is_spread_evenly_and_gets_the_values_of_a_window(spark, hot_k
     assert joined.count() == rows.count() and by_window.exceptAll(joined).isEmpty()
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_hot_key_without_a_match_is_spread_too(spark):
+    lookup = Lookup.of(spark.createDataFrame([("1", 7)], "key string, value int"), "key")
+    with configured(spark, FIXED_PARTITIONS):
+        assert largest_share(lookup.attach_to(skewed(spark, "HOT"), "id")) < 0.2
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark):
     rows = spark.range(100).withColumn("key", F.col("id"))
 
