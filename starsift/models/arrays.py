@@ -1,12 +1,24 @@
 """Conversions between Arrow list arrays and NumPy, used inside tasks and when loading weights."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from starsift.errors import ModelError
 
 
+class SparseFeatures(NamedTuple):
+    """A column, and how a task turns a batch of it into the ``row, index, value`` of features."""
+
+    source: Column
+    entries: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    width: int
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

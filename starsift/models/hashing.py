@@ -1,20 +1,32 @@
-"""TF-IDF over hashed words, which needs no vocabulary."""
+"""TF-IDF over hashed words, which needs no vocabulary, and a rating model on top of it."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
 from starsift.functions.tokens import remove_stop_words, whitespace_words
+from starsift.models.linear import SOFTMAX, Classifier
+from starsift.models.logistic import MAX_CLASSES
+from starsift.models.sums import FAN_IN
+from starsift.runtime import checkpoint, collect_bounded, partitions_for
 
 BUCKETS = 10_000
 MAX_BUCKETS = 2**20
 
+# Every iteration is a Spark job, so its tasks should be neither trivially small nor too large.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 11_000, 2_000_000
+# MLlib stops once twenty iterations in a row have gained less than this share of the loss.
+_TOLERANCE = 1e-3
+
 
 def with_words(features: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add the ``words`` of ``clean_text``, and ``filtered_words``: those without stop words."""
@@ -100,3 +112,31 @@ class HashedTfidf:
 
     def _with_counts(self, features: DataFrame) -> DataFrame:
         return with_hashed_counts(features, self.stop_words, len(self.doc_freq))
+
+
+def fit_hashed_classifier(
+    train: DataFrame, label: str, strength: float = 0.01, max_iter: int = 100
+) -> Classifier:
+    """MLlib's softmax regression on the ``features`` vectors of :meth:`HashedTfidf.transform`.
+
+    Features are standardised, and ``strength`` weighs their L2 penalty against the mean loss.
+    """
+    examples = checkpoint(train.select("features", label))
+    sizes = collect_bounded(examples.groupBy(label).count(), MAX_CLASSES, "The set of labels")
+    if not (classes := sorted(sizes[label].to_pylist())):
+        raise InputError("Training needs at least one row")
+    rows = sum(sizes["count"].to_pylist())
+    tasks = partitions_for(train.sparkSession, rows, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
+    estimator = LogisticRegression(
+        labelCol=label,
+        family="multinomial",
+        regParam=strength,
+        maxIter=max_iter,
+        tol=_TOLERANCE,
+        aggregationDepth=max(2, math.ceil(math.log(tasks, FAN_IN))),
+    )
+    class_index = F.array_position(F.lit(classes), F.col(label)) - 1
+    model = estimator.fit(examples.withColumn(label, class_index).coalesce(tasks))
+    # If only one class occurs, MLlib gives it an infinite intercept.
+    intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=0.0)
+    return Classifier(SOFTMAX, classes, intercepts, model.coefficientMatrix.toArray().T)

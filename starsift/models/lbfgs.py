@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+from starsift.errors import ConvergenceError
+
 log = logging.getLogger(__name__)
 
 Preconditioner = Callable[[np.ndarray], np.ndarray]
@@ -13,6 +15,7 @@ Preconditioner = Callable[[np.ndarray], np.ndarray]
 # The iterations that measure the curvature anew; it changes most while the fit is young.
 _CURVATURE_PASSES = (0, 4, 10, 25, 60)
 _REMEMBERED_STEPS = 20
+_STEP_SIZES = tuple(0.25**cuts for cuts in range(10))
 _SUFFICIENT_DECREASE = 1e-4
 
 
@@ -22,23 +25,44 @@ def minimise(
     preconditioner: Callable[[np.ndarray], Preconditioner],
     max_iter: int,
     tolerance: float,
+    l1: np.ndarray | float = 0.0,
 ) -> np.ndarray:
-    """L-BFGS, until a step promises to gain less than ``tolerance`` of the objective."""
-    value, gradient = evaluate(point)
+    """Minimise a smooth convex function plus ``l1`` times the absolute coordinates, by L-BFGS.
+
+    As in the orthant-wise method of Andrew and Gao, a step stops a penalised coordinate at zero
+    rather than change its sign. The search ends when a step promises to gain less than
+    ``tolerance`` of the objective.
+    """
+
+    def penalised(candidate: np.ndarray) -> tuple[float, np.ndarray]:
+        smooth, its_gradient = evaluate(candidate)
+        return smooth + (l1 * np.abs(candidate)).sum(), its_gradient
+
+    value, gradient = penalised(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
     for iteration in range(max_iter):
         if iteration in _CURVATURE_PASSES:
             precondition = preconditioner(point)
-        step = -_inverse_curvature_times(gradient, history, precondition)
-        while True:
-            if (promised := -(gradient * step).sum()) <= tolerance * value:
-                return point
-            new_value, new_gradient = evaluate(point + step)
-            if new_value <= value - _SUFFICIENT_DECREASE * promised:
+        # A coordinate at zero only starts to move once its gradient outweighs its penalty.
+        slope = gradient + np.where(point != 0, l1 * np.sign(point), -np.clip(gradient, -l1, l1))
+        side = np.where(point != 0, np.sign(point), -np.sign(slope))
+        step = -_inverse_curvature_times(slope, history, precondition)
+        if (promised := -(slope * step).sum()) <= tolerance * value:
+            return point
+        for size in _STEP_SIZES:
+            moved = point + size * step
+            moved[(l1 > 0) & (moved * side <= 0)] = 0.0
+            new_value, new_gradient = penalised(moved)
+            if new_value <= value - _SUFFICIENT_DECREASE * size * promised:
                 break
-            step = step / 4
-        history.append((step, new_gradient - gradient))
-        point, value, gradient = point + step, new_value, new_gradient
+        else:
+            if not history:
+                raise ConvergenceError("No step along the gradient lowers the objective")
+            history.clear()
+            continue
+        if ((moved - point) * (new_gradient - gradient)).sum() > 0:
+            history.append((moved - point, new_gradient - gradient))
+        point, value, gradient = moved, new_value, new_gradient
     log.warning("The fit was still improving after its %d iterations", max_iter)
     return point
 

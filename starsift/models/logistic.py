@@ -1,45 +1,47 @@
-"""Fitting logistic regressions.
-
-Penalties are stated against the summed log loss, as ``1 / c`` times half the squared weights
-(L2) or the absolute weights (L1), on features as they are given. Intercepts are free. MLlib
-fits the L1 models; :mod:`starsift.models.ridge` explains why it does not fit the L2 ones.
+"""Fitting logistic regressions on features that must keep their scale.
+
+MLlib always divides each feature by its deviation, and expresses an unscaled penalty by
+weighting it with the inverse variance. A term that occurs only in long reviews has almost no
+variance, which conditions the problem so badly that a thousand iterations can end several
+percent above the minimum. Here Spark sums the same gradient, but steps are scaled by the
+curvature of loss and penalty together. A few dozen passes suffice, and one pass serves all
+the one-against-the-rest models at once.
 """
 
 import logging
-import math
-from collections.abc import Mapping
-from contextlib import nullcontext
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.functions.numbers import finite
+from starsift.models.arrays import SparseFeatures
+from starsift.models.lbfgs import Preconditioner, minimise
 from starsift.models.linear import ONE_VS_REST, SOFTMAX, Classifier
-from starsift.models.ridge import RidgeProblem, to_blocks
-from starsift.models.sums import FAN_IN
-from starsift.runtime import cached, checkpoint, collect_bounded, map_concurrently, partitions_for
+from starsift.models.log_loss import LogLoss, to_blocks
+from starsift.runtime import cached, checkpoint, collect_bounded, partitions_for
 
 log = logging.getLogger(__name__)
 
 MAX_CLASSES = 1_000
 
-# Every iteration is a Spark job, so its tasks should be neither trivially small nor too large.
-_MIN_RIDGE_TASK_ROWS, _MIN_MLLIB_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 11_000, 2_000_000
-# MLlib measures the gain over this many iterations when it decides whether to stop.
-_MLLIB_GAIN_WINDOW = 20
+# Every pass is a Spark job, so its tasks should be neither trivially small nor too large.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 2_000_000
 
 
 @dataclass(frozen=True)
 class Objective:
-    """What a fit minimises. L1 fits each class against the rest; L2 fits one softmax.
+    """What a fit minimises: the summed log loss plus a penalty over ``c``. Intercepts are free.
 
-    The fit stops when an iteration gains less than ``tolerance`` of the objective.
+    ``l2`` is half the squared weights of one softmax model; ``l1`` is the absolute weights of
+    a model per class against the rest. ``balanced`` makes every class weigh the same. The fit
+    stops when an iteration gains less than ``tolerance`` of the objective.
     """
 
     penalty: Literal["l1", "l2"] = "l2"
@@ -51,129 +53,113 @@ class Objective:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``features`` and ``class``, with the size of each class."""
+    """Stored feature blocks, with the size of each class in ascending order of class."""
 
-    rows: DataFrame
+    blocks: DataFrame
     class_sizes: Mapping[int, int]
     width: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, features: Column, label: Column, width: int) -> "TrainingSet":
-        """Count the classes of ``rows``. The feature vectors are not computed yet."""
-        examples = rows.select(features.alias("features"), label.alias("class"))
-        sizes = collect_bounded(examples.groupBy("class").count(), MAX_CLASSES, "The set of labels")
-        if sizes["class"].null_count:
-            raise InputError("Training needs a label on every row")
-        return cls(examples, dict(zip(*sizes.sort_by("class").to_pydict().values())), width)
-
-    @property
-    def classes(self) -> list[int]:
-        """The classes that occur, in ascending order."""
-        return list(self.class_sizes)
-
-    def fit(self, *objectives: Objective) -> list[Classifier]:
-        """For each objective the classifier that minimises it, all fitted side by side.
-
-        The features are computed once and checkpointed, so neither another fit nor the loss
-        of an executor repeats the text work.
-        """
-        if len(self.classes) == 1:
-            return [self._only_class()] * len(objectives)
-        is_l1 = {one: one.penalty == "l1" and self.width > 0 for one in objectives}
-        examples = self._stored() if any(is_l1.values()) else self
-        with nullcontext() if all(is_l1.values()) else cached(examples._blocks()) as blocks:
-
-            def fit_one(objective: Objective) -> Classifier:
-                if is_l1[objective]:
-                    return examples._fit_l1(objective)
-                return examples._fit_l2(blocks, objective, pin_first=False)
-
-            return map_concurrently(self.rows.sparkSession, fit_one, objectives)
+    def fit(self, objective: Objective) -> Classifier:
+        """The classifier that minimises ``objective`` over all rows."""
+        classes = list(self.class_sizes)
+        if not classes:
+            raise InputError("Training needs at least one row")
+        if len(classes) == 1:
+            kind, layer = SOFTMAX, self._layer(np.zeros(1))
+        elif objective.penalty == "l1":
+            kind, layer = ONE_VS_REST, self._fit_l1(objective)
+        else:
+            kind, layer = SOFTMAX, self._fit_l2(objective, strength=1 / objective.c)
+        return Classifier(kind, classes, intercepts=layer[0], weights=layer[1:])
 
     def fit_binary(self, objective: Objective) -> Classifier:
         """An L2 model of class 1 against class 0, whose own score stays at zero."""
-        if self.classes == [0, 1]:
-            with cached(self._blocks()) as blocks:
-                return self._fit_l2(blocks, objective, pin_first=True)
-        log.warning("Only classes %s occur, so the model predicts a constant", self.classes)
-        # No finite model is best here; an absent class is credited with half a row.
-        log_odds = math.log(self.class_sizes.get(1, 0.5) / self.class_sizes.get(0, 0.5))
-        return Classifier(SOFTMAX, [0, 1], np.array([0.0, log_odds]), np.zeros((self.width, 2)))
-
-    def fit_standardised(self, strength: float, max_iter: int, tolerance: float) -> Classifier:
-        """MLlib's own softmax model: an L2 penalty on standardised features and the mean loss."""
-        if len(self.classes) == 1:
-            return self._only_class()
-        layer = self._stored()._regress(
-            self._class_index(),
-            family="multinomial",
-            regParam=strength,
-            maxIter=max_iter,
-            tol=tolerance * _MLLIB_GAIN_WINDOW,
+        sizes = self.class_sizes
+        if list(sizes) == [0, 1]:
+            # A softmax gives each class half of every weight, which halves their squares' sum.
+            layer = self._fit_l2(objective, strength=2 / objective.c)
+        else:
+            log.warning("Only the classes %s occur, so the model predicts a constant", list(sizes))
+            # No finite model is best here; an absent class is credited with half a row.
+            layer = self._layer(np.log([sizes.get(0, 0.5), sizes.get(1, 0.5)]))
+        layer = layer - layer[:, :1]
+        return Classifier(SOFTMAX, [0, 1], intercepts=layer[0], weights=layer[1:])
+
+    def _fit_l2(self, objective: Objective, strength: float) -> np.ndarray:
+        loss, shares = self._loss(objective, softmax=True)
+
+        def evaluate(layer: np.ndarray) -> tuple[float, np.ndarray]:
+            value, gradient = loss.value_and_gradient(self.blocks, layer)
+            gradient[1:] += strength * layer[1:]
+            return value + strength / 2 * (layer[1:] ** 2).sum(), gradient
+
+        def preconditioner(layer: np.ndarray) -> Preconditioner:
+            """The inverse curvature, as it would be if the centred features were uncorrelated."""
+            sums, squares = loss.curvature_moments(self.blocks, layer)
+            means = sums[1:] / sums[0]
+            curvature = np.maximum(squares[1:] - sums[1:] * means, 0) + strength
+
+            def precondition(gradient: np.ndarray) -> np.ndarray:
+                weights = (gradient[1:] - means * gradient[0]) / curvature
+                step = np.vstack([gradient[0] / sums[0] - (means * weights).sum(axis=0), weights])
+                # Moving all classes alike changes no probability and only adds to the penalty.
+                return step - step.mean(axis=1, keepdims=True)
+
+            return precondition
+
+        start = self._layer(np.log(shares))
+        return minimise(evaluate, start, preconditioner, objective.max_iter, objective.tolerance)
+
+    def _fit_l1(self, objective: Objective) -> np.ndarray:
+        loss, shares = self._loss(objective, softmax=False)
+
+        def preconditioner(layer: np.ndarray) -> Preconditioner:
+            curvature = loss.curvature_moments(self.blocks, layer)[1] + 1 / objective.c
+            return lambda gradient: gradient / curvature
+
+        return minimise(
+            lambda layer: loss.value_and_gradient(self.blocks, layer),
+            self._layer(np.log(shares / (1 - shares))),
+            preconditioner,
+            objective.max_iter,
+            objective.tolerance,
+            l1=np.vstack([0.0, np.full((self.width, 1), 1 / objective.c)]),
         )
-        return self._classifier(SOFTMAX, layer)
-
-    def _fit_l1(self, objective: Objective) -> Classifier:
-        sizes, weights = self._sizes_and_weights(objective)
-
-        def against_the_rest(one: int) -> np.ndarray:
-            return self._regress(
-                F.col("class") == one,
-                F.lit(weights.tolist())[self._class_index()],
-                # MLlib penalises the mean loss; balanced weights add up to the row count too.
-                regParam=1 / (objective.c * sizes.sum()),
-                elasticNetParam=1.0,
-                standardization=False,
-                maxIter=objective.max_iter,
-                tol=objective.tolerance * _MLLIB_GAIN_WINDOW,
-            )
-
-        columns = map_concurrently(self.rows.sparkSession, against_the_rest, self.classes)
-        return self._classifier(ONE_VS_REST, np.hstack(columns))
-
-    def _regress(self, target: Column, weight: Column | float = 1.0, **params) -> np.ndarray:
-        """MLlib's intercepts and weights, summed by a tree deep enough for the number of tasks."""
-        tasks = self._tasks(_MIN_MLLIB_TASK_ROWS)
-        depth = max(2, math.ceil(math.log(tasks, FAN_IN)))
-        estimator = LogisticRegression(weightCol="weight", aggregationDepth=depth, **params)
-        columns = {"label": target.cast("double"), "weight": F.lit(weight)}
-        model = estimator.fit(self.rows.withColumns(columns).coalesce(tasks))
-        return np.vstack([model.interceptVector.toArray(), model.coefficientMatrix.toArray().T])
-
-    def _fit_l2(self, blocks: DataFrame, objective: Objective, pin_first: bool) -> Classifier:
-        sizes, weights = self._sizes_and_weights(objective)
-        problem = RidgeProblem(blocks, self.width, sizes, weights, 1 / objective.c, pin_first)
-        return self._classifier(SOFTMAX, problem.solve(objective.max_iter, objective.tolerance))
-
-    def _stored(self) -> "TrainingSet":
-        return replace(self, rows=checkpoint(self.rows))
-
-    def _class_index(self) -> Column:
-        return (F.array_position(F.lit(self.classes), F.col("class")) - 1).cast("int")
-
-    def _blocks(self) -> DataFrame:
-        blocks = checkpoint(to_blocks(self.rows, F.col("features"), self._class_index()))
-        return blocks.coalesce(self._tasks(_MIN_RIDGE_TASK_ROWS))
-
-    def _only_class(self) -> Classifier:
-        return self._classifier(SOFTMAX, np.zeros((self.width + 1, 1)))
-
-    def _classifier(self, kind: str, layer: np.ndarray) -> Classifier:
-        return Classifier(kind, self.classes, intercepts=layer[0], weights=layer[1:])
-
-    def _tasks(self, smallest: int) -> int:
-        if not (total := sum(self.class_sizes.values())):
-            raise InputError("Training needs at least one row")
-        return partitions_for(self.rows.sparkSession, total, smallest, _MAX_TASK_ROWS)
 
-    def _sizes_and_weights(self, objective: Objective) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.array(list(self.class_sizes.values()))
-        return sizes, sizes.mean() / sizes if objective.balanced else np.ones(len(sizes))
+    def _loss(self, objective: Objective, softmax: bool) -> tuple[LogLoss, np.ndarray]:
+        """The loss, and each class's share of the weighted rows."""
+        classes, sizes = map(np.array, zip(*self.class_sizes.items()))
+        weights = sizes.mean() / sizes if objective.balanced else np.ones(len(sizes))
+        return LogLoss(classes, weights, softmax), sizes * weights / sizes.sum()
+
+    def _layer(self, intercepts: np.ndarray) -> np.ndarray:
+        return np.vstack([intercepts, np.zeros((self.width, len(intercepts)))])
+
+
+@contextmanager
+def training_set(rows: DataFrame, features: SparseFeatures, label: Column) -> Iterator[TrainingSet]:
+    """Compute the features of the labelled rows once, for any number of fits within the block.
+
+    They are checkpointed as well as cached, so losing an executor does not repeat the text work.
+    """
+    blocks = checkpoint(to_blocks(rows.where(label.isNotNull()), features, label))
+    sizes = blocks.select(F.inline("sizes")).groupBy("class").agg(F.sum("size"))
+    found = collect_bounded(sizes, MAX_CLASSES, "The set of labels").sort_by("class")
+    class_sizes = dict(zip(*found.to_pydict().values()))
+    total = sum(class_sizes.values())
+    tasks = partitions_for(rows.sparkSession, total, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
+    with cached(blocks.drop("sizes").coalesce(tasks)) as in_memory:
+        yield TrainingSet(in_memory, class_sizes, features.width)
 
 
 def fit_embedding_head(rows: DataFrame, width: int, label: str = "label") -> Classifier:
     """A linear head on the ``embedding`` column, skipping rows that are unlabelled or misshapen."""
+
+    def entries(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return *np.divmod(np.arange(len(vectors) * width), width), vectors.flatten().to_numpy()
+
     all_finite = F.forall("embedding", lambda value: finite(value).isNotNull())
-    complete = rows.where(F.col(label).isNotNull() & (F.size("embedding") == width) & all_finite)
-    examples = TrainingSet.of(complete, array_to_vector("embedding"), F.col(label), width)
-    return examples.fit(Objective())[0]
+    complete = rows.where((F.size("embedding") == width) & all_finite)
+    features = SparseFeatures(F.col("embedding"), entries, width)
+    with training_set(complete, features, F.col(label)) as examples:
+        return examples.fit(Objective())

@@ -6,18 +6,18 @@ per Arrow batch, which needs no shuffle and therefore works on streams as it doe
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import ModelError
 from starsift.functions.tokens import spaced_words
-from starsift.models.arrays import to_lists
+from starsift.models.arrays import SparseFeatures, to_lists
 from starsift.operators.terms import VocabularySpec, build_vocabulary, find_terms
 
 
@@ -55,21 +55,12 @@ class Tfidf:
         chosen = build_vocabulary(texts, text, spec, stop_words)
         return cls(chosen["term"].to_pylist(), chosen["idf"].to_numpy(), stop_words, spec.ngram_max)
 
-    def vector(self, text: Column) -> Column:
-        """The text's features as a sparse MLlib vector."""
-
-        def vectors(spaced: pa.Array) -> pa.Array:
-            found, rows = self.features(spaced), len(spaced)
-            lengths = np.bincount(found.row, minlength=rows)
-            parts = {
-                "type": np.zeros(rows, np.int8),
-                "size": np.full(rows, len(self.terms), np.int32),
-                "indices": to_lists(found.term.astype(np.int32), lengths),
-                "values": to_lists(found.weight, lengths),
-            }
-            return pa.record_batch(parts).to_struct_array()
-
-        return F.arrow_udf(vectors, VectorUDT())(spaced_words(text))
+    def sparse_features(self, text: Column) -> SparseFeatures:
+        """The text's features, for training on them."""
+        coordinates = attrgetter("row", "term", "weight")
+        return SparseFeatures(
+            spaced_words(text), lambda spaced: coordinates(self.features(spaced)), len(self.terms)
+        )
 
     def entries(self, text: Column) -> Column:
         """The text's known terms as an array of ``index, tf, weight``."""

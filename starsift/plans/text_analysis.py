@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.filesystem import join
 from starsift.functions.ratings import RATINGS
-from starsift.models.hashing import BUCKETS, HashedTfidf
-from starsift.models.logistic import TrainingSet
+from starsift.models.hashing import HashedTfidf, fit_hashed_classifier
 from starsift.operators.sampling import TEST, TRAIN, random_split
 from starsift.operators.statistics import count_by_rating, summarize_lengths
 from starsift.operators.text_features import TEXT_FEATURES, review_text_features
@@ -18,10 +17,7 @@ from starsift.sources.reviews import open_reviews
 from starsift.sources.tables import publish, publish_report
 
 PREVIEW_ROWS = 1_000
-# The rating regression: L2 strength on the mean loss of standardised features, and iterations.
-L2_STRENGTH, MAX_ITERATIONS = 0.01, 100
-# The fit stops early once an iteration gains less than this share of the loss.
-_TOLERANCE = 5e-5
+
 _MAX_REPORT_ROWS = 100_000
 
 
@@ -62,9 +58,7 @@ def _predict_ratings(features: DataFrame, stop_words: Sequence[str]) -> DataFram
     vectors = HashedTfidf.fit(rows, stop_words).transform(
         rows.withColumn("split", F.when(is_labelled, random_split()))
     )
-    train = vectors.where(F.col("split") == TRAIN)
-    examples = TrainingSet.of(train, F.col("features"), F.col("rating"), BUCKETS)
-    model = examples.fit_standardised(L2_STRENGTH, MAX_ITERATIONS, _TOLERANCE)
+    model = fit_hashed_classifier(vectors.where(F.col("split") == TRAIN), "rating")
     prediction = F.when(is_labelled, model.predict(F.col("features")))
     return vectors.withColumn("prediction", prediction).drop("features")
 

@@ -1,18 +1,18 @@
 """The recipes of the linear models: their rows, vocabularies and objectives."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import sentiment
 from starsift.models.linear import TextModel
-from starsift.models.logistic import Objective, TrainingSet
+from starsift.models.logistic import Objective, training_set
 from starsift.models.tfidf import Tfidf
 from starsift.operators.quality import labelled, usable, with_text
 from starsift.operators.sampling import stratified_split
 from starsift.operators.terms import RATING_TERMS, SENTIMENT_TERMS, VocabularySpec
-from starsift.runtime import spread
+from starsift.runtime import map_concurrently, spread
 
 SENTIMENT_OBJECTIVE = Objective(max_iter=100)
 RATING_L2 = Objective()
@@ -42,18 +42,18 @@ def train_sentiment_model(
     texts, text = with_text(reviews), F.col("reviewtext")
     tfidf = Tfidf.fit(texts, text, SENTIMENT_TERMS, stop_words)
     train = texts if is_train is None else texts.where(is_train)
-    label = sentiment(F.col("overall"))
-    examples = TrainingSet.of(train, tfidf.vector(text), label, len(tfidf.terms))
-    return TextModel(tfidf, examples.fit_binary(SENTIMENT_OBJECTIVE))
+    with training_set(train, tfidf.sparse_features(text), sentiment(F.col("overall"))) as examples:
+        return TextModel(tfidf, examples.fit_binary(SENTIMENT_OBJECTIVE))
 
 
 def train_rating_models(
-    train: DataFrame, tfidf: Tfidf, objectives: Sequence[Objective]
+    train: DataFrame, tfidf: Tfidf, objectives: Iterable[Objective]
 ) -> list[TextModel]:
     """One model per objective, fitted side by side on one copy of the labelled rows' features."""
-    features = tfidf.vector(F.col("reviewtext"))
-    examples = TrainingSet.of(train, features, F.col("rating"), len(tfidf.terms))
-    return [TextModel(tfidf, classifier) for classifier in examples.fit(*objectives)]
+    features = tfidf.sparse_features(F.col("reviewtext"))
+    with training_set(train, features, F.col("rating")) as examples:
+        classifiers = map_concurrently(train.sparkSession, examples.fit, objectives)
+    return [TextModel(tfidf, classifier) for classifier in classifiers]
 
 
 def train_rating_model(

@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loopback TCP can stall for good on some kernels when Arrow batches fill both directions.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Lets Spark remove a checkpoint once nothing refers to it, such as an earlier iteration's.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
