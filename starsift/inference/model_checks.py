@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import finite, share
 from starsift.functions.ratings import sentiment
 from starsift.functions.tokens import text_terms
+from starsift.models.encoder import Encoder, best_rating
 from starsift.models.linear import TextModel
 from starsift.operators.joins import Lookup, attach_all, group_lookups
 from starsift.operators.metrics import absolute_error
@@ -42,6 +43,24 @@ def compare_models(reviews: DataFrame, models: Mapping[str, TextModel]) -> DataF
     return scored.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def compare_families(reviews: DataFrame, linear: TextModel, encoder: Encoder) -> DataFrame:
+    """Per rating, how often a linear model and an encoder are right, and how often they agree."""
+    text, rating = F.col("reviewtext"), F.col("rating")
+    answers = linear.predict(text)["label"].alias("linear"), encoder.logits(text).alias("logits")
+    by_linear, by_encoder = F.col("linear"), best_rating(F.col("logits"))
+    return (
+        labelled(reviews)
+        .select("rating", *answers)
+        .groupBy("rating")
+        .agg(
+            F.count("*").alias("review_count"),
+            share(by_linear == rating).alias("linear_accuracy"),
+            share(by_encoder == rating).alias("encoder_accuracy"),
+            share(by_linear == by_encoder).alias("agreement"),
+        )
+    )
+
+
 def confidence_calibration(reviews: DataFrame, model: TextModel) -> DataFrame:
     """Mean confidence beside accuracy, for each tenth of the confidence range."""
     band = F.floor(F.col("answer.confidence") * CONFIDENCE_BANDS).cast("int")

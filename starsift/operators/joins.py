@@ -12,6 +12,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from starsift.runtime import checkpoint, map_concurrently, totals
 
 KEY_ROWS, SALTS, SALT = "key_rows", "salts", "salt"
+# Above Spark's own default, which has to allow for estimates from compressed file sizes.
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A key is cut into pieces of at most 1/8 of an evenly filled shuffle partition.
 _PIECES_PER_PARTITION = 8
@@ -36,13 +38,13 @@ class Lookup:
     def attach_to(self, rows: DataFrame, row_id: str, like: DataFrame | None = None) -> DataFrame:
         """Add this table's columns to ``rows`` by a left join in which null matches null.
 
-        The table is broadcast if it fits under the session's broadcast threshold. Otherwise
+        The table is broadcast if its measured size is within the broadcast limit. Otherwise
         the rows of each hot key are dealt over several partitions by ``row_id``. Hot keys are
         found in the table's own ``key_rows`` column if it has one, else by counting ``like``:
         a frame with the keys of ``rows`` that is cheaper to compute, by default ``rows``.
         """
         values = self.table.drop(KEY_ROWS)
-        if self.size_bytes <= _broadcast_threshold(rows.sparkSession):
+        if self.size_bytes <= _broadcast_limit(rows.sparkSession):
             return _join_null_safe(rows, F.broadcast(values), [self.key])
         hot = hot_keys(self._key_counts(rows if like is None else like), self.key)
         copies = with_salt_count(values, hot, self.key).withColumn(SALT, each_salt())
@@ -118,6 +120,8 @@ def _row_bytes(table: DataFrame) -> Column:
     return reduce(add, sizes)
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes if it sets one, negative if broadcasts are off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return DEFAULT_BROADCAST_BYTES
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

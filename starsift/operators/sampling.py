@@ -62,12 +62,10 @@ def sample_exact(rows: DataFrame, size: int, key: str = "review_id", seed: int =
 
 def in_exact_sample(rows: DataFrame, size: int, key: str = "review_id", seed: int = SEED) -> Column:
     """Membership in :func:`sample_exact`. Smaller samples are subsets of larger ones."""
-    return _among_lowest(
-        rows,
-        stratum=F.lit("all"),
-        value=draw("exact sample", seed, [key]),
-        allot=lambda sizes: {stratum: min(size, count) for stratum, count in sizes.items()},
-    )
+    value = draw("exact sample", seed, [key])
+    draws = rows.select(F.lit("all").alias("stratum"), value.alias("value"))
+    cutoffs = _cutoffs(draws, lambda sizes: {name: min(size, n) for name, n in sizes.items()})
+    return value <= cutoffs["all"] if cutoffs else F.lit(False)
 
 
 def stratified_split(
@@ -78,13 +76,10 @@ def stratified_split(
     seed: int = SEED,
 ) -> Column:
     """``train`` or ``test`` for each of ``rows``, in the exact sizes of :func:`holdout_quotas`."""
-    is_test = _among_lowest(
-        rows,
-        stratum=label,
-        value=draw("stratified split", seed, [key]),
-        allot=lambda sizes: holdout_quotas(sizes, test_share),
-    )
-    return F.when(is_test, TEST).otherwise(TRAIN)
+    value = draw("stratified split", seed, [key])
+    with cached(rows.select(label.alias("stratum"), value.alias("value"))) as draws:
+        cutoffs = _cutoffs(draws, lambda sizes: holdout_quotas(sizes, test_share))
+    return F.when(value <= _by_stratum(label, cutoffs), TEST).otherwise(TRAIN)
 
 
 def holdout_quotas(sizes: Mapping[Hashable, int], test_share: float) -> dict[Hashable, int]:
@@ -108,35 +103,30 @@ class _Boundary(NamedTuple):
     rows: int
 
 
-def _among_lowest(
-    rows: DataFrame,
-    stratum: Column,
-    value: Column,
-    allot: Callable[[dict[Hashable, int]], Mapping[Hashable, int]],
-) -> Column:
-    """Whether a row's value is among the lowest of its stratum; ``allot`` says how many are.
+def _cutoffs(
+    draws: DataFrame, allot: Callable[[dict[Hashable, int]], Mapping[Hashable, int]]
+) -> dict[Hashable, int]:
+    """Per ``stratum``, a bound on ``value`` that admits as many rows as ``allot`` gives it.
 
     Each pass counts the rows by twelve more leading bits of their value, but only inside the
-    bin where the quota runs out, until that bin is wanted whole. A trillion rows take four or
-    five passes, and all but the first read just two cached columns.
+    bin where the quota runs out, until that bin is wanted whole. A trillion rows take four
+    passes over these two columns.
     """
-    cutoffs = {}
-    with cached(rows.select(stratum.alias("stratum"), value.alias("value"))) as values:
-        shift = _DRAW_BITS - _BITS_PER_PASS
-        histograms = _histograms(values, shift)
-        wanted = allot({name: bins.total() for name, bins in histograms.items()})
-        while True:
-            ends = {name: _boundary(histograms[name], n) for name, n in wanted.items() if n > 0}
-            cutoffs |= {name: ((end.prefix + 1) << shift) - 1 for name, end in ends.items()}
-            wanted = {name: end.wanted for name, end in ends.items() if end.wanted < end.rows}
-            if not wanted or shift == 0:
-                return value <= _by_stratum(stratum, cutoffs)
-            prefixes = _by_stratum(F.col("stratum"), {name: ends[name].prefix for name in wanted})
-            undecided = values.where(F.shiftright("value", shift) == prefixes)
-            # Bins with few rows left are resolved at once, down to the single value.
-            is_small = max(ends[name].rows for name in wanted) <= 2**_BITS_PER_PASS
-            shift = 0 if is_small else max(shift - _BITS_PER_PASS, 0)
-            histograms = _histograms(undecided, shift)
+    cutoffs, shift = {}, _DRAW_BITS - _BITS_PER_PASS
+    histograms = _histograms(draws, shift)
+    wanted = allot({name: bins.total() for name, bins in histograms.items()})
+    while True:
+        ends = {name: _boundary(histograms[name], n) for name, n in wanted.items() if n > 0}
+        cutoffs |= {name: ((end.prefix + 1) << shift) - 1 for name, end in ends.items()}
+        wanted = {name: end.wanted for name, end in ends.items() if end.wanted < end.rows}
+        if not wanted or shift == 0:
+            return cutoffs
+        prefixes = _by_stratum(F.col("stratum"), {name: ends[name].prefix for name in wanted})
+        undecided = draws.where(F.shiftright("value", shift) == prefixes)
+        # Bins with few rows left are resolved at once, down to the single value.
+        is_small = max(ends[name].rows for name in wanted) <= 2**_BITS_PER_PASS
+        shift = 0 if is_small else max(shift - _BITS_PER_PASS, 0)
+        histograms = _histograms(undecided, shift)
 
 
 def _histograms(values: DataFrame, shift: int) -> dict[Hashable, Counter]:

@@ -7,6 +7,7 @@ from starsift.functions.ratings import RATINGS
 from starsift.inference import model_checks
 from starsift.inference.scoring import with_answer
 from starsift.models.catalog import PRODUCTION, ModelCatalog
+from starsift.models.encoder import Encoder
 from starsift.plans.serving import answer_with_best, run_batch_scoring
 from starsift.queries import inputs
 from starsift.runtime import new_folder
@@ -43,6 +44,12 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_checks.compare_models(inputs.review_texts(spark, data_dir), models)
 
 
+def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production model beside the stored encoder, to see where the costlier one pays off."""
+    linear, encoder = inputs.saved_model(spark, data_dir), Encoder.open(spark, data_dir)
+    return model_checks.compare_families(inputs.review_texts(spark, data_dir), linear, encoder)
+
+
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the production model's confidence matches how often it is right."""
     model = inputs.saved_model(spark, data_dir)

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loopback TCP can stall for good on some kernels when Arrow batches fill both directions.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Bounds the memory of Python workers when texts are long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Lets Spark remove a checkpoint once nothing refers to it, such as an earlier iteration's.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -1,7 +1,6 @@
 """Where streaming jobs write, and how they are started."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift.filesystem import join, make_folder
+from starsift.runtime import configured
 from starsift.sources.keyed_table import KeyedTable
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Nothing is ever too late for these jobs, so their state keeps growing and belongs on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -89,33 +90,21 @@ class Sink:
         writer = totals.writeStream.outputMode("update").foreachBatch(
             lambda changed, batch_id: table.upsert(changed, f"batch-{batch_id}")
         )
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _settings(spark, settings):
-            return RunningJob(self._start(spark, writer), table.read)
+        return RunningJob(self._start(spark, writer), table.read)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         make_folder(spark, self.table_path)
+        # Left alone, Spark would start a task per file to look at the files of a batch.
+        defaults = _STATE_DEFAULTS | {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = join(self.folder, "checkpoint")
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        # A starting stream takes its own copy of the settings.
+        with configured(spark, settings):
+            return writer.trigger(**trigger).start(
+                checkpointLocation=join(self.folder, "checkpoint")
+            )
 
     def _reader(self, spark: SparkSession, schema: StructType) -> Callable[[], DataFrame]:
         return lambda: spark.read.schema(schema).parquet(self.table_path).select(*schema.names)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting stream to take its own copy of them."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starsift.runtime import configured
 from starsift.session import build_session
 from tests.awkward_data import write_awkward_tables, write_tables
-from tests.support import configured
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """The subword encoder against a one-text-at-a-time version, and its training."""
 
 import math
+from collections import defaultdict
 from itertools import pairwise
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +16,21 @@ from starsift.models.finetune import loss_and_gradient
 from starsift.models.head import fit_head
 from starsift.models.store import load_model
 from starsift.plans.encoder_training import run_fine_tuning, run_head_training
-from starsift.queries import encoder
+from starsift.queries import encoder, scoring
+from starsift.queries.scoring_sql import REVIEW_SCORES
+from starsift.runtime import configured
 from starsift.sources.tables import load_table, table_path
 from tests import plain_python
 from tests.plain_python import Checkpoint
 from tests.support import (
     assert_same_rows,
     assert_stratified,
-    configured,
     held_out_accuracy,
     majority_share,
     read_report,
     read_rows,
     rows_of,
+    run_sql,
 )
 
 
@@ -67,6 +71,25 @@ def test_requests_are_scored_once_by_the_stored_head(spark, any_dir):
     assert_same_rows(rows_of(encoder.score_encoder(spark, any_dir)), list(expected.values()))
 
 
+def test_the_two_model_families_are_compared_on_the_same_reviews(spark, any_dir):
+    stored, guesses = Checkpoint(any_dir), defaultdict(list)
+    linear = {r["review_id"]: r["rating"] for r in run_sql(any_dir, REVIEW_SCORES).to_pylist()}
+    for review in plain_python.labelled_reviews(any_dir):
+        by_encoder = stored.logits(review["reviewtext"]).argmax() + 1
+        guesses[review["rating"]].append((linear[review["review_id"]], by_encoder))
+    expected = [
+        {
+            "rating": rating,
+            "review_count": len(pairs),
+            "linear_accuracy": fmean(first == rating for first, _ in pairs),
+            "encoder_accuracy": fmean(second == rating for _, second in pairs),
+            "agreement": fmean(first == second for first, second in pairs),
+        }
+        for rating, pairs in guesses.items()
+    ]
+    assert_same_rows(rows_of(scoring.compare_model_families(spark, any_dir)), expected)
+
+
 def test_token_ids_need_not_be_consecutive(spark, tiny_dir):
     vocabulary = load_table(spark, tiny_dir, "subword_vocab")
     tensors = load_table(spark, tiny_dir, "encoder_weights")

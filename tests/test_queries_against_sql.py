@@ -19,7 +19,8 @@ from starsift.queries import (
     text_sql,
     training,
 )
-from tests.support import assert_matches_sql, configured
+from starsift.runtime import configured
+from tests.support import assert_matches_sql
 
 STATEMENTS = {
     enrichment.parse_votes: enrichment_sql.VOTES,

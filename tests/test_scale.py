@@ -16,7 +16,8 @@ from starsift.operators.enrich import enrich_reviews
 from starsift.operators.joins import Lookup, group_lookups
 from starsift.operators.ranking import with_place
 from starsift.queries import enrichment, inputs, sampling, summaries, text
-from tests.support import configured, plan_of
+from starsift.runtime import configured
+from tests.support import plan_of
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
