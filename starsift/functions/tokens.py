@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 # A token is a run of two or more Unicode letters, numbers or underscores.
 MIN_TOKEN_LENGTH = 2
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
-_ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
 def whitespace_words(text: Column) -> Column:
@@ -17,9 +16,8 @@ def whitespace_words(text: Column) -> Column:
 
     White space alone gives no words, whereas the empty text gives one empty word.
     """
-    trimmed = F.rtrim(text, F.lit(_ASCII_WHITE_SPACE))
-    is_blank = (trimmed == "") & (text != "")
-    return F.when(is_blank, F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s"))
+    words = F.split(F.rtrim(F.regexp_replace(text, r"[\t\n\x0B\f\r]", " ")), " ")
+    return F.when(text.rlike(r"\A\s++\z"), F.array().cast("array<string>")).otherwise(words)
 
 
 def word_tokens(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """The best unread items for every reader, exactly and without scoring all pairs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def recommend_items(reviews: DataFrame, model: OffsetModel, count: int = 10) ->
     shelf = model.quality().withColumn("shelf", F.lit(0))
     ranking = with_place(shelf, "shelf", [F.desc("quality"), F.asc("asin")])
     by_item = Lookup.of(ranking.select("asin", "quality", F.col("place").alias("rank")), "asin")
-    by_rank = Lookup(by_item.table, "rank", by_item.size_bytes)
+    by_rank = replace(by_item, key="rank")
 
     readings = reviews.dropna(subset="reviewerid").select("review_id", "reviewerid", "asin")
     picks = _first_gaps(by_item.attach_to(readings, "review_id"), count)

@@ -2,7 +2,7 @@
 
 MLlib always divides each feature by its deviation, and expresses an unscaled penalty by
 weighting it with the inverse variance. A term that occurs only in long reviews has almost no
-variance, which conditions the problem so badly that a thousand iterations can end several
+variance, which conditions the problem so badly that a fit can crawl along and end several
 percent above the minimum. Here Spark sums the same gradient, but steps are scaled by the
 curvature of loss and penalty together. A few dozen passes suffice, and one pass serves all
 the one-against-the-rest models at once.

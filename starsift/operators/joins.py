@@ -3,37 +3,32 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from starsift.runtime import checkpoint, map_concurrently, totals
+from starsift.runtime import checkpoint, fits_broadcast, map_concurrently, totals
 
 KEY_ROWS, SALTS, SALT = "key_rows", "salts", "salt"
-# Above Spark's own default, which has to allow for estimates from compressed file sizes.
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A key is cut into pieces of at most 1/8 of an evenly filled shuffle partition.
 _PIECES_PER_PARTITION = 8
 _MIN_PIECE_ROWS = 100
-_FIELD_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, and its measured size."""
+    """A computed table with one row per key, and whether it was measured to be small."""
 
     table: DataFrame
     key: str
-    size_bytes: int
+    fits_broadcast: bool
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> "Lookup":
         """Checkpoint ``table`` and measure it."""
         stored = checkpoint(table)
-        return cls(stored, key, totals(stored, size=F.sum(_row_bytes(table)))["size"] or 0)
+        return cls(stored, key, fits_broadcast(stored))
 
     def attach_to(self, rows: DataFrame, row_id: str, like: DataFrame | None = None) -> DataFrame:
         """Add this table's columns to ``rows`` by a left join in which null matches null.
@@ -44,7 +39,7 @@ class Lookup:
         a frame with the keys of ``rows`` that is cheaper to compute, by default ``rows``.
         """
         values = self.table.drop(KEY_ROWS)
-        if self.size_bytes <= _broadcast_limit(rows.sparkSession):
+        if self.fits_broadcast:
             return _join_null_safe(rows, F.broadcast(values), [self.key])
         hot = hot_keys(self._key_counts(rows if like is None else like), self.key)
         copies = with_salt_count(values, hot, self.key).withColumn(SALT, each_salt())
@@ -108,20 +103,3 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     aliases = {key: f"matched_{key}" for key in keys}
     matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    sizes = [F.lit(_FIELD_BYTES * len(table.columns)).cast("bigint")]
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
-        elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested lookup column {field.name!r}")
-    return reduce(add, sizes)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes if it sets one, negative if broadcasts are off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
-        return DEFAULT_BROADCAST_BYTES
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -15,12 +15,8 @@ from starsift.functions.tokens import MIN_TOKEN_LENGTH, spaced_words
 
 MAX_VOCABULARY = 2_000_000
 
-# Every text holds this once, so its document frequency is the number of texts. No real term
-# is empty.
-_ANY_TEXT = ""
-# A frequent-items sketch with n counters is off by at most this many n-ths of its input.
-_SKETCH_ERROR_FACTOR = 3.5 * 0.75
-_SKETCHES_PER_MERGE = 64
+# The row that holds the totals over all terms and texts. No real term is empty.
+_TOTALS = ""
 
 
 @dataclass(frozen=True)
@@ -78,11 +74,13 @@ def find_terms(spaced: pa.Array, stop_words: Sequence[str], ngram_max: int) -> O
 
 
 def count_terms(
-    texts: DataFrame, text: Column, stop_words: Sequence[str], ngram_max: int
+    texts: DataFrame, text: Column, stop_words: Sequence[str], ngram_max: int, max_error: float = 0
 ) -> DataFrame:
     """Occurrences (``term_count``) and texts (``doc_freq``) per term, in one pass.
 
-    The row of the empty term counts all texts, also those without terms.
+    The row of the empty term has the exact totals: all occurrences, and all texts. With a
+    ``max_error``, a batch leaves out the terms with at most that share of its occurrences, so
+    the long tail is never shuffled and no count is short by more than that share of the total.
     """
 
     def count_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,12 +88,14 @@ def count_terms(
             terms, row, code = find_terms(batch["spaced"], stop_words, ngram_max)
             cells = np.sort(code * batch.num_rows + row)
             once_per_text = cells[np.diff(cells, prepend=-1) > 0] // batch.num_rows
+            occurrences = np.bincount(code, minlength=len(terms))
             counts = {
-                "term": pa.concat_arrays([terms, pa.array([_ANY_TEXT], terms.type)]),
-                "term_count": np.bincount(code, minlength=len(terms) + 1),
+                "term": pa.concat_arrays([terms, pa.array([_TOTALS], terms.type)]),
+                "term_count": np.append(occurrences, len(code)),
                 "doc_freq": np.append(np.bincount(once_per_text, minlength=len(terms)), len(batch)),
             }
-            yield pa.record_batch(counts).filter(counts["doc_freq"] > 0)
+            is_kept = np.append(occurrences > max_error * len(code), True)
+            yield pa.record_batch(counts).filter(is_kept)
 
     return (
         texts.select(spaced_words(text).alias("spaced"))
@@ -112,49 +112,39 @@ def build_vocabulary(
 
     Only the chosen terms are collected, so the result is bounded by the spec's cap.
     """
-    is_total = F.col("term") == _ANY_TEXT
-    top = (
-        count_terms(texts, text, stop_words, spec.ngram_max)
-        .where(is_total | (F.col("doc_freq") >= spec.min_doc_freq))
-        .orderBy(is_total.desc(), F.desc("term_count"), "term")
-        .limit(spec.max_features + 1)
-        .toArrow()
-    )
-    text_count = top["doc_freq"][0].as_py() if top.num_rows else 0
-    chosen = top.slice(1)
-    idf = np.log((text_count + 1) / (chosen["doc_freq"].to_numpy() + 1)) + 1
+    counts = count_terms(texts, text, stop_words, spec.ngram_max)
+    admitted = (F.col("term") == _TOTALS) | (F.col("doc_freq") >= spec.min_doc_freq)
+    whole, chosen = _most_frequent(counts.where(admitted), spec.max_features)
+    idf = np.log((whole["doc_freq"] + 1) / (chosen["doc_freq"].to_numpy() + 1)) + 1
     return chosen.append_column("idf", pa.array(idf, pa.float64()))
 
 
 def approx_frequent_terms(
-    texts: DataFrame, terms: Column, min_share: float = 2e-4, max_error: float = 5e-5
+    texts: DataFrame,
+    text: Column,
+    stop_words: Sequence[str],
+    ngram_max: int = 2,
+    min_share: float = 2e-4,
+    max_error: float = 5e-5,
 ) -> DataFrame:
     """Every term that makes up ``min_share`` of all occurrences, without shuffling the long tail.
 
-    Each task fills one frequent-items sketch of fixed size, and the sketches are merged in a
-    tree. Counts are off by at most ``max_error`` of ``total_terms``, which is exact; no
-    reported term is rarer than ``min_share - 2 * max_error``.
+    Counts fall short by at most ``max_error`` of ``total_terms``, which is exact. No reported
+    term is rarer than ``min_share - max_error``, which also bounds how many there can be.
     """
-    counters = math.ceil(_SKETCH_ERROR_FACTOR / max_error)
-    most_reported = math.ceil(1 / (min_share - 2 * max_error))
-    mergers = texts.sparkSession.sparkContext.defaultParallelism
-    merged = (
-        texts.select((F.spark_partition_id() % mergers).alias("merger"), terms.alias("terms"))
-        .select("merger", F.explode_outer("terms").alias("term"))
-        .where(F.col("term").isNotNull())
-        .groupBy("merger")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
-            F.count("*").alias("total_terms"),
-        )
-    )
-    while mergers > 1:
-        mergers = math.ceil(mergers / _SKETCHES_PER_MERGE)
-        merged = merged.groupBy((F.col("merger") % mergers).alias("merger")).agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("total_terms").alias("total_terms"),
-        )
-    frequent = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
-    return merged.select(F.inline(frequent).alias("term", "term_count"), "total_terms").where(
-        F.col("term_count") >= (min_share - max_error) * F.col("total_terms")
+    least_share = min_share - max_error
+    counts = count_terms(texts, text, stop_words, ngram_max, max_error)
+    whole, frequent = _most_frequent(counts, math.ceil(1 / least_share))
+    return (
+        texts.sparkSession.createDataFrame(frequent.select(["term", "term_count"]))
+        .withColumn("total_terms", F.lit(whole["term_count"]).cast("bigint"))
+        .where(F.col("term_count") >= least_share * F.col("total_terms"))
     )
+
+
+def _most_frequent(counts: DataFrame, terms: int) -> tuple[dict, pa.Table]:
+    """The totals and the leading rows of :func:`count_terms`, from one distributed top-k."""
+    order = [(F.col("term") == _TOTALS).desc(), F.desc("term_count"), "term"]
+    top = counts.orderBy(*order).limit(terms + 1).toArrow()
+    (whole,) = top.slice(0, 1).to_pylist() or [{"term_count": 0, "doc_freq": 0}]
+    return whole, top.slice(1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsift.filesystem import join
 from starsift.functions.ratings import RATINGS
 from starsift.models.hashing import HashedTfidf, fit_hashed_classifier
+from starsift.operators.quality import usable
 from starsift.operators.sampling import TEST, TRAIN, random_split
 from starsift.operators.statistics import count_by_rating, summarize_lengths
 from starsift.operators.text_features import TEXT_FEATURES, review_text_features
@@ -36,20 +37,18 @@ def run_text_analysis(
         loaded = reviews.count()
         features = review_text_features(spread(reviews, "review_id"))
         features = publish(features, join(output, "text_features"))
-    write_preview(features, join(output, "preview"))
+        write_csv(preview_rows(reviews), join(output, "preview"))
     predictions = publish(_predict_ratings(features, stop_words), join(output, "predictions"))
     publish_report(spark, output, {"loaded": loaded} | _describe(predictions))
     return predictions
 
 
-def first_rows(reviews: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The rows with the lowest ``review_id``. Each task passes on only its own first ones."""
-    return reviews.orderBy("review_id").limit(rows)
+def preview_rows(reviews: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The text features of the usable reviews with the lowest ``review_id``, in one partition.
 
-
-def write_preview(features: DataFrame, folder: str, rows: int = PREVIEW_ROWS) -> None:
-    """Write the first rows as one CSV file. It needs a folder apart from any Parquet table."""
-    write_csv(first_rows(features, rows).coalesce(1), folder)
+    Each task passes on only its own first rows, and only the chosen ones are cleaned.
+    """
+    return review_text_features(usable(reviews).orderBy("review_id").limit(rows).coalesce(1))
 
 
 def _predict_ratings(features: DataFrame, stop_words: Sequence[str]) -> DataFrame:

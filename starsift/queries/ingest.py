@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import join
-from starsift.operators.quality import usable
 from starsift.operators.text_features import review_text_features
 from starsift.plans import ingest
-from starsift.plans.text_analysis import first_rows, write_preview
+from starsift.plans.text_analysis import preview_rows
 from starsift.queries import inputs
 from starsift.runtime import new_folder, spread
 from starsift.sources import csv_exports
@@ -71,9 +70,8 @@ def parquet_compact_export(spark: SparkSession, data_dir: str, files: int = 1) -
 
 def csv_preview_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first 1,000 rows of the text features as CSV, and read their text columns back."""
-    features = review_text_features(first_rows(usable(inputs.reviews(spark, data_dir))))
-    folder = new_folder(spark, "preview")
-    write_preview(features, folder)
+    features, folder = preview_rows(inputs.reviews(spark, data_dir)), new_folder(spark, "preview")
+    csv_exports.write_csv(features, folder)
     shown = ["review_id", "reviewtext", "summary", "rating", "clean_text", "text_length"]
     return csv_exports.read_csv(spark, folder, features.select(*shown).schema).select(*shown)
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.queries import inputs
-from starsift.runtime import new_folder
+from starsift.runtime import configured, new_folder
 from starsift.schemas import TABLES
+from starsift.session import FEW_LISTING_TASKS
 from starsift.sources.landing import watch_exports
 from starsift.sources.tables import table_path
 from starsift.streaming import jobs
@@ -15,8 +16,9 @@ from starsift.streaming.sources import replay_table
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder and load each CSV export exactly once."""
     folder, _ = inputs.landed_exports(spark, data_dir)
-    job = jobs.ingest_exports(watch_exports(spark, folder), Sink(new_folder(spark, "ingested")))
-    return job.result().drop("review_id")
+    files, sink = watch_exports(spark, folder), Sink(new_folder(spark, "ingested"))
+    with configured(spark, FEW_LISTING_TASKS):
+        return jobs.ingest_exports(files, sink).result().drop("review_id")
 
 
 def stream_text_features(spark: SparkSession, data_dir: str) -> DataFrame:

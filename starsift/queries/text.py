@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text as cleaning
-from starsift.functions.tokens import remove_stop_words, text_terms, with_word_pairs, word_tokens
+from starsift.functions.tokens import remove_stop_words, with_word_pairs, word_tokens
 from starsift.inference import keywords
 from starsift.models.hashing import HashedTfidf, with_words
 from starsift.models.store import load_model, save_model
@@ -48,8 +48,9 @@ def word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent words and word pairs of all reviews, with approximate counts."""
-    all_terms = text_terms(F.col("reviewtext"), inputs.stop_words(spark, data_dir), ngram_max=2)
-    return terms.approx_frequent_terms(with_text(inputs.review_texts(spark, data_dir)), all_terms)
+    texts = with_text(inputs.review_texts(spark, data_dir))
+    stop_words = inputs.stop_words(spark, data_dir)
+    return terms.approx_frequent_terms(texts, F.col("reviewtext"), stop_words)
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

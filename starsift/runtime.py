@@ -12,10 +12,17 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from starsift.errors import ConfigurationError, InputError
 from starsift.filesystem import hadoop_path, join
 
+# Above Spark's own default, which has to allow for estimates from compressed file sizes.
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+_FIELD_BYTES = 16
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -54,6 +61,23 @@ def totals(frame: DataFrame, **aggregates: Column) -> dict[str, Any]:
     return row.asDict()
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a stored table of flat columns against the broadcast limit.
+
+    The limit is ``spark.sql.autoBroadcastJoinThreshold`` if the session sets it.
+    """
+    spark, limit = stored.sparkSession, DEFAULT_BROADCAST_BYTES
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    row_bytes = F.lit(_FIELD_BYTES * len(stored.columns)).cast("bigint")
+    for field in stored.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            return False
+    return limit > 0 and (totals(stored, size=F.sum(row_bytes))["size"] or 0) <= limit
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold ``frame`` as a Parquet table in a folder of its own for the length of the block.

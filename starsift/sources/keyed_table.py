@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.filesystem import exists, glob_descending, join
+from starsift.runtime import fits_broadcast
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -111,7 +112,10 @@ class KeyedTable:
         if len(live) == 1:
             return base
         changes = self.spark.read.schema(base.schema).parquet(*(v.path for v in live[1:]))
-        untouched = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        changed_keys = changes.select(*self.keys)
+        if fits_broadcast(changed_keys):
+            changed_keys = F.broadcast(changed_keys)
+        untouched = base.join(changed_keys, list(self.keys), "left_anti")
         if len(live) > 2:
             newest = F.max_by(F.struct(*base.columns), _VERSION).alias("row")
             changes = changes.groupBy(*self.keys).agg(newest).select("row.*")

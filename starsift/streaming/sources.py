@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsift.filesystem import hadoop_path, join, size_in_bytes
+from starsift.filesystem import count_matches, hadoop_path, join, size_in_bytes
 from starsift.runtime import new_folder, partitions_for
 from starsift.sources.landing import NEVER_TOO_OLD
 from starsift.sources.tables import require_input
@@ -35,15 +35,16 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
     """Feed a stored table through a streaming job in a number of batches, as a backfill does.
 
     A batch is made of whole files. The table is read where it lies unless it has too few of
-    them, in which case its rows are first dealt into more.
+    them, in which case it is first copied into smaller ones.
     """
     require_input(spark, path)
     table, size = spark.read.schema(schema).parquet(path), size_in_bytes(spark, path)
     tasks = partitions_for(spark, size // batches, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
     files = len(table.inputFiles())
     if files < batches:
-        path, files = new_folder(spark, "replay"), batches * tasks
-        table.repartition(files).write.parquet(path)
+        path, rows_per_file = new_folder(spark, "replay"), table.count() // (batches * tasks) + 1
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files = count_matches(spark, join(path, "part-*"))
     return Replay(watch_table(spark, path, schema, math.ceil(files / batches)), tasks)
 
 

@@ -15,6 +15,7 @@ from starsift.models.sums import sum_over_tasks
 from starsift.operators.enrich import enrich_reviews
 from starsift.operators.joins import Lookup, group_lookups
 from starsift.operators.ranking import with_place
+from starsift.plans.text_analysis import preview_rows
 from starsift.queries import enrichment, inputs, sampling, summaries, text
 from starsift.runtime import configured
 from tests.support import plan_of
@@ -93,6 +94,11 @@ def test_exact_draws_are_plain_scans(spark, data_dir, query):
     assert not re.search("Exchange|Sort|Window|Join", plan_of(query(spark, data_dir)))
 
 
+def test_the_preview_does_not_sort_the_whole_table(spark, data_dir):
+    plan = plan_of(preview_rows(inputs.reviews(spark, data_dir)))
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
@@ -106,9 +112,7 @@ def test_scans_read_only_the_columns_they_need(spark, data_dir, query, columns):
     assert re.findall(r"(\w+):", read) == columns
 
 
-@pytest.mark.parametrize(
-    "query", [text.approx_vocabulary, text.tfidf_vocabulary, text.item_keywords]
-)
+@pytest.mark.parametrize("query", [text.word_ngrams, text.tfidf_vocabulary, text.item_keywords])
 def test_the_optimiser_does_not_repeat_the_tokeniser(spark, tiny_dir, query):
     assert plan_of(query(spark, tiny_dir)).count("lower(reviewtext") == 1
 

@@ -68,13 +68,13 @@ def test_frequent_terms_meet_their_error_bounds(spark, any_dir):
     assert_within_bounds(rows_of(text.approx_vocabulary(spark, any_dir)), counts, counts.total())
 
 
-def test_frequent_terms_meet_their_bounds_when_the_tail_overflows_the_sketches(spark):
-    # Term k occurs 2k + 1 times, among four million terms that occur once.
+def test_frequent_terms_meet_their_bounds_amid_a_long_tail(spark):
+    # Term k occurs 2k + 1 times, scattered among four million terms that occur once.
     texts = spark.range(1_000_000)
     rare = [F.concat(F.lit(prefix), "id") for prefix in "abcd"]
-    common = F.floor(F.sqrt("id")).cast("string")
-    rows = rows_of(approx_frequent_terms(texts, F.array(common, *rare)))
-    assert_within_bounds(rows, Counter({str(k): 2 * k + 1 for k in range(1_000)}), 5_000_000)
+    common = F.concat(F.lit("k"), F.floor(F.sqrt(F.col("id") * 7_919 % 1_000_000)))
+    rows = rows_of(approx_frequent_terms(texts, F.concat_ws(" ", common, *rare), [], ngram_max=1))
+    assert_within_bounds(rows, Counter({f"k{k}": 2 * k + 1 for k in range(1_000)}), 5_000_000)
 
 
 def test_no_texts_give_no_frequent_terms(spark, empty_dir):
