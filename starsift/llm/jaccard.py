@@ -62,7 +62,9 @@ def jaccard_groups(
     # The parts of a row come from different tasks, so there is nothing to combine beforehand.
     rows = parts.repartition("id").groupBy("id").agg(F.max("size").alias("size"), grams)
     can_link = (F.col("size") > 0) & (_spare_entries(F.col("size"), F.col("grams"), bound) >= 0)
-    value = F.when(can_link, F.struct("size", F.sort_array("grams").alias("grams")))
+    # Rows that lost entries of their own are not copies of each other, even if they now look it.
+    owner = F.when(F.size("grams") < F.col("size"), F.col("id")).alias("owner")
+    value = F.when(can_link, F.struct("size", F.sort_array("grams").alias("grams"), owner))
     matrix = store(rows.select("id", F.col("size").alias("n_shingles"), value.alias("value")))
     linked = link_rows(matrix, partial(_multiply, bound=bound, block_rows=block_rows))
     return linked.withColumnRenamed("id", "doc_id")
