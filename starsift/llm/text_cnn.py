@@ -1,7 +1,7 @@
 """A convolutional text classifier (Kim, 2014) on hashed word embeddings, in NumPy.
 
-A word's embedding is the sum of three rows of one table: two chosen by the word, so that no
-single collision makes two words alike, and one by its first bytes, which its inflections share.
+A word's embedding is the sum of three rows of one table, so no single collision makes two words
+alike: one chosen by the word, and two by its first bytes, which its inflections share.
 Filters of several widths slide over the embeddings, each keeps its highest response anywhere in
 the text, and a linear layer turns those into log-odds.
 """
@@ -23,7 +23,7 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 
 _REACH = max(WIDTHS)
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 7)
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Row 0 of the table stays zero. It surrounds every text, so that no filter sees two texts.
 _PADDING, _PADS = 0, 2 * _REACH - 1
@@ -34,8 +34,8 @@ _SEES = np.arange(_REACH)[:, None, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The three table rows at each position of padded texts, and where each text starts."""
     words = Words.of(pc.utf8_lower(as_valid_utf8(texts)), _SEPARATORS)
-    whole = mix(words.hashes())
-    hashes = np.stack([whole, whole >> np.uint64(32), words.hashes(_STEM_BYTES)])
+    whole, stems = words.hashes(), [words.hashes(size) + np.uint64(size) for size in _STEM_BYTES]
+    hashes = mix(np.stack([whole, *stems]))
     rows = np.full((len(hashes), len(whole) + _PADS * len(texts)), _PADDING, np.int32)
     positions = np.arange(len(whole)) + _PADS * words.owners() + _REACH - 1
     rows[:, positions] = (hashes & np.uint64(BUCKETS - 1)).clip(_PADDING + 1)
@@ -55,7 +55,7 @@ class Schedule:
     min_steps: int = 200
     batch_texts: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.02
     seed: int = 42
 
 
