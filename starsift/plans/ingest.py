@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.filesystem import join, size_in_bytes
 from starsift.operators.quality import ACCEPTED, review_status
-from starsift.runtime import cached, new_folder
+from starsift.runtime import cached, checkpoint, new_folder
 from starsift.sources import archives as zips
 from starsift.sources.csv_blocks import read_blocks
 from starsift.sources.csv_exports import (
@@ -26,14 +26,9 @@ log = logging.getLogger(__name__)
 LARGE_MEMBER_BYTES = 4 * 2**20
 
 
-def extract_archives(
-    archives: DataFrame, landing_folder: str, report_path: str, from_bytes: int = 0
-) -> DataFrame:
+def extract_archives(archives: DataFrame, landing_folder: str, report_path: str) -> DataFrame:
     """Land the CSV member of each good archive, and publish one report row per archive."""
-    report = publish(zips.extract_archives(archives, landing_folder, from_bytes), report_path)
-    if failed := report.where(F.col("status") != zips.OK).count():
-        log.warning("%d archive(s) failed; their reasons are in %s", failed, report_path)
-    return report
+    return _publish_states(zips.extract_archives(archives, landing_folder), report_path)
 
 
 def scan_archives(
@@ -41,13 +36,14 @@ def scan_archives(
 ) -> DataFrame:
     """The reviews inside the archives; the state of every archive goes to ``report_path``.
 
-    Most members are parsed as they are inflated. A compressed stream cannot be split, so a
+    One pass inflates, checks and parses the members. A compressed stream cannot be split, so a
     large member is unpacked into the shared folder instead, where many tasks can parse it.
     """
     spark = archives.sparkSession
     unpacked = new_folder(spark, "large-members")
-    extract_archives(archives, unpacked, report_path, from_bytes=large_bytes)
-    blocks = zips.read_archive_blocks(archives, below_bytes=large_bytes)
+    contents = checkpoint(zips.read_archives(archives, unpacked, large_bytes))
+    _publish_states(contents.dropna(subset="report").select("report.*"), report_path)
+    blocks = contents.dropna(subset="block").select("block.*")
     if size_in_bytes(spark, unpacked):
         blocks = blocks.unionByName(read_blocks(list_exports(spark, unpacked)))
     return typed_records(blocks).select(F.col("file_id").alias("archive_id"), *EXPORT_SCHEMA.names)
@@ -87,3 +83,10 @@ def validate_reviews(reviews: DataFrame, output: str) -> DataFrame:
     return accepted.select("review_id", F.lit(ACCEPTED).alias("status")).unionByName(
         quarantined.select("review_id", "status")
     )
+
+
+def _publish_states(archive_states: DataFrame, report_path: str) -> DataFrame:
+    report = publish(archive_states, report_path)
+    if failed := report.where(F.col("status") != zips.OK).count():
+        log.warning("%d archive(s) failed; their reasons are in %s", failed, report_path)
+    return report

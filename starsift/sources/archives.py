@@ -1,14 +1,13 @@
 """ZIP archives that hold review exports.
 
 Archives are rows with an ``archive_id`` and either their ``content`` or a ``path``. Of each,
-only the first member whose name ends in ``.csv`` is used. Members are streamed, so a task's
-memory does not grow with their unpacked size.
+only the first member whose name ends in ``.csv`` is used. Large members are streamed, so a
+task's memory does not grow with their unpacked size.
 """
 
 import hashlib
 import io
 import lzma
-import math
 import posixpath
 import zipfile
 import zlib
@@ -21,10 +20,12 @@ import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from starsift.filesystem import arrow_path, create_atomically, join, make_folder, open_file
+from starsift.filesystem import arrow_path, join, make_folder, open_file
 from starsift.sources.csv_blocks import BLOCKS_SCHEMA, parse_records, to_blocks
-from starsift.sources.landing import landed_name
+from starsift.sources.landing import land_file, landed_name
 from starsift.sources.tables import require_input
 
 OK, NO_CSV, UNREADABLE = "ok", "no_csv", "unreadable"
@@ -33,16 +34,6 @@ REPORT_SCHEMA = (
     "size_bytes bigint, sha256 string, reason string"
 )
 
-_REPORT_ARROW_SCHEMA = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "status": pa.string(),
-        "member_name": pa.string(),
-        "size_bytes": pa.int64(),
-        "sha256": pa.string(),
-        "reason": pa.string(),
-    }
-)
 _CHUNK_BYTES = 2**20
 # What zipfile raises for cut-off, corrupt, encrypted or unusually compressed archives.
 _DAMAGE = (
@@ -79,33 +70,52 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(F.xxhash64("path").alias("archive_id"), "path")
 
 
-def extract_archives(archives: DataFrame, landing_folder: str, from_bytes: int = 0) -> DataFrame:
+def extract_archives(archives: DataFrame, landing_folder: str) -> DataFrame:
     """Land each good archive's member as a file, when the returned report is evaluated.
 
     The report has one row of :data:`REPORT_SCHEMA` per archive. A file that has landed already
     is measured and left as it is, so a restart or a retried task only does the missing work.
-    Members smaller than ``from_bytes`` are checked and measured, but not landed.
     """
-    target = make_folder(archives.sparkSession, landing_folder)
-    return _report_each(archives, partial(_land_member, target, from_bytes))
+    land = partial(_land_member, make_folder(archives.sparkSession, landing_folder))
+    layout = to_arrow_schema(StructType.fromDDL(REPORT_SCHEMA))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([_report(one, land) for one in _rows([batch])], layout)
+
+    return _sources(archives).mapInArrow(extract, REPORT_SCHEMA)
+
 
+def read_archives(archives: DataFrame, landing_folder: str, large_bytes: int) -> DataFrame:
+    """Inflate each member once: a ``report`` row per archive, and a row per CSV ``block``.
 
-def read_archive_blocks(archives: DataFrame, below_bytes: int) -> DataFrame:
-    """The records of the members below a size as CSV blocks, with ``archive_id`` as ``file_id``."""
+    A member of ``large_bytes`` or more gives no blocks; it is landed as a file instead.
+    """
+    target = make_folder(archives.sparkSession, landing_folder)
+    schema = f"report struct<{REPORT_SCHEMA}>, block struct<{BLOCKS_SCHEMA}>"
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def read_one(archive: dict) -> Iterator[pa.RecordBatch]:
+        blocks = []
+
+        def parse_or_land(member: _Member) -> tuple[int, str]:
+            if member.size >= large_bytes:
+                return _land_member(target, member)
+            # Reading to the end checks the checksum, before any record is passed on.
+            measures = _copy(member.stream, content := io.BytesIO())
+            records = parse_records(content.getvalue())
+            blocks.extend(to_blocks(member.archive_id, member.name, records[:1], records))
+            return measures
+
+        yield pa.RecordBatch.from_pylist([{"report": _report(archive, parse_or_land)}], layout)
+        for block in blocks:
+            no_report = pa.nulls(1, layout.field("report").type)
+            yield pa.record_batch([no_report, block.to_struct_array()], schema=layout)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in _rows(batches):
-            # A checksum fails only at a member's end, too late to take back its records.
-            trial = _report(archive, lambda member: _copy(member.stream, up_to=below_bytes))
-            if trial["status"] != OK or trial["size_bytes"] >= below_bytes:
-                continue
-            with _open_member(archive) as member:
-                records = parse_records(io.BufferedReader(member.stream, _CHUNK_BYTES))
-                _, header = next(records, (0, None))
-                if header:
-                    yield from to_blocks(member.archive_id, member.name, header, records)
+        return (pa.concat_batches(list(read_one(archive))) for archive in _rows(batches))
 
-    return _sources(archives).mapInArrow(read, BLOCKS_SCHEMA)
+    return _sources(archives).mapInArrow(read, schema)
 
 
 def _sources(archives: DataFrame) -> DataFrame:
@@ -118,15 +128,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(index, 1).to_pylist()
 
 
-def _report_each(archives: DataFrame, action: _MemberAction) -> DataFrame:
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_report(archive, action) for archive in _rows([batch])]
-            yield pa.RecordBatch.from_pylist(rows, _REPORT_ARROW_SCHEMA)
-
-    return _sources(archives).mapInArrow(report, REPORT_SCHEMA)
-
-
 def _report(archive: dict, action: _MemberAction) -> dict:
     """Apply ``action`` to the member. Damage is reported; storage errors fail the task."""
     row = {"archive_id": archive["archive_id"]}
@@ -166,24 +167,21 @@ def _open_member(archive: dict) -> Iterator[_Member | None]:
             yield _Member(archive["archive_id"], entry.filename, entry.file_size, stream)
 
 
-def _land_member(folder: str, from_bytes: int, member: _Member) -> tuple[int, str]:
-    if member.size < from_bytes:
-        return _copy(member.stream)
+def _land_member(folder: str, member: _Member) -> tuple[int, str]:
     filesystem, root = arrow_path(folder)
-    path = join(root, landed_name(member.archive_id, posixpath.basename(member.name)))
+    delivery = member.archive_id, posixpath.basename(member.name)
+    path = join(root, landed_name(*delivery))
     if filesystem.get_file_info(path).type == FileType.File:
         with filesystem.open_input_file(path) as landed:
             return _copy(landed)
-    with create_atomically(filesystem, path) as landing:
+    with land_file(filesystem, root, *delivery) as landing:
         return _copy(member.stream, landing)
 
 
-def _copy(
-    source: BinaryIO, target: BinaryIO | None = None, up_to: float = math.inf
-) -> tuple[int, str]:
-    """Read a stream until it ends or passes ``up_to`` bytes, and return their size and SHA-256."""
+def _copy(source: BinaryIO, target: BinaryIO | None = None) -> tuple[int, str]:
+    """Read a stream to its end, and return its size and SHA-256."""
     size, digest = 0, hashlib.sha256()
-    while size < up_to and (chunk := source.read(_CHUNK_BYTES)):
+    while chunk := source.read(_CHUNK_BYTES):
         size += len(chunk)
         digest.update(chunk)
         if target is not None:

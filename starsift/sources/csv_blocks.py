@@ -2,18 +2,20 @@
 
 Spark's CSV source does not fit review exports. It binds every file to one column order, hides
 how many fields a record had, and reads a file with quoted line breaks in a single task. Here
-each task hands one byte range to the standard ``csv`` module instead. A quick first pass finds
-the ranges that start inside a quoted field; it is skipped when every file fits in one range.
+each task hands whole byte ranges to Arrow's CSV reader instead. A quick first pass moves the
+ranges' ends to record boundaries; it is skipped when every file fits in one range.
 """
 
-import csv
 import io
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice, takewhile
+from itertools import chain
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,73 +28,69 @@ BLOCKS_SCHEMA = (
 )
 MIN_RANGE_BYTES = 2**20
 MAX_TASK_BYTES = 64 * 2**20
-
-Record = tuple[int, list[str]]
+# A quote that stays open for longer than this is taken to be broken.
+MAX_RECORD_BYTES = 64 * 2**20
 
 # Several ranges to a task even out the load where large and small files mix.
 _RANGES_PER_TASK = 4
 _RECORDS_PER_BLOCK = 1_000
-_MAX_FIELD_CHARACTERS = 2**30
+_GLANCE_BYTES = 2**14
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# Only LF and CRLF end a record. The csv module would also stop at a bare CR, so that is
-# swapped for a lone surrogate, which decoded text cannot hold, while a record is parsed.
-_BARE_RETURN = re.compile(r"\r(?!\n)")
-_RETURN_STAND_IN = "\ud800"
-# Text up to the first quoted field that is left open. A quote opens a field only at its start.
-_CLOSED_TEXT = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
-
-
-def parse_records(lines: Iterable[bytes], first_line: int = 1) -> Iterator[Record]:
-    """The non-blank records of UTF-8 lines, each with the number of the line it starts on."""
-    swapped = False
-
-    def decoded() -> Iterator[str]:
-        nonlocal swapped
-        for number, line in enumerate(lines, first_line):
-            if number == 1:
-                line = line.removeprefix(_BYTE_ORDER_MARK)
-            text = line.decode(errors="replace")
-            if "\r" in text:
-                text, swaps = _BARE_RETURN.subn(_RETURN_STAND_IN, text)
-                swapped = swapped or swaps > 0
-            yield text
-
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    reader = csv.reader(decoded())
-    starts_on = first_line
-    for fields in reader:
-        if swapped:
-            fields, swapped = [field.replace(_RETURN_STAND_IN, "\r") for field in fields], False
-        if fields:
-            yield starts_on, fields
-        starts_on = first_line + reader.line_num
+# Stand-ins for CR and LF: two bytes that valid UTF-8 never holds.
+_CR, _LF = b"\xfe", b"\xff"
+# A quote opens a field only at its start; anywhere else it is text.
+_QUOTES = rb'(?<=[^,\n])"|"(?:[^"]++|"")*+"'
+_CLOSED_TEXT = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTES)
+_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _QUOTES)
+
+
+def parse_records(content: bytes, first_line: int = 1) -> pa.RecordBatch:
+    """The non-blank records of UTF-8 text: the ``line`` that each starts on, and its ``fields``.
+
+    Only LF and CRLF end a record; a bare CR is text.
+    """
+    if first_line == 1:
+        content = content.removeprefix(_BYTE_ORDER_MARK)
+    cells = _cells(content)
+    is_end = pc.is_in(cells, pa.array([_LF, _CR + _LF])).to_numpy(zero_copy_only=False)
+    ends, fields = np.flatnonzero(is_end), _restored(cells.filter(~is_end))
+    records = pa.ListArray.from_arrays(ends - np.arange(len(ends)), fields)
+    lines = np.cumsum(pc.count_substring(cells, _LF).fill_null(0).to_numpy(), dtype=np.int64)
+    is_empty = cells.is_null().to_numpy(zero_copy_only=False)
+    is_blank = (np.diff(ends) == 2) & is_empty[ends[:-1] + 1]
+    parsed = pa.record_batch({"line": lines[ends[:-1]] + first_line - 1, "fields": records})
+    return parsed.filter(~is_blank) if is_blank.any() else parsed
 
 
 def to_blocks(
-    file_id: int, file_name: str, header: list[str], records: Iterator[Record]
+    file_id: int, file_name: str, header: pa.RecordBatch, records: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    """Records as rows of :data:`BLOCKS_SCHEMA`; there is always one, so a bare header shows."""
-    while True:
-        block = list(islice(records, _RECORDS_PER_BLOCK))
-        strings = pa.list_(pa.string())
+    """The records after a header as rows of :data:`BLOCKS_SCHEMA`; a bare header gives one too."""
+    if not len(header):
+        return
+    body = records[np.searchsorted(records["line"], header["line"][0].as_py(), "right") :]
+    for start in range(0, max(len(body), 1), _RECORDS_PER_BLOCK):
+        block = body.slice(start, _RECORDS_PER_BLOCK)
         yield pa.record_batch(
             {
                 "file_id": pa.array([file_id], pa.int64()),
                 "file_name": pa.array([file_name], pa.string()),
-                "header": pa.array([header], strings),
-                "lines": pa.array([[line for line, _ in block]], pa.list_(pa.int64())),
-                "records": pa.array([[fields for _, fields in block]], pa.list_(strings)),
+                "header": header["fields"],
+                "lines": pa.ListArray.from_arrays([0, len(block)], block["line"]),
+                "records": pa.ListArray.from_arrays([0, len(block)], block["fields"]),
             }
         )
-        if len(block) < _RECORDS_PER_BLOCK:
-            return
 
 
-def read_blocks(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
+def read_blocks(
+    files: DataFrame, range_bytes: int | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """The records of the listed files as rows of :data:`BLOCKS_SCHEMA`.
 
     ``range_bytes`` is how much of a file is parsed at a time. By default it follows from the size
-    of the input and of the cluster; the records do not depend on it.
+    of the input and of the cluster; the records do not depend on it. Once a quote has stayed open
+    for over ``max_record_bytes``, parsing starts afresh at a later line, so no file can exhaust a
+    task's memory.
     """
     total, longest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
     tasks = partitions_for(files.sparkSession, total, MIN_RANGE_BYTES, MAX_TASK_BYTES)
@@ -101,72 +99,126 @@ def read_blocks(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     ranges = (
         files.where(F.col("length") > 0)
         .withColumn("start", F.explode(starts))
-        .withColumn("end", F.least(F.col("start") + step, "length"))
+        .withColumns({"end": F.least(F.col("start") + step, "length"), "first_line": F.lit(1)})
     )
     if longest > step:
-        ranges = _with_opening_state(ranges.repartition(tasks))
-    else:
-        ranges = ranges.withColumns({"first_line": F.lit(1), "starts_quoted": F.lit(False)})
+        ranges = _at_record_starts(ranges.repartition(tasks), max_record_bytes)
     return ranges.repartition(tasks).mapInArrow(_read_ranges, BLOCKS_SCHEMA)
 
 
-def _with_opening_state(ranges: DataFrame) -> DataFrame:
-    """Add each range's first line number and whether that line continues a quoted field.
+def _cells(content: bytes) -> pa.Array:
+    """Every field and line end in order, with a line end at both edges; a bare empty one is null.
 
-    A range either ends in the same state however it started, or keeps or flips the state it
-    started in. So the state before a range is that of the last range of the first kind,
-    flipped once for every flip since. The window holds one small row per range.
+    Arrow insists that all rows have the same number of fields. So each field and each line end is
+    made a row of a single column, which leaves the quoting as it is.
     """
-    probe = F.udf(
-        _probe_range, "lines bigint, if_plain boolean, if_quoted boolean", useArrow=True
+    try:
+        pa.array([content], pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        content = content.decode(errors="replace").encode()
+    rows = content.translate(bytes.maketrans(b",\r\n", b"\n" + _CR + _LF))
+    rows = rows.replace(_LF, b"\n%s\n" % _LF)
+    if _CR in rows:
+        rows = rows.replace(b"%s\n%s" % (_CR, _LF), b"\n" + _CR + _LF)
+    # The added full stop makes Arrow report the last field even if it is empty.
+    table = csv.read_csv(
+        pa.BufferReader(b"%s\n%s." % (_LF, rows)),
+        csv.ReadOptions(column_names=["cell"], use_threads=False, block_size=len(rows) + 4),
+        csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+        csv.ConvertOptions(
+            column_types={"cell": pa.binary()},
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        ),
     )
+    cells = table["cell"].combine_chunks()
+    last = cells[-1].as_py()[:-1] or (b"" if content.endswith(b'"') else None)
+    return pa.concat_arrays([cells[:-1], pa.array([last, _LF], pa.binary())])
+
+
+def _restored(fields: pa.Array) -> pa.Array:
+    """Turn what :func:`_cells` did to commas and line breaks inside quoted fields back."""
+    for line_end in (_LF, _CR + _LF):
+        fields = pc.replace_substring(fields, b"\n%s\n" % line_end, line_end)
+    _, offsets, data = fields.buffers()
+    text = data.to_pybytes().translate(bytes.maketrans(b"\n" + _CR + _LF, b",\r\n"))
+    return pa.StringArray.from_buffers(len(fields), offsets, pa.py_buffer(text))
+
+
+def _at_record_starts(ranges: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Move each range's start to its first record, and its end to the next range's start.
+
+    A range either ends in the same state of quoting however it started, or keeps or flips the
+    state it started in. So the state before a range is that of the last range of the first kind,
+    flipped once for every flip since. The windows hold one small row per range.
+    """
+    kind = "lines bigint, if_plain boolean, if_quoted boolean, resume bigint, skipped bigint"
+    probe = F.udf(_probe_range, kind, useArrow=True)
     in_order = Window.partitionBy("path").orderBy("start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     settles = F.col("probe.if_plain") == F.col("probe.if_quoted")
     flips_when_settled = F.coalesce(F.max(F.when(settles, F.col("flips"))).over(earlier), F.lit(0))
+    is_quoted = F.col("is_quoted")
+    has_record = ~is_quoted | F.col("probe.resume").isNotNull()
+    open_for = F.col("start") - F.max(F.when(has_record, F.col("end"))).over(earlier)
+    lines_before = F.coalesce(F.sum("probe.lines").over(earlier), F.lit(0))
+    moved = {
+        "start": F.coalesce(F.when(is_quoted, F.col("probe.resume")), "start"),
+        "first_line": lines_before + F.when(is_quoted, F.col("probe.skipped")).otherwise(0) + 1,
+        "is_parsed": has_record | (open_for > max_record_bytes),
+    }
     return (
         ranges.withColumn("probe", probe("path", "start", "end", "length"))
         .withColumn("flips", F.count_if("probe.if_plain").over(earlier))
-        .withColumn("first_line", F.coalesce(F.sum("probe.lines").over(earlier), F.lit(0)) + 1)
-        .withColumn("starts_quoted", (F.col("flips") - flips_when_settled) % 2 == 1)
-        .drop("probe", "flips")
+        .withColumn("is_quoted", (F.col("flips") - flips_when_settled) % 2 == 1)
+        .withColumns(moved)
+        .where("is_parsed")
+        .withColumn("end", F.coalesce(F.lead("start").over(in_order), "length"))
+        .select(*ranges.columns)
     )
 
 
-def _probe_range(path: str, start: int, end: int, length: int) -> tuple[int, bool, bool]:
-    """A range's line count, and whether it ends inside quotes if it starts outside or inside."""
-    if end == length:
-        return 0, False, False
+def _probe_range(path: str, start: int, end: int, length: int) -> tuple:
+    """A range's line count, and whether it ends inside quotes if it starts outside or inside.
+
+    For a start inside quotes, also where its first record begins, if any does, and on which line.
+    """
+    if (start, end) == (0, length):
+        return 0, False, False, None, 0
     with _open_buffered(path) as stream:
-        text = _lines_starting_in(stream, start, end)
+        text, text_end = _lines_starting_in(stream, start, end), stream.tell()
     if start == 0:
         text = text.removeprefix(_BYTE_ORDER_MARK)
-    if_plain, if_quoted = (not _CLOSED_TEXT.fullmatch(opening + text) for opening in (b"", b'"'))
-    return text.count(b"\n"), if_plain, if_quoted
-
-
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The last few lines usually settle the state, whatever came before them.
+    for part in (text[text.rfind(b"\n", 0, -_GLANCE_BYTES) + 1 :], text):
+        if_plain, if_quoted = (not _CLOSED_TEXT.fullmatch(quote + part) for quote in (b"", b'"'))
+        if if_plain == if_quoted:
+            break
+    tail = _RECORD.match(b'"' + text)
+    if not tail or tail.end() > len(text):
+        return text.count(b"\n"), if_plain, if_quoted, None, 0
+    resume = text_end - len(text) + tail.end() - 1
+    return text.count(b"\n"), if_plain, if_quoted, resume, tail[0].count(b"\n")
+
+
+def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         with _open_buffered(part["path"]) as stream:
-            header_line, header = next(parse_records(stream), (0, None))
-            if header:
-                records = _records_starting_in(stream, part)
-                body = (record for record in records if record[0] > header_line)
-                yield from to_blocks(part["file_id"], part["file_name"], header, body)
-
-
-def _records_starting_in(stream: BinaryIO, part: dict) -> Iterator[Record]:
-    """The records whose first line starts in a range; the last may run on beyond its end."""
-    own_lines = io.BytesIO(_lines_starting_in(stream, part["start"], part["end"])).readlines()
-    if not own_lines:
-        return iter(())
-    if part["starts_quoted"]:
-        # Reopen the quote, so that the tail of the earlier record parses as one to skip.
-        own_lines[0] = b'"' + own_lines[0]
-    records = parse_records(chain(own_lines, stream), part["first_line"])
-    end_line = part["first_line"] + len(own_lines)
-    own_records = takewhile(lambda record: record[0] < end_line, records)
-    return islice(own_records, int(part["starts_quoted"]), None)
+            text = _lines_starting_in(stream, part["start"], part["end"])
+            records = parse_records(text, part["first_line"])
+            header = _header(stream) if part["start"] else records[:1]
+        yield from to_blocks(part["file_id"], part["file_name"], header, records)
+
+
+def _header(stream: BinaryIO) -> pa.RecordBatch:
+    """A file's first record. It is complete once a second one has begun or the file has ended."""
+    size = _GLANCE_BYTES
+    while True:
+        records = parse_records(text := _lines_starting_in(stream, 0, size))
+        if len(records) > 1 or len(text) < size or size >= MAX_RECORD_BYTES:
+            return records[:1]
+        size *= 16
 
 
 def _lines_starting_in(stream: BinaryIO, start: int, end: int) -> bytes:

@@ -68,12 +68,15 @@ def bind_records(blocks: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataF
     return records.select("file_id", "file_name", line, "fields", "header_width", *values)
 
 
-def typed_columns(schema: StructType = EXPORT_SCHEMA) -> list[Column]:
-    """The columns of :func:`bind_records` in their declared types; bad numbers become null."""
+def typed_columns(schema: StructType = EXPORT_SCHEMA, finite_only: bool = True) -> list[Column]:
+    """The columns of :func:`bind_records` in their declared types; bad numbers become null.
+
+    So do NaN and numbers beyond the range of a double, unless ``finite_only`` is turned off.
+    """
 
     def typed(field: StructField) -> Column:
         text = F.col("`" + field.name.replace("`", "``") + "`")
-        if isinstance(field.dataType, DoubleType):
+        if isinstance(field.dataType, DoubleType) and finite_only:
             return parse_decimal(text)
         if isinstance(field.dataType, IntegralType):
             return parse_whole(text).try_cast(field.dataType)
@@ -82,10 +85,17 @@ def typed_columns(schema: StructType = EXPORT_SCHEMA) -> list[Column]:
     return [typed(field).alias(field.name) for field in schema]
 
 
-def typed_records(blocks: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFrame:
+def typed_records(
+    blocks: DataFrame, schema: StructType = EXPORT_SCHEMA, finite_only: bool = True
+) -> DataFrame:
     """Every record as ``file_id``, ``file_name``, ``line`` and the schema's columns."""
     records = bind_records(blocks, schema)
-    return records.select("file_id", "file_name", "line", *typed_columns(schema))
+    return records.select("file_id", "file_name", "line", *typed_columns(schema, finite_only))
+
+
+def inferred_records(blocks: DataFrame) -> DataFrame:
+    """:func:`typed_records` in the schema of :func:`infer_schema`, which loses no value."""
+    return typed_records(blocks, infer_schema(blocks), finite_only=False)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType = EXPORT_SCHEMA) -> DataFrame:

@@ -1,18 +1,24 @@
 """The landing folder, where CSV exports wait to be loaded.
 
-A file named ``<id>--<percent-encoded name>.csv`` keeps the id and name that it was delivered
-with. Any other ``*.csv`` file goes by its own name and gets an id from its path.
+A file that :func:`land_file` wrote keeps the id and name that it was delivered with. Its own name
+starts with the id and a checksum of it, which no other name matches by accident. The delivered
+name follows or, if it is too long for that, lies in a hidden note beside the file. Any other
+``*.csv`` file goes by its own name and gets an id from its path.
 """
 
+import posixpath
+import zlib
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.filesystem import arrow_path, create_atomically, join, make_folder
+from starsift.filesystem import arrow_path, create_atomically, join, make_folder, open_file
 from starsift.runtime import checkpoint
 from starsift.sources.tables import require_input
 
@@ -22,17 +28,27 @@ NEVER_TOO_OLD = "36500d"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
-_LANDED_NAME = r"\A(-?\d+)--(.*)\.csv\z"
-# Leaves room for the id and suffix within the 255 bytes that file systems allow.
-_MAX_ENCODED_NAME = 225
+_LANDED_NAME = r"\Adelivery(-?\d+)-(\d+)(?:--(.*))?\.csv\z"
+# Leaves room for the rest of a landed name within the 255 bytes that file systems allow.
+_MAX_ENCODED_NAME = 200
 
 
 def landed_name(file_id: int, file_name: str) -> str:
     """A flat and safe file name; encoding keeps a name like ``../x`` inside the folder."""
-    name = file_name[:_MAX_ENCODED_NAME]
-    while len(encoded := quote(name, safe="")) > _MAX_ENCODED_NAME:
-        name = name[:-1]
-    return f"{file_id}--{encoded}.csv"
+    encoded = quote(file_name, safe="")
+    label = f"--{encoded}" if len(encoded) <= _MAX_ENCODED_NAME else ""
+    return f"delivery{file_id}-{zlib.crc32(str(file_id).encode())}{label}.csv"
+
+
+def land_file(
+    filesystem: FileSystem, folder: str, file_id: int, file_name: str
+) -> AbstractContextManager[pa.NativeFile]:
+    """Inside a task: write a delivered file, which appears once it and its note are complete."""
+    name = landed_name(file_id, file_name)
+    if "--" not in name:
+        with create_atomically(filesystem, _note_path(join(folder, name))) as note:
+            note.write(file_name.encode())
+    return create_atomically(filesystem, join(folder, name))
 
 
 def land_exports(exports: DataFrame, folder: str) -> DataFrame:
@@ -44,10 +60,10 @@ def land_exports(exports: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             paths = []
             for file_id, file_name, content in zip(*batch.columns):
-                name = landed_name(file_id.as_py(), file_name.as_py())
-                with create_atomically(filesystem, join(root, name)) as stream:
+                delivery = file_id.as_py(), file_name.as_py()
+                with land_file(filesystem, root, *delivery) as stream:
                     stream.write(content.as_buffer())
-                paths.append(join(target, name))
+                paths.append(join(target, landed_name(*delivery)))
             lengths = [content.as_buffer().size for content in batch["content"]]
             yield (
                 batch.drop_columns("content")
@@ -65,10 +81,12 @@ def list_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def require_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`list_exports`, but fail if there is no CSV file, not even an empty one."""
+    """Like :func:`list_exports`, but fail if there is no CSV file, or if two share an id."""
     files = list_exports(spark, folder)
     if files.isEmpty() and not files.inputFiles():
         raise InputError(f"No CSV input file in {folder}")
+    if clash := files.groupBy("file_id").count().where(F.col("count") > 1).first():
+        raise InputError(f"Several files in {folder} were delivered with the id {clash.file_id}")
     return files
 
 
@@ -105,11 +123,27 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def _identify(listing: DataFrame) -> DataFrame:
     base_name = F.substring_index("path", "/", -1)
-    landed_id = F.regexp_extract(base_name, _LANDED_NAME, 1).try_cast("bigint")
-    delivered_name = F.try_url_decode(F.regexp_extract(base_name, _LANDED_NAME, 2))
+    number, checksum, label = (F.regexp_extract(base_name, _LANDED_NAME, n) for n in (1, 2, 3))
+    is_landed = F.crc32(number).cast("string") == checksum
+    has_note = is_landed & ~base_name.contains("--")
+    noted = F.arrow_udf(_read_notes, "string")(F.when(has_note, F.col("path")))
+    landed_id = F.when(is_landed, number.try_cast("bigint"))
     return listing.select(
         F.coalesce(landed_id, F.xxhash64("path")).alias("file_id"),
-        F.coalesce(F.when(landed_id.isNotNull(), delivered_name), base_name).alias("file_name"),
+        F.coalesce(noted, F.when(is_landed, F.try_url_decode(label)), base_name).alias("file_name"),
         "path",
         "length",
     )
+
+
+def _note_path(path: str) -> str:
+    folder, name = posixpath.split(path)
+    return join(folder, f".{name}.name")
+
+
+def _read_notes(paths: pa.Array) -> pa.Array:
+    def read(path: str) -> str:
+        with open_file(_note_path(path)) as note:
+            return note.read().decode()
+
+    return pa.array([path and read(path) for path in paths.to_pylist()], pa.string())

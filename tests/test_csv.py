@@ -2,7 +2,9 @@
 
 import csv
 import io
+import math
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,30 +14,56 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.plans.ingest import load_exports, validate_reviews
-from starsift.queries import ingest
+from starsift.queries import ingest, streams
 from starsift.queries.ingest_sql import EXPORT_RECORDS
 from starsift.queries.text_sql import REVIEW_TEXT_FEATURES
 from starsift.sources.csv_blocks import parse_records, read_blocks
-from starsift.sources.csv_exports import infer_schema, read_csv, typed_columns, typed_records
-from starsift.sources.landing import land_exports, landed_name, list_exports, with_empty_files
+from starsift.sources.csv_exports import inferred_records, read_csv, typed_columns, typed_records
+from starsift.sources.landing import (
+    land_exports,
+    landed_name,
+    list_exports,
+    require_exports,
+    with_empty_files,
+)
 from starsift.sources.tables import load_table, publish
 from tests import awkward_data
 from tests.awkward_data import HEADER, to_csv
 from tests.support import assert_matches_sql, rows_of
 
 FIELDS = st.text(alphabet='ab,"\n\r\\ é\x00', max_size=6)
+NOISE = ['"', '""', ",", "\n", "\r\n", "\r", "é", "word"]
+
+
+def parsed(content: bytes) -> list[tuple[int, list[str]]]:
+    return [(row["line"], row["fields"]) for row in parse_records(content).to_pylist()]
+
+
+def parsed_line_by_line(text: str) -> list[tuple[int, list[str]]]:
+    """The records by the standard library's reader, from which bare returns are hidden."""
+    reader = csv.reader(io.StringIO(re.sub(r"\r(?!\n)", "\ud800", text), newline="\n"))
+    records, line = [], 1
+    for fields in reader:
+        records += [(line, [field.replace("\ud800", "\r") for field in fields])] * bool(fields)
+        line = reader.line_num + 1
+    return records
 
 
 @given(st.lists(st.lists(FIELDS, min_size=1, max_size=4)), st.sampled_from(["\n", "\r\n"]))
-@settings(database=None)
+@settings(database=None, deadline=None)
 def test_any_written_records_parse_back(records, line_end):
-    lines = io.BytesIO(to_csv(records, line_end, csv.QUOTE_ALL).encode())
-    assert [fields for _, fields in parse_records(lines)] == records
+    content = to_csv(records, line_end, csv.QUOTE_ALL).encode()
+    assert [fields for _, fields in parsed(content)] == records
+
+
+@given(st.lists(st.sampled_from(NOISE)).map("".join))
+@settings(database=None, deadline=None, max_examples=1_000)
+def test_any_noise_parses_as_it_does_line_by_line(text):
+    assert parsed(text.encode()) == parsed_line_by_line(text)
 
 
 def test_a_bare_return_is_text_and_a_byte_order_mark_is_not():
-    lines = io.BytesIO(b'\xef\xbb\xbf"a",b\r\n\r\nx\ry,"two\nlines"\n5" disk,\xff')
-    assert list(parse_records(lines)) == [
+    assert parsed(b'\xef\xbb\xbf"a",b\r\n\r\nx\ry,"two\nlines"\n5" disk,\xff') == [
         (1, ["a", "b"]),
         (3, ["x\ry", "two\nlines"]),
         (5, ['5" disk', "\ufffd"]),
@@ -47,10 +75,10 @@ def test_byte_ranges_give_the_records_of_a_sequential_read(spark, tmp_path, rang
     # Made-up noise: stray and unclosed quotes land on every kind of range boundary.
     generator, expected = random.Random(range_bytes), []
     for file_id in range(25):
-        noise = generator.choices(['"', '""', ",", "\n", "\r\n", "\r", "é", "word"], k=120)
-        content = ("\ufeff" * (file_id % 2) + "".join(noise)).encode()
+        noise = "".join(generator.choices(NOISE, k=120))
+        content = ("\ufeff" * (file_id % 2) + noise).encode()
         (tmp_path / landed_name(file_id, "noise")).write_bytes(content)
-        (_, header), *records = parse_records(io.BytesIO(content))
+        (_, header), *records = parsed_line_by_line(noise)
         expected += [(file_id, line, header, fields) for line, fields in records]
 
     blocks = rows_of(read_blocks(list_exports(spark, str(tmp_path)), range_bytes))
@@ -97,8 +125,36 @@ def test_landed_files_stay_inside_the_folder_and_keep_their_bytes(spark, awkward
     )
 
 
-def test_an_overlong_name_is_shortened_to_fit_a_file_system():
-    assert len(landed_name(-(2**63), "本" * 500)) <= 255
+def test_reading_resumes_after_a_quote_that_stays_open_too_long(spark, tmp_path):
+    (tmp_path / "broken.csv").write_text('asin,overall\n"never closed\n' + "B,4\n" * 1_000)
+    blocks = read_blocks(list_exports(spark, str(tmp_path)), range_bytes=100, max_record_bytes=200)
+    swallowing, *sound = rows_of(typed_records(blocks).orderBy("line"))
+    assert len(swallowing["asin"]) < 400 and sound[-1]["line"] == 1_002
+    assert swallowing["asin"].count("B") + len(sound) == 1_000
+
+
+def test_names_of_any_length_come_back_whole(spark, tiny_dir, tmp_path):
+    names = {-(2**63): "本" * 500, 1: "я" * 64, 2: "", 3: "a+b--%41.csv", 2**63 - 1: "x" * 200}
+    files = [{"file_id": n, "file_name": name, "content": "asin\nA"} for n, name in names.items()]
+    data_dir = awkward_data.write_tables(tiny_dir, tmp_path, {"review_files": files})
+    loaded = streams.stream_csv_ingest(spark, data_dir)
+    assert dict(loaded.select("file_id", "file_name").collect()) == names
+
+
+def test_files_that_start_with_the_same_number_share_no_id(spark, tmp_path):
+    (tmp_path / "2014--jan.csv").write_text("asin\nA\n")
+    (tmp_path / "2014--feb.csv").write_text("asin\nB\nC\n")
+    report = load_exports(require_exports(spark, str(tmp_path)), f"{tmp_path}/out")
+    counts = dict(report.select("file_name", "records").collect())
+    assert counts == {"2014--jan.csv": 1, "2014--feb.csv": 2}
+    assert len(pq.read_table(tmp_path / "out" / "reviews")["review_id"].unique()) == 3
+
+
+def test_two_deliveries_with_one_id_are_refused(spark, tmp_path):
+    for name in ("export.csv", "member.csv"):
+        (tmp_path / landed_name(7, name)).write_text("asin\nA\n")
+    with pytest.raises(InputError, match="with the id 7"):
+        require_exports(spark, str(tmp_path))
 
 
 def test_loading_quarantines_damaged_records_with_their_evidence(spark, tmp_path):
@@ -153,7 +209,7 @@ def test_an_inferred_schema_has_every_column_in_its_widest_type(spark, tmp_path)
     (tmp_path / landed_name(1, "a")).write_text(",Stars,votes,a.`b\n0,4,1,\n1,5,2,\n")
     (tmp_path / landed_name(2, "b")).write_text("VOTES,stars,,Line\n3000000000,4.5,7,N/A\n")
     blocks = read_blocks(list_exports(spark, str(tmp_path)))
-    records = typed_records(blocks, infer_schema(blocks)).orderBy("file_id", "line")
+    records = inferred_records(blocks).orderBy("file_id", "line")
     assert records.dtypes[3:] == [
         ("row_index", "int"),
         ("stars", "double"),
@@ -169,6 +225,13 @@ def test_an_inferred_schema_has_every_column_in_its_widest_type(spark, tmp_path)
     ]
 
 
+def test_an_inferred_number_column_keeps_nan_and_infinity(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('stars\n NaN \n1e999\n""\n4.5\n')
+    records = inferred_records(read_blocks(list_exports(spark, str(tmp_path))))
+    first, *others = (row["stars"] for row in rows_of(records.orderBy("line")))
+    assert math.isnan(first) and others == [math.inf, None, 4.5]
+
+
 def test_the_inferred_scan_keeps_the_values_that_the_declared_one_rejects(spark, data_dir):
     records = ingest.csv_scan_inferred(spark, data_dir)
     assert not records.where(F.col("overall") == "five").isEmpty()
