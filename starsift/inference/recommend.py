@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.models.offsets import OffsetModel
 from starsift.operators.joins import Lookup
-from starsift.operators.ranking import with_place
+from starsift.operators.ranking import with_overall_place
 
 
 def recommend_items(reviews: DataFrame, model: OffsetModel, count: int = 10) -> DataFrame:
@@ -18,8 +18,7 @@ def recommend_items(reviews: DataFrame, model: OffsetModel, count: int = 10) ->
     to the reviews, where scoring would take readers times items. Any review, rated or not,
     marks its item as read.
     """
-    shelf = model.quality().withColumn("shelf", F.lit(0))
-    ranking = with_place(shelf, "shelf", [F.desc("quality"), F.asc("asin")])
+    ranking = with_overall_place(model.quality(), [F.desc("quality"), F.asc("asin")])
     by_item = Lookup.of(ranking.select("asin", "quality", F.col("place").alias("rank")), "asin")
     by_rank = replace(by_item, key="rank")
 

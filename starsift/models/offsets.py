@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.errors import ModelError
 from starsift.functions.numbers import is_finite
 from starsift.functions.ratings import RATINGS
-from starsift.models.offset_solvers import ITEM, REVIEWER, OffsetSolver
+from starsift.models.offset_solver import ITEM, REVIEWER, OffsetSolver
 from starsift.operators.joins import Lookup, attach_all
 from starsift.runtime import map_concurrently
 from starsift.sources.keyed_table import KeyedTable

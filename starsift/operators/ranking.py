@@ -41,3 +41,8 @@ def with_place(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFram
         .join(F.broadcast(offsets), is_own_offset, "left")
         .select(*rows.columns, place.alias("place"))
     )
+
+
+def with_overall_place(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """:func:`with_place` with all rows in one group."""
+    return with_place(rows.withColumn("all_rows", F.lit(0)), "all_rows", order).drop("all_rows")

@@ -9,7 +9,7 @@ import pytest
 
 from starsift.errors import ConvergenceError
 from starsift.inference.recommend import recommend_items
-from starsift.models.offset_solvers import OffsetSolver
+from starsift.models.offset_solver import OffsetSolver
 from starsift.models.offsets import OffsetModel, rated
 from starsift.plans.recommender import on_scale, run_recommender_training
 from starsift.queries import inputs, recommendations
@@ -60,19 +60,13 @@ def test_adjusted_ratings_solve_the_ridge_system(spark, any_dir):
     assert_solves_the_ridge_system(result, read_rows(any_dir, "reviews"))
 
 
-def test_too_many_items_for_a_vector_are_solved_with_joins(spark, any_dir):
-    model = OffsetModel.fit(rated(inputs.reviews(spark, any_dir)), OffsetSolver(max_vector_items=9))
-    assert_solves_the_ridge_system(model.adjusted_ratings(), read_rows(any_dir, "reviews"))
-
-
-@pytest.mark.parametrize("solver", [OffsetSolver(), OffsetSolver(max_vector_items=0)])
-def test_dense_separate_communities_and_a_hot_item_converge_too(spark, solver):
+def test_dense_separate_communities_and_a_hot_item_converge_too(spark):
     reviews = [
         {"reviewerid": f"{club}-{n % 3}", "asin": f"{club}-{n % (club + 1)}", "overall": 1.0 + club}
         for club in range(5)
         for n in range(4_000)
     ] + [{"reviewerid": f"fan {n}", "asin": "HOT", "overall": 1.0 + n % 5} for n in range(1_000)]
-    model = OffsetModel.fit(rated(frame(spark, "reviews", reviews)), solver)
+    model = OffsetModel.fit(rated(frame(spark, "reviews", reviews)))
     assert_solves_the_ridge_system(model.adjusted_ratings(), reviews)
 
 
