@@ -1,8 +1,9 @@
 """Fine-tuning all weights of the encoder, in parallel over the data.
 
-In each epoch every task starts from the shared weights and runs mini-batch AdamW over its own
-random shard; Spark then averages the results by shard size. This is iterative parameter mixing
-(McDonald, Hall and Mann, 2010). It costs one Spark job per epoch rather than one per batch.
+The rows are dealt to a fixed number of shards by a hash of their ids. In each round every shard
+starts from the shared weights and runs mini-batch AdamW over a part of its rows; Spark then
+averages the results by size. This is iterative parameter mixing (McDonald, Hall and Mann, 2010).
+The model depends on the schedule alone, not on the cluster or on how the input is laid out.
 """
 
 from collections.abc import Iterator
@@ -22,18 +23,22 @@ from starsift.models.encoder import Encoder, Weights, forward, head_scores, stat
 from starsift.models.head import Epoch
 from starsift.models.sums import pack, sum_over_tasks, unpack
 from starsift.operators.sampling import SEED, TEST, TRAIN, draw
-from starsift.runtime import checkpoint, partitions_for
+from starsift.runtime import checkpoint
 
-# A shard needs enough steps to learn from, and should stay cheap to repeat after a failure.
-_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 4_000, 1_000_000
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """The settings of a fine-tuning run."""
+    """The settings of a fine-tuning run.
+
+    Each of the ``shards`` is a task, so a large table wants many. They are averaged ``rounds``
+    times per epoch.
+    """
 
     epochs: int = 3
+    shards: int = 8
+    rounds: int = 3
     batch_size: int = 16
     learning_rate: float = 2e-3
     weight_decay: float = 0.01
@@ -45,22 +50,24 @@ def fine_tune(
     encoder: Encoder, reviews: DataFrame, schedule: Schedule
 ) -> tuple[Encoder, list[Epoch]]:
     """Tune on the train rows of ``review_id, reviewtext, rating, split``; test after each epoch."""
-    train_rows = reviews.where(F.col("split") == TRAIN).count()
-    if not train_rows:
-        raise InputError("There is no labelled review to train on")
-    shards = partitions_for(reviews.sparkSession, train_rows, _MIN_SHARD_ROWS, _MAX_SHARD_ROWS)
     tokens = encoder.subwords.indices(F.col("reviewtext")).alias("tokens")
-    encoded = checkpoint(
-        reviews.select("review_id", "rating", "split", tokens).repartition(shards, "review_id")
-    )
+    shard = F.pmod(draw("shard", schedule.seed, ["review_id"]), F.lit(schedule.shards)).cast("int")
+    encoded = reviews.select("review_id", "rating", "split", tokens)
+    encoded = checkpoint(encoded.repartitionById(schedule.shards, shard))
     train, test = (encoded.where(F.col("split") == side) for side in (TRAIN, TEST))
+    if not (train_rows := train.count()):
+        raise InputError("There is no labelled review to train on")
 
     weights, history = encoder.weights, []
     for epoch in range(1, schedule.epochs + 1):
-        order = draw(f"epoch {epoch}", schedule.seed, ["review_id"])
-        weights, loss = _train_epoch(train.sortWithinPartitions(order), weights, schedule, epoch)
+        order, total_loss = draw(f"epoch {epoch}", schedule.seed, ["review_id"]), 0.0
+        for turn in range(schedule.rounds):
+            part = train.where(F.pmod(order, F.lit(schedule.rounds)) == turn)
+            shuffled = part.sortWithinPartitions(order)
+            weights, loss = _train_round(shuffled, weights, schedule, (epoch, turn))
+            total_loss += loss
         test_rows, accuracy = _test(test, weights)
-        history.append(Epoch(epoch, train_rows, test_rows, loss, accuracy))
+        history.append(Epoch(epoch, train_rows, test_rows, total_loss / train_rows, accuracy))
     return replace(encoder, weights=weights), history
 
 
@@ -99,13 +106,14 @@ def loss_and_gradient(
     return -(truth * log_p).sum() / len(target), gradient
 
 
-def _train_epoch(
-    shards: DataFrame, start: Weights, schedule: Schedule, epoch: int
+def _train_round(
+    shards: DataFrame, start: Weights, schedule: Schedule, when: tuple[int, int]
 ) -> tuple[Weights, float]:
+    """The averaged weights after each shard has passed over its rows, and their summed loss."""
     shapes = [matrix.shape for matrix in start]
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        random = np.random.default_rng([schedule.seed, epoch, TaskContext.get().partitionId()])
+        random = np.random.default_rng([schedule.seed, *when, TaskContext.get().partitionId()])
         vector = pack(start)
         weights = Weights(*unpack(vector, shapes))
         momentum, variance = np.zeros_like(vector), np.zeros_like(vector)
@@ -123,7 +131,7 @@ def _train_epoch(
         yield rows, total_loss, rows * vector
 
     rows, loss, *totals = sum_over_tasks(shards, train_shard, [(), (), *shapes])
-    return Weights(*(total / rows for total in totals)), float(loss / rows)
+    return Weights(*(total / rows for total in totals)) if rows else start, float(loss)
 
 
 def _test(rows: DataFrame, weights: Weights) -> tuple[int, float | None]:
@@ -137,9 +145,14 @@ def _test(rows: DataFrame, weights: Weights) -> tuple[int, float | None]:
 
 
 def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows in groups of ``size``, wherever Spark happened to cut its own batches."""
+    rest = []
     for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            yield batch.slice(start, size)
+        rows = pa.concat_batches([*rest, batch])
+        full = len(rows) - len(rows) % size
+        yield from (rows.slice(start, size) for start in range(0, full, size))
+        rest = [rows[full:]]
+    yield from filter(len, rest)
 
 
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

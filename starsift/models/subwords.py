@@ -1,7 +1,10 @@
 """Uncased WordPiece encoding of text columns."""
 
+import string
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,33 @@ PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 
 # Control and format characters other than tab, LF and CR, and the replacement character.
 _INVISIBLE = r"(?![\t\n\r])[\p{Cc}\p{Cf}\x{FFFD}]"
+# The planes of Unicode that hold anything but private and unassigned code points.
+_PLANES = (range(0x40000), range(0xE0000, 0xE1000))
+
+
+def _role(character: str) -> str | None:
+    category = unicodedata.category(character)
+    if category == "Lo" and unicodedata.name(character, "").startswith("CJK "):
+        return "word"
+    if category[0] == "P" or character in string.punctuation:
+        return "word"
+    return "mark" if category == "Mn" else None
+
+
+def _character_classes() -> dict[str, str]:
+    """Patterns for a nonspacing ``mark``, and for a character that is a ``word`` of its own.
+
+    The tokenizer library's own lists of these stem from a much older version of Unicode.
+    """
+    ranges = {"word": "", "mark": ""}
+    for role, run in groupby(map(chr, chain(*_PLANES)), _role):
+        if role:
+            points = list(map(ord, run))
+            ranges[role] += rf"\x{{{points[0]:X}}}-\x{{{points[-1]:X}}}"
+    return {role: f"[{listed}]" for role, listed in ranges.items()}
+
+
+_CLASSES = _character_classes()
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,8 +125,15 @@ class Subwords:
         tokenizer.normalizer = normalizers.Sequence(
             [
                 normalizers.Replace(Regex(_INVISIBLE), ""),
-                normalizers.BertNormalizer(clean_text=False, strip_accents=True, lowercase=True),
+                normalizers.NFD(),
+                normalizers.Replace(Regex(_CLASSES["mark"]), ""),
+                normalizers.Lowercase(),
+            ]
+        )
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.WhitespaceSplit(),
+                pre_tokenizers.Split(Regex(_CLASSES["word"]), "isolated"),
             ]
         )
-        tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
         return tokenizer

@@ -1,6 +1,8 @@
 """The subword encoder against a one-text-at-a-time version, and its training."""
 
 import math
+import sys
+import unicodedata
 from collections import defaultdict
 from itertools import pairwise
 from statistics import fmean
@@ -12,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starsift.errors import ModelError
 from starsift.models.encoder import Encoder, Weights
-from starsift.models.finetune import loss_and_gradient
+from starsift.models.finetune import Schedule, fine_tune, loss_and_gradient
 from starsift.models.head import fit_head
 from starsift.models.store import load_model
+from starsift.models.subwords import END, PAD, START, UNKNOWN, Subwords
 from starsift.plans.encoder_training import run_fine_tuning, run_head_training
+from starsift.plans.training import split_by_rating
 from starsift.queries import encoder, scoring
 from starsift.queries.scoring_sql import REVIEW_SCORES
 from starsift.runtime import configured
@@ -47,6 +51,21 @@ def test_texts_are_cut_into_padded_subword_ids(spark, any_dir):
         assert (row["input_ids"], row["attention_mask"]) == expected[row["review_id"]]
 
 
+def test_every_punctuation_mark_ideograph_and_nonspacing_mark_is_known():
+    tokens = [PAD, UNKNOWN, START, END, "good", "book", "goodbook"]
+    expected = {}
+    for character in map(chr, range(sys.maxunicode + 1)):
+        category = unicodedata.category(character)
+        if category == "Mn":
+            expected[character] = [START, "goodbook", END]
+        elif category[0] == "P" or category == "Lo" and "CJK" in unicodedata.name(character, ""):
+            expected[character] = [START, "good", UNKNOWN, "book", END]
+    texts = pa.array([f"good{character}book" for character in expected])
+    pieces, lengths = Subwords(tokens, np.arange(len(tokens))).encode(texts, 512)
+    found = np.split(np.array(tokens)[pieces], np.cumsum(lengths)[:-1])
+    assert not [key for key, cut in zip(expected, found) if cut.tolist() != expected[key]]
+
+
 def test_embeddings_are_the_first_tokens_state(spark, any_dir):
     stored = Checkpoint(any_dir)
     expected = [
@@ -183,3 +202,19 @@ def test_training_on_odd_rows_is_repeatable(spark, awkward_dir, query):
     assert_stratified(rows, "rating")
     assert {row["prediction"] for row in rows} <= {1, 2, 3, 4, 5}
     assert_same_rows(rows_of(query(spark, awkward_dir)), rows)
+
+
+def test_fine_tuning_does_not_depend_on_the_cluster_or_the_layout(spark, tiny_dir, monkeypatch):
+    start, reviews = Encoder.open(spark, tiny_dir), load_table(spark, tiny_dir, "reviews")
+
+    def tuned(cores: int) -> Weights:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        settings = {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(3 * cores),
+        }
+        with configured(spark, settings):
+            rows = split_by_rating(reviews.repartition(cores))
+            return fine_tune(start, rows, Schedule(epochs=1, shards=4))[0].weights
+
+    assert all(map(np.array_equal, tuned(2), tuned(8)))
