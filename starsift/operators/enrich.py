@@ -1,7 +1,7 @@
 """The enriched review table: helpfulness, dates, clean text and item and reviewer statistics."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def row_features(as_of: dt.date) -> dict[str, Column]:
     }
 
 
-def group_statistics(stars: Column, ratio: Column, voted: Column) -> dict[str, Sequence[Column]]:
+def group_statistics(stars: Column, ratio: Column, voted: Column) -> dict[str, list[Column]]:
     """The statistics per item and per reviewer; ``voted`` is the aggregate that counts votes."""
     return {
         "asin": [F.avg(stars).alias("asin_overall_avg"), voted.alias("asin_total_votes_count")],
@@ -69,19 +69,29 @@ def group_statistics(stars: Column, ratio: Column, voted: Column) -> dict[str, S
     }
 
 
-def enrich_reviews(reviews: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def enrich_reviews(
+    reviews: DataFrame,
+    as_of: dt.date | None = None,
+    more: Mapping[str, Mapping[str, Column]] | None = None,
+) -> DataFrame:
     """Every review with :data:`ENRICHED_COLUMNS`, after the columns that identify it.
 
     Reviews without an item or reviewer key form one group. ``asin_total_votes_count`` counts
     the item's reviews whose votes can be read; it is not a sum of votes.
+
+    ``more`` names further aggregates per ``asin`` or ``reviewerid``, which ride on the same joins.
     """
     votes = F.col("helpful")
     statistics = group_statistics(
         finite(F.col("overall")), helpful_ratio(votes), F.count(total_votes(votes))
     )
+    further = []
+    for key, aggregates in (more or {}).items():
+        statistics[key] += [value.alias(name) for name, value in aggregates.items()]
+        further += aggregates
     lookups = group_lookups(reviews, statistics)
     # Cleaning follows the joins, so a shuffle carries each text once rather than twice.
     joined = attach_all(spread(reviews, "review_id"), lookups, "review_id")
     identifiers = [name for name in reviews.columns if name.lower() not in REVIEW_FIELDS]
     features = row_features(as_of or today())
-    return joined.withColumns(features).select(*identifiers, *ENRICHED_COLUMNS)
+    return joined.withColumns(features).select(*identifiers, *ENRICHED_COLUMNS, *further)

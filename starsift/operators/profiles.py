@@ -1,5 +1,6 @@
 """Reviewer and item profiles, and the recommendation features that are built on them."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import finite, flag, round_half_even
 from starsift.functions.ratings import is_extreme_rating, sentiment
 from starsift.functions.votes import helpful_ratio
+from starsift.operators.enrich import enrich_reviews
 from starsift.operators.joins import attach_all, group_lookups
 
 PROFILE_DECIMALS = 3
@@ -39,7 +41,8 @@ def profile(reviews: DataFrame, entity: Entity) -> DataFrame:
 
     ``reviews`` may be raw or enriched, and a table or a stream.
     """
-    aggregates = [value.alias(name) for name, value in _aggregates(entity).items()]
+    features = _aggregates(entity, F.col("overall"), F.col("helpful_ratio"))
+    aggregates = [value.alias(name) for name, value in features.items()]
     keyed = _measures(reviews).where(F.col(entity.key).isNotNull())
     return keyed.groupBy(entity.key).agg(*aggregates)
 
@@ -53,29 +56,25 @@ def item_summary(reviews: DataFrame) -> DataFrame:
 
 
 def recommendation_features(enriched: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Add sentiment, length and rating flags and both profiles to enriched reviews.
+    """Add sentiment, length and rating flags and both profiles to stored, enriched reviews.
 
     The profiles describe ``history``, by default the enriched reviews themselves. A review
     without a key gets nulls for that profile.
     """
     aggregates = {
-        entity.key: [
-            F.when(F.col(entity.key).isNotNull(), value).alias(name)
-            for name, value in _aggregates(entity).items()
-        ]
-        for entity in (USER, ITEM)
+        key: [value.alias(name) for name, value in features.items()]
+        for key, features in _both_profiles(F.col("overall"), F.col("helpful_ratio")).items()
     }
     profiles = group_lookups(_measures(enriched if history is None else history), aggregates)
-    flagged = enriched.withColumns(
-        {
-            "sentiment": sentiment(F.col("overall")),
-            "review_length": F.coalesce("reviewtext_len", F.lit(0)),
-            "summary_length": F.coalesce("summary_len", F.lit(0)),
-            "has_summary": flag(F.col("summary").isNotNull()),
-            "is_extreme_rating": is_extreme_rating(F.col("overall")),
-        }
-    )
-    return attach_all(flagged, profiles, "review_id")
+    return attach_all(enriched.withColumns(_flags()), profiles, "review_id")
+
+
+def enrich_for_recommendation(reviews: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """:func:`recommendation_features` straight from raw reviews, with one join per key in all."""
+    profiles = _both_profiles(finite(F.col("overall")), helpful_ratio(F.col("helpful")))
+    names = [name for features in profiles.values() for name in features]
+    flagged = enrich_reviews(reviews, as_of, profiles).withColumns(_flags())
+    return flagged.select(*flagged.drop(*names).columns, *names)
 
 
 def profile_moments(reviews: DataFrame, entity: Entity) -> DataFrame:
@@ -135,7 +134,25 @@ def _measures(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("overall", finite(F.col("overall")))
 
 
-def _aggregates(entity: Entity) -> dict[str, Column]:
-    return entity.features(
-        F.avg("overall"), F.count("overall"), F.stddev_samp("overall"), F.avg("helpful_ratio")
-    )
+def _aggregates(entity: Entity, stars: Column, ratio: Column) -> dict[str, Column]:
+    return entity.features(F.avg(stars), F.count(stars), F.stddev_samp(stars), F.avg(ratio))
+
+
+def _both_profiles(stars: Column, ratio: Column) -> dict[str, dict[str, Column]]:
+    return {
+        entity.key: {
+            name: F.when(F.col(entity.key).isNotNull(), value)
+            for name, value in _aggregates(entity, stars, ratio).items()
+        }
+        for entity in (USER, ITEM)
+    }
+
+
+def _flags() -> dict[str, Column]:
+    return {
+        "sentiment": sentiment(F.col("overall")),
+        "review_length": F.coalesce("reviewtext_len", F.lit(0)),
+        "summary_length": F.coalesce("summary_len", F.lit(0)),
+        "has_summary": flag(F.col("summary").isNotNull()),
+        "is_extreme_rating": is_extreme_rating(F.col("overall")),
+    }

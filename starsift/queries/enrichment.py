@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions import votes
 from starsift.operators import profiles
-from starsift.operators.enrich import enrich_reviews
 from starsift.plans.enrichment import run_enrichment
 from starsift.plans.incremental import EnrichedTable, ProfileTable, arrived_since
 from starsift.queries import inputs
@@ -47,8 +46,7 @@ def recommendation_features(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """Every enriched review with its flags and the profiles of its reviewer and item."""
-    reviews = inputs.reviews(spark, data_dir)
-    return profiles.recommendation_features(enrich_reviews(reviews, as_of), history=reviews)
+    return profiles.enrich_for_recommendation(inputs.reviews(spark, data_dir), as_of)
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,13 @@ def test_enrichment_uses_no_window_and_no_python(spark, data_dir):
     assert not re.search("Window|Python|Arrow|SortMergeJoin", plan)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_recommendation_features_shuffle_the_raw_text_once_per_key(spark, tiny_dir):
+    plan = plan_of(enrichment.recommendation_features(spark, tiny_dir))
+    assert plan.count("SortMergeJoin") == 2
+    assert "reviewtext_clean" not in plan[plan.index("SortMergeJoin") :]
+
+
 @pytest.mark.parametrize("query", [sampling.stratified_split, sampling.sample_exact])
 def test_exact_draws_are_plain_scans(spark, data_dir, query):
     assert not re.search("Exchange|Sort|Window|Join", plan_of(query(spark, data_dir)))
