@@ -6,6 +6,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
+from starsift.filesystem import join
 from starsift.functions.votes import total_votes
 from starsift.operators import profiles
 from starsift.operators.enrich import (
@@ -17,7 +19,7 @@ from starsift.operators.enrich import (
 )
 from starsift.operators.joins import Lookup, attach_all
 from starsift.operators.profiles import USER, Entity
-from starsift.runtime import checkpoint, map_concurrently
+from starsift.runtime import checkpoint, fits_broadcast, map_concurrently
 from starsift.schemas import REVIEWS
 from starsift.sources.keyed_table import INSERTED, KEPT, UPDATED, KeyedTable
 
@@ -33,7 +35,7 @@ def arrived_since(day: dt.date) -> Column:
 
 
 class EnrichedTable:
-    """The enriched review table, kept current by merges. Every call must use one as-of date."""
+    """The enriched review table, kept current by merges. Each write is labelled with its date."""
 
     def __init__(self, spark: SparkSession, path: str, as_of: dt.date) -> None:
         self.table = KeyedTable(spark, path, ["review_id"])
@@ -42,17 +44,20 @@ class EnrichedTable:
     def rebuild(self, reviews: DataFrame) -> None:
         """Replace the table's content by these reviews."""
         enriched = enrich_reviews(reviews.select(*REVIEWS.names), self.as_of)
-        self.table.replace(enriched.withColumn("change", F.lit(KEPT)))
+        self.table.replace(enriched.withColumn("change", F.lit(KEPT)), self.as_of.isoformat())
 
     def merge(self, increment: DataFrame) -> None:
         """Insert the reviews that are not stored yet, and refresh the rows that share their keys.
 
         Stored texts are not cleaned again and unaffected rows are not rewritten. The merge is
         a single write, so after a stop it has either happened or can simply be repeated.
+        A table whose ages count to another as-of date is refused; rebuild it instead.
         """
         if not self.table.exists():
             self.rebuild(increment)
             return
+        if other := set(self.table.labels()) - {self.as_of.isoformat()}:
+            raise InputError(f"{self.table.path} counts ages to {min(other)}, not to {self.as_of}")
         stored = self.table.read()
         unseen = increment.join(stored.select("review_id"), "review_id", "left_anti")
         new = checkpoint(unseen.select(*REVIEWS.names))
@@ -63,7 +68,8 @@ class EnrichedTable:
         rows = inserted.unionByName(
             stored.withColumn("change", F.lit(REFRESHED)), allowMissingColumns=True
         )
-        self.table.upsert(_affected_rows(rows).select("review_id", *ENRICHED_COLUMNS, "change"))
+        changed = _affected_rows(rows, new).select("review_id", *ENRICHED_COLUMNS, "change")
+        self.table.upsert(changed, self.as_of.isoformat())
 
     def read(self) -> DataFrame:
         """Every enriched review, with what the last merge did to it in ``change``."""
@@ -80,21 +86,23 @@ class ProfileTable:
     def rebuild(self, reviews: DataFrame) -> None:
         """Replace the table's content by the profiles of these reviews."""
         moments = profiles.profile_moments(reviews, self.entity)
-        self.table.replace(self._with_features(moments, F.lit(KEPT)), _fingerprint(reviews))
+        self.table.replace(self._with_features(moments, F.lit(KEPT)), self._note_ids(reviews))
 
     def apply(self, increment: DataFrame) -> None:
         """Upsert the profiles that an increment touches, without reading any earlier review.
 
-        Increments must not overlap. One that is sent again is known by its review ids and skipped.
+        The ids of all counted reviews are kept, so increments may overlap or be sent again.
         """
         if not self.table.exists():
             self.rebuild(increment)
             return
-        label = _fingerprint(increment)
-        if self.table.has_label(label):
-            log.info("%s already includes increment %s", self.table.path, label)
+        counted = self.table.spark.read.parquet(*map(self._ids_path, self.table.labels()))
+        measured = increment.select("review_id", self.entity.key, "overall", "helpful")
+        unseen = checkpoint(measured.join(counted, "review_id", "left_anti"))
+        if unseen.isEmpty():
+            log.info("%s already includes every review of the increment", self.table.path)
             return
-        new = profiles.profile_moments(increment, self.entity)
+        label, new = self._note_ids(unseen), profiles.profile_moments(unseen, self.entity)
         moments = profiles.continue_moments(new, self.table.read(), self.entity)
         change = F.when(F.col("was_stored"), UPDATED).otherwise(INSERTED)
         self.table.upsert(self._with_features(moments, change).drop("was_stored"), label)
@@ -104,28 +112,45 @@ class ProfileTable:
         features = profiles.features_from_moments(self.entity)
         return self.table.read_last_change().select(self.entity.key, *features, "change")
 
+    def _note_ids(self, reviews: DataFrame) -> str:
+        """Store the reviews' ids under a label. They count once a write of the table bears it."""
+        label = _fingerprint(reviews)
+        reviews.select("review_id").write.mode("overwrite").parquet(self._ids_path(label))
+        return label
+
+    def _ids_path(self, label: str) -> str:
+        return join(self.table.path, "_review_ids", label)
+
     def _with_features(self, moments: DataFrame, change: Column) -> DataFrame:
         return moments.withColumns(profiles.features_from_moments(self.entity) | {"change": change})
 
 
-def _affected_rows(rows: DataFrame) -> DataFrame:
-    """Of stored and inserted rows, those whose item or reviewer has an inserted one, updated."""
+def _affected_rows(rows: DataFrame, new: DataFrame) -> DataFrame:
+    """Of stored and inserted rows, those that share an item or reviewer with ``new``, updated.
+
+    They are found, and their statistics computed, on the key and number columns alone. Only then
+    are their texts fetched, by a single join.
+    """
     # Stored rows no longer hold their votes, but they do hold their item's count so far.
     stored_votes = F.coalesce(F.max("asin_total_votes_count"), F.lit(0))
     voted = stored_votes + F.count(total_votes(F.col("helpful")))
     statistics = group_statistics(F.col("overall"), F.col("helpful_ratio"), voted)
 
     def affected_keys(key: str) -> Lookup:
-        has_new = F.bool_or(F.col("change") == INSERTED).alias(f"{key}_affected")
-        groups = rows.groupBy(key).agg(has_new, *statistics[key])
-        return Lookup.of(groups.where(f"{key}_affected"), key)
+        is_affected = f"{key}_affected"
+        touched = Lookup.of(new.select(key, F.lit(True).alias(is_affected)).distinct(), key)
+        members = touched.attach_to(rows, "review_id").where(is_affected)
+        return Lookup.of(members.groupBy(key, is_affected).agg(*statistics[key]), key)
 
     lookups = map_concurrently(rows.sparkSession, affected_keys, statistics)
+    keyed = attach_all(rows.select("review_id", *statistics), lookups, "review_id")
+    affected = keyed.where(F.col("asin_affected") | F.col("reviewerid_affected"))
+    updates = checkpoint(affected.select("review_id", *GROUP_COLUMNS))
     earlier = {name: f"earlier_{name}" for name in GROUP_COLUMNS}
     # New reviews cannot turn a statistic null, so a null here means the key was not affected.
     return (
-        attach_all(rows.withColumnsRenamed(earlier), lookups, "review_id")
-        .where(F.col("asin_affected") | F.col("reviewerid_affected"))
+        rows.withColumnsRenamed(earlier)
+        .join(F.broadcast(updates) if fits_broadcast(updates) else updates, "review_id")
         .withColumns({name: F.coalesce(name, stored) for name, stored in earlier.items()})
     )
 

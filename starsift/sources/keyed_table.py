@@ -7,14 +7,14 @@ has one writer at a time.
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.filesystem import exists, glob_descending, join
+from starsift.filesystem import exists, glob_descending, hadoop_path, join
 from starsift.runtime import fits_broadcast
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -38,12 +38,18 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row for each value of ``keys``, which are never null."""
+    """A table with one current row for each value of ``keys``, which are never null.
+
+    With ``prune``, a long-lived writer removes the versions that it wrote itself, labels and all,
+    once two compactions have superseded them. Readers so have one cycle in which to finish.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     compact_after: int = 24
+    prune: bool = False
+    _own_folders: dict[int, str] = field(default_factory=dict, init=False, compare=False)
 
     def history(self) -> Iterator[Version]:
         """The completed writes, newest first. Older ones are checked only if they are asked for."""
@@ -56,9 +62,13 @@ class KeyedTable:
         """Whether any write has completed."""
         return any(self.history())
 
+    def labels(self) -> list[str]:
+        """The labels of the writes that the current content includes, oldest first."""
+        return [version.label for version in self._since_last("full") if version.label]
+
     def has_label(self, label: str) -> bool:
         """Whether the current content includes a write with this label."""
-        return any(version.label == label for version in self._since_last("full"))
+        return label in self.labels()
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
@@ -68,9 +78,27 @@ class KeyedTable:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
         live = self._live_versions()
         if len(live) > self.compact_after:
-            self._write(self.read(), "compacted", "")
+            self.compact(self.read())
         self._write(rows, "changes" if live else "full", label)
 
+    def compact(self, rows: DataFrame) -> None:
+        """Store the current ``rows`` anew, one file per partition, in place of all versions."""
+        superseded = self._live_versions()[0].number
+        self._write(rows, "compacted", "")
+        if self.prune:
+            self._remove_own_versions(before=superseded)
+
+    def remove_superseded(self) -> None:
+        """Remove at once the versions that this writer made and that are no longer read."""
+        self._remove_own_versions(before=self._live_versions()[0].number)
+
+    def data_files(self) -> DataFrame:
+        """``version, file_path, file_bytes, rows`` of the files behind the current rows."""
+        schema = self._current_rows(live := self._live_versions()).schema
+        stored = self.spark.read.schema(schema).parquet(*(version.path for version in live))
+        files = stored.groupBy(_VERSION, "_metadata.file_path", "_metadata.file_size").count()
+        return files.toDF("version", "file_path", "file_bytes", "rows")
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current_rows(self._live_versions()).drop(_VERSION)
@@ -86,13 +114,19 @@ class KeyedTable:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         number = next((version.number for version in self.history()), 0) + 1
+        folder = self._own_folders[number] = join(self.path, f"{number:010d}-{kind}-{label}")
         (
             rows.withColumn(_VERSION, F.lit(number))
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(join(self.path, f"{number:010d}-{kind}-{label}"))
+            .parquet(folder)
         )
 
+    def _remove_own_versions(self, before: int) -> None:
+        for number in [number for number in self._own_folders if number < before]:
+            filesystem, folder = hadoop_path(self.spark, self._own_folders.pop(number))
+            filesystem.delete(folder, True)
+
     def _live_versions(self) -> list[Version]:
         return self._since_last("full", "compacted")
 

@@ -85,7 +85,7 @@ class Sink:
         They hold running totals rather than increments, so repeating a batch does no harm.
         """
         spark = totals.sparkSession
-        table = KeyedTable(spark, self.table_path, keys)
+        table = KeyedTable(spark, self.table_path, keys, prune=True)
         writer = totals.writeStream.outputMode("update").foreachBatch(
             lambda changed, batch_id: table.upsert(changed, f"batch-{batch_id}")
         )

@@ -1,17 +1,19 @@
 """Streams of Parquet files."""
 
-import math
 import posixpath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.filesystem import count_matches, hadoop_path, join, size_in_bytes
-from starsift.runtime import new_folder, partitions_for
+from starsift.filesystem import hadoop_path, join, size_in_bytes
+from starsift.runtime import new_folder, partitions_for, totals
 from starsift.sources.landing import NEVER_TOO_OLD
 from starsift.sources.tables import require_input
 
+BATCH_BYTES = 2**30
+
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**19, 2**27
 
 
@@ -23,29 +25,38 @@ class Replay(NamedTuple):
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, however late."""
+    """The rows of the Parquet files that arrive in a folder, however late.
+
+    A micro-batch takes files up to ``batch_bytes``, or one file if that is larger.
+    """
     require_input(spark, folder)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": NEVER_TOO_OLD}
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": NEVER_TOO_OLD}
     return spark.readStream.schema(schema).options(**options).parquet(_watchable(spark, folder))
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> Replay:
-    """Feed a stored table through a streaming job in a number of batches, as a backfill does.
+def replay_table(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> Replay:
+    """Feed a stored table through a streaming job, as a backfill does.
 
-    A batch is made of whole files. The table is read where it lies unless it has too few of
-    them, in which case it is first copied into smaller ones.
+    A micro-batch never holds more than ``batch_bytes``, nor all of the table, so a stop loses
+    little. Batches are made of whole files: the table is read where it lies unless a file
+    is too large for one, in which case it is first copied into smaller ones.
     """
     require_input(spark, path)
-    table, size = spark.read.schema(schema).parquet(path), size_in_bytes(spark, path)
-    tasks = partitions_for(spark, size // batches, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, rows_per_file = new_folder(spark, "replay"), table.count() // (batches * tasks) + 1
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    stored = totals(files, size=F.sum("length"), largest=F.max("length"))
+    size, largest = stored["size"] or 1, stored["largest"] or 0
+    bound = min(batch_bytes, 2 * size // 3 + 1)
+    tasks = partitions_for(spark, bound, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
+    if largest > bound:
+        table, path = spark.read.schema(schema).parquet(path), new_folder(spark, "replay")
+        rows_per_file = table.count() * bound // (2 * size * tasks) + 1
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = count_matches(spark, join(path, "part-*"))
-    return Replay(watch_table(spark, path, schema, math.ceil(files / batches)), tasks)
+        bound = min(batch_bytes, 3 * size_in_bytes(spark, path) // 4 + 1)
+    return Replay(watch_table(spark, path, schema, bound), tasks)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -11,7 +11,7 @@ from starsift.plans.incremental import EnrichedTable, ProfileTable, arrived_sinc
 from starsift.queries import enrichment_sql, inputs
 from starsift.queries.inputs import AS_OF
 from starsift.sources.keyed_table import KeyedTable
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, frame, plan_of
 
 
 def pairs(spark, **values: int):
@@ -70,11 +70,11 @@ def test_a_stopped_upsert_completes_on_a_rerun_and_then_changes_nothing(spark, t
         assert_matches_sql(table.read(), tiny_dir, enrichment_sql.UPSERTED_USER_PROFILES)
 
 
-def test_a_series_of_increments_ends_where_one_build_would(spark, awkward_dir, tmp_path):
+def test_a_series_of_overlapping_increments_ends_as_one_build_would(spark, awkward_dir, tmp_path):
     enriched = EnrichedTable(spark, f"{tmp_path}/enriched", AS_OF)
     profiles = ProfileTable(spark, f"{tmp_path}/profiles")
     for part in range(3):
-        increment = inputs.reviews(spark, awkward_dir).where(F.pmod("review_id", F.lit(3)) == part)
+        increment = inputs.reviews(spark, awkward_dir).where(F.pmod("review_id", F.lit(3)) <= part)
         enriched.merge(increment)
         profiles.apply(increment)
     assert_matches_sql(enriched.read().drop("change"), awkward_dir, enrichment_sql.ENRICHED_REVIEWS)
@@ -87,3 +87,29 @@ def test_a_continued_deviation_keeps_its_digits_far_from_zero(spark, tmp_path):
         review = {"review_id": number, "reviewerid": "U", "overall": overall}
         table.apply(frame(spark, "reviews", [review]))
     assert table.read().first()["user_rating_std"] == round(stdev(stars), 3)
+
+
+def test_a_pruning_writer_removes_its_own_old_versions_and_no_others(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(pairs(spark, earlier=0))
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1, prune=True)
+    for value in range(6):
+        table.upsert(pairs(spark, a=value))
+    assert sorted(table.read().collect()) == [("a", 5), ("earlier", 0)]
+    assert [version.number for version in table.history()] == [12, 11, 10, 9, 1]
+
+
+def test_a_merge_as_of_another_date_is_refused(spark, tiny_dir, tmp_path):
+    reviews = inputs.reviews(spark, tiny_dir)
+    EnrichedTable(spark, str(tmp_path), AS_OF).rebuild(reviews.where("review_id < 100"))
+    with pytest.raises(InputError, match="counts ages to 2015-01-01, not to 2016-01-01"):
+        EnrichedTable(spark, str(tmp_path), dt.date(2016, 1, 1)).merge(reviews)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_merge_shuffles_the_stored_texts_at_most_once(spark, tiny_dir, tmp_path, monkeypatch):
+    reviews, table = inputs.reviews(spark, tiny_dir), EnrichedTable(spark, str(tmp_path), AS_OF)
+    table.rebuild(reviews.where("review_id < 500"))
+    plans = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, label: plans.append(plan_of(rows)))
+    table.merge(reviews)
+    assert [plan.count("Join") for plan in plans] == [1]

@@ -54,7 +54,7 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path,
             pq.write_table(rows, tmp_path / "in" / f"{part}.parquet")
 
     def start() -> RunningJob:
-        stream = watch_table(spark, f"{tmp_path}/in", TABLES[name], files_per_batch=1)
+        stream = watch_table(spark, f"{tmp_path}/in", TABLES[name], batch_bytes=1)
         return job(stream, *model, Sink(f"{tmp_path}/out", state_partitions=2))
 
     assert_matches_sql(run_with_a_crash(start, deliver, tmp_path), awkward_dir, sql)
@@ -77,12 +77,22 @@ def test_a_restart_loads_only_the_exports_not_yet_loaded(spark, awkward_dir, tmp
 
 def test_a_live_stream_upserts_each_batch_and_leaves_the_session_alone(spark, tiny_dir, tmp_path):
     settings = spark.conf.getAll
-    reviews, _ = replay_table(spark, table_path(tiny_dir, "reviews"), TABLES["reviews"], batches=3)
+    reviews, _ = replay_table(spark, table_path(tiny_dir, "reviews"), TABLES["reviews"])
     job = jobs.maintain_item_profiles(reviews, Sink(str(tmp_path), "10 milliseconds", 1))
     try:
         job.query.processAllAvailable()
         assert job.query.isActive and spark.conf.getAll == settings
-        assert len(list(tmp_path.glob("table/*/_SUCCESS"))) == 3
+        assert len(list(tmp_path.glob("table/*/_SUCCESS"))) > 1
         assert_matches_sql(job.read(), tiny_dir, enrichment_sql.ITEM_PROFILES)
     finally:
         job.query.stop()
+
+
+@pytest.mark.parametrize("batch_bytes", [2**30, 30_000])
+def test_a_replay_comes_in_several_batches_of_bounded_size(spark, tiny_dir, tmp_path, batch_bytes):
+    source = table_path(tiny_dir, "reviews")
+    replay = replay_table(spark, source, TABLES["reviews"], batch_bytes)
+    job = jobs.append_text_features(replay.stream, Sink(str(tmp_path)))
+    assert_matches_sql(job.result(), tiny_dir, text_sql.DERIVED_TEXT_FEATURES)
+    batches = sum(progress.numInputRows > 0 for progress in job.query.recentProgress)
+    assert batches >= max(2, os.path.getsize(source) / batch_bytes)
