@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.filesystem import join
+from starsift.filesystem import join, size_in_bytes
 from starsift.operators.text_features import review_text_features
 from starsift.plans import ingest
+from starsift.plans.compaction import TARGET_BYTES, compact_table
 from starsift.plans.text_analysis import preview_rows
 from starsift.queries import inputs
 from starsift.runtime import new_folder, spread
 from starsift.sources import csv_exports
 from starsift.sources.csv_blocks import read_blocks
-from starsift.sources.tables import load_table, publish
+from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.tables import load_table, publish, table_path
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +25,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV exports, in columns and types inferred from all of the files."""
     _, files = inputs.landed_exports(spark, data_dir)
-    blocks = read_blocks(files)
-    records = csv_exports.typed_records(blocks, csv_exports.infer_schema(blocks))
-    return records.drop("file_name", "line")
+    return csv_exports.inferred_records(read_blocks(files)).drop("file_name", "line")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,22 @@ def parquet_compact_export(spark: SparkSession, data_dir: str, files: int = 1) -
     return table.select("review_id", "rating", "clean_text", data_file)
 
 
+def compact_feature_table_job(
+    spark: SparkSession, data_dir: str, target_bytes: int = 4 * 2**20
+) -> DataFrame:
+    """Store the text features month by month, compact them, and show which file holds each row."""
+    features = review_text_features(inputs.review_texts(spark, data_dir))
+    per_month = 1 + size_in_bytes(spark, table_path(data_dir, "reviews")) // TARGET_BYTES
+    month = F.coalesce("review_month", F.lit(0))
+    file_number = month * per_month + F.pmod(F.hash("review_id"), F.lit(per_month))
+    table = KeyedTable(spark, new_folder(spark, "text-features"), ["review_id"])
+    table.replace(features.repartitionById((12 + 1) * per_month, file_number))
+    compacted = compact_table(table, target_bytes)
+    table.remove_superseded()
+    origin = {"data_file": F.col("_metadata.file_name"), "file_bytes": F.col("_metadata.file_size")}
+    return compacted.withColumns(origin).select("review_id", "rating", "clean_text", *origin)
+
+
 def csv_preview_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first 1,000 rows of the text features as CSV, and read their text columns back."""
     features, folder = preview_rows(inputs.reviews(spark, data_dir)), new_folder(spark, "preview")
