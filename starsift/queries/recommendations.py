@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.inference import recommend
 from starsift.models.offsets import OffsetModel, rated
+from starsift.operators import similarity
 from starsift.plans.recommender import on_scale, run_recommender_training
 from starsift.queries import inputs
 from starsift.runtime import new_folder
+from starsift.sources.tables import load_table
 
 
 def adjusted_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,8 @@ def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unread items that a model of all ratings ranks highest for each reader."""
     reviews = inputs.reviews(spark, data_dir)
     return recommend.recommend_items(reviews, OffsetModel.fit(on_scale(reviews)))
+
+
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the ten items whose fans overlap most with its own."""
+    return similarity.similar_items(load_table(spark, data_dir, "reader_ratings"))

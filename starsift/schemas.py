@@ -64,6 +64,13 @@ TABLES = {
     "run_predictions": _struct(
         run_id=StringType(), review_id=LongType(), label=IntegerType(), prediction=IntegerType()
     ),
+    "reader_ratings": _struct(
+        rating_id=LongType(),
+        reviewerid=StringType(),
+        asin=StringType(),
+        overall=DoubleType(),
+        unixreviewtime=LongType(),
+    ),
     "stop_words": _struct(word=StringType()),
     "saved_models": _struct(
         model_name=StringType(),

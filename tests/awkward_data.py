@@ -236,6 +236,17 @@ def run_predictions() -> list[dict]:
     return rows + rows[::3]
 
 
+def reader_ratings() -> list[dict]:
+    """Odd keys and stars with many repeats and ties, and two readers who like very many items."""
+    pick = random.Random(19).choice
+    readers, items = [*KEYS, *map(str, range(40))], [*KEYS, *map(str, range(25))]
+    rows = [(pick(readers), pick(items), pick([*STARS, 4.0, 5.0])) for _ in range(1_500)]
+    rows += [("keen", str(item), 5.0) for item in range(700)]
+    rows += [("eager", str(item), 4.5) for item in range(10, 310)]
+    names = ["rating_id", "reviewerid", "asin", "overall"]
+    return [dict(zip(names, [number, *row])) for number, row in enumerate(rows + rows[:99])]
+
+
 def embeddings() -> list[dict]:
     """Learnable vectors under uneven labels, and rows that have to be skipped."""
     generator = random.Random(17)
@@ -272,6 +283,7 @@ def write_awkward_tables(model_dir: str, folder: Path) -> str:
         batch_requests,
         model_runs,
         run_predictions,
+        reader_ratings,
         embeddings,
     )
     return write_tables(model_dir, folder, {make.__name__: make() for make in makers})

@@ -8,6 +8,8 @@ from starsift.queries import (
     enrichment_sql,
     ingest,
     ingest_sql,
+    recommendations,
+    recommendations_sql,
     runs,
     runs_sql,
     scoring,
@@ -52,6 +54,7 @@ STATEMENTS = {
     text.tfidf_new_text: text_sql.REQUEST_TFIDF,
     text.item_keywords: text_sql.ITEM_KEYWORDS,
     training.end_to_end_job: enrichment_sql.EXPORT_RECOMMENDATION_FEATURES,
+    recommendations.similar_items: recommendations_sql.ITEMS_WITH_SHARED_FANS,
     scoring.score_reviews: scoring_sql.REVIEW_SCORES,
     scoring.score_batch_requests: scoring_sql.BATCH_ANSWERS,
     scoring.score_with_best: scoring_sql.BEST_MODEL_ANSWERS,
