@@ -6,6 +6,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from importlib import import_module
 
 from pyspark.sql import SparkSession
@@ -17,28 +18,36 @@ from starsift.inference.scoring import answer_once, answer_with_encoder
 from starsift.models.catalog import ModelCatalog
 from starsift.models.encoder import Encoder
 from starsift.models.finetune import Schedule
+from starsift.models.hashing import BUCKETS
 from starsift.models.linear import TextModel
 from starsift.models.offsets import OffsetModel
 from starsift.models.store import load_model
+from starsift.operators import similarity
 from starsift.operators.sampling import sample_exact
 from starsift.plans import ingest
+from starsift.plans.compaction import TARGET_BYTES, compact_table
 from starsift.plans.encoder_training import run_fine_tuning, run_head_training
 from starsift.plans.end_to_end import run_end_to_end
 from starsift.plans.enrichment import run_enrichment
 from starsift.plans.experiments import run_rating_experiments
 from starsift.plans.incremental import EnrichedTable, ProfileTable
+from starsift.plans.promotion import promote_from_log
 from starsift.plans.recommender import run_recommender_training
+from starsift.plans.registry import Registry, register_rating_models
 from starsift.plans.sentiment import run_sentiment_features
 from starsift.plans.serving import run_batch_scoring
 from starsift.plans.text_analysis import run_text_analysis
+from starsift.plans.tracking import RunLog
+from starsift.plans.training import Options
 from starsift.runtime import spread
 from starsift.schemas import TABLES
 from starsift.session import build_session
 from starsift.sources.archives import list_archives
 from starsift.sources.csv_exports import export_reviews
+from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.landing import require_exports, watch_exports, with_empty_files
 from starsift.sources.reviews import FORMATS
-from starsift.sources.tables import load_stop_words, publish, read_checked, table_path
+from starsift.sources.tables import load_stop_words, publish, read_checked, read_parquet, table_path
 from starsift.streaming import jobs
 from starsift.streaming.sinks import Sink
 from starsift.streaming.sources import watch_table
@@ -60,7 +69,15 @@ ARGUMENTS = {
     "name": {"help": "module and function of the query, e.g. runs.leaderboard"},
     "data_dir": {"help": "folder that holds the tables as <name>.parquet"},
     "size": {"type": int, "help": "number of reviews to draw"},
-    "count": {"type": int, "help": "items to recommend per reader"},
+    "count": {"type": int, "help": "items to list per reader or item"},
+    "max_features": {"type": int, "help": "cap on the vocabulary, or number of hash buckets"},
+    "test_size": {"type": float, "help": "share of the labelled reviews that is held out"},
+    "max_train_rows": {"type": int, "help": "fit on a sample of this size (default: all rows)"},
+    "shards": {"type": int, "help": "parts of the training rows that are tuned side by side"},
+    "tracking": {"help": "folder of the run log (for a training job, by default in its output)"},
+    "registry": {"help": "folder of the registry; an empty one starts from the model tables"},
+    "key": {"help": "column that identifies the table's rows"},
+    "target_bytes": {"type": int, "help": "size that a data file should have"},
 }
 
 
@@ -120,33 +137,61 @@ def merge_profiles(spark, source, table):
 
 
 @command
-def analyze_text(spark, source, output, *, input_format="parquet", stop_words=None):
+def compact(spark, table, *, key="review_id", target_bytes=TARGET_BYTES):
+    """Rewrite a table that a merge or a stream keeps into files of about a target size."""
+    compact_table(KeyedTable(spark, table, [key]), target_bytes)
+
+
+@command
+def analyze_text(
+    spark,
+    source,
+    output,
+    *,
+    input_format="parquet",
+    stop_words=None,
+    options=Options(max_features=BUCKETS),
+):
     """Describe the review texts and test a rating model on hashed TF-IDF."""
-    run_text_analysis(spark, source, output, load_stop_words(spark, stop_words), input_format)
+    stop_list = load_stop_words(spark, stop_words)
+    run_text_analysis(spark, source, output, stop_list, input_format, options)
 
 
 @command
-def sentiment(spark, source, output, *, stop_words=None):
+def sentiment(spark, source, output, *, stop_words=None, options=Options()):
     """From the enriched table, train the sentiment model and publish the feature table."""
-    run_sentiment_features(spark, source, output, load_stop_words(spark, stop_words))
+    run_sentiment_features(spark, source, output, load_stop_words(spark, stop_words), options)
 
 
 @command
-def end_to_end(spark, source, output, *, as_of=None, stop_words=None):
+def end_to_end(spark, source, output, *, as_of=None, stop_words=None, options=Options()):
     """Go from CSV exports to the enriched table, the sentiment model and the feature table."""
-    run_end_to_end(spark, source, output, load_stop_words(spark, stop_words), as_of)
+    run_end_to_end(spark, source, output, load_stop_words(spark, stop_words), as_of, options)
 
 
 @command
-def experiments(spark, source, output, *, input_format="parquet", stop_words=None):
+def experiments(
+    spark,
+    source,
+    output,
+    *,
+    input_format="parquet",
+    stop_words=None,
+    tracking=None,
+    options=Options(),
+):
     """Compare three rating classifiers and promote the best to production."""
-    run_rating_experiments(spark, source, output, load_stop_words(spark, stop_words), input_format)
+    stop_list, run_log = load_stop_words(spark, stop_words), tracking and RunLog(spark, tracking)
+    run_rating_experiments(spark, source, output, stop_list, input_format, options, run_log)
 
 
 @command
-def train_head(spark, source, model, output, *, input_format="parquet"):
+def train_head(
+    spark, source, model, output, *, input_format="parquet", tracking=None, options=Options()
+):
     """Train a rating head on a frozen encoder."""
-    run_head_training(spark, source, output, _encoder(spark, model), input_format)
+    encoder, run_log = _encoder(spark, model), tracking and RunLog(spark, tracking)
+    run_head_training(spark, source, output, encoder, input_format, options, run_log)
 
 
 @command
@@ -158,11 +203,30 @@ def fine_tune(
     *,
     input_format="parquet",
     epochs=Schedule.epochs,
+    shards=Schedule.shards,
     learning_rate=Schedule.learning_rate,
+    tracking=None,
+    options=Options(),
 ):
     """Fine-tune a whole encoder and its rating head."""
-    schedule = Schedule(epochs=epochs, learning_rate=learning_rate)
-    run_fine_tuning(spark, source, output, _encoder(spark, model), input_format, schedule)
+    schedule = Schedule(epochs=epochs, shards=shards, learning_rate=learning_rate)
+    encoder, run_log = _encoder(spark, model), tracking and RunLog(spark, tracking)
+    run_fine_tuning(spark, source, output, encoder, input_format, options, run_log, schedule)
+
+
+@command
+def promote(spark, tracking, output):
+    """Put the best linear and the best encoder run of a whole run log into production."""
+    promote_from_log(RunLog(spark, tracking), output)
+
+
+@command
+def register_models(spark, source, data_dir, registry, *, options=Options()):
+    """Train three rating classifiers and add them to a registry of models."""
+    models = Registry(spark, registry)
+    if not models.edition():
+        models.replace(ModelCatalog.open(spark, data_dir))
+    register_rating_models(models, read_checked(spark, source, "reviews"), options)
 
 
 @command
@@ -178,6 +242,13 @@ def recommend(spark, source, model, output, *, count=10):
     publish(recommend_items(reviews, OffsetModel.load(spark, model), count), output)
 
 
+@command
+def similar_items(spark, source, output, *, count=10):
+    """Publish for every item the items whose fans overlap most with its own."""
+    ratings = read_parquet(spark, source, ["reviewerid", "asin", "overall"])
+    publish(similarity.similar_items(ratings, count), output)
+
+
 @command
 def score(spark, source, model, output):
     """Answer a table of single-text requests with a linear model."""
@@ -257,12 +328,15 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            details = ARGUMENTS[parameter.name]
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                flag = "--" + parameter.name.replace("_", "-")
-                options.add_argument(flag, default=parameter.default, **details)
-            else:
-                options.add_argument(parameter.name, **details)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                options.add_argument(parameter.name, **ARGUMENTS[parameter.name])
+                continue
+            preset = parameter.default
+            is_group = isinstance(preset, Options)
+            defaults = asdict(preset) if is_group else {parameter.name: preset}
+            for option, default in defaults.items():
+                flag = "--" + option.replace("_", "-")
+                options.add_argument(flag, default=default, **ARGUMENTS[option])
     return parser
 
 
@@ -272,6 +346,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
     try:
+        if chosen := {name: arguments.pop(name) for name in asdict(Options()) if name in arguments}:
+            arguments["options"] = Options(**chosen)
         COMMANDS[arguments.pop("command")](build_session(), **arguments)
     except StarsiftError as error:
         print(f"starsift: {error}", file=sys.stderr)

@@ -1,19 +1,21 @@
 """How saved models behave on stored reviews and on live requests."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import finite, share
-from starsift.functions.ratings import sentiment
+from starsift.functions.ratings import RATINGS, sentiment
 from starsift.functions.tokens import text_terms
+from starsift.models.catalog import ModelCatalog
 from starsift.models.encoder import Encoder, best_rating
 from starsift.models.linear import TextModel
 from starsift.operators.joins import Lookup, attach_all, group_lookups
 from starsift.operators.metrics import absolute_error
 from starsift.operators.quality import labelled, with_text
-from starsift.runtime import spread
+from starsift.runtime import checkpoint, spread
 
 CONFIDENCE_BANDS = 10
 
@@ -43,6 +45,13 @@ def compare_models(reviews: DataFrame, models: Mapping[str, TextModel]) -> DataF
     return scored.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def compare_catalog(reviews: DataFrame, catalog: ModelCatalog) -> DataFrame:
+    """:func:`compare_models` for all five-class models, of which one group is held at a time."""
+    groups = catalog.load_in_groups(F.col("classes") == F.lit(list(RATINGS)))
+    compared = (checkpoint(compare_models(reviews, group)) for group in groups)
+    return reduce(DataFrame.union, compared, compare_models(reviews, {}))
+
+
 def compare_families(reviews: DataFrame, linear: TextModel, encoder: Encoder) -> DataFrame:
     """Per rating, how often a linear model and an encoder are right, and how often they agree."""
     text, rating = F.col("reviewtext"), F.col("rating")

@@ -1,8 +1,8 @@
 """Linear models that are delivered as tables, with a row per model and a row per term."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,12 +13,15 @@ from starsift.errors import ModelError
 from starsift.models.linear import TextModel
 from starsift.operators.terms import MAX_VOCABULARY
 from starsift.runtime import collect_bounded
+from starsift.schemas import TABLES
 from starsift.sources.tables import load_stop_words, load_table, table_path
 
 log = logging.getLogger(__name__)
 
 PRODUCTION = "production"
-MAX_LOADED_MODELS = 100
+MODELS_PER_GROUP = 32
+
+_TERM_FIELDS = ("terms", "idf", "weights")
 
 
 @dataclass(frozen=True)
@@ -40,18 +43,41 @@ class ModelCatalog:
 
     def load(self, name: str = PRODUCTION) -> TextModel:
         """One model; raises :class:`ModelError` if it is missing or misshapen."""
-        if not (found := self.load_where(F.col("model_name") == name)):
-            raise ModelError(f"No saved model is named {name!r}")
-        return found[name]
-
-    def load_where(self, condition: Column) -> dict[str, TextModel]:
-        """The models that meet a condition on the model table, by name."""
-        headers = collect_bounded(
-            self.models.where(condition), MAX_LOADED_MODELS, "The selection of models"
-        ).to_pylist()
-        chosen = F.col("model_name").isin([header["model_name"] for header in headers])
-        terms = collect_bounded(self.terms.where(chosen), MAX_VOCABULARY, "The models' vocabulary")
-        return {header["model_name"]: self._assemble(header, terms) for header in headers}
+        for group in self.load_in_groups(F.col("model_name") == name):
+            return group[name]
+        raise ModelError(f"No saved model is named {name!r}")
+
+    def load_in_groups(self, condition: Column) -> Iterator[dict[str, TextModel]]:
+        """All models that meet a condition on the model table, by name, a few at a time."""
+        remaining = self.models.where(condition)
+        while headers := remaining.orderBy("model_name").limit(MODELS_PER_GROUP).collect():
+            chosen = self.terms.where(F.col("model_name").isin([row.model_name for row in headers]))
+            terms = collect_bounded(chosen, len(headers) * MAX_VOCABULARY, "The models' vocabulary")
+            yield {row.model_name: self._assemble(row.asDict(), terms) for row in headers}
+            if len(headers) < MODELS_PER_GROUP:
+                return
+            is_later = F.col("model_name") > headers[-1].model_name
+            remaining = self.models.where(condition & is_later)
+
+    def with_models(self, added: Mapping[str, TextModel], max_features: int) -> "ModelCatalog":
+        """The catalogue with these models in place of any of the same names, and of their terms."""
+        headers, terms = [], []
+        for name, model in added.items():
+            record = model.to_record()
+            lists = {key: record[key].to_pylist() for key in ("classes", "intercepts")}
+            header = record | lists | {"model_name": name, "max_features": max_features}
+            headers.append({key: header[key] for key in TABLES["saved_models"].names})
+            columns = [pa.repeat(name, len(record["terms"])), *map(record.get, _TERM_FIELDS)]
+            terms.append(pa.table(columns, TABLES["model_terms"].names))
+
+        def merged(stored: DataFrame, new: pa.Table, layout: str) -> DataFrame:
+            rows = stored.sparkSession.createDataFrame(new, TABLES[layout])
+            others = stored.where(~F.col("model_name").isin(list(added)))
+            return others.select(*rows.columns).union(rows)
+
+        models = merged(self.models, pa.Table.from_pylist(headers), "saved_models")
+        all_terms = merged(self.terms, pa.concat_tables(terms), "model_terms")
+        return replace(self, models=models, terms=all_terms)
 
     def _assemble(self, header: dict, all_terms: pa.Table) -> TextModel:
         name = header["model_name"]

@@ -169,3 +169,9 @@ class Encoder:
 def best_rating(logits: Column) -> Column:
     """The rating with the highest score, the lowest one on ties."""
     return F.array_position(logits, F.array_max(logits)).cast("int")
+
+
+def best_probability(logits: Column) -> Column:
+    """The softmax probability of :func:`best_rating`."""
+    behind = F.transform(logits, lambda score: F.exp(score - F.array_max(logits)))
+    return 1 / F.aggregate(behind, F.lit(0.0), lambda total, share: total + share)

@@ -24,8 +24,6 @@ MAX_BUCKETS = 2**20
 
 # Every iteration is a Spark job, so its tasks should be neither trivially small nor too large.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 11_000, 2_000_000
-# MLlib stops once twenty iterations in a row have gained less than this share of the loss.
-_TOLERANCE = 1e-3
 
 
 def with_words(features: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -132,7 +130,6 @@ def fit_hashed_classifier(
         family="multinomial",
         regParam=strength,
         maxIter=max_iter,
-        tol=_TOLERANCE,
         aggregationDepth=max(2, math.ceil(math.log(tasks, FAN_IN))),
     )
     class_index = F.array_position(F.lit(classes), F.col(label)) - 1

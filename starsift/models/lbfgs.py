@@ -25,13 +25,15 @@ def minimise(
     preconditioner: Callable[[np.ndarray], Preconditioner],
     max_iter: int,
     tolerance: float,
+    must_converge: bool = True,
     l1: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """Minimise a smooth convex function plus ``l1`` times the absolute coordinates, by L-BFGS.
 
     As in the orthant-wise method of Andrew and Gao, a step stops a penalised coordinate at zero
     rather than change its sign. The search ends when a step promises to gain less than
-    ``tolerance`` of the objective.
+    ``tolerance`` of the objective. Using up ``max_iter`` before that is an error if the fit
+    ``must_converge``.
     """
 
     def penalised(candidate: np.ndarray) -> tuple[float, np.ndarray]:
@@ -63,6 +65,8 @@ def minimise(
         if ((moved - point) * (new_gradient - gradient)).sum() > 0:
             history.append((moved - point, new_gradient - gradient))
         point, value, gradient = moved, new_value, new_gradient
+    if must_converge:
+        raise ConvergenceError(f"The fit was still improving after its {max_iter} iterations")
     log.warning("The fit was still improving after its %d iterations", max_iter)
     return point
 

@@ -41,7 +41,8 @@ class Objective:
 
     ``l2`` is half the squared weights of one softmax model; ``l1`` is the absolute weights of
     a model per class against the rest. ``balanced`` makes every class weigh the same. The fit
-    stops when an iteration gains less than ``tolerance`` of the objective.
+    stops when an iteration gains less than ``tolerance`` of the objective. It fails if that takes
+    over ``max_iter`` iterations, unless ``must_converge`` is off, which makes them a budget.
     """
 
     penalty: Literal["l1", "l2"] = "l2"
@@ -49,6 +50,12 @@ class Objective:
     c: float = 1.0
     max_iter: int = 1_000
     tolerance: float = 1e-5
+    must_converge: bool = True
+
+    @property
+    def stopping(self) -> tuple[int, float, bool]:
+        """The arguments that tell :func:`starsift.models.lbfgs.minimise` when to stop."""
+        return self.max_iter, self.tolerance, self.must_converge
 
 
 @dataclass(frozen=True)
@@ -108,7 +115,7 @@ class TrainingSet:
             return precondition
 
         start = self._layer(np.log(shares))
-        return minimise(evaluate, start, preconditioner, objective.max_iter, objective.tolerance)
+        return minimise(evaluate, start, preconditioner, *objective.stopping)
 
     def _fit_l1(self, objective: Objective) -> np.ndarray:
         loss, shares = self._loss(objective, softmax=False)
@@ -121,8 +128,7 @@ class TrainingSet:
             lambda layer: loss.value_and_gradient(self.blocks, layer),
             self._layer(np.log(shares / (1 - shares))),
             preconditioner,
-            objective.max_iter,
-            objective.tolerance,
+            *objective.stopping,
             l1=np.vstack([0.0, np.full((self.width, 1), 1 / objective.c)]),
         )
 

@@ -5,6 +5,9 @@ be paired with another's vocabulary. Saving adds a version: readers see the earl
 the new one is complete, and it stays available afterwards.
 """
 
+import json
+import re
+from collections.abc import Mapping
 from typing import Protocol, Self, TypeVar
 
 import pyarrow as pa
@@ -16,6 +19,10 @@ from starsift.errors import InputError, ModelError
 from starsift.runtime import collect_bounded
 from starsift.sources.keyed_table import KeyedTable
 
+_PARAMS = "training_params"
+# How Spark says that a file is damaged, as opposed to out of reach for the moment.
+_DAMAGED_FILE = re.compile("is not a Parquet file|ChecksumException|UNABLE_TO_INFER_SCHEMA")
+
 
 class Storable(Protocol):
     """A model that can state itself as named Python scalars and Arrow arrays."""
@@ -29,19 +36,25 @@ class Storable(Protocol):
 Model = TypeVar("Model", bound=Storable)
 
 
-def save_model(spark: SparkSession, model: Storable, path: str) -> None:
-    """Make ``model`` the current one at ``path``."""
+def save_model(
+    spark: SparkSession, model: Storable, path: str, params: Mapping[str, object] | None = None
+) -> None:
+    """Make ``model`` the current one at ``path``, along with the ``params`` it was trained with."""
+    record = model.to_record() | {_PARAMS: json.dumps(dict(params or {}), default=str)}
     columns = {
         name: pa.ListArray.from_arrays([0, len(value)], value)
         if isinstance(value, pa.Array)
         else pa.array([value])
-        for name, value in model.to_record().items()
+        for name, value in record.items()
     }
     KeyedTable(spark, path, keys=()).replace(spark.createDataFrame(pa.table(columns)))
 
 
 def load_model(spark: SparkSession, model_type: type[Model], path: str) -> Model:
-    """The current model at ``path``; raises :class:`ModelError` if it is missing or misshapen."""
+    """The current model at ``path``; raises :class:`ModelError` if it is missing or misshapen.
+
+    A failure of the storage is passed on as it is, since the model may well be sound.
+    """
     table = KeyedTable(spark, path, keys=())
     if not table.exists():
         raise ModelError(f"No model has been saved at {path}")
@@ -55,4 +68,12 @@ def load_model(spark: SparkSession, model_type: type[Model], path: str) -> Model
             }
         )
     except (InputError, LookupError, PySparkException, Py4JJavaError) as error:
-        raise ModelError(f"{path} does not hold a readable {model_type.__name__}") from error
+        if isinstance(error, (InputError, LookupError)) or _DAMAGED_FILE.search(str(error)):
+            raise ModelError(f"{path} does not hold a readable {model_type.__name__}") from error
+        raise
+
+
+def load_params(spark: SparkSession, path: str) -> dict:
+    """The parameters that the current model at ``path`` was trained with."""
+    saved = KeyedTable(spark, path, keys=()).read()
+    return json.loads(saved.select(_PARAMS).first()[0]) if _PARAMS in saved.columns else {}

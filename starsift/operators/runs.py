@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.ranking import with_place
 
-LINEAR_FAMILY = "linear"
+LINEAR_FAMILY, ENCODER_FAMILY = "linear", "encoder"
 
 
 def logged_accuracy() -> Column:
@@ -41,15 +41,20 @@ def best_runs(runs: DataFrame) -> DataFrame:
     return winners.withColumn("is_linear", is_linear)
 
 
-def best_servable_run(
-    runs: DataFrame, models: DataFrame, experiment: str, family: str = LINEAR_FAMILY
-) -> DataFrame:
-    """The best evaluated run of a family whose model has been saved: one row, or none."""
-    candidates = runs.where(
+def evaluated_runs(runs: DataFrame, experiment: str, family: str) -> DataFrame:
+    """The runs of one experiment and family that logged an accuracy."""
+    return runs.where(
         (F.col("experiment") == experiment)
         & F.col("run_name").contains(family)
         & logged_accuracy().isNotNull()
     )
+
+
+def best_servable_run(
+    runs: DataFrame, models: DataFrame, experiment: str, family: str = LINEAR_FAMILY
+) -> DataFrame:
+    """The best evaluated run of a family whose model has been saved: one row, or none."""
+    candidates = evaluated_runs(runs, experiment, family)
     saved = candidates.join(models.select("model_name"), "model_name", "left_semi")
     return saved.orderBy(*merit_order()).limit(1)
 

@@ -1,8 +1,8 @@
 """Jobs that train the encoder's rating head, or the whole encoder."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, replace
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from starsift.models.encoder import Encoder, best_rating
 from starsift.models.finetune import Schedule, fine_tune
 from starsift.models.head import Epoch, fit_head, head_epochs
 from starsift.models.store import load_model, save_model
+from starsift.operators.runs import ENCODER_FAMILY
 from starsift.plans.experiments import RATING_EXPERIMENT
 from starsift.plans.tracking import Run, RunLog
-from starsift.plans.training import split_by_rating
+from starsift.plans.training import UNUSED, Options, split_by_rating
 from starsift.runtime import checkpoint
 from starsift.sources.reviews import open_reviews
 from starsift.sources.tables import publish, publish_report
@@ -22,20 +23,30 @@ from starsift.sources.tables import publish, publish_report
 CURVE_SCHEMA = "epoch int, train_rows bigint, test_rows bigint, loss double, accuracy double"
 
 
+class _Trained(NamedTuple):
+    encoder: Encoder
+    run: Run
+    history: list[Epoch]
+
+
 def run_head_training(
-    spark: SparkSession, source: str, output: str, encoder: Encoder, input_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    encoder: Encoder,
+    input_format: str = "parquet",
+    options: Options = Options(),
+    run_log: RunLog | None = None,
 ) -> DataFrame:
     """Fit a new head on the frozen encoder, and return its prediction for each labelled review.
 
-    ``output`` receives the new ``checkpoint``, the ``predictions`` table, the run under
-    ``tracking`` and a report with the loss and accuracy of each epoch.
+    ``output`` receives the new ``checkpoint``, the ``predictions`` table and a report with the
+    loss and accuracy of each epoch. The run and its model are appended to ``run_log``, by default
+    ``tracking`` in the output.
     """
     with open_reviews(spark, source, input_format) as reviews:
-        rows = split_by_rating(reviews)
-        head, history = fit_head(_embedded(rows, encoder), encoder.width)
-        weights = encoder.weights._replace(head=head.weights, head_bias=head.bias)
-        run = _run("encoder_head", {"epochs": history[-1].epoch}, history[-1])
-        return _publish(replace(encoder, weights=weights), rows, run, history, output)
+        rows = split_by_rating(reviews, options)
+        return _publish(_train_head("encoder_head", encoder, rows, options), rows, output, run_log)
 
 
 def run_fine_tuning(
@@ -44,15 +55,25 @@ def run_fine_tuning(
     output: str,
     encoder: Encoder,
     input_format: str = "parquet",
-    schedule: Schedule | None = None,
+    options: Options = Options(),
+    run_log: RunLog | None = None,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Like :func:`run_head_training`, but tune every weight of the encoder and its stored head."""
-    schedule = schedule or Schedule()
     with open_reviews(spark, source, input_format) as reviews:
-        rows = split_by_rating(reviews)
+        rows = split_by_rating(reviews, options)
         tuned, history = fine_tune(encoder, rows, schedule)
-        run = _run("encoder_finetune", asdict(schedule), history[-1])
-        return _publish(tuned, rows, run, history, output)
+        run = _run("encoder_finetune", asdict(schedule), options, history[-1])
+        return _publish(_Trained(tuned, run, history), rows, output, run_log)
+
+
+def log_encoder_run(
+    run_log: RunLog, reviews: DataFrame, encoder: Encoder, options: Options = Options()
+) -> Run:
+    """Fit a new head on the frozen encoder and append it to the log as ``encoder``."""
+    trained = _train_head(ENCODER_FAMILY, encoder, split_by_rating(reviews, options), options)
+    run_log.add([trained.run], [trained.encoder])
+    return trained.run
 
 
 def training_curve(reviews: DataFrame, encoder: Encoder, epochs: int = 3) -> DataFrame:
@@ -65,10 +86,18 @@ def training_curve(reviews: DataFrame, encoder: Encoder, epochs: int = 3) -> Dat
 def _embedded(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Run the encoder once; every epoch then reads only the states."""
     embedding = encoder.embed(F.col("reviewtext")).alias("embedding")
-    return checkpoint(rows.select("rating", "split", embedding))
+    return checkpoint(rows.where(F.col("split") != UNUSED).select("rating", "split", embedding))
 
 
-def _run(name: str, params: dict, last: Epoch) -> Run:
+def _train_head(name: str, encoder: Encoder, rows: DataFrame, options: Options) -> _Trained:
+    head, history = fit_head(_embedded(rows, encoder), encoder.width)
+    weights = encoder.weights._replace(head=head.weights, head_bias=head.bias)
+    run = _run(name, {"epochs": history[-1].epoch}, options, history[-1])
+    return _Trained(replace(encoder, weights=weights), run, history)
+
+
+def _run(name: str, params: dict, options: Options, last: Epoch) -> Run:
+    params = params | {"test_size": options.test_size, "max_train_rows": options.max_train_rows}
     metrics = {
         "accuracy": last.accuracy,
         "loss": last.loss,
@@ -78,14 +107,13 @@ def _run(name: str, params: dict, last: Epoch) -> Run:
     return Run(RATING_EXPERIMENT, run_name=name, model_name=name, params=params, metrics=metrics)
 
 
-def _publish(
-    trained: Encoder, rows: DataFrame, run: Run, history: Sequence[Epoch], output: str
-) -> DataFrame:
+def _publish(trained: _Trained, rows: DataFrame, output: str, run_log: RunLog | None) -> DataFrame:
     spark, path = rows.sparkSession, join(output, "checkpoint")
-    save_model(spark, trained, path)
+    encoder, run, history = trained
+    save_model(spark, encoder, path, run.params)
     prediction = best_rating(load_model(spark, Encoder, path).logits(F.col("reviewtext")))
     predictions = rows.select("review_id", "rating", "split", prediction.alias("prediction"))
     published = publish(predictions, join(output, "predictions"))
-    RunLog(spark, join(output, "tracking")).add([run])
+    (run_log or RunLog(spark, join(output, "tracking"))).add([run], [encoder])
     publish_report(spark, output, {"epochs": [progress._asdict() for progress in history]})
     return published

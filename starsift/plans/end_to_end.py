@@ -11,6 +11,7 @@ from starsift.filesystem import join, read_text, write_text
 from starsift.operators.enrich import today
 from starsift.plans.enrichment import run_enrichment
 from starsift.plans.sentiment import FEATURES, run_sentiment_features
+from starsift.plans.training import Options
 from starsift.sources.landing import fingerprint_exports
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ def run_end_to_end(
     output: str,
     stop_words: Sequence[str],
     as_of: dt.date | None = None,
+    options: Options = Options(),
 ) -> DataFrame:
     """Run both stages in order and return the feature table.
 
@@ -39,8 +41,8 @@ def run_end_to_end(
     _build_once(
         spark,
         features,
-        [*inputs, *sorted(stop_words)],
-        lambda: run_sentiment_features(spark, enriched, output, stop_words),
+        [*inputs, repr(options), *sorted(stop_words)],
+        lambda: run_sentiment_features(spark, enriched, output, stop_words, options),
     )
     return spark.read.parquet(features)
 

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from starsift.filesystem import join
 from starsift.models.catalog import PRODUCTION
 from starsift.models.linear import TextModel
+from starsift.models.logistic import Objective
 from starsift.models.store import load_model, save_model
 from starsift.operators.metrics import metric_rows
 from starsift.operators.runs import LINEAR_FAMILY
-from starsift.operators.sampling import SEED, TEST, TRAIN
+from starsift.operators.sampling import TEST, TRAIN
 from starsift.operators.terms import RATING_TERMS
 from starsift.plans import training
 from starsift.plans.tracking import Run, RunLog
-from starsift.runtime import map_concurrently, spread
+from starsift.plans.training import Options
+from starsift.runtime import spread
 from starsift.sources.reviews import open_reviews
 from starsift.sources.tables import publish, publish_report
 
@@ -29,28 +31,78 @@ VARIANTS = {
 }
 
 
+class Trials(NamedTuple):
+    """Rating models by name, and the runs that describe them in the same order."""
+
+    models: dict[str, TextModel]
+    runs: list[Run]
+
+
+def try_variants(
+    reviews: DataFrame,
+    rows: DataFrame,
+    stop_words: Sequence[str],
+    options: Options,
+    variants: Mapping[str, Objective] = VARIANTS,
+) -> Trials:
+    """Fit and test each variant on ``rows``, the split of the labelled ones among ``reviews``."""
+    spec = options.capped(RATING_TERMS)
+    tfidf = training.rating_tfidf(spread(reviews, "review_id"), stop_words, spec)
+    train, test = (rows.where(F.col("split") == side) for side in (TRAIN, TEST))
+    models = dict(zip(variants, training.train_rating_models(train, tfidf, variants.values())))
+
+    metrics = defaultdict(dict)
+    as_logged = _predict(test, models).withColumnsRenamed({"variant": "run_id", "rating": "label"})
+    for name, metric, value in metric_rows(as_logged).collect():
+        metrics[name][metric] = value
+    runs = [
+        Run(
+            experiment=RATING_EXPERIMENT,
+            run_name=name if name.startswith(LINEAR_FAMILY) else f"{LINEAR_FAMILY}_{name}",
+            model_name=name,
+            params=options.params(spec, objective),
+            metrics=metrics[name],
+        )
+        for name, objective in variants.items()
+    ]
+    return Trials(models, runs)
+
+
+def log_linear_run(
+    run_log: RunLog, reviews: DataFrame, stop_words: Sequence[str], options: Options = Options()
+) -> Run:
+    """Train one L2 rating model and append it to the log as ``linear_<max_features>``."""
+    variant = {f"{LINEAR_FAMILY}_{options.max_features}": training.RATING_L2}
+    rows = training.split_by_rating(reviews, options)
+    models, runs = try_variants(reviews, rows, stop_words, options, variant)
+    run_log.add(runs, list(models.values()))
+    return runs[0]
+
+
 def run_rating_experiments(
     spark: SparkSession,
     source: str,
     output: str,
     stop_words: Sequence[str],
     input_format: str = "parquet",
+    options: Options = Options(),
+    run_log: RunLog | None = None,
 ) -> DataFrame:
     """Fit every variant on one split, and return its prediction for each labelled review.
 
-    ``output`` receives the runs and their models under ``tracking``, the most accurate model
-    as ``production``, the ``predictions`` table and a report. The later variant wins a tie.
+    ``output`` receives the most accurate model as ``production``, the ``predictions`` table and
+    a report. The later variant wins a tie. The runs and their models are appended to ``run_log``,
+    by default ``tracking`` in the output.
     """
+    run_log = run_log or RunLog(spark, join(output, "tracking"))
     with open_reviews(spark, source, input_format) as reviews:
-        rows = training.split_by_rating(reviews)
-        tfidf = training.rating_tfidf(spread(reviews, "review_id"), stop_words)
-        train, test = (rows.where(F.col("split") == side) for side in (TRAIN, TEST))
-        models = dict(zip(VARIANTS, training.train_rating_models(train, tfidf, VARIANTS.values())))
-        runs = _record(RunLog(spark, join(output, "tracking")), models, _predict(test, models))
+        rows = training.split_by_rating(reviews, options)
+        models, runs = try_variants(reviews, rows, stop_words, options)
+        run_log.add(runs, list(models.values()))
 
         ranked = sorted(reversed(runs), key=lambda run: -run.metrics["accuracy"])
         winner = ranked[0].model_name
-        save_model(spark, models[winner], join(output, PRODUCTION))
+        save_model(spark, models[winner], join(output, PRODUCTION), ranked[0].params)
         models[winner] = load_model(spark, TextModel, join(output, PRODUCTION))
 
         accuracies = {run.model_name: run.metrics["accuracy"] for run in ranked}
@@ -69,26 +121,3 @@ def _predict(rows: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     keys = ["review_id", "rating", "split"]
     long = rows.select(*keys, *labels).unpivot(keys, list(models), "variant", "prediction")
     return long.select("variant", *keys, "prediction")
-
-
-def _record(run_log: RunLog, models: Mapping[str, TextModel], tested: DataFrame) -> list[Run]:
-    metrics = defaultdict(dict)
-    as_logged = tested.withColumnsRenamed({"variant": "run_id", "rating": "label"})
-    for variant, metric, value in metric_rows(as_logged).collect():
-        metrics[variant][metric] = value
-    runs = [
-        Run(
-            experiment=RATING_EXPERIMENT,
-            run_name=f"{LINEAR_FAMILY}_{variant}",
-            model_name=variant,
-            params=asdict(RATING_TERMS) | asdict(objective) | {"seed": SEED},
-            metrics=metrics[variant],
-        )
-        for variant, objective in VARIANTS.items()
-    ]
-    spark = run_log.spark
-    map_concurrently(
-        spark, lambda run: save_model(spark, models[run.model_name], run_log.model_path(run)), runs
-    )
-    run_log.add(runs)
-    return runs

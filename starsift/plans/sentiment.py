@@ -1,7 +1,6 @@
 """The job that trains the sentiment model and publishes the recommendation features."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,13 @@ from pyspark.sql import functions as F
 from starsift.filesystem import join
 from starsift.functions.ratings import sentiment
 from starsift.models.linear import TextModel
-from starsift.models.store import save_model
 from starsift.operators.enrich import ENRICHED_COLUMNS
 from starsift.operators.profiles import recommendation_features
 from starsift.operators.quality import with_text
-from starsift.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, stratified_split
+from starsift.operators.sampling import TEST, TRAIN
 from starsift.operators.terms import SENTIMENT_TERMS
 from starsift.plans.tracking import Run, RunLog
-from starsift.plans.training import SENTIMENT_OBJECTIVE, train_sentiment_model
+from starsift.plans.training import SENTIMENT_BUDGETED, Options, train_sentiment_model
 from starsift.runtime import spread, totals
 from starsift.sources.tables import publish, publish_report, read_parquet
 
@@ -24,34 +22,36 @@ FEATURES = "features"
 
 
 def run_sentiment_features(
-    spark: SparkSession, enriched_path: str, output: str, stop_words: Sequence[str]
+    spark: SparkSession,
+    enriched_path: str,
+    output: str,
+    stop_words: Sequence[str],
+    options: Options = Options(),
 ) -> DataFrame:
     """Train and test a sentiment model on the enriched table, and return the feature table.
 
     ``output`` receives ``features``, the run and its model under ``tracking``, and a report.
     """
     enriched = read_parquet(spark, enriched_path, ["review_id", *ENRICHED_COLUMNS])
-    split = stratified_split(with_text(enriched), sentiment(F.col("overall")))
-    rows = spread(enriched, "review_id")
-    model = train_sentiment_model(rows, stop_words, split == TRAIN)
+    split = options.stratified(with_text(enriched), sentiment(F.col("overall")))
+    rows, spec = spread(enriched, "review_id"), options.capped(SENTIMENT_TERMS)
+    model = train_sentiment_model(rows, stop_words, split == TRAIN, SENTIMENT_BUDGETED, spec)
 
     features = recommendation_features(rows, history=enriched).withColumn(
         "split", F.when(F.col("reviewtext").isNotNull(), split)
     )
     published = publish(_with_prediction(features, model), join(output, FEATURES))
 
-    settings = {"test_size": float(TEST_SHARE), "seed": SEED}
     run = Run(
         experiment="sentiment",
         run_name="sentiment_baseline",
         model_name="sentiment",
-        params=asdict(SENTIMENT_TERMS) | asdict(SENTIMENT_OBJECTIVE) | settings,
+        params=options.params(spec, SENTIMENT_BUDGETED),
         metrics=_held_out_metrics(published),
     )
     run_log = RunLog(spark, join(output, "tracking"))
-    save_model(spark, model, run_log.model_path(run))
-    run_log.add([run])
-    publish_report(spark, output, {"model": run_log.model_path(run), **run.metrics})
+    run_log.add([run], [model])
+    publish_report(spark, output, {"model": run_log.model_path(run.run_id), **run.metrics})
     return published
 
 
@@ -71,6 +71,6 @@ def _held_out_metrics(features: DataFrame) -> dict[str, float]:
     return totals(
         features,
         accuracy=F.avg(F.when(is_test, is_right)),
-        train_samples=F.count_if(~is_test),
+        train_samples=F.count_if(F.col("split") == TRAIN),
         test_samples=F.count_if(is_test),
     )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def load_or_train(reviews: DataFrame, stop_words: Sequence[str], model_path: str
     except ModelError as error:
         log.warning("Training a serving model, because none loads: %s", error)
     model = train_rating_model(reviews, stop_words, RATING_SERVING, SERVING_TERMS)
-    save_model(spark, model, model_path)
+    save_model(spark, model, model_path, asdict(SERVING_TERMS) | asdict(RATING_SERVING))
     return model
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starsift.filesystem import join
 from starsift.functions.ratings import RATINGS
-from starsift.models.hashing import HashedTfidf, fit_hashed_classifier
+from starsift.models.hashing import BUCKETS, HashedTfidf, fit_hashed_classifier
 from starsift.operators.quality import usable
 from starsift.operators.sampling import TEST, TRAIN, random_split
 from starsift.operators.statistics import count_by_rating, summarize_lengths
 from starsift.operators.text_features import TEXT_FEATURES, review_text_features
+from starsift.plans.training import Options
 from starsift.runtime import collect_bounded, map_concurrently, spread
 from starsift.sources.csv_exports import write_csv
 from starsift.sources.reviews import open_reviews
@@ -28,17 +29,20 @@ def run_text_analysis(
     output: str,
     stop_words: Sequence[str],
     input_format: str = "parquet",
+    options: Options = Options(max_features=BUCKETS),
 ) -> DataFrame:
     """Return each usable review's text features, ``split`` and predicted rating.
 
     ``output`` receives ``text_features``, their CSV ``preview``, ``predictions`` and a report.
+    The ``max_features`` of the options is the number of hash buckets.
     """
     with open_reviews(spark, source, input_format) as reviews:
         loaded = reviews.count()
         features = review_text_features(spread(reviews, "review_id"))
         features = publish(features, join(output, "text_features"))
         write_csv(preview_rows(reviews), join(output, "preview"))
-    predictions = publish(_predict_ratings(features, stop_words), join(output, "predictions"))
+    predicted = _predict_ratings(features, stop_words, options)
+    predictions = publish(predicted, join(output, "predictions"))
     publish_report(spark, output, {"loaded": loaded} | _describe(predictions))
     return predictions
 
@@ -51,11 +55,12 @@ def preview_rows(reviews: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return review_text_features(usable(reviews).orderBy("review_id").limit(rows).coalesce(1))
 
 
-def _predict_ratings(features: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def _predict_ratings(features: DataFrame, stop_words: Sequence[str], options: Options) -> DataFrame:
     is_labelled = F.col("rating").isin(*RATINGS)
     rows = features.select("review_id", *TEXT_FEATURES)
-    vectors = HashedTfidf.fit(rows, stop_words).transform(
-        rows.withColumn("split", F.when(is_labelled, random_split()))
+    split = options.bounded(rows.where(is_labelled), random_split(test_share=options.test_size))
+    vectors = HashedTfidf.fit(rows, stop_words, options.max_features).transform(
+        rows.withColumn("split", F.when(is_labelled, split))
     )
     model = fit_hashed_classifier(vectors.where(F.col("split") == TRAIN), "rating")
     prediction = F.when(is_labelled, model.predict(F.col("features")))
@@ -67,7 +72,7 @@ def _describe(predictions: DataFrame) -> dict:
     is_right = (F.col("prediction") == F.col("rating")).cast("int")
     outcome = predictions.agg(
         F.count("*").alias("cleaned"),
-        F.count_if(~is_test).alias("trained_on"),
+        F.count_if(F.col("split") == TRAIN).alias("trained_on"),
         F.count_if(is_test).alias("tested"),
         F.avg(F.when(is_test, is_right)).alias("accuracy"),
     )

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import join
+from starsift.models.store import Storable, save_model
 from starsift.operators.metrics import evaluable, metric_rows
 from starsift.operators.runs import logged_accuracy
+from starsift.runtime import map_concurrently
 from starsift.schemas import TABLES
 from starsift.sources.keyed_table import INSERTED, UPDATED, KeyedTable
 
@@ -60,12 +62,18 @@ class RunLog:
         """``run_id, metric, value, change``."""
         return KeyedTable(self.spark, join(self.folder, "metrics"), _METRIC_KEY)
 
-    def model_path(self, run: Run) -> str:
-        """Where the run's model is saved."""
-        return join(self.folder, "models", run.run_id)
+    def model_path(self, run_id: str) -> str:
+        """Where a run's model is saved."""
+        return join(self.folder, "models", run_id)
 
-    def add(self, runs: Sequence[Run]) -> None:
-        """Log the runs of a training job. Metrics go first, so a listed run is complete."""
+    def add(self, runs: Sequence[Run], models: Sequence[Storable]) -> None:
+        """Log runs with their models. These and the metrics go first, so a listed run is whole."""
+
+        def save(number: int) -> None:
+            run = runs[number]
+            save_model(self.spark, models[number], self.model_path(run.run_id), run.params)
+
+        map_concurrently(self.spark, save, range(len(runs)))
         metrics = [
             {"run_id": run.run_id, "metric": name, "value": float(value), "change": INSERTED}
             for run in runs

@@ -1,20 +1,26 @@
 """The recipes of the linear models: their rows, vocabularies and objectives."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.errors import InputError
 from starsift.functions.ratings import sentiment
 from starsift.models.linear import TextModel
 from starsift.models.logistic import Objective, training_set
 from starsift.models.tfidf import Tfidf
 from starsift.operators.quality import labelled, usable, with_text
-from starsift.operators.sampling import stratified_split
+from starsift.operators.sampling import SEED, TEST, TRAIN, in_exact_sample, stratified_split
 from starsift.operators.terms import RATING_TERMS, SENTIMENT_TERMS, VocabularySpec
 from starsift.runtime import map_concurrently, spread
 
-SENTIMENT_OBJECTIVE = Objective(max_iter=100)
+UNUSED = "unused"
+
+SENTIMENT = Objective()
+# The feature job must not be held up by its model, so there the iterations are a budget.
+SENTIMENT_BUDGETED = Objective(max_iter=100, must_converge=False)
 RATING_L2 = Objective()
 RATING_BALANCED = Objective(balanced=True)
 RATING_L1 = Objective(penalty="l1")
@@ -22,6 +28,44 @@ RATING_L1 = Objective(penalty="l1")
 RATING_SERVING = Objective(tolerance=1e-8)
 
 
+@dataclass(frozen=True)
+class Options:
+    """What a training job lets its caller choose.
+
+    ``max_train_rows``, off by default, bounds the rows that are fitted to an exact random sample.
+    The other train rows get the split ``unused``; the test rows are never thinned.
+    """
+
+    max_features: int = RATING_TERMS.max_features
+    test_size: float = 0.2
+    max_train_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        if not 0 < self.test_size < 1:
+            raise InputError(f"The test size must lie between 0 and 1, not {self.test_size}")
+        if self.max_features < 1 or (self.max_train_rows is not None and self.max_train_rows < 1):
+            raise InputError("The bounds on features and on train rows must be positive")
+
+    def capped(self, spec: VocabularySpec) -> VocabularySpec:
+        """The same kind of vocabulary with the chosen cap."""
+        return replace(spec, max_features=self.max_features)
+
+    def bounded(self, rows: DataFrame, split: Column) -> Column:
+        """A split of ``rows`` with its train side cut down to ``max_train_rows``."""
+        if self.max_train_rows is None:
+            return split
+        is_drawn = in_exact_sample(rows.where(split == TRAIN), self.max_train_rows)
+        return F.when((split == TEST) | is_drawn, split).otherwise(UNUSED)
+
+    def stratified(self, rows: DataFrame, label: Column) -> Column:
+        """The split of ``rows`` that keeps the share of each label."""
+        return self.bounded(rows, stratified_split(rows, label, test_share=self.test_size))
+
+    def params(self, spec: VocabularySpec, objective: Objective) -> dict:
+        """Everything that decides a linear model, as it is logged and saved."""
+        return asdict(spec) | asdict(objective) | asdict(self) | {"seed": SEED}
+
+
 def rating_tfidf(
     reviews: DataFrame, stop_words: Sequence[str], spec: VocabularySpec = RATING_TERMS
 ) -> Tfidf:
@@ -29,21 +73,25 @@ def rating_tfidf(
     return Tfidf.fit(usable(reviews), F.col("reviewtext"), spec, stop_words)
 
 
-def split_by_rating(reviews: DataFrame) -> DataFrame:
+def split_by_rating(reviews: DataFrame, options: Options = Options()) -> DataFrame:
     """The labelled reviews with their stratified ``split``, spread out for text work."""
-    split = stratified_split(labelled(reviews), F.col("rating"))
+    split = options.stratified(labelled(reviews), F.col("rating"))
     return labelled(spread(reviews, "review_id")).withColumn("split", split)
 
 
 def train_sentiment_model(
-    reviews: DataFrame, stop_words: Sequence[str], is_train: Column | None = None
+    reviews: DataFrame,
+    stop_words: Sequence[str],
+    is_train: Column | None = None,
+    objective: Objective = SENTIMENT,
+    spec: VocabularySpec = SENTIMENT_TERMS,
 ) -> TextModel:
     """Fit positive against negative stars. The vocabulary comes from all texts, without labels."""
     texts, text = with_text(reviews), F.col("reviewtext")
-    tfidf = Tfidf.fit(texts, text, SENTIMENT_TERMS, stop_words)
+    tfidf = Tfidf.fit(texts, text, spec, stop_words)
     train = texts if is_train is None else texts.where(is_train)
     with training_set(train, tfidf.sparse_features(text), sentiment(F.col("overall"))) as examples:
-        return TextModel(tfidf, examples.fit_binary(SENTIMENT_OBJECTIVE))
+        return TextModel(tfidf, examples.fit_binary(objective))
 
 
 def train_rating_models(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.ratings import RATINGS
 from starsift.inference import model_checks
 from starsift.inference.scoring import with_answer
 from starsift.models.catalog import PRODUCTION, ModelCatalog
@@ -40,8 +39,7 @@ def score_with_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved five-class model, measured on the same labelled reviews."""
     catalog = ModelCatalog.open(spark, data_dir)
-    models = catalog.load_where(F.col("classes") == F.lit(list(RATINGS)))
-    return model_checks.compare_models(inputs.review_texts(spark, data_dir), models)
+    return model_checks.compare_catalog(inputs.review_texts(spark, data_dir), catalog)
 
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,28 @@
 """Queries that train, test and save linear text models."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import join
 from starsift.inference.scoring import answer_once
+from starsift.models.catalog import PRODUCTION, ModelCatalog
+from starsift.models.encoder import Encoder
 from starsift.models.logistic import Objective
 from starsift.models.store import save_model
 from starsift.operators.enrich import ENRICHED_COLUMNS
-from starsift.plans import training
+from starsift.operators.terms import RATING_TERMS, SENTIMENT_TERMS
+from starsift.plans import promotion, training
+from starsift.plans.encoder_training import log_encoder_run
 from starsift.plans.end_to_end import run_end_to_end
 from starsift.plans.enrichment import run_enrichment
-from starsift.plans.experiments import run_rating_experiments
+from starsift.plans.experiments import log_linear_run, run_rating_experiments
+from starsift.plans.registry import Registry, register_rating_models
 from starsift.plans.sentiment import run_sentiment_features
 from starsift.plans.serving import load_or_train
 from starsift.plans.text_analysis import run_text_analysis
+from starsift.plans.tracking import RunLog
 from starsift.queries import inputs
 from starsift.runtime import new_folder
 from starsift.sources.tables import table_path
@@ -49,11 +57,35 @@ def rating_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_rating_experiments(spark, source, output, inputs.stop_words(spark, data_dir))
 
 
+def promote_from_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log three separate trainings, promote each family's best run and answer the requests."""
+    reviews, stop_words = inputs.reviews(spark, data_dir), inputs.stop_words(spark, data_dir)
+    run_log = RunLog(spark, new_folder(spark, "tracking"))
+    production = new_folder(spark, PRODUCTION)
+    log_linear_run(run_log, reviews, stop_words)
+    log_encoder_run(run_log, reviews, Encoder.open(spark, data_dir))
+    log_linear_run(run_log, reviews, stop_words, training.Options(max_features=100))
+    promoted = promotion.promote_from_log(run_log, production)
+    return promotion.answer_with_promoted(inputs.requests(spark, data_dir), promoted, production)
+
+
+def register_models_job(
+    spark: SparkSession, data_dir: str, max_features: int = 5_000, test_size: float = 0.2
+) -> DataFrame:
+    """Add newly trained rating models to a copy of the model tables, and compare all of them."""
+    reviews = inputs.reviews(spark, data_dir)
+    registry = Registry(spark, new_folder(spark, "models"))
+    registry.replace(ModelCatalog.open(spark, data_dir))
+    register_rating_models(registry, reviews, training.Options(max_features, test_size))
+    return registry.overview(inputs.review_texts(spark, data_dir))
+
+
 def train_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the sentiment model of all texts, and return each word's weight."""
     reviews = inputs.review_texts(spark, data_dir)
     model = training.train_sentiment_model(reviews, inputs.stop_words(spark, data_dir))
-    save_model(spark, model, new_folder(spark, "sentiment-model"))
+    params = asdict(SENTIMENT_TERMS) | asdict(training.SENTIMENT)
+    save_model(spark, model, new_folder(spark, "sentiment-model"), params)
     return model.weight_table(spark).where(F.col("rating") == 1).drop("rating")
 
 
@@ -82,5 +114,6 @@ def train_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rating_weights(spark: SparkSession, data_dir: str, objective: Objective) -> DataFrame:
     reviews, stop_words = inputs.review_texts(spark, data_dir), inputs.stop_words(spark, data_dir)
     model = training.train_rating_model(reviews, stop_words, objective)
-    save_model(spark, model, new_folder(spark, "rating-model"))
+    params = asdict(RATING_TERMS) | asdict(objective)
+    save_model(spark, model, new_folder(spark, "rating-model"), params)
     return model.weight_table(spark)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.cli import main
+from starsift.models.store import load_params
 from starsift.sources.tables import table_path
 from tests.support import read_rows
 
@@ -67,6 +68,24 @@ def test_a_trained_encoder_can_be_tuned_further_and_answer_requests(tiny_dir, tm
     assert size(tmp_path / "answers") == distinct_requests(tiny_dir)
 
 
+def test_several_jobs_share_a_log_from_which_the_best_is_promoted(spark, tiny_dir, tmp_path):
+    reviews, shared = table_path(tiny_dir, "reviews"), ["--tracking", tmp_path / "log"]
+    chosen = ["--max-features", 50, "--test-size", 0.3, "--max-train-rows", 200]
+    run("experiments", reviews, tmp_path / "linear", *chosen, *shared)
+    run("train-head", reviews, tiny_dir, tmp_path / "head", *shared)
+    run("promote", tmp_path / "log", tmp_path / "production")
+    params = load_params(spark, f"{tmp_path}/production/linear")
+    assert (params["max_features"], params["test_size"], params["max_train_rows"]) == (50, 0.3, 200)
+    requests = table_path(tiny_dir, "predict_requests")
+    run("score-encoder", requests, tmp_path / "production" / "encoder", tmp_path / "answers")
+    assert size(tmp_path / "answers") == distinct_requests(tiny_dir)
+
+
+def test_similar_items_are_listed(tiny_dir, tmp_path):
+    run("similar-items", table_path(tiny_dir, "reader_ratings"), tmp_path, "--count", 2)
+    assert set(pq.read_table(tmp_path)["place"].to_pylist()) == {1, 2}
+
+
 def test_a_trained_recommender_recommends(tiny_dir, tmp_path):
     reviews = table_path(tiny_dir, "reviews")
     run("train-recommender", reviews, tmp_path)

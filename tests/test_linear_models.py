@@ -2,16 +2,22 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from starsift.errors import InputError, ModelError
+from starsift.errors import ConvergenceError, InputError, ModelError
+from starsift.inference.model_checks import compare_catalog
 from starsift.models.catalog import ModelCatalog
 from starsift.models.encoder import Encoder
+from starsift.models.hashing import fit_hashed_classifier
 from starsift.models.linear import TextModel
+from starsift.models.logistic import Objective
 from starsift.models.store import load_model, save_model
 from starsift.plans import serving
 from starsift.plans.training import train_rating_model, train_sentiment_model
 from starsift.queries import encoder, inputs, scoring, training
+from starsift.sources.keyed_table import KeyedTable
 from tests import plain_python
 from tests.plain_python import Regression, Vectorizer
 from tests.support import frame, read_rows, rows_of
@@ -187,3 +193,47 @@ def test_serving_trains_only_when_no_saved_model_loads(spark, tiny_dir, tmp_path
     trained = serving.load_or_train(reviews, [], str(tmp_path))
     assert len(trained.tfidf.terms) == 1_000
     assert load_model(spark, TextModel, str(tmp_path)).tfidf.terms == trained.tfidf.terms
+
+
+def test_a_storage_failure_does_not_replace_the_model(spark, tiny_dir, tmp_path, monkeypatch):
+    def time_out(_):
+        raise PySparkException("java.net.SocketTimeoutException: Read timed out")
+
+    save_model(spark, catalog(spark, {}, {}).load(), str(tmp_path))
+    monkeypatch.setattr(KeyedTable, "read", time_out)
+    with pytest.raises(PySparkException, match="timed out"):
+        serving.load_or_train(inputs.reviews(spark, tiny_dir), [], str(tmp_path))
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 1
+
+
+def test_an_unfinished_fit_is_returned_only_if_its_iterations_are_a_budget(spark, tiny_dir):
+    reviews = inputs.reviews(spark, tiny_dir)
+    with pytest.raises(ConvergenceError, match="after its 2 iterations"):
+        train_rating_model(reviews, [], Objective(max_iter=2))
+    assert train_rating_model(reviews, [], Objective(max_iter=2, must_converge=False))
+
+
+def test_any_number_of_saved_models_can_be_compared(spark):
+    favourites = {f"model {number}": number % 5 for number in range(101)}
+    headers = [
+        HEADER | {"model_name": name, "classes": [1, 2, 3, 4, 5], "intercepts": np.eye(5)[best]}
+        for name, best in favourites.items()
+    ]
+    no_terms = frame(spark, "model_terms", [])
+    models = ModelCatalog(frame(spark, "saved_models", headers), no_terms, [])
+    reviews = frame(spark, "reviews", [{"overall": 3.0, "reviewtext": "a middling story"}])
+    compared = compare_catalog(reviews, models).select("model_name", "accuracy").collect()
+    assert sorted(compared) == sorted((name, best == 2) for name, best in favourites.items())
+
+
+def test_the_hashed_model_minimises_the_mean_loss_with_a_standardised_penalty(spark):
+    random = np.random.default_rng(2)
+    ratings = random.choice([1, 3, 5], 300)
+    counts = random.poisson(ratings[:, None] * random.random(6) + 1) * np.logspace(-2, 2, 6)
+    rows = [(Vectors.dense(row), int(rating)) for row, rating in zip(counts, ratings)]
+    model = fit_hashed_classifier(spark.createDataFrame(rows, ["features", "rating"]), "rating")
+    chances = plain_python.softmax(counts @ model.weights + model.intercepts)
+    errors = chances - np.eye(3)[ratings // 2]
+    scales = counts.std(axis=0, ddof=1)[:, None]
+    gradient = counts.T @ errors / 300 / scales + 0.01 * model.weights * scales
+    assert max(np.abs(gradient).max(), np.abs(errors.mean(axis=0)).max()) < 1e-5
