@@ -54,7 +54,8 @@ def solve_relaxation(
         direction = inverse @ entering
         limited = np.flatnonzero(direction > _TINY * max(1, direction.max()))
         leaving = limited[(amounts[limited] / direction[limited]).argmin()]
-        step, pivot_row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+        pivot = direction[leaving]
+        step, pivot_row = amounts[leaving] / pivot, inverse[leaving] / pivot
         amounts = (amounts - step * direction).clip(0)
         inverse -= np.outer(direction, pivot_row)
         patterns[leaving], amounts[leaving], inverse[leaving] = entering, step, pivot_row

@@ -65,7 +65,8 @@ def cosine_groups(
             _search(nodes, length, count, threshold, block_values, sample_values)
             for length, count in zip(*found.values())
         ]
-        return reduce(DataFrame.union, summaries or [nodes.sparkSession.createDataFrame([], LINK_SUMMARY)])
+        nothing = nodes.sparkSession.createDataFrame([], LINK_SUMMARY).limit(0)
+        return reduce(DataFrame.union, summaries, nothing)
 
     linked = link_rows(rows, find_links).withColumnRenamed("id", "vec_id")
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -156,7 +157,12 @@ def _unit_rows(vectors: pa.ListArray, length: int) -> np.ndarray:
 
 
 def _search(
-    nodes: DataFrame, length: int, count: int, threshold: float, block_values: int, sample_values: int
+    nodes: DataFrame,
+    length: int,
+    count: int,
+    threshold: float,
+    block_values: int,
+    sample_values: int,
 ) -> DataFrame:
     """Compare the ``count`` distinct vectors of one ``length``."""
     nodes = nodes.where(F.size("value") == length)

@@ -70,7 +70,9 @@ def jaccard_groups(
     return linked.withColumnRenamed("id", "doc_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep, with all its columns, the smallest id of each group of :func:`jaccard_groups`."""
     docs = one_row_per_id(docs)
     groups = jaccard_groups(docs, shingle_words, threshold)
@@ -92,7 +94,8 @@ def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     overlap = np.zeros((len(left), len(right)), np.int64)
     for first in range(0, np.count_nonzero(pairs), _PANEL_COLUMNS):
         one, other = (_panel(entries, first) for entries in by_column)
-        is_dense = pairs[fullest[first : first + _PANEL_COLUMNS]].mean() > _DENSE_SHARE * overlap.size
+        per_column = pairs[fullest[first : first + _PANEL_COLUMNS]].mean()
+        is_dense = per_column > _DENSE_SHARE * overlap.size
         (_add_dense if is_dense else _add_sparse)(overlap, one, other)
     return overlap
 

@@ -121,7 +121,7 @@ class LanguageModel:
         a letter teach nothing; if there are no others, the model finds every text undetermined.
         """
         labelled = examples.select("text", "lang").where(F.col("lang") != UNDETERMINED)
-        found = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "The language list")
+        found = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "The language set")
         sizes = dict(sorted(zip(*found.to_pydict().values())))
         counts = np.zeros((len(sizes), BUCKETS + len(_SCRIPTS)))
         if sizes:
@@ -130,7 +130,8 @@ class LanguageModel:
             drawn = labelled.where(hash_fraction("text") < F.get(share, number))
             limit_batches(examples.sparkSession)
             count = partial(_count_grams, shape=counts.shape)
-            cells = drawn.select("text", number.alias("number")).mapInArrow(count, "cell long, n long")
+            numbered = drawn.select("text", number.alias("number"))
+            cells = numbered.mapInArrow(count, "cell long, n long")
             # At most one row per cell of the table, however many texts there are.
             cell, total = cells.groupBy("cell").sum("n").toArrow().columns
             counts.flat[cell.to_numpy()] = total.to_numpy()
@@ -208,10 +209,10 @@ def identify_languages(
     return with_fields(docs, per_text(docs, identify, _IDENTIFIED, chunk_bytes=chunk_bytes))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """Drop undetermined texts and those that score below ``min_score``; set ``lang`` in the rest.
 
-    The default keeps a text in two languages, and drops one in which no language stands out.
+    The default keeps a text with a foreign passage, and drops one in which no language prevails.
     All other columns pass through.
     """
     whole = unused_name(docs, "document")
@@ -242,14 +243,17 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> n
         step -= np.maximum.reduce(step)
         carried = np.maximum(step, -switch_penalty)
 
-    path, stays, positions = behind.argmax(axis=0), behind >= -switch_penalty, np.arange(len(layout))
+    path, stays = behind.argmax(axis=0), behind >= -switch_penalty
+    positions = np.arange(len(layout))
     for (begin, _), (following, count) in zip(steps[-2::-1], steps[:0:-1]):
         ahead, here = path[following : following + count], slice(begin, begin + count)
         np.copyto(path[here], ahead, where=stays[ahead, positions[here]])
     return path[layout]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    batches: Iterator[pa.RecordBatch], shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
     """A task's counts of n-grams and scripts by language, as the cells that are not zero."""
     counts = np.zeros(shape, np.int64)
     for chunk in in_chunks(batches):

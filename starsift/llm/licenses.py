@@ -123,7 +123,8 @@ def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     texts = [wording for wordings in templates.values() for wording in wordings]
     if not texts or sum(map(len, texts)) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Give templates of 1 to {MAX_TEMPLATE_CHARACTERS:,} characters in all")
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(texts)).alias("template", "text"))
+    each_text = F.posexplode(F.lit(texts)).alias("template", "text")
+    listed = spark.range(1, numPartitions=1).select(each_text)
     name = F.lit(names)[F.col("template")].alias("license")
     table = listed.select("template", name, _words(F.col("text")))
     if short := table.where(F.size("words") < SHINGLE_WORDS).first():

@@ -56,7 +56,9 @@ def link_rows(rows: DataFrame, find_links: Callable[[DataFrame], DataFrame]) ->
     return linked.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
-def compare_tiles(nodes: DataFrame, cell_pairs: DataFrame, load: Column, compare: Compare) -> DataFrame:
+def compare_tiles(
+    nodes: DataFrame, cell_pairs: DataFrame, load: Column, compare: Compare
+) -> DataFrame:
     """Compare all nodes of the paired cells: per tile and linked ``node``, ``links`` and ``root``.
 
     ``nodes`` is a stored table of ``cell, node, weight, value``. ``cell_pairs`` names each pair

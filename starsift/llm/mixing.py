@@ -15,7 +15,7 @@ from starsift.llm.frames import (
     unused_name,
 )
 from starsift.operators.joins import Lookup
-from starsift.operators.ranking import with_place
+from starsift.operators.ranking import with_overall_place
 from starsift.runtime import totals
 
 # Adds a non-negative ``weight`` to a table with one row per ``source``.
@@ -41,7 +41,7 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
     weight = F.lit([float(one) for one in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranked = with_place(sources.withColumn("all", F.lit(0)), "all", [F.asc_nulls_last("source")])
+        ranked = with_overall_place(sources, [F.asc_nulls_last("source")])
         return ranked.select(*sources.columns, weight.alias("weight"))
 
     return weigh
@@ -127,7 +127,8 @@ def _with_running_total(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     # Range bounds are sampled, so the slices are pinned before they are read twice.
     ranged = rows.repartitionByRange(F.col("source"), *order)
     sliced = store(ranged.withColumn("slice", F.spark_partition_id()))
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy("source").orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy("source", "slice")
         .agg(F.sum("expected").alias("own"))

@@ -73,7 +73,8 @@ def place_pieces(
     """
     spark = pieces.sparkSession
     number, folder = unused_name(pieces, "piece"), new_folder(spark, "pieces")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id())
+    unplaced = pieces.drop("sequence_id", "offset")
+    numbered = unplaced.withColumn(number, F.monotonically_increasing_id())
     numbered.write.option("parquet.block.size", 32 * 2**20).parquet(folder, compression="zstd")
     stored = spark.read.schema(numbered.schema).parquet(folder)
 
@@ -122,7 +123,8 @@ def _pieces_of(
     ids, bounds = tokenizer.encode(chunk["text"])
     ids, tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     per_doc = -(-tokens // sequence_tokens)
-    rows, starts = np.repeat(np.arange(len(chunk)), per_doc), places_in_runs(per_doc) * sequence_tokens
+    rows = np.repeat(np.arange(len(chunk)), per_doc)
+    starts = places_in_runs(per_doc) * sequence_tokens
     lengths = np.minimum(tokens[rows] - starts, sequence_tokens)
     cuts = np.concatenate([[0], np.cumsum(lengths)]) * ID_BYTES
     return pa.table(
@@ -142,6 +144,7 @@ def _slots(histogram: pa.Table, capacity: int) -> pa.Table:
     slots, dealt, sequences = [], np.zeros(len(sizes), np.int64), 0
     for pattern, count in cut_stock(sizes, demand, capacity):
         after = dealt + pattern * count
-        slots += [(sizes[i], dealt[i] + 1, after[i], pattern[i], sequences) for i in pattern.nonzero()[0]]
+        by_size = [sizes, dealt + 1, after, pattern, np.full(len(sizes), sequences)]
+        slots.extend(np.column_stack(by_size)[pattern > 0])
         dealt, sequences = after, sequences + count
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT)).T), list(_SLOT))

@@ -100,7 +100,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's language and spans, by a model that has not seen the held-out third."""
     docs, held_out = documents(spark, data_dir), _in_fold(1, of=3)
-    found = identify_languages(docs.select("doc_id", "text"), LanguageModel.fit(docs.where(~held_out)))
+    model = LanguageModel.fit(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out, "lang_pred", "score", "spans")
 
 

@@ -69,7 +69,7 @@ def train_network(
     """
     draw = hash_fraction(F.lit(schedule.seed), "doc_id")
     clean, toxic = (
-        labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(draw).limit(rows_per_class)
+        labels.where(F.col("toxic") == label).orderBy(draw).limit(rows_per_class)
         for label in (0, 1)
     )
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
@@ -89,7 +89,8 @@ def language_thresholds(held_out: DataFrame, min_examples: int) -> DataFrame:
     language has about a hundred rows, however many texts it has.
     """
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
-    bins = held_out.groupBy("lang", step).agg(F.sum("toxic").alias("hits"), F.count("*").alias("rows"))
+    counts = F.sum("toxic").alias("hits"), F.count("*").alias("rows")
+    bins = held_out.groupBy("lang", step).agg(*counts)
     languages = bins.groupBy("lang").agg(F.sum("hits").alias("toxic"), F.sum("rows").alias("all"))
     has_enough = F.least("toxic", F.col("all") - F.col("toxic")) >= max(min_examples, 1)
     each_step = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(_THRESHOLD_STEPS)))

@@ -117,7 +117,8 @@ def gram_log_ratios(counts: DataFrame, order: int) -> DataFrame:
     level = suffixes.where(F.col("size") == 1).withColumns(uniform)
     for size in range(2, order + 1):
         shorter = level.select(F.col("gram").alias("tail"), *map(blend, VERDICTS))
-        longer = suffixes.where(F.col("size") == size).withColumn("tail", F.substring("gram", 2, size))
+        tail = F.substring("gram", 2, size)
+        longer = suffixes.where(F.col("size") == size).withColumn("tail", tail)
         level = longer.join(shorter, "tail")
     ratio = F.log(blend(ALLOW) / blend(BLOCK)).cast("decimal(12, 8)")
     return level.select("gram", KEY_ROWS, ratio.alias("log_ratio"))
@@ -125,11 +126,13 @@ def gram_log_ratios(counts: DataFrame, order: int) -> DataFrame:
 
 def _best_rule(rules: Sequence[UrlRule]) -> Column:
     def outcome(rule: UrlRule) -> Column:
-        named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        named = F.struct(name.alias("rule"), verdict.alias("verdict"))
         return F.when(rule.fits(F.col("host"), F.col("path")), named)
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    return F.coalesce(*map(outcome, ranked), F.lit(None).cast("struct<rule: string, verdict: string>"))
+    no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
+    return F.coalesce(*map(outcome, ranked), no_rule)
 
 
 def _grams(url: Column, order: int) -> Column:
@@ -151,5 +154,6 @@ def _calibrated(held_out: DataFrame) -> Column:
     odds = ratio
     if None not in found.values() and found[ALLOW] > found[BLOCK]:
         variance = max((found["variance_allow"] + found["variance_block"]) / 2, 1e-4)
-        odds = (ratio - (found[ALLOW] + found[BLOCK]) / 2) * (found[ALLOW] - found[BLOCK]) / variance
+        midpoint, gap = (found[ALLOW] + found[BLOCK]) / 2, found[ALLOW] - found[BLOCK]
+        odds = (ratio - midpoint) * gap / variance
     return 1 / (1 + F.exp(-odds))

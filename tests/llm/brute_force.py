@@ -99,7 +99,8 @@ def mix_targets(sizes: Mapping, weights: Mapping, share: float = 1, epochs: int
         rest = share * sum(sizes.values()) - sum(full.values())
         weight = sum(weights[name] for name in sizes if name not in full) or 1
         targets = {name: rest * weights[name] / weight for name in sizes if name not in full}
-        over = {name: epochs * sizes[name] for name in targets if targets[name] > epochs * sizes[name]}
+        limits = {name: epochs * sizes[name] for name in targets}
+        over = {name: limit for name, limit in limits.items() if targets[name] > limit}
         if not over:
             return targets | full
         full |= over

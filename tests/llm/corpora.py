@@ -36,7 +36,8 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int, syllables: str = "ba de ki lo mu na pe ri so tu") -> str:
     """Words of two to five syllables, so that different seeds share no phrase."""
     generator, parts = random.Random(seed), syllables.split()
-    return " ".join("".join(generator.choices(parts, k=generator.randint(2, 5))) for _ in range(words))
+    drawn = (generator.choices(parts, k=generator.randint(2, 5)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

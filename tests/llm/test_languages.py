@@ -31,9 +31,10 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
     lengths = np.array([3, 0, 6, 1, 6, 2, 0])
     scores = np.random.default_rng(0).normal(size=(3, lengths.sum()))
     cuts = np.cumsum(lengths)[:-1]
-    for own, found in zip(np.split(scores, cuts, 1), np.split(viterbi(scores, lengths, penalty), cuts)):
+    paths = np.split(viterbi(scores, lengths, penalty), cuts)
+    for own, found in zip(np.split(scores, cuts, axis=1), paths):
         worth = {
-            path: own[list(path), range(len(path))].sum() - penalty * np.count_nonzero(np.diff(path))
+            path: own[list(path), range(len(path))].sum() - penalty * (np.diff(path) != 0).sum()
             for path in product(range(3), repeat=len(found))
         }
         assert tuple(found) == max(worth, key=worth.get)
@@ -48,7 +49,7 @@ def test_unseen_texts_get_their_language_whatever_their_case(spark, model):
 
 
 def test_spans_follow_passages_and_scripts_but_not_a_loan_word(spark, model):
-    parts = [("north", 20_000), ("south", 1), ("north", 9), ("south", 12), ("east", 1), ("south", 8)]
+    parts = zip(["north", "south", "north", "south", "east", "south"], [20_000, 1, 9, 12, 1, 8])
     text = "\n".join(text_in(lang, 200 + words, words) for lang, words in parts)
     row = identify_languages(docs_of(spark, {1: text}), model).first()
     spans = [(0, 20_010, "north"), (20_010, 12, "south"), (20_022, 1, "east"), (20_023, 8, "south")]
@@ -66,8 +67,9 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
             assert (row.lang_pred, row.score, row.spans) == ("und", 0, [])
 
 
-def test_the_filter_keeps_two_languages_but_not_an_unknown_script(spark, model):
-    texts = {1: f"{text_in('south', 1, 30)} {text_in('east', 1, 20)}", 2: "未知 の 文字", 3: None}
+def test_the_filter_keeps_a_foreign_passage_but_no_even_mix_or_unknown_script(spark, model):
+    texts = {1: f"{text_in('south', 1, 30)} {text_in('east', 1, 10)}", 2: "未知 の 文字", 3: None}
+    texts[4] = f"{text_in('south', 1, 30)} {text_in('north', 1, 30)}"
     docs = made_awkward(docs_of(spark, texts)).where("doc_id IS NOT NULL")
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns

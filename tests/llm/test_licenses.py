@@ -49,7 +49,8 @@ def test_shingles_scattered_over_a_text_are_no_match_but_a_tie_is(spark):
 
 
 def test_odd_rows_and_two_notices_at_the_end_of_a_long_text(spark):
-    texts = dict(enumerate(ODD_TEXTS)) | {50: prose(1, 50_000) + " CC BY-SA 4.0; all rights reserved"}
+    texts = dict(enumerate(ODD_TEXTS))
+    texts[50] = prose(1, 50_000) + " CC BY-SA 4.0; all rights reserved"
     expected = dict.fromkeys([*texts, None], []) | {50: ["All-Rights-Reserved", "CC-BY-SA-4.0"]}
     assert found_in(made_awkward(docs_of(spark, texts))) == expected
     assert found_in(docs_of(spark, {})) == {}

@@ -29,7 +29,8 @@ def assert_meets_targets(plan, weights, share=1.0) -> None:
     for source, target in mix_targets(sizes, weights, share).items():
         own = [row for row in plan if row.source == source]
         rate = target / (sizes[source] or 1)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert all(row.copies in {math.floor(rate), math.ceil(rate)} for row in own if row.size)
         assert not any(row.copies for row in own if not row.size)
         taken = sum(row.copies * row.size for row in own)
@@ -59,7 +60,8 @@ def test_the_mix_repeats_whole_rows_as_planned_and_the_seed_matters(spark):
     copies = Counter(row.doc_id for row in mixed.collect())
     assert mixed.columns == docs.columns
     for seed in (42, 43):
-        planned = Counter(dict(plan_mix(docs, weigh, seed=seed).select("doc_id", "copies").collect()))
+        plan = plan_mix(docs, weigh, seed=seed).collect()
+        planned = Counter({row.doc_id: row.copies for row in plan})
         assert (copies == planned) == (seed == 42)
 
 

@@ -20,7 +20,7 @@ from starsift.llm.tokenizing import BatchTokenizer
 from tests.llm.corpora import ODD_TEXTS, docs_of, made_awkward, prose
 from tests.support import rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\u00a0", "'s", "'", "ll", "the", "é", "12", ".", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \n 'é.😀", "  ", "'s", "ll", "the", "12", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 
 

@@ -49,7 +49,12 @@ def test_the_columns_that_sql_can_state(spark, tiny_dir, query):
 def test_the_sql_only_operators_run_no_python_in_any_step(spark, tiny_dir, query, monkeypatch):
     frame_type, plans = type(spark.range(0)), []
     checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda f: plans.append(plan_of(f)) or checkpoint(f))
+
+    def note_plan(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", note_plan)
     plans.append(plan_of(query(spark, tiny_dir)))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
@@ -89,20 +94,23 @@ def test_cosine_groups_equal_comparing_every_pair(spark, tiny_dir):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
-    quality, rows = column(data_dir, "labels", "quality"), queries.quality_verdicts(spark, data_dir).collect()
+    quality = column(data_dir, "labels", "quality")
+    rows = queries.quality_verdicts(spark, data_dir).collect()
     assert not any(row.kept and row.base_failed for row in rows)
     assert fmean(row.kept == quality[row.doc_id] for row in rows if row.doc_id in quality) > 0.95
 
 
 def test_held_out_languages_are_recognised(spark, data_dir):
-    langs, rows = column(data_dir, "documents", "lang"), queries.language_labels(spark, data_dir).collect()
+    langs = column(data_dir, "documents", "lang")
+    rows = queries.language_labels(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert fmean(row.lang_pred == langs[row.doc_id] for row in rows if row.held_out) > 0.98
 
 
 def test_held_out_toxic_texts_are_recognised(spark, data_dir):
     larger_dir = str(Path(data_dir).with_name("sf0.1"))
-    toxic, rows = column(larger_dir, "labels", "toxic"), queries.toxicity_scores(spark, larger_dir).collect()
+    toxic = column(larger_dir, "labels", "toxic")
+    rows = queries.toxicity_scores(spark, larger_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     outcomes = Counter((toxic.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] > 4 * (outcomes[1, 0] + outcomes[0, 1])

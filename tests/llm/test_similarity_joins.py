@@ -34,9 +34,9 @@ def test_dense_and_sparse_panels_count_the_same_overlaps(columns, entries):
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(("width", "threshold"), [(1, "0.7"), (2, "0.4")])
 def test_texts_of_few_words_whose_links_cross_cells_and_blocks(spark, width, threshold):
-    generator = random.Random(width)
+    generator, words = random.Random(width), {1: "abcdefghijkA", 2: "efghijkA"}[width]
     texts = {
-        doc_id: " ".join(generator.choices("abcdefghijkA"[4 * width - 4 :], k=generator.randrange(14)))
+        doc_id: " ".join(generator.choices(words, k=generator.randrange(14)))
         for doc_id in generator.sample(range(-999, 999), 150)
     }
     sharding = Sharding(shard_postings=20, fan_out=4)
@@ -70,7 +70,7 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
 @pytest.mark.parametrize(("dimensions", "noise"), [(3, 1.0), (48, 0.23)])
 def test_cosine_links_near_the_threshold_across_many_tiles(spark, dimensions, noise):
     generator = np.random.default_rng(dimensions)
-    centres = generator.normal(size=(30, dimensions))[np.arange(400) % 45 * (np.arange(400) % 45 < 30)]
+    centres = generator.normal(size=(30, dimensions))[(np.arange(400) % 45).clip(0, 29)]
     points = (centres + noise * generator.normal(size=centres.shape)) * generator.random((400, 1))
     vectors = dict(enumerate(points.tolist()))
     groups = cosine_groups(vectors_of(spark, vectors), 0.95, 20 * dimensions, 40 * dimensions)
@@ -79,7 +79,8 @@ def test_cosine_links_near_the_threshold_across_many_tiles(spark, dimensions, no
 
 def test_unusable_vectors_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
-    usable = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [-1.0, -2.0], [1.0, 2.0, 0.0], [2.0, 4.0, 0.1]]
+    usable = [[scale, 2 * scale] for scale in (1.0, 1e300, 1e-300, -1.0)]
+    usable += [[1.0, 2.0, 0.0], [2.0, 4.0, 0.1]]
     vectors = dict(enumerate(unusable * 2 + usable * 3 + [[5.0]]))
     table = vectors_of(spark, vectors)
     awkward = with_clashing_columns(table.union(table).union(vectors_of(spark, {None: [1.0, 2.0]})))

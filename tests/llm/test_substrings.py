@@ -37,7 +37,7 @@ def test_each_factor_is_the_longest_match_and_one_across_a_boundary_is_found():
     ("width", "block_words", "sharding"),
     [(6, 4, Sharding(shard_postings=50, fan_out=3)), (7, 64, Sharding()), (1, 1, Sharding())],
 )
-def test_texts_of_three_words_in_which_matches_overlap_everywhere(spark, width, block_words, sharding):
+def test_texts_in_which_matches_overlap_everywhere(spark, width, block_words, sharding):
     generator = random.Random(width)
     texts = {
         doc_id: "".join(generator.choices(["a ", "b\n", "A  "], k=generator.randrange(90)))
@@ -49,9 +49,9 @@ def test_texts_of_three_words_in_which_matches_overlap_everywhere(spark, width,
 
 def test_odd_rows_long_texts_and_a_passage_that_most_documents_share(spark):
     passage, book = prose(1, 13), prose(2, 60_000)
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, book, book, edited(book, 3, 40), "la " * 9_000]))
+    texts = dict(enumerate([*ODD_TEXTS * 2, book, book, edited(book, 3, 40), "la " * 9_000]))
     texts |= {100 + n: f"\t{prose(100 + n, 3)}\n\n{passage} end{n}  \n" for n in range(200)}
-    texts |= {50: f"{prose(4, 20)} {prose(4, 20)}", 400: passage.partition(" ")[2], 401: "la " * 9_001}
+    texts |= {50: f"{prose(4, 20)} " * 2, 400: passage.partition(" ")[2], 401: "la " * 9_001}
     result = remove_repeated_passages(made_awkward(docs_of(spark, texts)), 13)
     rows = assert_cut_exactly(result, texts, 13)
     assert rows[101]["text"] == f"\t{prose(101, 3)}\n\nend1  \n"

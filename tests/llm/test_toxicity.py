@@ -41,8 +41,8 @@ def test_the_gradient_matches_finite_differences(name):
 
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     labels = np.arange(600) % 2
-    patterns = ["sour {} plum", "{} sour plum"]
-    texts = [f"{prose(n, 2)} {patterns[label].format(prose(-n, 3))} ok" for n, label in enumerate(labels)]
+    patterns = ["{} sour {} plum ok", "{} {} sour plum ok"]
+    texts = [patterns[label].format(prose(n, 2), prose(-n, 3)) for n, label in enumerate(labels)]
     rows, starts = encode(pa.array(texts[:400]))
     schedule = Schedule(min_steps=600, embedding_rate=0.5)
     network = TextCnn.fit(np.split(rows, starts[1:], axis=1), labels[:400], schedule)
@@ -65,7 +65,7 @@ def test_unlabelled_odd_and_very_long_texts_are_scored_by_their_words_alone(spar
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark, monkeypatch):
     docs = docs_of(spark, {number: f"word{number:02} " * 10 for number in range(100)})
     labels = labels_of(spark, ((number, int(number < 10)) for number in range(100)))
-    monkeypatch.setattr(TextCnn, "fit", lambda texts, toxic, _: (np.hstack(texts).tolist(), list(toxic)))
+    monkeypatch.setattr(TextCnn, "fit", lambda x, y, _: (np.hstack(x).tolist(), y.tolist()))
     assert sorted(train_network(docs, labels, rows_per_class=15)[1]) == [0] * 15 + [1] * 10
     one, other = (train_network(docs.repartition(n), labels, max_bytes=700) for n in (1, 4))
     assert one == other and len(one[1]) == 10
@@ -74,7 +74,7 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark, monkey
 def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
     edges = {"low": (0.1, 0.205), "high": (0.805, 0.9), "wide": (0.1, 0.9), None: (0.605, 1.0)}
     rows = [(lang, toxic, edge[toxic]) for lang, edge in edges.items() for toxic in (0, 1)] * 3
-    held_out = spark.createDataFrame([*rows, ("rare", 1, 0.1)], "lang string, toxic int, score double")
+    held_out = spark.createDataFrame([*rows, ("rare", 1, 0.1)], ["lang", "toxic", "score"])
     thresholds = dict(language_thresholds(held_out, min_examples=3).collect())
     assert thresholds == {"low": 0.2, "high": 0.81, "wide": 0.5, None: 0.61}
 

@@ -50,7 +50,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("order", [1, 4])
 def test_unruled_urls_follow_the_class_they_resemble(spark, order):
-    good, bad = [article("good.test", n) for n in range(80)], [advert("bad.test", n) for n in range(50)]
+    good = [article("good.test", n) for n in range(80)]
+    bad = [advert("bad.test", n) for n in range(50)]
     unruled = {article("new.test", n): ALLOW for n in range(100, 120)}
     unruled |= {advert("new.test", n): BLOCK for n in range(100, 120)}
     pages = pages_of(spark, [*good, *bad, *unruled])
