@@ -92,7 +92,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared folder and read again, so a lost executor costs
     at most the running stage. A stage's table is removed once the next one is complete.
     """
-    docs, own_folder, superseded = queries.documents(spark, sf_dir), new_folder(spark, "corpus"), None
+    docs = queries.documents(spark, sf_dir)
+    own_folder, superseded = new_folder(spark, "corpus"), None
     for name, stage in STAGES:
         result, own_table = stage(spark, docs, sf_dir), join(own_folder, name)
         docs = publish(result, own_table)
