@@ -72,12 +72,14 @@ class PostingJob:
                 yield from _deal(*self._settled(*self.scan(chunk)), *first).to_batches()
 
         def relay(ranges: int, lanes: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda shard: _deal(*self._merged(shard), ranges, lanes)
+            by_content = [("postings", "ascending"), ("findings", "ascending")]
+            return lambda shard: _deal(*self._merged(shard.sort_by(by_content)), ranges, lanes)
 
         def finish(shard: pa.Table) -> pa.Table:
             return self.report(self._merged(shard)[1])
 
-        parcels = texts.mapInArrow(start, _PARCEL)
+        # A retried task must deal exactly the same parcels, in whatever order its input arrives.
+        parcels = texts.sortWithinPartitions("doc_id").mapInArrow(start, _PARCEL)
         for ranges, lanes in later:
             parcels = parcels.groupBy("shard").applyInArrow(relay(ranges, lanes), _PARCEL)
         return parcels.groupBy("shard").applyInArrow(finish, self.schema)
@@ -107,7 +109,6 @@ def _deal(postings: np.ndarray, findings: np.ndarray, ranges: int, lanes: int) -
     """Cut sorted postings into one parcel per range. Findings just ride along, in even shares."""
     cuts = np.searchsorted(postings[0], np.arange(1, ranges) * (2**63 // ranges))
     cuts = np.concatenate([[0], cuts, [postings.shape[1]]])
-    # Taken from the content, so that a retried task deals its parcels the same way.
     checksum = int(postings.sum()) + int(findings.sum())
     used = np.flatnonzero(np.diff(cuts)) if postings.size else np.array([checksum % ranges])
     return pa.table(

@@ -94,7 +94,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = ((words < 10) | (100 * repeats > 20 * words)).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_rules(documents(spark, data_dir))
-    return judged.select("doc_id", *counts, base_failed, "kept", "failed_rules")
+    kept = (F.col("kept") & ~base_failed).alias("kept")
+    return judged.select("doc_id", *counts, base_failed, kept, "failed_rules")
 
 
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
