@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java matches a class that lists its members with one table lookup. Written with ranges, the
-# same class is a chain of tests and makes cleaning about six times slower.
+# same class is a chain of tests and makes cleaning about twice as slow.
 _PLAIN = ascii_letters + digits + r" \t\n\x0B\f\r"
 # The second branch of each tag pattern takes an unclosed "<" with the rest of the text and
 # puts it back. Without it, a text full of "<" would be rescanned from each one of them.

@@ -125,3 +125,14 @@ class TextModel:
             weights=lists_to_matrix(record["weights"], len(classes), "Term weights"),
         )
         return cls(Tfidf.from_record(record), classifier)
+
+
+def predict_labels(tfidf: Tfidf, classifiers: Sequence[Classifier], text: Column) -> Column:
+    """Each classifier's label for a text, as an array. Their shared features are computed once."""
+
+    def label_texts(spaced: pa.Array) -> pa.Array:
+        row, term, _, weight = tfidf.features(spaced)
+        labels = [one.decide(one.scores(row, term, weight, len(spaced)))[0] for one in classifiers]
+        return matrix_to_lists(np.column_stack(labels))
+
+    return F.arrow_udf(label_texts, "array<int>")(spaced_words(text))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.filesystem import join
 from starsift.models.catalog import PRODUCTION
-from starsift.models.linear import TextModel
+from starsift.models.linear import TextModel, predict_labels
 from starsift.models.logistic import Objective
 from starsift.models.store import load_model, save_model
 from starsift.operators.metrics import metric_rows
@@ -117,7 +117,12 @@ def run_rating_experiments(
 
 def _predict(rows: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     """Every model's prediction for every row, from one pass over the texts."""
-    labels = [model.predict(F.col("reviewtext"))["label"].alias(n) for n, model in models.items()]
+    by_vocabulary, labels = defaultdict(dict), []
+    for name, model in models.items():
+        by_vocabulary[model.tfidf][name] = model.classifier
+    for tfidf, classifiers in by_vocabulary.items():
+        found = predict_labels(tfidf, list(classifiers.values()), F.col("reviewtext"))
+        labels += [found[place].alias(name) for place, name in enumerate(classifiers)]
     keys = ["review_id", "rating", "split"]
     long = rows.select(*keys, *labels).unpivot(keys, list(models), "variant", "prediction")
     return long.select("variant", *keys, "prediction")

@@ -49,8 +49,8 @@ def plan_of(result: DataFrame) -> str:
 def run_sql(data_dir: str, sql: str, setup: str = "") -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         connection.execute(setup)
         return pa.table(connection.sql(sql))
 
