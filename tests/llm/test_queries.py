@@ -6,17 +6,14 @@ from collections import Counter
 from pathlib import Path
 from statistics import fmean
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from starsift.llm import queries, queries_sql
 from starsift.llm.license_templates import TEMPLATES
 from tests.llm import brute_force
-from tests.support import assert_same_rows, plan_of, read_rows, rows_of
+from tests.support import assert_matches_sql, plan_of, read_rows, run_sql
 
 STATEMENTS = {
     queries.repeated_passages: queries_sql.WORDS_AFTER_CUTTING_REPEATS,
@@ -32,13 +29,8 @@ def column(data_dir: str, table: str, name: str) -> dict:
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_the_columns_that_sql_can_state(spark, tiny_dir, query):
-    with duckdb.connect() as connection:
-        for name in queries.COLUMNS:
-            connection.read_parquet(str(Path(tiny_dir, f"{name}.parquet"))).create_view(name)
-        expected = pa.table(connection.sql(STATEMENTS[query]))
-    result = query(spark, tiny_dir).select(*expected.column_names)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(rows_of(result), expected.to_pylist())
+    stated = run_sql(tiny_dir, STATEMENTS[query]).column_names
+    assert_matches_sql(query(spark, tiny_dir).select(*stated), tiny_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize(
