@@ -14,7 +14,6 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +35,10 @@ _RANGES_PER_TASK = 4
 _RECORDS_PER_BLOCK = 1_000
 _GLANCE_BYTES = 2**14
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# Stand-ins for CR and LF: two bytes that valid UTF-8 never holds.
-_CR, _LF = b"\xfe", b"\xff"
+# Bytes that valid UTF-8 never holds stand in for line breaks while a range is parsed.
+_BARE_CR, _CR, _QUOTED_LF, _LF = b"\xfc", b"\xfd", b"\xfe", b"\xff"
+_HIDE = bytes.maketrans(b",\r\n", b"\n" + _BARE_CR + _LF)
+_RESTORE = bytes.maketrans(b"\n" + _BARE_CR + _CR + _QUOTED_LF, b",\r\r\n")
 # A quote opens a field only at its start; anywhere else it is text.
 _QUOTES = rb'(?<=[^,\n])"|"(?:[^"]++|"")*+"'
 _CLOSED_TEXT = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTES)
@@ -51,15 +52,24 @@ def parse_records(content: bytes, first_line: int = 1) -> pa.RecordBatch:
     """
     if first_line == 1:
         content = content.removeprefix(_BYTE_ORDER_MARK)
-    cells = _cells(content)
-    is_end = pc.is_in(cells, pa.array([_LF, _CR + _LF])).to_numpy(zero_copy_only=False)
-    ends, fields = np.flatnonzero(is_end), _restored(cells.filter(~is_end))
-    records = pa.ListArray.from_arrays(ends - np.arange(len(ends)), fields)
-    lines = np.cumsum(pc.count_substring(cells, _LF).fill_null(0).to_numpy(), dtype=np.int64)
-    is_empty = cells.is_null().to_numpy(zero_copy_only=False)
-    is_blank = (np.diff(ends) == 2) & is_empty[ends[:-1] + 1]
-    parsed = pa.record_batch({"line": lines[ends[:-1]] + first_line - 1, "fields": records})
-    return parsed.filter(~is_blank) if is_blank.any() else parsed
+    marked = _as_valid_utf8(content).replace(b"\r\n", _CR + b"\n").translate(_HIDE)
+    text, offsets = _split_fields(marked)
+    breaks = np.flatnonzero(text == ord(_LF))
+    next_field = offsets.searchsorted(breaks, "right")
+    ends_record = offsets[next_field] == breaks + 1
+
+    text[breaks[~ends_record] + 1] = ord(_QUOTED_LF)
+    before_ends = breaks[ends_record] - 1
+    text[before_ends[text[before_ends] == ord(_CR)]] = ord(_LF)
+    offsets = offsets - np.flatnonzero(text == ord(_LF)).searchsorted(offsets).astype(np.int32)
+    restored = pa.py_buffer(text.tobytes().translate(_RESTORE, delete=_LF))
+    fields = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), restored)
+
+    records = pa.ListArray.from_arrays(np.append(0, next_field[ends_record]), fields)
+    lines = np.append(0, np.flatnonzero(ends_record)[:-1] + 1)
+    parsed = pa.record_batch({"line": lines + first_line, "fields": records})
+    is_kept = _has_text(marked)[lines]
+    return parsed[: is_kept.sum()] if is_kept[:-1].all() else parsed.filter(is_kept)
 
 
 def to_blocks(
@@ -106,44 +116,38 @@ def read_blocks(
     return ranges.repartition(tasks).mapInArrow(_read_ranges, BLOCKS_SCHEMA)
 
 
-def _cells(content: bytes) -> pa.Array:
-    """Every field and line end in order, with a line end at both edges; a bare empty one is null.
-
-    Arrow insists that all rows have the same number of fields. So each field and each line end is
-    made a row of a single column, which leaves the quoting as it is.
-    """
+def _as_valid_utf8(content: bytes) -> bytes:
     try:
         pa.array([content], pa.binary()).cast(pa.string())
     except pa.ArrowInvalid:
-        content = content.decode(errors="replace").encode()
-    rows = content.translate(bytes.maketrans(b",\r\n", b"\n" + _CR + _LF))
-    rows = rows.replace(_LF, b"\n%s\n" % _LF)
-    if _CR in rows:
-        rows = rows.replace(b"%s\n%s" % (_CR, _LF), b"\n" + _CR + _LF)
-    # The added full stop makes Arrow report the last field even if it is empty.
+        return content.decode(errors="replace").encode()
+    return content
+
+
+def _split_fields(marked: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The unquoted fields end to end, and their offsets. A record's last ends in the LF mark.
+
+    Arrow insists that all rows have the same number of fields. So every field is made a row of a
+    single column, which leaves the quoting as it is.
+    """
+    rows = b"\n" + marked.replace(_LF, _LF + b"\n") + _LF
     table = csv.read_csv(
-        pa.BufferReader(b"%s\n%s." % (_LF, rows)),
-        csv.ReadOptions(column_names=["cell"], use_threads=False, block_size=len(rows) + 4),
+        pa.BufferReader(rows),
+        csv.ReadOptions(column_names=["field"], use_threads=False, block_size=len(rows) + 1),
         csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
-        csv.ConvertOptions(
-            column_types={"cell": pa.binary()},
-            null_values=[""],
-            strings_can_be_null=True,
-            quoted_strings_can_be_null=False,
-        ),
+        csv.ConvertOptions(column_types={"field": pa.binary()}),
     )
-    cells = table["cell"].combine_chunks()
-    last = cells[-1].as_py()[:-1] or (b"" if content.endswith(b'"') else None)
-    return pa.concat_arrays([cells[:-1], pa.array([last, _LF], pa.binary())])
-
-
-def _restored(fields: pa.Array) -> pa.Array:
-    """Turn what :func:`_cells` did to commas and line breaks inside quoted fields back."""
-    for line_end in (_LF, _CR + _LF):
-        fields = pc.replace_substring(fields, b"\n%s\n" % line_end, line_end)
-    _, offsets, data = fields.buffers()
-    text = data.to_pybytes().translate(bytes.maketrans(b"\n" + _CR + _LF, b",\r\n"))
-    return pa.StringArray.from_buffers(len(fields), offsets, pa.py_buffer(text))
+    # The empty first row only keeps Arrow from taking U+FEFF for a byte order mark.
+    _, offsets, text = table["field"].combine_chunks().buffers()
+    offsets = np.frombuffer(offsets, np.int32)[1 : len(table) + 1]
+    return np.frombuffer(text, np.uint8)[: offsets[-1]].copy(), offsets
+
+
+def _has_text(marked: bytes) -> np.ndarray:
+    """Whether each line, the one after the last line break included, is not blank."""
+    text = np.frombuffer(_LF + marked + _LF, np.uint8)
+    first_bytes = text[np.flatnonzero(text == ord(_LF))[:-1] + 1]
+    return (first_bytes != ord(_LF)) & (first_bytes != ord(_CR))
 
 
 def _at_record_starts(ranges: DataFrame, max_record_bytes: int) -> DataFrame:
