@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starsift.llm.words import as_valid_utf8, bytes_of, cut_bytes
@@ -13,14 +14,21 @@ from starsift.llm.words import as_valid_utf8, bytes_of, cut_bytes
 ID_BYTES = 4
 
 _WORDS_PER_CALL = 128
+_REMEMBERED_WORDS = 1_000_000
+# The last byte but one of each white-space character that takes several bytes in UTF-8.
+_IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchTokenizer:
-    """A tokenizer and, if its words can be encoded apart, the bytes of text behind each id."""
+    """A tokenizer and, if its words can be encoded apart, the bytes of text behind each id.
+
+    It remembers the ids of the first words that it meets, which include all the common ones.
+    """
 
     tokenizer: Tokenizer
     token_bytes: np.ndarray | None
+    known: pa.RecordBatch | None = None
 
     @classmethod
     def parse(cls, definition: str) -> "BatchTokenizer":
@@ -46,13 +54,23 @@ class BatchTokenizer:
             return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
         cuts = _word_cuts(data, offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, bounds = bytes_of(self._encode_words(words.dictionary).take(words.indices))
+        ids, bounds = bytes_of(self._recall_words(words.dictionary).take(words.indices))
         return ids.view("<u4"), bounds[cuts.searchsorted(offsets)] // ID_BYTES
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoded,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoded.ids, "<u4")
 
+    def _recall_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        known = self.known or pa.record_batch({"word": words[:0], "ids": words[:0]})
+        places = pc.index_in(words, known["word"]).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        learned = pa.record_batch({"word": new, "ids": self._encode_words(new)})
+        known = pa.concat_batches([known, learned])
+        self.known = known[:_REMEMBERED_WORDS]
+        return known["ids"].take(places)
+
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of each word, as bytes. Words share a call where a cut between them is safe."""
         data, offsets = bytes_of(words)
@@ -69,7 +87,7 @@ class BatchTokenizer:
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, which starts afresh at the space before a word."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    printable = set(string.ascii_letters + string.digits + string.punctuation)
+    never_cut = set(string.ascii_letters + string.digits + string.punctuation) - set(",.")
     return (
         definition.get("normalizer") is None
         and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
@@ -78,16 +96,24 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
-            set(added["content"]) <= printable and not added["lstrip"] and not added["rstrip"]
+            set(added["content"]) <= never_cut and not added["lstrip"] and not added["rstrip"]
             for added in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The given offsets, and every space that follows a printable ASCII character."""
+    """The given offsets, and places where byte-level BPE is sure to start a new token.
+
+    These are a space or line feed that starts a run of white space, and a comma or full stop
+    after a small letter.
+    """
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = data[1:] == ord(" ")
-    is_cut[1:-1] &= data[:-1] - np.uint8(ord("!")) <= ord("~") - ord("!")
+    earlier, before, here = data[:-2], data[1:-1], data[2:]
+    starts_space = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
+    for byte in _IN_WIDE_SPACE:
+        starts_space &= earlier != byte
+    ends_letters = ((here == ord(",")) | (here == ord("."))) & (before - np.uint8(ord("a")) < 26)
+    is_cut[2:-1] = starts_space | ends_letters
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -20,7 +20,8 @@ from starsift.llm.tokenizing import BatchTokenizer
 from tests.llm.corpora import ODD_TEXTS, docs_of, made_awkward, prose
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n 'é.😀", "  ", "'s", "ll", "the", "12", "<|endoftext|>"]
+SPACES = " \n\r\x1c\x85\u00a0\u1680\u2003\u2029\u205f\u3000"
+FRAGMENTS = [*SPACES, *"'é.,😀", "  ", " a", "'s", "ll", "the", "12", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 
 
@@ -31,7 +32,7 @@ def both_tokenizers(request) -> tuple[BatchTokenizer, Tokenizer]:
 
 
 @given(texts=TEXTS)
-@settings(database=None, deadline=None, max_examples=300)
+@settings(database=None, deadline=None, max_examples=1_000)
 def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(both_tokenizers, texts):
     batched, plain = both_tokenizers
     ids, bounds = batched.encode(pa.array(texts, pa.string()))
