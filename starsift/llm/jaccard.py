@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.frames import attach, one_row_per_id, store
@@ -56,15 +56,12 @@ def jaccard_groups(
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(10**6)
     scan = partial(_post_entries, shingle_words=shingle_words)
-    job = PostingJob(scan, _report_shared, _as_row_parts, "id long, size long, grams array<long>")
-    parts = job.run(one_row_per_id(docs.select("doc_id", "text")), sharding)
-    grams = F.flatten(F.collect_list("grams")).alias("grams")
-    # The parts of a row come from different tasks, so there is nothing to combine beforehand.
-    rows = parts.repartition("id").groupBy("id").agg(F.max("size").alias("size"), grams)
-    can_link = (F.col("size") > 0) & (_spare_entries(F.col("size"), F.col("grams"), bound) >= 0)
+    schema = "id long, size long, grams array<long>"
+    job = PostingJob(scan, _report_shared, partial(_as_rows, bound=bound), schema)
+    rows = job.run(one_row_per_id(docs.select("doc_id", "text")), sharding)
     # Rows that lost entries of their own are not copies of each other, even if they now look it.
     owner = F.when(F.size("grams") < F.col("size"), F.col("id")).alias("owner")
-    value = F.when(can_link, F.struct("size", F.sort_array("grams").alias("grams"), owner))
+    value = F.when(F.size("grams") > 0, F.struct("size", "grams", owner))
     matrix = store(rows.select("id", F.col("size").alias("n_shingles"), value.alias("value")))
     linked = link_rows(matrix, partial(_multiply, bound=bound, block_rows=block_rows))
     return linked.withColumnRenamed("id", "doc_id")
@@ -153,33 +150,32 @@ def _report_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return postings.compress(starts_run(grams), axis=1), findings
 
 
-def _as_row_parts(findings: np.ndarray) -> pa.Table:
+def _as_rows(findings: np.ndarray, bound: Fraction) -> pa.Table:
+    """Each row's size and shared entries; none if they are fewer than any link would need."""
     ids, sizes, grams = findings
     starts, is_entry = np.flatnonzero(starts_run(ids)), grams != _NO_COLUMN
-    lists = to_lists(grams[is_entry], np.add.reduceat(is_entry, starts))
-    return pa.table({"id": ids[starts], "size": np.add.reduceat(sizes, starts), "grams": lists})
-
-
-def _spare_entries(size: Column, shared: Column, bound: Fraction) -> Column:
-    """How many of a row's shared entries a partner may lack: a link needs ``bound * size``."""
-    scaled = size * bound.numerator + bound.denominator - 1
-    return F.size(shared) - F.call_function("div", scaled, F.lit(bound.denominator))
+    sizes, shared = np.add.reduceat(sizes, starts), np.add.reduceat(is_entry, starts)
+    can_link = shared * bound.denominator >= sizes * bound.numerator
+    lists = to_lists(grams[is_entry][np.repeat(can_link, shared)], shared * can_link)
+    return pa.table({"id": ids[starts], "size": sizes, "grams": lists})
 
 
 def _multiply(nodes: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     """Find the blocks of the product that can hold a link, and compute them.
 
-    With all columns ordered by rarity, the first column in which two linked rows meet comes
-    within the spare entries, plus one, of both. Common phrases sort last and pair no cells.
+    Two linked rows meet in at least ``bound * size`` columns, for the size of either. Counting a
+    row's columns from the fullest on, the last of these has at least that place. So only columns
+    from there on pair cells, and common phrases pair none.
     """
-    spare = _spare_entries(F.col("value.size"), F.col("value.grams"), bound)
-    entries = nodes.select("node", spare.alias("spare"), F.explode("value.grams").alias("gram"))
-    heights = entries.groupBy("gram").agg(F.count("*").alias("height"))
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("height", "gram"))
+    size = F.col("value.size").alias("size")
+    entries = nodes.select("node", size, F.explode("value.grams").alias("gram"))
+    heights = entries.groupBy("gram").agg(F.count("*").alias("height")).where(F.col("height") > 1)
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("height"), "gram"))
     rarest = store(
         attach(entries, heights, ["gram"])
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= F.col("spare") + 1) & (F.col("height") > 1))
+        .dropna(subset="height")
+        .withColumn("place", place.cast("long"))
+        .where(F.col("place") * bound.denominator >= F.col("size") * bound.numerator)
         .select("node", "gram")
     )
     leaders = rarest.groupBy("gram").agg(F.min("node").alias("leader"))

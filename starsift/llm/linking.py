@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starsift.llm.components import connected_components
 from starsift.llm.frames import attach, store
 from starsift.llm.words import limit_batches
+from starsift.operators.joins import KEY_ROWS, Lookup
 
 # Takes the values of two blocks and yields, in parts, the positions of the pairs that link.
 Compare = Callable[[pa.Array, pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -67,9 +68,11 @@ def compare_tiles(
     """
     limit_batches(nodes.sparkSession)
     needed = F.greatest(F.lit(1), F.ceil(F.sum(load))).cast("long")
-    cells = store(nodes.groupBy("cell").agg(needed.alias("blocks")))
+    sizes = nodes.groupBy("cell").agg(needed.alias("blocks"), F.count("*").alias(KEY_ROWS))
+    by_cell = Lookup.of(sizes, "cell")
+    cells = by_cell.table.drop(KEY_ROWS)
     blocks = (
-        nodes.join(cells, "cell")
+        by_cell.attach_to(nodes, "node")
         .groupBy("cell", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
         .agg(F.collect_list(F.struct("node", "weight", "value")).alias("nodes"))
     )

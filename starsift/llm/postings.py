@@ -5,8 +5,9 @@ sorted, compressed parcels instead, at about eight bytes each. Every pass *settl
 and forwards one posting per fingerprint, so a phrase that fills a third of the corpus weighs
 no more in a shuffle than any other, and every task holds about ``shard_postings`` at a time.
 
-Postings and findings are int64 matrices with one row per field and one column per entry. The
-first field of a posting is its non-negative fingerprint.
+The findings then travel the same way to meet by document. Postings and findings are int64
+matrices with one row per field and one column per entry. The first field of a posting is its
+non-negative fingerprint, and that of a finding is its document's id.
 """
 
 import math
@@ -18,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.words import TYPICAL_WORD_BYTES, in_chunks, limit_batches, starts_run
+from starsift.llm.words import TYPICAL_WORD_BYTES, combine, in_chunks, limit_batches, starts_run
 from starsift.runtime import totals
 
-_PARCEL = "shard long, postings binary, findings binary"
+# The number of key ranges in a pass, and of shards that share each range.
+Pass = tuple[int, int]
+
+_PARCEL = "shard long, entries binary, riders binary"
 _SHAPE_BYTES = 16
 
 
@@ -36,8 +40,8 @@ class Sharding:
     shard_postings: int = 1_000_000
     fan_out: int = 1024
 
-    def passes(self, postings: int, cores: int) -> list[tuple[int, int]]:
-        """For each pass, the number of fingerprint ranges and of shards that share a range."""
+    def passes(self, postings: int, cores: int) -> list[Pass]:
+        """Ever narrower key ranges, until each has a single shard."""
         shards = max(cores, 2, math.ceil(postings / self.shard_postings))
         depth = math.ceil(math.log(shards, self.fan_out))
         fan = math.ceil(shards ** (1 / depth))
@@ -50,7 +54,7 @@ class PostingJob:
 
     ``scan`` makes the postings, and any first findings, of a chunk of documents. ``settle``
     takes postings in fingerprint order and returns one per fingerprint, and its findings about
-    the rest. ``report`` turns findings into rows of ``schema``.
+    the rest. ``report`` turns all findings of some documents, in order, into rows of ``schema``.
     """
 
     scan: Callable[[pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]]
@@ -67,32 +71,33 @@ class PostingJob:
         cores = spark.sparkContext.defaultParallelism
         first, *later = sharding.passes(size // TYPICAL_WORD_BYTES, cores)
 
-        def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches):
-                yield from _deal(*self._settled(*self.scan(chunk)), *first).to_batches()
+                yield from _deal_postings(*self._settled(*self.scan(chunk)), first).to_batches()
 
-        def relay(ranges: int, lanes: int) -> Callable[[pa.Table], pa.Table]:
-            by_content = [("postings", "ascending"), ("findings", "ascending")]
-            return lambda shard: _deal(*self._merged(shard.sort_by(by_content)), ranges, lanes)
+        def relay_postings(to: Pass) -> Callable[[pa.Table], pa.Table]:
+            return lambda shard: _deal_postings(*self._settled(*_opened(shard)), to)
 
-        def finish(shard: pa.Table) -> pa.Table:
-            return self.report(self._merged(shard)[1])
+        def turn_around(shard: pa.Table) -> pa.Table:
+            return _deal_findings(self._settled(*_opened(shard))[1], first)
 
-        # A retried task must deal exactly the same parcels, in whatever order its input arrives.
-        parcels = texts.sortWithinPartitions("doc_id").mapInArrow(start, _PARCEL)
-        for ranges, lanes in later:
-            parcels = parcels.groupBy("shard").applyInArrow(relay(ranges, lanes), _PARCEL)
-        return parcels.groupBy("shard").applyInArrow(finish, self.schema)
+        def relay_findings(to: Pass) -> Callable[[pa.Table], pa.Table]:
+            return lambda shard: _deal_findings(_distinct(_opened(shard)[0]), to)
+
+        def report(shard: pa.Table) -> pa.Table:
+            return self.report(_distinct(_opened(shard)[0]))
 
-    def _merged(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        postings = np.hstack([_unpack(cell) for cell in shard["postings"]])
-        return self._settled(postings, [_unpack(cell) for cell in shard["findings"]])
+        # A retried task must deal exactly the same parcels, in whatever order its input arrives.
+        parcels = texts.sortWithinPartitions("doc_id").mapInArrow(post, _PARCEL)
+        for step in [*map(relay_postings, later), turn_around, *map(relay_findings, later)]:
+            parcels = parcels.groupBy("shard").applyInArrow(step, _PARCEL)
+        return parcels.groupBy("shard").applyInArrow(report, self.schema)
 
     def _settled(
         self, postings: np.ndarray, earlier: Sequence[np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
-        remaining, found = self.settle(_in_order(postings))
-        return remaining, _in_order(np.hstack([*earlier, found]))
+        remaining, found = self.settle(postings.take(postings[0].argsort(), axis=1))
+        return remaining, _distinct(np.hstack([*earlier, found]))
 
 
 def is_repeated(fingerprints: np.ndarray) -> np.ndarray:
@@ -101,25 +106,45 @@ def is_repeated(fingerprints: np.ndarray) -> np.ndarray:
     return follows | np.roll(follows, -1)
 
 
-def _in_order(entries: np.ndarray) -> np.ndarray:
-    return entries.take(entries[0].argsort(), axis=1)
+def _distinct(findings: np.ndarray) -> np.ndarray:
+    ordered = findings.take(np.lexsort(findings[::-1]), axis=1)
+    return ordered.compress(starts_run(*ordered), axis=1)
+
+
+def _deal_postings(postings: np.ndarray, findings: np.ndarray, to: Pass) -> pa.Table:
+    """Findings just ride along, in even shares, until the postings are all settled."""
+    return _deal(postings, _range_of(postings[0], to), findings, to)
 
 
-def _deal(postings: np.ndarray, findings: np.ndarray, ranges: int, lanes: int) -> pa.Table:
-    """Cut sorted postings into one parcel per range. Findings just ride along, in even shares."""
-    cuts = np.searchsorted(postings[0], np.arange(1, ranges) * (2**63 // ranges))
-    cuts = np.concatenate([[0], cuts, [postings.shape[1]]])
-    checksum = int(postings.sum()) + int(findings.sum())
-    used = np.flatnonzero(np.diff(cuts)) if postings.size else np.array([checksum % ranges])
+def _deal_findings(findings: np.ndarray, to: Pass) -> pa.Table:
+    ranges = _range_of(combine([findings[0]]), to)
+    order = ranges.argsort(kind="stable")
+    return _deal(findings.take(order, axis=1), ranges[order], findings[:, :0], to)
+
+
+def _range_of(keys: np.ndarray, to: Pass) -> np.ndarray:
+    return keys // (2**63 // to[0] + 1)
+
+
+def _deal(entries: np.ndarray, ranges: np.ndarray, riders: np.ndarray, to: Pass) -> pa.Table:
+    """One parcel per range that the entries, which are in order of range, fall into."""
+    range_count, lanes = to
+    checksum = int(entries.sum()) + int(riders.sum())
+    starts = np.flatnonzero(starts_run(ranges))
+    used = ranges[starts] if len(starts) else np.array([checksum % range_count])
     return pa.table(
         {
             "shard": used * lanes + checksum % lanes,
-            "postings": [_pack(postings[:, cuts[part] : cuts[part + 1]]) for part in used],
-            "findings": [_pack(share) for share in np.array_split(findings, len(used), axis=1)],
+            "entries": list(map(_pack, np.split(entries, starts[1:], axis=1))),
+            "riders": list(map(_pack, np.array_split(riders, len(used), axis=1))),
         }
     )
 
 
+def _opened(shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    return np.hstack(list(map(_unpack, shard["entries"]))), list(map(_unpack, shard["riders"]))
+
+
 def _pack(entries: np.ndarray) -> bytes:
     """Compress entries sorted by their first field, with bytes of like weight side by side."""
     gaps = np.array(entries, "<i8", order="C")

@@ -57,7 +57,7 @@ def remove_repeated_passages(
     scan = partial(_index_blocks, min_words=min_words, block_words=block_words)
     schema = ", ".join(f"{name} long" for name in _REQUEST)
     index = PostingJob(scan, _request_earliest, _as_requests, schema)
-    requests = store(index.run(docs, sharding).distinct())
+    requests = store(index.run(docs, sharding))
 
     wanted = requests.groupBy("source_id").agg(F.collect_set("block").alias("blocks"))
     cut = partial(_cut_blocks, min_words=min_words, block_words=block_words)
@@ -132,12 +132,7 @@ def _request_earliest(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     seed, doc, block = postings[:, repeated] = shared.take(np.lexsort(shared[::-1]), axis=1)
     earliest = np.maximum.accumulate(np.where(starts_run(seed), np.arange(len(seed)), 0))
     requests = np.stack([doc, doc[earliest], block[earliest]])[:, doc != doc[earliest]]
-    return postings.compress(starts_run(postings[0]), axis=1), _distinct(requests)
-
-
-def _distinct(requests: np.ndarray) -> np.ndarray:
-    ordered = requests.take(np.lexsort(requests[::-1]), axis=1)
-    return ordered.compress(starts_run(*ordered), axis=1)
+    return postings.compress(starts_run(postings[0]), axis=1), requests
 
 
 def _as_requests(findings: np.ndarray) -> pa.Table:

@@ -55,10 +55,10 @@ def test_a_word_in_every_text_overfills_no_task(spark, sharding):
         is_first = starts_run(postings[0])
         tallest = max(Counter(postings[0][postings[1] == 1]).values(), default=0)
         postings[1] = 1
-        return postings[:, is_first], np.array([[(~is_first).sum()], [tallest]])
+        return postings[:, is_first], np.array([[postings.sum()], [(~is_first).sum()], [tallest]])
 
     def report(findings):
-        return pa.table({"repeats": findings[0], "tallest": findings[1]})
+        return pa.table({"repeats": findings[1], "tallest": findings[2]})
 
     job = PostingJob(scan, settle, report, "repeats long, tallest long")
     found = job.run(docs_of(spark, texts), sharding).collect()
