@@ -59,17 +59,15 @@ def remove_repeated_passages(
     index = PostingJob(scan, _request_earliest, _as_requests, schema)
     requests = store(index.run(docs, sharding))
 
-    wanted = requests.groupBy("source_id").agg(F.collect_set("block").alias("blocks"))
+    wanted = requests.groupBy("source_id").agg(F.collect_set("block")).toDF("doc_id", "blocks")
     cut = partial(_cut_blocks, min_words=min_words, block_words=block_words)
-    blocks = (
-        docs.select(F.col("doc_id").cast("long").alias("source_id"), "text")
-        .join(wanted, "source_id")
-        .mapInArrow(cut, "source_id long, block long, passage binary")
-    )
+    # Where the documents have no other columns, this join and the last share one shuffle of them.
+    sources = docs.select("doc_id", "text").join(wanted, "doc_id")
+    blocks = sources.mapInArrow(cut, "source_id long, block long, passage binary")
     reference = unused_name(docs, "reference")
     in_order = F.sort_array(F.collect_list(F.struct("source_id", "block", "passage")))
     fetched = requests.join(blocks, ["source_id", "block"])
-    references = store(fetched.groupBy("doc_id").agg(in_order.alias(reference)))
+    references = fetched.groupBy("doc_id").agg(in_order.alias(reference))
 
     parse = partial(_clean, min_words=min_words, block_words=block_words)
     cleaned = per_text(docs, parse, from_arrow_type(_CLEANED).simpleString(), reference)
@@ -151,7 +149,7 @@ def _cut_blocks(
         last = np.minimum(first + block_words + min_words - 1, words.bounds[rows + 1]) - 1
         spans = zip(words.starts[first], words.ends[last])
         passages = pa.array([words.data[start:end].tobytes() for start, end in spans], pa.binary())
-        sources = chunk["source_id"].take(rows)
+        sources = chunk["doc_id"].cast(pa.int64()).take(rows)
         yield pa.record_batch({"source_id": sources, "block": blocks, "passage": passages})
 
 
