@@ -17,6 +17,7 @@ MAX_VOCABULARY = 2_000_000
 
 # The row that holds the totals over all terms and texts. No real term is empty.
 _TOTALS = ""
+_COUNTS_SCHEMA = "term string, term_count bigint, doc_freq bigint"
 
 
 @dataclass(frozen=True)
@@ -97,12 +98,14 @@ def count_terms(
             is_kept = np.append(occurrences > max_error * len(code), True)
             yield pa.record_batch(counts).filter(is_kept)
 
-    return (
-        texts.select(spaced_words(text).alias("spaced"))
-        .mapInArrow(count_each_batch, "term string, term_count bigint, doc_freq bigint")
-        .groupBy("term")
-        .agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
-    )
+    spaced = texts.select(spaced_words(text).alias("spaced"))
+    return add_counts(spaced.mapInArrow(count_each_batch, _COUNTS_SCHEMA))
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Add up the term counts of separate sets of texts."""
+    sums = [F.sum(name).alias(name) for name in ("term_count", "doc_freq")]
+    return counts.groupBy("term").agg(*sums)
 
 
 def build_vocabulary(
@@ -112,7 +115,13 @@ def build_vocabulary(
 
     Only the chosen terms are collected, so the result is bounded by the spec's cap.
     """
-    counts = count_terms(texts, text, stop_words, spec.ngram_max)
+    return choose_vocabulary(count_terms(texts, text, stop_words, spec.ngram_max), spec)
+
+
+def choose_vocabulary(counts: DataFrame, spec: VocabularySpec) -> pa.Table:
+    """:func:`build_vocabulary` from the rows of :func:`count_terms`, which may hold word pairs."""
+    if spec.ngram_max == 1:
+        counts = counts.where(~F.col("term").contains(" "))
     admitted = (F.col("term") == _TOTALS) | (F.col("doc_freq") >= spec.min_doc_freq)
     whole, chosen = _most_frequent(counts.where(admitted), spec.max_features)
     idf = np.log((whole["doc_freq"] + 1) / (chosen["doc_freq"].to_numpy() + 1)) + 1

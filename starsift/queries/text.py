@@ -12,10 +12,10 @@ from starsift.models.hashing import HashedTfidf, with_words
 from starsift.models.store import load_model, save_model
 from starsift.models.tfidf import Tfidf
 from starsift.operators import terms, text_features
-from starsift.operators.quality import usable, with_text
+from starsift.operators.quality import is_usable, usable, with_text
 from starsift.plans.training import rating_tfidf
 from starsift.queries import inputs
-from starsift.runtime import map_concurrently, new_folder
+from starsift.runtime import checkpoint, map_concurrently, new_folder
 from starsift.sources.tables import load_table
 
 
@@ -56,15 +56,18 @@ def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabularies of the sentiment, rating and serving models, with counts and idf."""
     reviews, stop_words = inputs.review_texts(spark, data_dir), inputs.stop_words(spark, data_dir)
+    # Each text is tokenised once; the few that are not usable count for sentiment only.
+    text, others = F.col("reviewtext"), with_text(reviews).where(~is_usable().eqNullSafe(True))
+    in_usable = checkpoint(terms.count_terms(usable(reviews), text, stop_words, ngram_max=2))
+    in_others = terms.count_terms(others, text, stop_words, ngram_max=1)
     presets = {
-        "sentiment": (with_text(reviews), terms.SENTIMENT_TERMS),
-        "rating": (usable(reviews), terms.RATING_TERMS),
-        "serving": (usable(reviews), terms.SERVING_TERMS),
+        "sentiment": (terms.add_counts(in_usable.union(in_others)), terms.SENTIMENT_TERMS),
+        "rating": (in_usable, terms.RATING_TERMS),
+        "serving": (in_usable, terms.SERVING_TERMS),
     }
 
     def vocabulary(preset: str) -> DataFrame:
-        texts, spec = presets[preset]
-        chosen = terms.build_vocabulary(texts, F.col("reviewtext"), spec, stop_words)
+        chosen = terms.choose_vocabulary(*presets[preset])
         return spark.createDataFrame(chosen).select(F.lit(preset).alias("preset"), "*")
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, vocabulary, presets))
