@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from starsift.llm.components import connected_components
 from starsift.llm.frames import one_row_per_id
 from starsift.llm.postings import PostingJob, Sharding
-from starsift.llm.words import Words, in_chunks, starts_run
+from starsift.llm.words import Words, as_valid_utf8, in_chunks, starts_run
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, table_of
 
@@ -35,6 +35,12 @@ def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     assert len(set(Words.of(pa.array(variants)).hashes())) == len(variants)
 
 
+def test_broken_bytes_become_replacement_characters():
+    # Deliberately corrupted text, made up for this test.
+    texts = pa.array([b"cut \xe2\x82", b"sound"]).view(pa.string())
+    assert as_valid_utf8(texts).to_pylist() == ["cut \ufffd", "sound"]
+
+
 def test_chunks_keep_every_row_whole_and_in_order():
     batch = pa.record_batch({"text": [*ODD_TEXTS, *ODD_TEXTS]})
     chunks = list(in_chunks([batch, batch[:0], batch], chunk_bytes=100))
