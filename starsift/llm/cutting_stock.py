@@ -9,11 +9,21 @@ from collections import Counter
 import numpy as np
 
 # The linear program stops once it is provably within this share of its optimum.
-GAP = 1e-5
+GAP = 1e-4
 
 _TINY = 1e-9
 
 
+def merge_sizes(sizes: np.ndarray, demand: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Round ascending sizes up to the next, the least wasteful first, until ``most`` are left."""
+    demand = demand.copy()
+    while len(sizes) > most:
+        merged = (demand[:-1] * np.diff(sizes)).argmin()
+        demand[merged + 1] += demand[merged]
+        sizes, demand = np.delete(sizes, merged), np.delete(demand, merged)
+    return sizes, demand
+
+
 def cut_stock(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns, each with its number of bins, that hold exactly ``demand`` items of each size.
 
@@ -37,18 +47,20 @@ def solve_relaxation(
     """The patterns and fractional amounts that meet ``demand`` with the fewest bins.
 
     This is the revised simplex method with column generation: when no pattern at hand is worth
-    more than a bin at the current prices of the sizes, a knapsack proposes new ones.
+    clearly more than a bin at the current prices of the sizes, a knapsack proposes new ones.
     """
-    patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
     # A slight, uneven surplus breaks the ties on which the simplex method could cycle.
-    amounts = inverse @ (demand + 1e-7 * np.random.default_rng(0).random(len(sizes)))
-    least, pool = demand @ sizes / capacity, patterns.astype(float)
+    demand = demand + 1e-7 * np.random.default_rng(0).random(len(sizes))
+    patterns = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    amounts, least = (inverse @ demand).clip(0), demand @ sizes / capacity
+    pool, best_gain = patterns.astype(float), 0.0
     while amounts.sum() > (1 + GAP) * least:
         prices = inverse.sum(axis=0)
-        if (worth := pool @ prices).max() <= 1 + GAP:
+        if (worth := pool @ prices).max() <= 1 + max(GAP, best_gain / 4):
             pool = best_patterns(sizes, prices, capacity).astype(float)
-            if (worth := pool @ prices).max() <= 1 + GAP:
+            worth = pool @ prices
+            if (best_gain := worth.max() - 1) <= GAP:
                 break
         entering = pool[worth.argmax()]
         direction = inverse @ entering
@@ -65,11 +77,13 @@ def solve_relaxation(
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending sizes, the dearest pattern that holds it: an unbounded knapsack."""
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(sizes[0], capacity + 1):
-        fitting = sizes.searchsorted(room, "right")
-        options = prices[:fitting] + value[room - sizes[:fitting]]
-        if options[best := options.argmax()] > 0:
-            value[room], last[room] = options[best], best
+    for item, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist())):
+        # Offering one, two, four... of an item reaches any count; a dominated item is skipped.
+        while size <= capacity and price > value[size]:
+            offer = value[:-size] + price
+            np.putmask(last[size:], offer > value[size:], item)
+            np.maximum(value[size:], offer, out=value[size:])
+            size, price = 2 * size, 2 * price
     patterns, rooms = np.eye(len(sizes), dtype=np.int64), capacity - sizes
     while len(unfinished := np.flatnonzero(last[rooms] >= 0)):
         added = last[rooms[unfinished]]
@@ -78,6 +92,19 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A feasible start: fill a pattern from the largest size on and use it until one runs out."""
+    patterns, is_open = np.zeros((len(sizes), len(sizes)), np.int64), np.ones(len(sizes), bool)
+    for pattern in patterns:
+        room = capacity
+        while len(fitting := np.flatnonzero(is_open & (sizes <= room))):
+            pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        used = np.flatnonzero(pattern)
+        lasts = demand[used] / pattern[used]
+        demand, is_open[used[lasts.argmin()]] = demand - lasts.min() * pattern, False
+    return patterns
+
+
 def _best_fit(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
     # No two bins end up less than half full, which bounds their number.
     most = 2 * (demand @ sizes) // capacity + 2

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.llm.cutting_stock import cut_stock
+from starsift.llm.cutting_stock import cut_stock, merge_sizes
 from starsift.llm.frames import store, unused_name
 from starsift.llm.tokenizing import ID_BYTES, BatchTokenizer
 from starsift.llm.words import cut_bytes, in_chunks, limit_batches, places_in_runs
@@ -30,6 +30,8 @@ _SLOT = ("size", "first_place", "last_place", "per_sequence", "first_sequence")
 # The larger a chunk, the fewer of its words are new to the tokenizer.
 _CHUNK_BYTES = 16 * 2**20
 _PIECES_PER_BATCH = 512
+# Longer sequences are planned in units of several tokens, which bounds the histogram.
+_MAX_UNITS = 4096
 
 
 def cut_pieces(
@@ -64,9 +66,9 @@ def place_pieces(
 ) -> DataFrame:
     """Add ``sequence_id``, counted from 0, and the gapless ``offset`` of each piece within it.
 
-    For planning, lengths are rounded up to one of ``size_classes`` steps. That bounds the linear
-    program, and wastes less than a step per piece. Pieces of one class are ranked by id and
-    start, so reruns agree; only repeated pieces, which tie, may swap places.
+    For planning, lengths are rounded up to ``size_classes`` values, chosen to waste little. That
+    bounds the linear program. Pieces of one class are ranked by id and start, so reruns agree;
+    only repeated pieces, which tie, may swap places.
 
     The pieces are written once to the shared folder, where the result reads them. Their other
     columns pass through, unless an added one replaces them. No pieces give no rows.
@@ -78,22 +80,22 @@ def place_pieces(
     numbered.write.option("parquet.block.size", 32 * 2**20).parquet(folder, compression="zstd")
     stored = spark.read.schema(numbered.schema).parquet(folder)
 
-    capacity = min(size_classes, sequence_tokens)
+    capacity = min(_MAX_UNITS, sequence_tokens)
     fits = F.col("length").between(1, sequence_tokens)
-    size = F.when(fits, F.ceil(F.col("length") * capacity / sequence_tokens)).alias("size")
-    sized = stored.select(F.col(number).alias("piece"), "doc_id", "start", "length", size)
-    histogram = sized.groupBy("size").count().toArrow().sort_by("size")
-    if histogram["size"].null_count:
+    units = F.when(fits, F.ceil(F.col("length") * capacity / sequence_tokens)).alias("units")
+    measured = stored.select(F.col(number).alias("piece"), "doc_id", "start", "length", units)
+    histogram = measured.groupBy("units").count().toArrow().sort_by("units")
+    if histogram["units"].null_count:
         raise InputError(f"Every piece needs a length from 1 to {sequence_tokens}")
-    # At most one row per size and pattern, both bounded by the number of classes.
-    slots = F.broadcast(spark.createDataFrame(_slots(histogram, capacity)))
+    plan = _plan(histogram, capacity, size_classes)
+    classes, slots = (F.broadcast(spark.createDataFrame(table)) for table in plan)
 
     order = [F.col(name) for name in ("doc_id", "start", "length", "piece")]
     turn = F.call_function("div", F.col("place") - F.col("first_place"), F.col("per_sequence"))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "place")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     places = (
-        with_place(sized, "size", order)
+        with_place(measured.join(classes, "units"), "size", order)
         .join(slots, "size")
         .where(F.col("place").between(F.col("first_place"), F.col("last_place")))
         .withColumn("sequence_id", F.col("first_sequence") + turn)
@@ -138,13 +140,18 @@ def _pieces_of(
     )
 
 
-def _slots(histogram: pa.Table, capacity: int) -> pa.Table:
-    """Which ranks of each size go to the sequences of which pattern."""
-    sizes, demand = (column.to_numpy() for column in histogram.columns)
+def _plan(histogram: pa.Table, capacity: int, size_classes: int) -> tuple[pa.Table, pa.Table]:
+    """The size class of each length, and which ranks of each class go to which sequences.
+
+    Both tables are bounded by the capacity and the number of classes, whatever the corpus.
+    """
+    units, pieces = (column.to_numpy() for column in histogram.columns)
+    sizes, demand = merge_sizes(units, pieces, size_classes)
+    classes = pa.table({"units": units, "size": sizes[sizes.searchsorted(units)]})
     slots, dealt, sequences = [], np.zeros(len(sizes), np.int64), 0
     for pattern, count in cut_stock(sizes, demand, capacity):
         after = dealt + pattern * count
         by_size = [sizes, dealt + 1, after, pattern, np.full(len(sizes), sequences)]
         slots.extend(np.column_stack(by_size)[pattern > 0])
         dealt, sequences = after, sequences + count
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT)).T), list(_SLOT))
+    return classes, pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT)).T), list(_SLOT))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starsift.errors import InputError
-from starsift.llm.cutting_stock import best_patterns, cut_stock, solve_relaxation
+from starsift.llm.cutting_stock import best_patterns, cut_stock, merge_sizes, solve_relaxation
 from starsift.llm.packing import build_sequences, cut_pieces, place_pieces
 from starsift.llm.queries import tokenizer_path
 from starsift.llm.tokenizing import BatchTokenizer
@@ -62,6 +62,14 @@ def test_patterns_meet_the_demand_exactly_and_come_near_the_relaxation(scale):
     assert sum(count for _, count in plan) <= solve_relaxation(sizes, demand, 64)[1].sum() + 3
 
 
+@pytest.mark.parametrize("median", [20, 700])
+def test_size_classes_follow_the_lengths_so_that_short_texts_pack_well_too(median):
+    lengths = np.random.default_rng(0).lognormal(np.log(median), 1, 99_999).astype(int) % 2_048 + 1
+    sizes, demand = merge_sizes(*np.unique(lengths, return_counts=True), 256)
+    assert len(sizes) == 256 and demand.sum() == len(lengths)
+    assert lengths.sum() > 0.99 * 2_048 * sum(count for _, count in cut_stock(sizes, demand, 2_048))
+
+
 def test_patterns_beat_packing_the_largest_first():
     # First fit decreasing needs 11 bins for every 9 on this order.
     plan = cut_stock(np.array([23, 26, 27, 51]), np.array([1_200, 600, 600, 600]), 100)
