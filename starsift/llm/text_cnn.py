@@ -23,6 +23,9 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 
 _REACH = max(WIDTHS)
+_START_OUTPUT = 0.1
+_MAX_USES_PER_TEXT = 5
+_HALF_SUPPORT_TEXTS = 10
 _STEM_BYTES = (4, 7)
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Row 0 of the table stays zero. It surrounds every text, so that no filter sees two texts.
@@ -55,7 +58,7 @@ class Schedule:
     min_steps: int = 200
     batch_texts: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.1
     seed: int = 42
 
 
@@ -77,6 +80,13 @@ class TextCnn:
         if not texts:
             return network
         network.table[:, 0] = _association(texts, labels)
+        # Rows of few texts start small and move little, or the network would learn them by heart.
+        support = _support(texts)
+        network.table[:, 1:] *= support
+        # From zero, the output would first learn how rare the class is by muting every filter.
+        network.output[:] = _START_OUTPUT
+        prior_odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
+        network.output_bias[:] = math.log(prior_odds)
         layers = [network.filters, network.filter_bias, network.output, network.output_bias]
         moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in layers]
         per_epoch = math.ceil(len(texts) / schedule.batch_texts)
@@ -86,7 +96,8 @@ class TextCnn:
             sizes = np.array([texts[one].shape[1] for one in batch])
             rows, starts = np.hstack([texts[one] for one in batch]), np.cumsum(sizes) - sizes
             touched, by_row, by_layer = network.gradients(rows, starts, labels[batch])
-            np.subtract.at(network.table, touched, schedule.embedding_rate * by_row)
+            moves = schedule.embedding_rate * support[touched] * by_row
+            np.subtract.at(network.table, touched, moves)
             network.table[_PADDING] = 0
             rate = schedule.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for layer, gradient, (mean, square) in zip(layers, by_layer, moments):
@@ -99,7 +110,7 @@ class TextCnn:
     def untrained(cls, random: np.random.Generator) -> "TextCnn":
         """Small random weights, with filters that already listen to the first dimension."""
         count = _SEES.shape[1]
-        table = 0.02 * random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
+        table = 0.15 * random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
         table[_PADDING] = 0
         filters = 0.2 * random.standard_normal((_REACH, count, DIMENSIONS), np.float32)
         filters[0, :, 0] = 1
@@ -147,19 +158,30 @@ class TextCnn:
         return responses
 
 
+def _support(texts: Sequence[np.ndarray]) -> np.ndarray:
+    """A column that rises from 0 towards 1 with the number of texts that use each table row."""
+    holders = np.zeros((BUCKETS, 1), np.float32)
+    for rows in texts:
+        holders[rows.ravel()] += 1
+    return holders / (holders + _HALF_SUPPORT_TEXTS)
+
+
 def _association(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How surely each table row goes with the positive class, from 0 to 1/3.
 
     Max pooling teaches only the word that already wins, so from a random start it rarely finds
     one telling word among thousands. This likelihood-ratio statistic points it there.
     """
-    holders = np.zeros((2, BUCKETS))
+    uses = np.zeros((2, BUCKETS))
     for rows, label in zip(texts, labels):
-        holders[int(label), rows.ravel()] += 1
-    holders[:, _PADDING] = 0
-    expected = np.outer(holders.sum(axis=1), holders.sum(axis=0)) / max(holders.sum(), 1)
-    surprise = (holders * np.log(holders.clip(1) / expected.clip(1e-9))).sum(axis=0)
-    # Among n rows, chance alone gives a surprise of about log n.
-    chance = math.log(np.count_nonzero(holders.sum(axis=0) > 1) + 2)
-    beyond = (surprise / chance - 0.5).clip(0) * (holders[1] > expected[1])
-    return np.tanh(beyond) / 3
+        distinct_words = rows[:, np.unique(rows[0], return_index=True)[1]]
+        used, words = np.unique(distinct_words, return_counts=True)
+        uses[int(label), used] += np.minimum(words, _MAX_USES_PER_TEXT)
+    uses[:, _PADDING] = 0
+    expected = np.outer(uses.sum(axis=1), uses.sum(axis=0)) / max(uses.sum(), 1)
+    surprise = (uses * np.log(uses.clip(1) / expected.clip(1e-9))).sum(axis=0)
+    # Among n rows, chance alone gives surprises of nearly log n.
+    chance = math.log(np.count_nonzero(uses.sum(axis=0) > 1) + 2)
+    certainty = np.tanh((surprise / chance - 0.7).clip(0))
+    purity = ((uses[1] - expected[1]) / expected[0].clip(1e-9)).clip(0)
+    return certainty * purity**2 / 3

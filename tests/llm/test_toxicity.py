@@ -49,6 +49,15 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert ((network.log_odds(*encode(pa.array(texts[400:]))) > 0) == labels[400:]).mean() > 0.95
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_rare_class_is_learned_from_any_start_and_known_by_its_stem(seed):
+    labels = (np.arange(900) % 15 == 0).astype(int)
+    texts = [prose(n, 150) + f" grumphish{n}" * label for n, label in enumerate(labels)]
+    rows, starts = encode(pa.array(texts[:600]))
+    network = TextCnn.fit(np.split(rows, starts[1:], axis=1), labels[:600], Schedule(seed=seed))
+    assert ((network.log_odds(*encode(pa.array(texts[600:]))) > 0) == labels[600:]).mean() > 0.99
+
+
 def test_unlabelled_odd_and_very_long_texts_are_scored_by_their_words_alone(spark):
     texts = {number: remark(number) for number in range(700)}
     texts |= {800: prose(1, 40_000) + " blorf", 801: prose(1, 40_000), 804: texts[4]}
