@@ -23,6 +23,8 @@ from starsift.runtime import new_folder
 from starsift.session import build_session
 from starsift.sources.tables import publish
 
+# A bare majority will do: a foreign passage is often boilerplate, which a later stage cuts.
+MIN_LANGUAGE_SCORE = 0.5
 PASSAGE_WORDS = 50
 
 
@@ -31,7 +33,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null, empty and letterless texts go. Rows are judged alone, so repeats and null ids stay.
     """
-    return keep_identified(docs, LanguageModel.fit(docs))
+    return keep_identified(docs, LanguageModel.fit(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
