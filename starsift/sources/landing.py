@@ -83,7 +83,7 @@ def list_exports(spark: SparkSession, folder: str) -> DataFrame:
 def require_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`list_exports`, but fail if there is no CSV file, or if two share an id."""
     files = list_exports(spark, folder)
-    if files.isEmpty() and not files.inputFiles():
+    if not len(files._jdf.inputFiles()):
         raise InputError(f"No CSV input file in {folder}")
     if clash := files.groupBy("file_id").count().where(F.col("count") > 1).first():
         raise InputError(f"Several files in {folder} were delivered with the id {clash.file_id}")

@@ -46,14 +46,13 @@ def replay_table(
     is too large for one, in which case it is first copied into smaller ones.
     """
     require_input(spark, path)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    stored = totals(files, size=F.sum("length"), largest=F.max("length"))
-    size, largest = stored["size"] or 1, stored["largest"] or 0
+    table, size = spark.read.schema(schema).parquet(path), max(size_in_bytes(spark, path), 1)
+    stored = totals(table, rows=F.count("*"), largest=F.max("_metadata.file_size"))
     bound = min(batch_bytes, 2 * size // 3 + 1)
     tasks = partitions_for(spark, bound, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
-    if largest > bound:
-        table, path = spark.read.schema(schema).parquet(path), new_folder(spark, "replay")
-        rows_per_file = table.count() * bound // (2 * size * tasks) + 1
+    if stored["rows"] and stored["largest"] > bound:
+        path = new_folder(spark, "replay")
+        rows_per_file = stored["rows"] * bound // (2 * size * tasks) + 1
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         bound = min(batch_bytes, 3 * size_in_bytes(spark, path) // 4 + 1)
     return Replay(watch_table(spark, path, schema, bound), tasks)
