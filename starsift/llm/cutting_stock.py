@@ -12,6 +12,8 @@ import numpy as np
 GAP = 1e-4
 
 _TINY = 1e-9
+# About ten times what hard cases take. Every basis meets the demand, so a stop loses no item.
+_MAX_PIVOTS = 100_000
 
 
 def merge_sizes(sizes: np.ndarray, demand: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,26 +53,26 @@ def solve_relaxation(
     """
     # A slight, uneven surplus breaks the ties on which the simplex method could cycle.
     demand = demand + 1e-7 * np.random.default_rng(0).random(len(sizes))
-    patterns = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
-    amounts, least = (inverse @ demand).clip(0), demand @ sizes / capacity
+    patterns, inverse = _greedy_basis(sizes, demand, capacity)
+    amounts, least = _times(inverse, demand).clip(0), demand @ sizes / capacity
     pool, best_gain = patterns.astype(float), 0.0
-    while amounts.sum() > (1 + GAP) * least:
+    for _ in range(_MAX_PIVOTS):
+        if amounts.sum() <= (1 + GAP) * least:
+            break
         prices = inverse.sum(axis=0)
-        if (worth := pool @ prices).max() <= 1 + max(GAP, best_gain / 4):
+        if (worth := _times(pool, prices)).max() <= 1 + max(GAP, best_gain / 4):
             pool = best_patterns(sizes, prices, capacity).astype(float)
-            worth = pool @ prices
+            worth = _times(pool, prices)
             if (best_gain := worth.max() - 1) <= GAP:
                 break
         entering = pool[worth.argmax()]
-        direction = inverse @ entering
+        direction = _times(inverse, entering)
         limited = np.flatnonzero(direction > _TINY * max(1, direction.max()))
         leaving = limited[(amounts[limited] / direction[limited]).argmin()]
-        pivot = direction[leaving]
-        step, pivot_row = amounts[leaving] / pivot, inverse[leaving] / pivot
+        step = amounts[leaving] / direction[leaving]
         amounts = (amounts - step * direction).clip(0)
-        inverse -= np.outer(direction, pivot_row)
-        patterns[leaving], amounts[leaving], inverse[leaving] = entering, step, pivot_row
+        patterns[leaving], amounts[leaving] = entering, step
+        _pivot(inverse, direction, leaving)
     return patterns, amounts
 
 
@@ -92,17 +94,37 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A feasible start: fill a pattern from the largest size on and use it until one runs out."""
-    patterns, is_open = np.zeros((len(sizes), len(sizes)), np.int64), np.ones(len(sizes), bool)
-    for pattern in patterns:
-        room = capacity
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product without BLAS, whose threads cost more than they save here on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    pivot_row = inverse[leaving] / direction[leaving]
+    inverse -= np.outer(direction, pivot_row)
+    inverse[leaving] = pivot_row
+
+
+def _greedy_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A feasible start: fill a pattern from the largest size on and use it until one runs out.
+
+    Its inverse is built by pivots. OpenBLAS's threaded inversion can deadlock in a process that
+    has forked, as one that started Spark has.
+    """
+    patterns, inverse = np.zeros((len(sizes), len(sizes)), np.int64), np.eye(len(sizes))
+    is_open = np.ones(len(sizes), bool)
+    while is_open.any():
+        pattern, room = np.zeros(len(sizes), np.int64), capacity
         while len(fitting := np.flatnonzero(is_open & (sizes <= room))):
             pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
         used = np.flatnonzero(pattern)
         lasts = demand[used] / pattern[used]
-        demand, is_open[used[lasts.argmin()]] = demand - lasts.min() * pattern, False
-    return patterns
+        spent = used[lasts.argmin()]
+        demand, is_open[spent], patterns[spent] = demand - lasts.min() * pattern, False, pattern
+        _pivot(inverse, _times(inverse, pattern), spent)
+    return patterns, inverse
 
 
 def _best_fit(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Tokenizing against the plain library call, the cutting-stock solver, and packing round trips."""
 
 import math
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -20,6 +22,7 @@ from starsift.llm.tokenizing import BatchTokenizer
 from tests.llm.corpora import ODD_TEXTS, docs_of, made_awkward, prose
 from tests.support import rows_of
 
+ROOT = Path(__file__).parents[2]
 SPACES = " \n\r\x1c\x85\u00a0\u1680\u2003\u2029\u205f\u3000"
 FRAGMENTS = [*SPACES, *"'é.,😀", "  ", " a", "'s", "ll", "the", "12", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
@@ -70,6 +73,16 @@ def test_size_classes_follow_the_lengths_so_that_short_texts_pack_well_too(media
     assert lengths.sum() > 0.99 * 2_048 * sum(count for _, count in cut_stock(sizes, demand, 2_048))
 
 
+def test_planning_finishes_in_a_process_that_has_forked():
+    script = """
+import os, numpy
+from starsift.llm.cutting_stock import cut_stock
+os.fork() or os._exit(0)
+cut_stock(numpy.arange(1, 257), numpy.full(256, 10), 256)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=ROOT, check=True, timeout=60)
+
+
 def test_patterns_beat_packing_the_largest_first():
     # First fit decreasing needs 11 bins for every 9 on this order.
     plan = cut_stock(np.array([23, 26, 27, 51]), np.array([1_200, 600, 600, 600]), 100)
