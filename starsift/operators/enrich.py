@@ -10,7 +10,7 @@ from starsift.functions.dates import epoch_to_date
 from starsift.functions.numbers import finite
 from starsift.functions.text import normalize_text
 from starsift.functions.votes import helpful_ratio, total_votes
-from starsift.operators.joins import attach_all, group_lookups
+from starsift.operators.joins import attach_to_wide, group_lookups
 from starsift.runtime import spread
 from starsift.schemas import REVIEW_FIELDS
 
@@ -91,7 +91,7 @@ def enrich_reviews(
         further += aggregates
     lookups = group_lookups(reviews, statistics)
     # Cleaning follows the joins, so a shuffle carries each text once rather than twice.
-    joined = attach_all(spread(reviews, "review_id"), lookups, "review_id")
+    joined = attach_to_wide(spread(reviews, "review_id"), lookups, "review_id")
     identifiers = [name for name in reviews.columns if name.lower() not in REVIEW_FIELDS]
     features = row_features(as_of or today())
     return joined.withColumns(features).select(*identifiers, *ENRICHED_COLUMNS, *further)

@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -7,13 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.runtime import checkpoint, fits_broadcast, map_concurrently, totals
+from starsift.runtime import checkpoint, fits_broadcast, map_concurrently, measured_bytes, totals
 
 KEY_ROWS, SALTS, SALT = "key_rows", "salts", "salt"
 
 # A key is cut into pieces of at most 1/8 of an evenly filled shuffle partition.
 _PIECES_PER_PARTITION = 8
 _MIN_PIECE_ROWS = 100
+# A hash join cannot spill, so each of its tasks gets no more than this of the table.
+_TASK_TABLE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,13 +41,18 @@ class Lookup:
         found in the table's own ``key_rows`` column if it has one, else by counting ``like``:
         a frame with the keys of ``rows`` that is cheaper to compute, by default ``rows``.
         """
-        values = self.table.drop(KEY_ROWS)
         if self.fits_broadcast:
-            return _join_null_safe(rows, F.broadcast(values), [self.key])
+            return _join_null_safe(rows, F.broadcast(self.table.drop(KEY_ROWS)), [self.key])
+        return _join_null_safe(*self.salted(rows, row_id, like), [self.key, SALT]).drop(SALT)
+
+    def salted(
+        self, rows: DataFrame, row_id: str, like: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """``rows`` with their ``salt``, and this table with a row for each salt of each key."""
         hot = hot_keys(self._key_counts(rows if like is None else like), self.key)
-        copies = with_salt_count(values, hot, self.key).withColumn(SALT, each_salt())
-        salted = with_salt(rows, hot, self.key, row_id)
-        return _join_null_safe(salted, copies, [self.key, SALT]).drop(SALT, SALTS)
+        counted = with_salt_count(self.table.drop(KEY_ROWS), hot, self.key)
+        copies = counted.withColumn(SALT, each_salt()).drop(SALTS)
+        return with_salt(rows, hot, self.key, row_id), copies
 
     def _key_counts(self, rows: DataFrame) -> DataFrame:
         if KEY_ROWS in self.table.columns:
@@ -70,6 +78,43 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataF
     return reduce(lambda frame, lookup: lookup.attach_to(frame, row_id, like=rows), lookups, rows)
 
 
+def attach_to_wide(rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataFrame:
+    """:func:`attach_all` for stored rows that are costly to move, such as those with texts.
+
+    They are shuffled at most once and never sorted. If several lookups are too large to
+    broadcast, those are first attached to the id and key columns alone.
+    """
+    large, joined = [lookup for lookup in lookups if not lookup.fits_broadcast], rows
+    if len(large) == 1:
+        salted, copies = large[0].salted(rows, row_id)
+        size = measured_bytes(large[0].table)
+        joined = join_unsorted(salted, copies, [large[0].key, SALT], size)
+    elif large:
+        narrow = rows.select(*dict.fromkeys([row_id, *(lookup.key for lookup in large)]))
+        values = attach_all(narrow, large, row_id)
+        size = measured_bytes(narrow) * len(values.columns) // len(narrow.columns)
+        joined = join_unsorted(rows, values, narrow.columns, size)
+    small = [lookup for lookup in lookups if lookup.fits_broadcast]
+    added = [name for one in lookups for name in one.table.drop(one.key, KEY_ROWS).columns]
+    return attach_all(joined, small, row_id).select(rows["*"], *added)
+
+
+def join_unsorted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to the one row of ``table`` with their keys, where null matches null.
+
+    Each task holds a bounded share of the table and streams its rows past it, so they are not
+    sorted and spilled. Rows of the table that have equal keys must be copies.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, key = max(partitions, math.ceil(table_bytes / _TASK_TABLE_BYTES)), F.struct(*keys)
+    shares = table.withColumn("matched_keys", key).drop(*keys).repartition(tasks, "matched_keys")
+    held = shares.dropDuplicates(["matched_keys"]).hint("shuffle_hash")
+    joined = rows.repartition(tasks, key).join(held, key == F.col("matched_keys"), how)
+    return joined.drop("matched_keys")
+
+
 def hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """The keys that would overfill a partition, with the number of ``salts`` each needs.
 

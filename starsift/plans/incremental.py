@@ -17,9 +17,9 @@ from starsift.operators.enrich import (
     group_statistics,
     row_features,
 )
-from starsift.operators.joins import Lookup, attach_all
+from starsift.operators.joins import Lookup, attach_all, join_unsorted
 from starsift.operators.profiles import USER, Entity
-from starsift.runtime import checkpoint, fits_broadcast, map_concurrently
+from starsift.runtime import checkpoint, map_concurrently, measured_bytes
 from starsift.schemas import REVIEWS
 from starsift.sources.keyed_table import INSERTED, KEPT, UPDATED, KeyedTable
 
@@ -128,8 +128,8 @@ class ProfileTable:
 def _affected_rows(rows: DataFrame, new: DataFrame) -> DataFrame:
     """Of stored and inserted rows, those that share an item or reviewer with ``new``, updated.
 
-    They are found, and their statistics computed, on the key and number columns alone. Only then
-    are their texts fetched, by a single join.
+    Their statistics are computed on the key and number columns alone. If those can be broadcast,
+    no text moves, however many rows they affect. Otherwise texts are fetched by a single join.
     """
     # Stored rows no longer hold their votes, but they do hold their item's count so far.
     stored_votes = F.coalesce(F.max("asin_total_votes_count"), F.lit(0))
@@ -143,16 +143,18 @@ def _affected_rows(rows: DataFrame, new: DataFrame) -> DataFrame:
         return Lookup.of(members.groupBy(key, is_affected).agg(*statistics[key]), key)
 
     lookups = map_concurrently(rows.sparkSession, affected_keys, statistics)
-    keyed = attach_all(rows.select("review_id", *statistics), lookups, "review_id")
-    affected = keyed.where(F.col("asin_affected") | F.col("reviewerid_affected"))
-    updates = checkpoint(affected.select("review_id", *GROUP_COLUMNS))
+    shares_key = F.col("asin_affected") | F.col("reviewerid_affected")
     earlier = {name: f"earlier_{name}" for name in GROUP_COLUMNS}
+    outdated = rows.withColumnsRenamed(earlier)
+    if all(lookup.fits_broadcast for lookup in lookups):
+        affected = attach_all(outdated, lookups, "review_id").where(shares_key)
+    else:
+        keys = ["review_id", *statistics]
+        keyed = attach_all(rows.select(*keys), lookups, "review_id")
+        updates = checkpoint(keyed.where(shares_key).select(*keys, *GROUP_COLUMNS))
+        affected = join_unsorted(outdated, updates, keys, measured_bytes(updates), "inner")
     # New reviews cannot turn a statistic null, so a null here means the key was not affected.
-    return (
-        rows.withColumnsRenamed(earlier)
-        .join(F.broadcast(updates) if fits_broadcast(updates) else updates, "review_id")
-        .withColumns({name: F.coalesce(name, stored) for name, stored in earlier.items()})
-    )
+    return affected.withColumns({name: F.coalesce(name, old) for name, old in earlier.items()})
 
 
 def _fingerprint(reviews: DataFrame) -> str:

@@ -69,13 +69,17 @@ def fits_broadcast(stored: DataFrame) -> bool:
     spark, limit = stored.sparkSession, DEFAULT_BROADCAST_BYTES
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
         limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in stored.schema)
+    return is_flat and limit > 0 and measured_bytes(stored) <= limit
+
+
+def measured_bytes(stored: DataFrame) -> int:
+    """About how much memory a join needs to hold a stored table of flat columns."""
     row_bytes = F.lit(_FIELD_BYTES * len(stored.columns)).cast("bigint")
     for field in stored.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            return False
-    return limit > 0 and (totals(stored, size=F.sum(row_bytes))["size"] or 0) <= limit
+    return totals(stored, size=F.sum(row_bytes))["size"] or 0
 
 
 @contextmanager

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.filesystem import exists, glob_descending, hadoop_path, join
-from starsift.runtime import fits_broadcast
+from starsift.runtime import checkpoint, fits_broadcast
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 _VERSION = "table_version"
 _FOLDER_NAME = re.compile(r"/(\d{10})-([a-z]+)-([\w-]*)$")
+# Replaced rows are marked by one bit each, in stretches of this many 64-bit words.
+_MARK_WORDS = 16
 
 
 class Version(NamedTuple):
@@ -146,11 +148,34 @@ class KeyedTable:
         if len(live) == 1:
             return base
         changes = self.spark.read.schema(base.schema).parquet(*(v.path for v in live[1:]))
-        changed_keys = changes.select(*self.keys)
-        if fits_broadcast(changed_keys):
-            changed_keys = F.broadcast(changed_keys)
-        untouched = base.join(changed_keys, list(self.keys), "left_anti")
+        untouched = _without_keys(base, changes.select(*self.keys))
         if len(live) > 2:
             newest = F.max_by(F.struct(*base.columns), _VERSION).alias("row")
             changes = changes.groupBy(*self.keys).agg(newest).select("row.*")
         return changes.unionByName(untouched)
+
+
+def _without_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of one folder's scan that have none of these keys, if possible without moving them.
+
+    Keys too many to broadcast are matched on the key columns alone, and turned into one bit
+    for each position in a file.
+    """
+    if fits_broadcast(keys):
+        return scan.join(F.broadcast(keys), keys.columns, "left_anti")
+    position = F.col("_metadata.row_index")
+    within = position % (64 * _MARK_WORDS)
+    stretch = {"_file": F.col("_metadata.file_name"), "_first_row": position - within}
+    placed = scan.withColumns(stretch | {"_bit": within.cast("int")})
+    word, bit = F.shiftright("_bit", 6), F.expr("shiftleft(1L, _bit % 64)")
+    words = [f"_word_{number}" for number in range(_MARK_WORDS)]
+    marks = checkpoint(
+        placed.join(keys, keys.columns, "left_semi")
+        .groupBy(*stretch)
+        .agg(*(F.bit_or(F.when(word == n, bit)).alias(name) for n, name in enumerate(words)))
+    )
+    if not fits_broadcast(marks):
+        return scan.join(keys, keys.columns, "left_anti")
+    is_kept = F.coalesce(F.array(*words)[word].bitwiseAND(bit), F.lit(0)) == 0
+    marked = placed.join(F.broadcast(marks), list(stretch), "left")
+    return marked.where(is_kept).drop(*stretch, "_bit", *words)

@@ -46,6 +46,16 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_with(result: DataFrame, column: str) -> Counter:
+    """How many steps of each name in the physical plan pass ``column`` on."""
+    names, steps = Counter(), [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while steps:
+        step = steps.pop()
+        names[step.nodeName()] += column in step.schema().fieldNames()
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return names
+
+
 def run_sql(data_dir: str, sql: str, setup: str = "") -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
+from starsift.operators.enrich import enrich_reviews
 from starsift.plans.incremental import EnrichedTable, ProfileTable, arrived_since
 from starsift.queries import enrichment_sql, inputs
 from starsift.queries.inputs import AS_OF
+from starsift.runtime import configured
 from starsift.sources.keyed_table import KeyedTable
-from tests.support import assert_matches_sql, frame, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of, steps_with
 
 
 def pairs(spark, **values: int):
@@ -113,3 +115,40 @@ def test_a_merge_shuffles_the_stored_texts_at_most_once(spark, tiny_dir, tmp_pat
     monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, label: plans.append(plan_of(rows)))
     table.merge(reviews)
     assert [plan.count("Join") for plan in plans] == [1]
+
+
+def test_a_merge_that_refreshes_many_rows_of_few_keys_moves_no_text(spark, tmp_path, monkeypatch):
+    rows = [{"review_id": n, "asin": "A", "reviewerid": "U", "overall": 1.0} for n in range(300)]
+    table, written = EnrichedTable(spark, str(tmp_path), AS_OF), []
+    table.rebuild(frame(spark, "reviews", rows[1:]))
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, label: written.append(rows))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        table.merge(frame(spark, "reviews", rows[:1]))
+        assert steps_with(written[0], "reviewtext")["Exchange"] == 0
+    assert written[0].count() == len(rows)
+
+
+def test_stored_rows_stay_in_place_when_the_changed_keys_are_too_many_to_broadcast(spark, tmp_path):
+    table, keys = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(0, 9_000, 1, 3)
+    table.replace(keys.withColumn("text", F.lit("old")))
+    table.upsert(keys.where("id % 7 < 3 AND id > 1500").withColumn("text", F.lit("new")))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        current = table.read()
+        assert steps_with(current, "text")["Exchange"] == 0
+    expected = [(n, "new" if n % 7 < 3 and n > 1_500 else "old") for n in range(9_000)]
+    assert sorted(current.collect()) == expected
+
+
+@pytest.mark.parametrize("limit", ["1k", "-1"])
+def test_a_build_shuffles_the_texts_once_and_never_sorts_them(spark, limit):
+    rows = [
+        {"review_id": n % 9 or None, "asin": asin, "reviewerid": f"U{n}", "overall": n % 5 + 1.0}
+        for n in range(60)
+        for asin in ("A", "A", None, "B")
+    ]
+    reviews = frame(spark, "reviews", rows).localCheckpoint()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        enriched = enrich_reviews(reviews, AS_OF)
+        steps, found = steps_with(enriched, "reviewtext"), rows_of(enriched)
+    assert (steps["Exchange"], steps["Sort"]) == (1, 0)
+    assert_same_rows(found, rows_of(enrich_reviews(reviews, AS_OF)))
