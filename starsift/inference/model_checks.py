@@ -11,7 +11,7 @@ from starsift.functions.ratings import RATINGS, sentiment
 from starsift.functions.tokens import text_terms
 from starsift.models.catalog import ModelCatalog
 from starsift.models.encoder import Encoder, best_rating
-from starsift.models.linear import TextModel
+from starsift.models.linear import TextModel, predict_each
 from starsift.operators.joins import Lookup, attach_all, group_lookups
 from starsift.operators.metrics import absolute_error
 from starsift.operators.quality import labelled, with_text
@@ -39,7 +39,7 @@ def compare_models(reviews: DataFrame, models: Mapping[str, TextModel]) -> DataF
             F.avg(answer["confidence"]).alias("avg_confidence"),
         )
 
-    answers = F.array(*(model.predict(F.col("reviewtext")) for model in models.values()))
+    answers = predict_each(list(models.values()), F.col("reviewtext"))
     summaries = [summary(name, F.col("answers")[index]) for index, name in enumerate(models)]
     scored = labelled(reviews).select("rating", answers.alias("answers"))
     return scored.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

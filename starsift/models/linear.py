@@ -1,5 +1,6 @@
 """Linear text classifiers, and scoring text with them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ModelError
-from starsift.functions.tokens import spaced_words
-from starsift.models.arrays import lists_to_matrix, matrix_to_lists
+from starsift.models.arrays import lists_to_matrix, matrix_to_lists, to_lists
 from starsift.models.tfidf import Tfidf
+from starsift.operators.terms import find_terms, term_source
 
 SOFTMAX, ONE_VS_REST = "softmax", "one_vs_rest"
 # The confidence of any other kind of model, which has no probabilities.
@@ -91,14 +92,14 @@ class TextModel:
     def predict(self, text: Column) -> Column:
         """A struct of ``label`` and ``confidence``, both null for a null text. No shuffle."""
 
-        def predict_text(spaced: pa.Array) -> pa.Array:
-            found = self.tfidf.features(spaced)
-            scores = self.classifier.scores(found.row, found.term, found.weight, len(spaced))
-            missing = spaced.is_null().to_numpy(zero_copy_only=False)
+        def predict_text(texts: pa.Array) -> pa.Array:
+            found = self.tfidf.features(texts)
+            scores = self.classifier.scores(found.row, found.term, found.weight, len(texts))
+            missing = texts.is_null().to_numpy(zero_copy_only=False)
             answers = [pa.array(part, mask=missing) for part in self.classifier.decide(scores)]
             return pa.StructArray.from_arrays(answers, ["label", "confidence"])
 
-        return F.arrow_udf(predict_text, "label int, confidence double")(spaced_words(text))
+        return F.arrow_udf(predict_text, "label int, confidence double")(term_source(text))
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """``rating, term, weight`` for each class and term, and for ``(intercept)``."""
@@ -127,12 +128,43 @@ class TextModel:
         return cls(Tfidf.from_record(record), classifier)
 
 
+def predict_each(models: Sequence[TextModel], text: Column) -> Column:
+    """Each model's :meth:`TextModel.predict`, as an array.
+
+    Models with the same rules share one search for terms, and equal vocabularies their features.
+    """
+    by_rules = defaultdict(dict)
+    for place, tfidf in enumerate(model.tfidf for model in models):
+        by_vocabulary = by_rules[tuple(tfidf.stop_words), tfidf.ngram_max]
+        by_vocabulary.setdefault((tuple(tfidf.terms), tfidf.idf.tobytes()), []).append(place)
+    groups = {rules: list(by_vocabulary.values()) for rules, by_vocabulary in by_rules.items()}
+
+    def predict_texts(texts: pa.Array) -> pa.Array:
+        shape = len(texts), len(models)
+        labels, confidences = np.empty(shape, np.int32), np.empty(shape)
+        for rules, vocabularies in groups.items():
+            found = find_terms(texts, *rules)
+            for places in vocabularies:
+                row, term, _, weight = models[places[0]].tfidf.weigh(found)
+                for place in places:
+                    classifier = models[place].classifier
+                    scores = classifier.scores(row, term, weight, len(texts))
+                    labels[:, place], confidences[:, place] = classifier.decide(scores)
+        missing = np.repeat(texts.is_null().to_numpy(zero_copy_only=False), len(models))
+        parts = [pa.array(part.ravel(), mask=missing) for part in (labels, confidences)]
+        answers = pa.StructArray.from_arrays(parts, ["label", "confidence"])
+        return to_lists(answers, np.full(len(texts), len(models)))
+
+    answers_type = "array<struct<label int, confidence double>>"
+    return F.arrow_udf(predict_texts, answers_type)(term_source(text))
+
+
 def predict_labels(tfidf: Tfidf, classifiers: Sequence[Classifier], text: Column) -> Column:
     """Each classifier's label for a text, as an array. Their shared features are computed once."""
 
-    def label_texts(spaced: pa.Array) -> pa.Array:
-        row, term, _, weight = tfidf.features(spaced)
-        labels = [one.decide(one.scores(row, term, weight, len(spaced)))[0] for one in classifiers]
+    def label_texts(texts: pa.Array) -> pa.Array:
+        row, term, _, weight = tfidf.features(texts)
+        labels = [one.decide(one.scores(row, term, weight, len(texts)))[0] for one in classifiers]
         return matrix_to_lists(np.column_stack(labels))
 
-    return F.arrow_udf(label_texts, "array<int>")(spaced_words(text))
+    return F.arrow_udf(label_texts, "array<int>")(term_source(text))

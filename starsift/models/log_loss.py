@@ -6,6 +6,7 @@ NumPy instead of converting every row again.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +20,12 @@ _BLOCKS_SCHEMA = (
     "sizes array<struct<class int, size bigint>>, "
     "labels binary, lengths binary, indices binary, `values` binary"
 )
-_STORED_TYPES = (np.int32, np.int32, np.int32, np.float32)
 # Keeps the curvature above zero for a class that is predicted with certainty.
 _LEAST_UNCERTAINTY = 1e-9
+# Few enough entries that the products of one step stay in the processor's cache.
+_SLAB_ENTRIES = 16_384
+# Padding rows to one of this many lengths per doubling adds less than a fifth to each.
+_LENGTHS_PER_DOUBLING = 4
 
 
 class _Block(NamedTuple):
@@ -32,16 +36,45 @@ class _Block(NamedTuple):
     indices: np.ndarray
     values: np.ndarray
 
+    def evened(self) -> "_Block":
+        """The same rows in order of length, padded with zeros so that many are equally long."""
+        order = np.argsort(self.lengths, kind="stable")
+        lengths, starts = self.lengths[order], offsets_of(self.lengths)[order]
+        grade = np.floor(_LENGTHS_PER_DOUBLING * np.log2(lengths))
+        padded = lengths[np.searchsorted(grade, grade, "right") - 1]
+        place = np.arange(padded.sum()) - np.repeat(offsets_of(padded)[:-1], padded)
+        entry = np.repeat(starts, padded) + place
+        indices, values = (part.take(entry, mode="clip") for part in (self.indices, self.values))
+        values[place >= np.repeat(lengths, padded)] = 0
+        return _Block(self.labels[order], padded, indices, values)
+
     def times(self, layer: np.ndarray) -> np.ndarray:
-        """The matrix times ``layer``."""
-        starts, columns = offsets_of(self.lengths)[:-1], np.ascontiguousarray(layer.T)
-        sums = [np.add.reduceat(self.values * one.take(self.indices), starts) for one in columns]
-        return np.array(sums).T
+        """The matrix times ``layer``, laid out by column, in which sums over classes are fast."""
+        layer = np.ascontiguousarray(layer)
+        result = np.empty((len(self.lengths), layer.shape[1]), order="F")
+        for rows, indices, values in self._slabs(float):
+            result[rows] = (values[:, None] @ layer.take(indices, axis=0))[:, 0]
+        return result
 
     def transposed_times(self, by_row: np.ndarray, size: int) -> np.ndarray:
         """The transposed matrix, of ``size`` rows, times ``by_row``."""
-        entries = (self.values * np.repeat(column, self.lengths) for column in by_row.T)
-        return np.column_stack([np.bincount(self.indices, column, size) for column in entries])
+        # As the halves of complex numbers, two columns are scattered in the time of one.
+        pairs = by_row.T[::2].astype(complex)
+        pairs.imag[: by_row.shape[1] // 2] = by_row.T[1::2]
+        sums = np.zeros((len(pairs), size), complex)
+        for rows, indices, values in self._slabs(complex):
+            for total, pair in zip(sums, pairs):
+                np.add.at(total, indices.ravel(), (values * pair[rows, None]).ravel())
+        return sums.T.copy().view(float)[:, : by_row.shape[1]]
+
+    def _slabs(self, kind: type) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of equally long rows, with their indices and values as matrices."""
+        starts = offsets_of(self.lengths)
+        cuts = np.flatnonzero(np.diff(self.lengths) | np.diff(starts[:-1] // _SLAB_ENTRIES)) + 1
+        for first, end in pairwise([0, *cuts.tolist(), len(self.lengths)]):
+            entries, shape = slice(starts[first], starts[end]), (end - first, -1)
+            indices, values = self.indices[entries].astype(int), self.values[entries].astype(kind)
+            yield slice(first, end), indices.reshape(shape), values.reshape(shape)
 
 
 def to_blocks(rows: DataFrame, features: SparseFeatures, label: Column) -> DataFrame:
@@ -49,7 +82,7 @@ def to_blocks(rows: DataFrame, features: SparseFeatures, label: Column) -> DataF
 
     Every row gets a leading feature of 1, whose weight is the intercept.
     """
-    entries_of = features.entries
+    entries_of, kinds = features.entries, _stored_types(features.width)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source, labels in (batch.columns for batch in batches):
@@ -57,9 +90,9 @@ def to_blocks(rows: DataFrame, features: SparseFeatures, label: Column) -> DataF
             lengths = np.bincount(row, minlength=len(source))
             starts = offsets_of(lengths)[:-1]
             entries = np.insert(index + 1, starts, 0), np.insert(value, starts, 1.0)
-            block = _Block(labels.to_numpy(), lengths + 1, *entries)
+            block = _Block(labels.to_numpy(), lengths + 1, *entries).evened()
             sizes = pa.StructArray.from_arrays(labels.value_counts().flatten(), ["class", "size"])
-            cells = [[part.astype(kind).tobytes()] for part, kind in zip(block, _STORED_TYPES)]
+            cells = [[part.astype(kind).tobytes()] for part, kind in zip(block, kinds)]
             sizes_cell = pa.ListArray.from_arrays([0, len(sizes)], sizes)
             yield pa.record_batch([sizes_cell, *cells], names=["sizes", *_Block._fields])
 
@@ -84,7 +117,7 @@ class LogLoss:
 
         def of_block(block: _Block) -> tuple[float, np.ndarray]:
             log_p, weight = self._log_chances(block, layer), self._row_weights(block)
-            truth = block.labels[:, None] == self.classes
+            truth = (self.classes[:, None] == block.labels).T
             errors = weight * (np.exp(log_p) - truth)
             if self.softmax:
                 # A row's errors add up to zero, which gives the first class's slopes for free.
@@ -93,7 +126,7 @@ class LogLoss:
             losses = -np.where(truth, log_p, np.log(-np.expm1(log_p) + np.finfo(float).tiny))
             return (weight * losses).sum(), block.transposed_times(errors, len(layer))
 
-        value, gradient = _sum_over_blocks(blocks, of_block, [(), layer.shape])
+        value, gradient = _sum_over_blocks(blocks, len(layer) - 1, of_block, [(), layer.shape])
         return float(value), gradient
 
     def curvature_moments(self, blocks: DataFrame, layer: np.ndarray) -> list[np.ndarray]:
@@ -102,14 +135,15 @@ class LogLoss:
         def of_block(block: _Block) -> list[np.ndarray]:
             p = np.exp(self._log_chances(block, layer))
             uncertainty = self._row_weights(block) * np.maximum(p * (1 - p), _LEAST_UNCERTAINTY)
-            squared = block._replace(values=block.values**2)
+            squared = block._replace(values=np.square(block.values, dtype=float))
             return [matrix.transposed_times(uncertainty, len(layer)) for matrix in (block, squared)]
 
-        return _sum_over_blocks(blocks, of_block, [layer.shape, layer.shape])
+        return _sum_over_blocks(blocks, len(layer) - 1, of_block, [layer.shape, layer.shape])
 
     def _log_chances(self, block: _Block, layer: np.ndarray) -> np.ndarray:
         if not self.softmax:
-            return -np.logaddexp(0, -block.times(layer))
+            scores = block.times(layer)
+            return np.minimum(scores, 0) - np.log1p(np.exp(-np.abs(scores)))
         against_first = block.times(layer[:, 1:] - layer[:, :1])
         return log_softmax(np.insert(against_first, 0, 0.0, axis=1))
 
@@ -117,12 +151,18 @@ class LogLoss:
         return self.class_weights[np.searchsorted(self.classes, block.labels), None]
 
 
-def _sum_over_blocks(blocks: DataFrame, of_block: Callable, shapes: list) -> list[np.ndarray]:
+def _stored_types(width: int) -> tuple:
+    """The type of each part of a stored block with this many features."""
+    return np.int32, np.int32, np.min_scalar_type(width), np.float32
+
+
+def _sum_over_blocks(
+    blocks: DataFrame, width: int, of_block: Callable, shapes: list
+) -> list[np.ndarray]:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator:
         for batch in batches:
             for cells in zip(*(batch[name] for name in _Block._fields)):
                 buffers = (cell.as_buffer() for cell in cells)
-                labels, lengths, indices, values = map(np.frombuffer, buffers, _STORED_TYPES)
-                yield of_block(_Block(labels, lengths, indices.astype(int), values.astype(float)))
+                yield of_block(_Block(*map(np.frombuffer, buffers, _stored_types(width))))
 
     return sum_over_tasks(blocks, summarise, shapes)

@@ -16,9 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import ModelError
-from starsift.functions.tokens import spaced_words
 from starsift.models.arrays import SparseFeatures, to_lists
-from starsift.operators.terms import VocabularySpec, build_vocabulary, find_terms
+from starsift.operators.terms import (
+    Occurrences,
+    VocabularySpec,
+    build_vocabulary,
+    find_terms,
+    term_source,
+)
 
 
 class Features(NamedTuple):
@@ -59,24 +64,24 @@ class Tfidf:
         """The text's features, for training on them."""
         coordinates = attrgetter("row", "term", "weight")
         return SparseFeatures(
-            spaced_words(text), lambda spaced: coordinates(self.features(spaced)), len(self.terms)
+            term_source(text), lambda texts: coordinates(self.features(texts)), len(self.terms)
         )
 
     def entries(self, text: Column) -> Column:
         """The text's known terms as an array of ``index, tf, weight``."""
 
-        def tfidf_entries(spaced: pa.Array) -> pa.Array:
-            found = self.features(spaced)
+        def tfidf_entries(texts: pa.Array) -> pa.Array:
+            found = self.features(texts)
             parts = {
                 "index": found.term.astype(np.int32),
                 "tf": found.count.astype(np.int32),
                 "weight": found.weight,
             }
-            lengths = np.bincount(found.row, minlength=len(spaced))
+            lengths = np.bincount(found.row, minlength=len(texts))
             return to_lists(pa.record_batch(parts).to_struct_array(), lengths)
 
         entry_type = "array<struct<index int, tf int, weight double>>"
-        return F.arrow_udf(tfidf_entries, entry_type)(spaced_words(text))
+        return F.arrow_udf(tfidf_entries, entry_type)(term_source(text))
 
     def with_term(self, entries: DataFrame) -> DataFrame:
         """Add the ``term`` of each ``index``. A vocabulary is capped, so it can be broadcast."""
@@ -94,9 +99,12 @@ class Tfidf:
         order = sorted(range(len(self.terms)), key=self.terms.__getitem__)
         return replace(self, terms=sorted(self.terms), idf=self.idf[order])
 
-    def features(self, spaced: pa.Array) -> Features:
-        """Inside a task: the features of a batch of :func:`spaced_words`."""
-        found = find_terms(spaced, self.stop_words, self.ngram_max)
+    def features(self, texts: pa.Array) -> Features:
+        """Inside a task: the features of a batch of :func:`term_source`."""
+        return self.weigh(find_terms(texts, self.stop_words, self.ngram_max))
+
+    def weigh(self, found: Occurrences) -> Features:
+        """Inside a task: the features of terms that were found by this vocabulary's rules."""
         known = pc.index_in(found.terms, pa.array(self.terms, found.terms.type))
         index = known.fill_null(-1).to_numpy()[found.code]
         cells = (found.row * len(self.terms) + index)[index >= 0]

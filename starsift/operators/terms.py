@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ MAX_VOCABULARY = 2_000_000
 # The row that holds the totals over all terms and texts. No real term is empty.
 _TOTALS = ""
 _COUNTS_SCHEMA = "term string, term_count bigint, doc_freq bigint"
+# What spaced_words does to ASCII, as a table of bytes. It leaves that function's results alone.
+_SEPARATORS = bytes(code for code in range(128) if chr(code) not in ascii_letters + digits + "_")
+_SPACED_BYTES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
 
 
 @dataclass(frozen=True)
@@ -48,12 +52,24 @@ class Occurrences(NamedTuple):
     code: np.ndarray
 
 
-def find_terms(spaced: pa.Array, stop_words: Sequence[str], ngram_max: int) -> Occurrences:
-    """Inside a task: the terms of :func:`text_terms`, for a batch of :func:`spaced_words`.
+def term_source(text: Column) -> Column:
+    """The text as :func:`find_terms` takes it: :func:`spaced_words`, unless it is all ASCII.
+
+    For ASCII, a table of bytes in the task is far cheaper than a regular expression.
+    """
+    is_ascii = (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)
+    return F.when(is_ascii, text.cast("string")).otherwise(spaced_words(text))
+
+
+def find_terms(texts: pa.Array, stop_words: Sequence[str], ngram_max: int) -> Occurrences:
+    """Inside a task: the terms of :func:`text_terms`, for a batch of :func:`term_source`.
 
     Working on integer codes, so that each distinct word and pair is handled as a string only
     once, makes this several times faster than building every term in the JVM.
     """
+    *layout, content = texts.buffers()
+    buffers = [*layout, pa.py_buffer(bytes(content or b"").translate(_SPACED_BYTES))]
+    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
     pieces = pc.split_pattern(spaced, " ")
     encoded = pieces.flatten().dictionary_encode()
     words, code = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
@@ -86,7 +102,7 @@ def count_terms(
 
     def count_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, row, code = find_terms(batch["spaced"], stop_words, ngram_max)
+            terms, row, code = find_terms(batch["text"], stop_words, ngram_max)
             cells = np.sort(code * batch.num_rows + row)
             once_per_text = cells[np.diff(cells, prepend=-1) > 0] // batch.num_rows
             occurrences = np.bincount(code, minlength=len(terms))
@@ -98,8 +114,8 @@ def count_terms(
             is_kept = np.append(occurrences > max_error * len(code), True)
             yield pa.record_batch(counts).filter(is_kept)
 
-    spaced = texts.select(spaced_words(text).alias("spaced"))
-    return add_counts(spaced.mapInArrow(count_each_batch, _COUNTS_SCHEMA))
+    sources = texts.select(term_source(text).alias("text"))
+    return add_counts(sources.mapInArrow(count_each_batch, _COUNTS_SCHEMA))
 
 
 def add_counts(counts: DataFrame) -> DataFrame:

@@ -7,20 +7,22 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from starsift.errors import ConvergenceError, InputError, ModelError
-from starsift.inference.model_checks import compare_catalog
+from starsift.inference.model_checks import compare_catalog, compare_models
 from starsift.models.catalog import ModelCatalog
 from starsift.models.encoder import Encoder
 from starsift.models.hashing import fit_hashed_classifier
-from starsift.models.linear import TextModel
+from starsift.models.linear import Classifier, TextModel, predict_each
+from starsift.models.log_loss import to_blocks
 from starsift.models.logistic import Objective
 from starsift.models.store import load_model, save_model
+from starsift.models.tfidf import Tfidf
 from starsift.plans import serving
 from starsift.plans.training import train_rating_model, train_sentiment_model
 from starsift.queries import encoder, inputs, scoring, training
 from starsift.sources.keyed_table import KeyedTable
 from tests import plain_python
 from tests.plain_python import Regression, Vectorizer
-from tests.support import frame, read_rows, rows_of
+from tests.support import frame, plan_of, read_rows, rows_of
 
 HEADER = {
     "model_name": "production",
@@ -237,3 +239,30 @@ def test_the_hashed_model_minimises_the_mean_loss_with_a_standardised_penalty(sp
     scales = counts.std(axis=0, ddof=1)[:, None]
     gradient = counts.T @ errors / 300 / scales + 0.01 * model.weights * scales
     assert max(np.abs(gradient).max(), np.abs(errors.mean(axis=0)).max()) < 1e-5
+
+
+def test_models_are_compared_in_one_call_that_answers_as_each_alone(spark):
+    random, terms = np.random.default_rng(3), ["dull", "plot", "dull plot"]
+    rules = [(2, [], 2), (2, [], 1), (2, ["the"], 2), (2, [], 2), (5, [], 2)]
+    models = [
+        TextModel(
+            Tfidf(terms, np.array([1.0, idf, 3.0]), stop_words, ngram_max),
+            Classifier("softmax", [1, 5], np.zeros(2), random.normal(size=(3, 2))),
+        )
+        for idf, stop_words, ngram_max in rules
+    ]
+    texts = ["A dull plot", "dull, the plot", "", None]
+    reviews = frame(spark, "reviews", [{"overall": 1.0, "reviewtext": text} for text in texts])
+    text = F.col("reviewtext")
+    alone = F.array(*(model.predict(text) for model in models))
+    for together, apart in reviews.select(predict_each(models, text), alone).collect():
+        assert together == apart
+    assert plan_of(compare_models(reviews, dict(zip("abcde", models)))).count("predict_text") == 1
+
+
+@pytest.mark.parametrize(("width", "index_bytes"), [(255, 1), (256, 2), (65_536, 4)])
+def test_training_blocks_store_indices_no_wider_than_needed(spark, width, index_bytes):
+    tfidf = Tfidf([f"w{number}" for number in range(width)], np.ones(width), [], 1)
+    features = tfidf.sparse_features(F.lit(tfidf.terms[-1]))
+    (block,) = to_blocks(spark.range(0, 1, 1, 1), features, F.lit(1)).collect()
+    assert np.frombuffer(block.indices, f"u{index_bytes}").tolist() == [0, width]
