@@ -25,7 +25,7 @@ from starsift.models.arrays import SparseFeatures
 from starsift.models.lbfgs import Preconditioner, minimise
 from starsift.models.linear import ONE_VS_REST, SOFTMAX, Classifier
 from starsift.models.log_loss import LogLoss, to_blocks
-from starsift.runtime import cached, checkpoint, collect_bounded, partitions_for
+from starsift.runtime import cached, checkpoint, collect_bounded, configured, partitions_for
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,9 @@ MAX_CLASSES = 1_000
 
 # Every pass is a Spark job, so its tasks should be neither trivially small nor too large.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 2_000_000
+# A stored row is a block of thousands of examples. In Arrow batches of the usual row count,
+# a Python worker would hold most of its partition at once.
+_BLOCK_BY_BLOCK = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 @dataclass(frozen=True)
@@ -154,7 +157,10 @@ def training_set(rows: DataFrame, features: SparseFeatures, label: Column) -> It
     class_sizes = dict(zip(*found.to_pydict().values()))
     total = sum(class_sizes.values())
     tasks = partitions_for(rows.sparkSession, total, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
-    with cached(blocks.drop("sizes").coalesce(tasks)) as in_memory:
+    with (
+        cached(blocks.drop("sizes").coalesce(tasks)) as in_memory,
+        configured(rows.sparkSession, _BLOCK_BY_BLOCK),
+    ):
         yield TrainingSet(in_memory, class_sizes, features.width)
 
 

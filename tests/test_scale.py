@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starsift import runtime
 from starsift.errors import ConfigurationError, InputError
+from starsift.models.arrays import SparseFeatures
+from starsift.models.logistic import training_set
 from starsift.models.sums import sum_over_tasks
 from starsift.operators.enrich import enrich_reviews
 from starsift.operators.joins import Lookup, group_lookups
@@ -84,6 +86,21 @@ def test_task_totals_merge_in_a_tree(spark):
     assert (rows, parities.tolist()) == (1_000, [500, 500])
 
 
+def test_a_training_pass_holds_one_block_at_a_time_in_any_session(spark):
+    def entries(ids):
+        return *np.divmod(np.arange(len(ids) * 30), 30), np.ones(len(ids) * 30)
+
+    def summarise(batches):
+        return ((1, batch.num_rows) for batch in batches)
+
+    rows, features = spark.range(0, 50_000, 1, 1), SparseFeatures(F.col("id"), entries, 30)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with configured(spark, {setting: "64m"}):
+        with training_set(rows, features, F.col("id") % 2) as examples:
+            assert sum_over_tasks(examples.blocks, summarise, [(), ()]) == [5, 5]
+        assert spark.conf.get(setting) == "64m"
+
+
 def test_enrichment_uses_no_window_and_no_python(spark, data_dir):
     plan = plan_of(enrich_reviews(inputs.reviews(spark, data_dir)))
     assert not re.search("Window|Python|Arrow|SortMergeJoin", plan)
