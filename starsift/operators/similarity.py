@@ -1,74 +1,151 @@
 """Items that are liked by the same readers, as recommendations that need no reader history."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import attach_all, group_lookups
-from starsift.runtime import checkpoint
+from starsift.operators.joins import KEY_ROWS, Lookup, group_lookups
+from starsift.operators.ranking import with_overall_place
+from starsift.runtime import checkpoint, collect_bounded, partitions_for
 
 FAN_STARS = (4, 5)
 MIN_SHARED_FANS = 2
 
 _TIE_DECIMALS = 9
+# Items of this many kinds, that is numbers of fans, would take a trillion likes.
+_MAX_KINDS = 2_000_000
+# A task that only passes shelves on can serve this many of those that hold and count them.
+_COUNTERS_PER_SENDER = 8
+_CANDIDATES_SCHEMA = "item bigint, other bigint, shared_fans bigint, similarity double"
 
 
-def similar_items(ratings: DataFrame, count: int = 10, block_items: int = 256) -> DataFrame:
+def similar_items(
+    ratings: DataFrame, count: int = 10, block_items: int = 256, task_pairs: int = 2_000_000
+) -> DataFrame:
     """``asin, place, similar_asin, shared_fans, similarity`` of each item's nearest neighbours.
 
     A fan gave the item four to five stars at least once. Neighbours share two fans or more, and
     their similarity is the cosine of the two sets of fans. Values equal to nine decimals tie and
     go by ``similar_asin``. Rows without a reader or an item are skipped.
+
+    Each item is sent the shelves of its fans as lists of numbers. Pairs are counted where those
+    arrive, about ``task_pairs`` in a task, and only the nearest of them are shuffled again.
     """
-    liked = ratings.where(F.col("overall").between(*FAN_STARS)).select("reviewerid", "asin")
-    pairs = _shared_fans(checkpoint(liked.dropna().distinct()), block_items)
-    directions = [
-        F.struct(F.col(one).alias("asin"), F.col(other).alias("similar_asin"))
-        for one, other in (("asin", "other_asin"), ("other_asin", "asin"))
-    ]
-    similarity = F.col("shared_fans") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
-    # Spark keeps only each task's first places per item before it shuffles for this window.
+    likes = _likes(ratings)
+    items = _numbered_items(likes)
+    by_kind = items.table.groupBy("fans", "by_keenest").agg(
+        F.min("item").alias("first_item"), F.sum("pairs").alias("pairs")
+    )
+    kinds = collect_bounded(by_kind, _MAX_KINDS, "The set of fan counts").sort_by("first_item")
+    pairs = sum(kinds["pairs"].to_pylist())
+    tasks = partitions_for(ratings.sparkSession, pairs, block_items**2, task_pairs)
+    shelves = _shelves_of_fans(items.attach_to(likes, "reviewerid"), block_items, task_pairs, tasks)
+    candidates = shelves.mapInArrow(partial(_candidates, kinds, count), _CANDIDATES_SCHEMA)
+
+    names = items.table.select("item", "asin")
     rounded = F.round("similarity", _TIE_DECIMALS)
-    nearest = Window.partitionBy("asin").orderBy(rounded.desc(), "similar_asin")
+    nearest = Window.partitionBy("item").orderBy(rounded.desc(), "similar_asin")
     return (
-        pairs.select(F.inline(F.array(*directions)), "shared_fans", similarity.alias("similarity"))
+        candidates.join(names.toDF("other", "similar_asin"), "other")
         .withColumn("place", F.row_number().over(nearest))
         .where(F.col("place") <= count)
+        .join(names, "item")
         .select("asin", "place", "similar_asin", "shared_fans", "similarity")
     )
 
 
-def _shared_fans(likes: DataFrame, block_items: int) -> DataFrame:
-    """Each pair of neighbours once, with ``shared_fans`` and the ``fans`` of either item.
+def _likes(ratings: DataFrame) -> DataFrame:
+    """Each fan and item once, with the size of the reader's ``shelf`` and ``is_keenest``.
 
     Neighbours need two fans, so no pair depends on the keenest reader to be found. That reader,
     who may like a third of the catalogue, is therefore not expanded into pairs but added back
-    from a flag on each item. Other readers are expanded block by block, in tasks of bounded size.
+    from a flag on each item.
+    """
+    liked = ratings.where(F.col("overall").between(*FAN_STARS)).select("reviewerid", "asin")
+    likes = checkpoint(liked.dropna().distinct())
+    (readers,) = group_lookups(likes, {"reviewerid": [F.count("*").alias("shelf")]})
+    keenest = readers.table.orderBy(F.desc("shelf"), "reviewerid").take(1)
+    is_keenest = F.col("reviewerid").isin([row.reviewerid for row in keenest])
+    return readers.attach_to(likes, "asin").withColumn("is_keenest", is_keenest)
+
+
+def _numbered_items(likes: DataFrame) -> Lookup:
+    """The items that can have neighbours, with their number and the ``pairs`` to count for them.
+
+    Those of a *kind*, equal in ``fans`` and ``by_keenest``, are numbered in a row in order of
+    their keys. So the number alone tells an item's kind, and settles ties within it.
     """
-    shelves = likes.groupBy("reviewerid").count().orderBy(F.desc("count"), "reviewerid")
-    is_keenest = F.col("reviewerid").isin([row.reviewerid for row in shelves.take(1)])
-    aggregates = {
-        "asin": [F.count("*").alias("fans"), F.count_if(is_keenest).alias("by_keenest")],
-        "reviewerid": [F.ceil(F.count("*") / block_items).alias("blocks")],
-    }
-    others = likes.where(~is_keenest).withColumn("like", F.xxhash64("reviewerid", "asin"))
-    item = ["asin", "fans", "by_keenest"]
-    copies = attach_all(others, group_lookups(likes, aggregates), "like").select(
-        "reviewerid",
-        F.pmod("like", F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
-        *item,
+    counts = likes.groupBy("asin").agg(
+        F.count("*").alias("fans"),
+        F.count_if("is_keenest").alias("by_keenest"),
+        F.sum(F.when(F.col("is_keenest"), 0).otherwise(F.col("shelf"))).alias("pairs"),
     )
-    other_item = [f"other_{name}" for name in item]
-    mirrored = copies.toDF("reviewerid", "other_block", "block", *other_item)
-    tile = ["reviewerid", "block", "other_block"]
-    # A fixed partition count, since a few rows here turn into many pairs.
-    tasks = int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = F.count("*") + F.col("by_keenest") * F.col("other_by_keenest")
+    order = [F.col(name) for name in ("fans", "by_keenest", "asin")]
+    ranked = with_overall_place(counts.where(F.col("fans") >= MIN_SHARED_FANS), order)
+    numbered = ranked.withColumns({"item": F.col("place").cast("int"), KEY_ROWS: F.col("fans")})
+    return Lookup.of(numbered.drop("place"), "asin")
+
+
+def _shelves_of_fans(likes: DataFrame, block_items: int, task_pairs: int, tasks: int) -> DataFrame:
+    """``item, others``: what else each fan likes, with all mentions of a pair in one partition.
+
+    Long shelves are sent block by block. An item with more pairs than suit one task is cut into
+    pieces by the other item.
+    """
+    tile, senders = ["reviewerid", "block"], math.ceil(tasks / _COUNTERS_PER_SENDER)
+    senders = max(senders, likes.sparkSession.sparkContext.defaultParallelism)
+    blocks = F.ceil(F.col("shelf") / block_items)
+    paired = likes.where(F.col("item").isNotNull() & ~F.col("is_keenest") & (F.col("shelf") > 1))
+    shelves = (
+        paired.withColumn("block", F.pmod(F.hash("item"), blocks))
+        .repartition(senders, *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("item").alias("others"))
+    )
+    pieces = F.greatest(F.ceil(F.col("pairs") / task_pairs), F.lit(1)).alias("pieces")
+    each_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    one_by_one = F.transform("others", lambda other: F.array(other))
+    parts = F.when(F.col("pieces") > 1, one_by_one).otherwise(F.array("others"))
     return (
-        copies.repartition(tasks, *tile)
-        .join(mirrored.hint("merge"), tile)
-        .where(F.col("asin") < F.col("other_asin"))
-        .groupBy(*item, *other_item)
-        .agg(shared.alias("shared_fans"))
-        .where(F.col("shared_fans") >= MIN_SHARED_FANS)
+        paired.select("reviewerid", "item", pieces, each_block)
+        .repartition(senders, *tile)
+        .join(shelves.hint("merge"), tile)
+        .select("item", "pieces", F.explode(parts).alias("others"))
+        .repartition(tasks, "item", F.pmod(F.xxhash64(F.col("others")[0]), F.col("pieces")))
+        .select("item", "others")
     )
+
+
+def _candidates(
+    kinds: pa.Table, count: int, shelves: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task: count its pairs, and keep all that can be among an item's first ``count``."""
+    first_item, fans, by_keenest = (
+        kinds[name].to_numpy() for name in ("first_item", "fans", "by_keenest")
+    )
+    mentions = [np.empty(0, np.int64)]
+    for own, others in (batch.columns for batch in shelves):
+        repeated = np.repeat(own.to_numpy().astype(np.int64), others.value_lengths().to_numpy())
+        mentions.append(repeated << 32 | others.flatten().to_numpy())
+    pairs, shared = np.unique(np.concatenate(mentions), return_counts=True)
+    item, other = pairs >> 32, pairs & (2**32 - 1)
+    kind, other_kind = (np.searchsorted(first_item, side, "right") - 1 for side in (item, other))
+    shared += by_keenest[kind] * by_keenest[other_kind]
+    similarity = shared / np.sqrt(fans[kind].astype(float) * fans[other_kind])
+
+    neighbours = np.flatnonzero((item != other) & (shared >= MIN_SHARED_FANS))
+    ranked = neighbours[np.lexsort((-similarity[neighbours], item[neighbours]))]
+    position, start = np.arange(len(ranked)), np.searchsorted(item[ranked], item[ranked])
+    # A later neighbour may yet win a tie with the last one in, unless enough of its own kind and
+    # similarity lie ahead of it.
+    last_in, ahead = (ranked.take(at, mode="clip") for at in (start + count - 1, position - count))
+    may_tie = similarity[last_in] - similarity[ranked] <= 2 * 10.0**-_TIE_DECIMALS
+    is_outnumbered = (other_kind[ahead] == other_kind[ranked]) & (shared[ahead] == shared[ranked])
+    kept = ranked[(position < start + count) | (may_tie & ~is_outnumbered)]
+    columns = {"item": item, "other": other, "shared_fans": shared, "similarity": similarity}
+    yield pa.record_batch(columns).take(kept)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import permutations
 from statistics import fmean
 
 import numpy as np
@@ -11,10 +12,11 @@ from starsift.errors import ConvergenceError
 from starsift.inference.recommend import recommend_items
 from starsift.models.offset_solver import OffsetSolver
 from starsift.models.offsets import OffsetModel, rated
+from starsift.operators.similarity import similar_items
 from starsift.plans.recommender import on_scale, run_recommender_training
 from starsift.queries import inputs, recommendations
 from tests.plain_python import is_finite
-from tests.support import assert_same_rows, frame, read_report, read_rows, rows_of
+from tests.support import assert_same_rows, frame, plan_of, read_report, read_rows, rows_of
 
 
 def assert_solves_the_ridge_system(result, reviews: list[dict]) -> None:
@@ -137,3 +139,29 @@ def test_readers_who_have_read_almost_everything_get_what_is_left(spark):
 )
 def test_no_reviews_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("bounds", [{}, {"block_items": 5, "task_pairs": 300}])
+def test_similar_items_are_exact_without_shuffling_every_pair(spark, bounds):
+    likes = np.random.default_rng(5).random((40, 45)) < 0.15
+    # A reader who likes nearly everything, an item that all like, and items that tie.
+    likes[0, 3:], likes[:, 0], likes[:, 35:] = True, True, (np.arange(40) < 3)[:, None]
+    fans = {f"I{item}": set(np.flatnonzero(readers)) for item, readers in enumerate(likes.T)}
+    neighbours = defaultdict(list)
+    for asin, other in permutations(fans, 2):
+        if (shared := len(fans[asin] & fans[other])) >= 2:
+            similarity = shared / math.sqrt(len(fans[asin]) * len(fans[other]))
+            neighbours[asin].append((-round(similarity, 9), other, shared, similarity))
+    expected = [
+        (asin, place, *found[1:])
+        for asin, all_found in neighbours.items()
+        for place, found in enumerate(sorted(all_found)[:3], 1)
+    ]
+    ratings = [
+        {"reviewerid": f"U{reader}", "asin": asin, "overall": 5.0}
+        for asin, readers in fans.items()
+        for reader in readers
+    ]
+    result = similar_items(frame(spark, "reader_ratings", ratings), 3, **bounds)
+    assert "partial_count" not in plan_of(result)
+    assert sorted(result.collect()) == sorted(expected)
