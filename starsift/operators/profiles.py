@@ -10,7 +10,7 @@ from starsift.functions.numbers import finite, flag, round_half_even
 from starsift.functions.ratings import is_extreme_rating, sentiment
 from starsift.functions.votes import helpful_ratio
 from starsift.operators.enrich import enrich_reviews
-from starsift.operators.joins import attach_all, group_lookups
+from starsift.operators.joins import attach_to_wide, group_lookups
 
 PROFILE_DECIMALS = 3
 
@@ -66,7 +66,7 @@ def recommendation_features(enriched: DataFrame, history: DataFrame | None = Non
         for key, features in _both_profiles(F.col("overall"), F.col("helpful_ratio")).items()
     }
     profiles = group_lookups(_measures(enriched if history is None else history), aggregates)
-    return attach_all(enriched.withColumns(_flags()), profiles, "review_id")
+    return attach_to_wide(enriched.withColumns(_flags()), profiles, "review_id")
 
 
 def enrich_for_recommendation(reviews: DataFrame, as_of: dt.date | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from starsift.errors import InputError
 from starsift.models.linear import TextModel
 from starsift.models.store import load_model
 from starsift.operators.enrich import today
+from starsift.operators.profiles import recommendation_features
 from starsift.plans import end_to_end
 from starsift.plans.enrichment import run_enrichment
 from starsift.plans.experiments import VARIANTS, run_rating_experiments
@@ -20,6 +21,7 @@ from starsift.plans.text_analysis import run_text_analysis
 from starsift.plans.tracking import RunLog
 from starsift.queries import enrichment_sql, inputs, runs_sql, text_sql, training
 from starsift.queries.inputs import AS_OF
+from starsift.runtime import configured
 from starsift.sources.csv_exports import export_reviews, read_csv
 from starsift.sources.landing import land_exports
 from starsift.sources.tables import load_table, table_path
@@ -34,6 +36,7 @@ from tests.support import (
     read_report,
     read_rows,
     rows_of,
+    steps_with,
 )
 
 
@@ -214,3 +217,20 @@ def test_recording_runs_again_changes_no_value(spark, awkward_dir, tmp_path):
     values = f"SELECT * EXCLUDE (change) FROM ({runs_sql.RECORDED_METRICS})"
     assert_matches_sql(run_log.overview().drop("change"), awkward_dir, values)
     assert_same_rows(rows_of(run_log.runs.read()), rows_of(runs))
+
+
+def test_large_profiles_reach_the_stored_texts_in_one_shuffle_without_a_sort(spark):
+    enriched = spark.range(600).selectExpr(
+        "id AS review_id",
+        "string(nullif(id % 3, 0)) AS asin",
+        "string(nullif(id % 50, 0)) AS reviewerid",
+        "double(id % 5 + 1) AS overall",
+        "id % 7 / 7 AS helpful_ratio",
+        *(f"string(id) AS {name}" for name in ("reviewtext", "summary")),
+        *(f"length(id) AS {name}_len" for name in ("reviewtext", "summary")),
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        features = recommendation_features(enriched)
+        steps, found = steps_with(features, "reviewtext"), rows_of(features)
+    assert (steps["Exchange"], steps["Sort"]) == (1, 0)
+    assert_same_rows(found, rows_of(recommendation_features(enriched)))
