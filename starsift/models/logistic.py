@@ -9,6 +9,7 @@ the one-against-the-rest models at once.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from starsift.models.arrays import SparseFeatures
 from starsift.models.lbfgs import Preconditioner, minimise
 from starsift.models.linear import ONE_VS_REST, SOFTMAX, Classifier
 from starsift.models.log_loss import LogLoss, to_blocks
-from starsift.runtime import cached, checkpoint, collect_bounded, configured, partitions_for
+from starsift.runtime import cached, checkpoint, collect_bounded, configured, partitions_for, totals
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,8 @@ MAX_CLASSES = 1_000
 
 # Every pass is a Spark job, so its tasks should be neither trivially small nor too large.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 2_000_000
+# A task may exceed its even share by this factor, plus a few blocks' rows, without a shuffle.
+_UNEVENNESS, _SLACK_ROWS = 1.25, 30_000
 # A stored row is a block of thousands of examples. In Arrow batches of the usual row count,
 # a Python worker would hold most of its partition at once.
 _BLOCK_BY_BLOCK = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
@@ -155,15 +158,29 @@ def training_set(rows: DataFrame, features: SparseFeatures, label: Column) -> It
     sizes = blocks.select(F.inline("sizes")).groupBy("class").agg(F.sum("size"))
     found = collect_bounded(sizes, MAX_CLASSES, "The set of labels").sort_by("class")
     class_sizes = dict(zip(*found.to_pydict().values()))
-    total = sum(class_sizes.values())
-    tasks = partitions_for(rows.sparkSession, total, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
     with (
-        cached(blocks.drop("sizes").coalesce(tasks)) as in_memory,
+        cached(_in_even_tasks(blocks, sum(class_sizes.values())).drop("sizes")) as in_memory,
         configured(rows.sparkSession, _BLOCK_BY_BLOCK),
     ):
         yield TrainingSet(in_memory, class_sizes, features.width)
 
 
+def _in_even_tasks(blocks: DataFrame, total: int) -> DataFrame:
+    """The blocks in whole waves of even tasks, because every pass waits for its slowest one."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = partitions_for(blocks.sparkSession, total, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
+    if tasks > cores:
+        tasks = cores * math.ceil(tasks / cores)
+    allowed = _UNEVENNESS * total / tasks + _SLACK_ROWS
+    if total > allowed:
+        sizes = blocks.select(F.spark_partition_id().alias("part"), F.inline("sizes"))
+        parts = sizes.groupBy("part").agg(F.sum("size").alias("rows"))
+        largest = totals(parts, rows=F.max("rows"))["rows"]
+        if largest * math.ceil(blocks.rdd.getNumPartitions() / tasks) > allowed:
+            return blocks.repartition(tasks)
+    return blocks.coalesce(tasks)
+
+
 def fit_embedding_head(rows: DataFrame, width: int, label: str = "label") -> Classifier:
     """A linear head on the ``embedding`` column, skipping rows that are unlabelled or misshapen."""
 

@@ -2,7 +2,7 @@
 
 import string
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby
 
@@ -52,6 +52,14 @@ def _character_classes() -> dict[str, str]:
 _CLASSES = _character_classes()
 
 
+def _each_run_once(texts: pa.Array, pieces_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The pieces of each text, from those of the distinct runs between spaces. None spans two."""
+    runs = pc.split_pattern(texts, " ")
+    distinct = runs.flatten().dictionary_encode()
+    pieces = pieces_of(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(pieces.offsets.take(runs.offsets), pieces.flatten())
+
+
 @dataclass(frozen=True, eq=False)
 class Subwords:
     """A subword vocabulary. A token's *index* is its place in ``tokens``, whatever its id."""
@@ -110,18 +118,31 @@ class Subwords:
         return encoded, lengths
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """No piece spans a space, so each distinct run between spaces is tokenised only once."""
-        runs = pc.split_pattern(texts, " ")
-        distinct = runs.flatten().dictionary_encode()
-        found = self._tokenizer().encode(distinct.dictionary.to_pylist(), is_pretokenized=True)
-        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(distinct.dictionary))
-        pieces = to_lists(np.array(found.ids, np.int32), sizes).take(distinct.indices)
-        text_offsets = pieces.offsets.to_numpy()[runs.offsets.to_numpy()]
-        return pieces.flatten().to_numpy(), np.diff(text_offsets)
+        """Each distinct word is tokenised only once, whatever its ASCII case and punctuation."""
+
+        def of_runs(runs: pa.Array) -> pa.ListArray:
+            words = pc.replace_substring_regex(pc.ascii_lower(runs), "[[:punct:]]", r" \0 ")
+            return _each_run_once(words, self._word_pieces)
+
+        pieces = _each_run_once(texts, of_runs)
+        return pieces.flatten().to_numpy(), pieces.value_lengths().to_numpy()
+
+    def _word_pieces(self, words: pa.Array) -> pa.ListArray:
+        """Words of visible ASCII are already normalised and split, which is most of the work."""
+        is_plain = pc.match_substring_regex(words, "^[!-~]*$").to_numpy(zero_copy_only=False)
+        parts = []
+        for tokenizer, chosen in ((self._tokenizer(), ~is_plain), (self._word_cutter(), is_plain)):
+            found = tokenizer.encode(words.filter(chosen).to_pylist(), is_pretokenized=True)
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=chosen.sum())
+            parts.append(to_lists(np.array(found.ids, np.int32), sizes))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _word_cutter(self) -> Tokenizer:
+        vocabulary = {token: index for index, token in enumerate(self.tokens)}
+        return Tokenizer(models.WordPiece(vocabulary, unk_token=UNKNOWN))
 
     def _tokenizer(self) -> Tokenizer:
-        vocabulary = {token: index for index, token in enumerate(self.tokens)}
-        tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token=UNKNOWN))
+        tokenizer = self._word_cutter()
         tokenizer.normalizer = normalizers.Sequence(
             [
                 normalizers.Replace(Regex(_INVISIBLE), ""),

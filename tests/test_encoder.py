@@ -6,6 +6,7 @@ import unicodedata
 from collections import defaultdict
 from itertools import pairwise
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,17 @@ def test_every_punctuation_mark_ideograph_and_nonspacing_mark_is_known():
     assert not [key for key, cut in zip(expected, found) if cut.tolist() != expected[key]]
 
 
+def test_only_distinct_words_beyond_ascii_go_through_the_normaliser(monkeypatch):
+    tokens = [PAD, UNKNOWN, START, END, "cafe", "plot", "##s", "!", ","]
+    subwords = Subwords(tokens, np.arange(len(tokens)))
+    tokenizer = Mock(wraps=subwords._tokenizer())
+    monkeypatch.setattr(Subwords, "_tokenizer", lambda _: tokenizer)
+    indices, lengths = subwords.encode(pa.array(["Café, PLOTS!", None, "café! plot"]), 512)
+    assert indices.tolist() == [2, 4, 8, 5, 6, 7, 3, 2, 3, 2, 4, 7, 5, 3]
+    assert lengths.tolist() == [7, 2, 5]
+    tokenizer.encode.assert_called_once_with(["café"], is_pretokenized=True)
+
+
 def test_embeddings_are_the_first_tokens_state(spark, any_dir):
     stored = Checkpoint(any_dir)
     expected = [

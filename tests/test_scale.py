@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift import runtime
 from starsift.errors import ConfigurationError, InputError
 from starsift.models.arrays import SparseFeatures
-from starsift.models.logistic import training_set
+from starsift.models.logistic import Objective, training_set
 from starsift.models.sums import sum_over_tasks
 from starsift.operators.enrich import enrich_reviews
 from starsift.operators.joins import Lookup, group_lookups
@@ -101,6 +101,17 @@ def test_a_training_pass_holds_one_block_at_a_time_in_any_session(spark):
         assert spark.conf.get(setting) == "64m"
 
 
+def test_training_rows_that_lie_in_one_partition_are_dealt_over_the_cores(spark):
+    def entries(ids):
+        return np.arange(len(ids)), np.zeros(len(ids), int), np.ones(len(ids))
+
+    rows, features = spark.range(0, 160_000, 1, 1), SparseFeatures(F.col("id"), entries, 1)
+    with training_set(rows, features, F.col("id") % 2) as examples:
+        assert examples.class_sizes == {0: 80_000, 1: 80_000} and examples.blocks.count() == 16
+        assert largest_share(examples.blocks) <= 1 / spark.sparkContext.defaultParallelism + 1 / 16
+        assert examples.fit(Objective()).classes == [0, 1]
+
+
 def test_enrichment_uses_no_window_and_no_python(spark, data_dir):
     plan = plan_of(enrich_reviews(inputs.reviews(spark, data_dir)))
     assert not re.search("Window|Python|Arrow|SortMergeJoin", plan)
