@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError, ModelError
+from starsift.models import log_loss
 from starsift.models.encoder import Encoder
 from starsift.models.linear import TextModel
 from starsift.models.store import load_model, load_params
+from starsift.models.sums import sum_over_tasks
 from starsift.operators.quality import labelled
 from starsift.plans import training
 from starsift.plans.experiments import VARIANTS, run_rating_experiments
 from starsift.plans.promotion import answer_with_promoted, promote_from_log
 from starsift.plans.recommender import run_recommender_training
 from starsift.plans.registry import Registry, register_rating_models
+from starsift.plans.serving import load_or_train
 from starsift.plans.text_analysis import run_text_analysis
 from starsift.plans.tracking import Run, RunLog
 from starsift.plans.training import Options, split_by_rating
@@ -137,3 +140,17 @@ def test_registering_a_name_again_leaves_none_of_its_earlier_terms(spark, tiny_d
     stored = registry.catalog()
     assert sorted(row.model_name for row in stored.models.collect()) == list(VARIANTS)
     assert dict(stored.terms.groupBy("model_name").count().collect()) == dict.fromkeys(VARIANTS, 40)
+
+
+def test_the_serving_model_is_fitted_without_holding_a_partition(spark, tmp_path, monkeypatch):
+    def bounded(blocks, summarise, shapes):
+        def small(batch):
+            assert batch.nbytes < 2 * 2**20
+            return batch
+
+        return sum_over_tasks(blocks, lambda batches: summarise(map(small, batches)), shapes)
+
+    monkeypatch.setattr(log_loss, "sum_over_tasks", bounded)
+    text = F.lit(" ".join(f"w{number}" for number in range(25))).alias("reviewtext")
+    reviews = spark.range(0, 30_000, 1, 1).select(text, (F.col("id") % 2 + 1.0).alias("overall"))
+    assert load_or_train(reviews, [], str(tmp_path)).classifier.classes == [1, 2]
