@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.errors import ModelError
 from starsift.models.arrays import lists_to_matrix, matrix_to_lists, to_lists
 from starsift.models.tfidf import Tfidf
-from starsift.operators.terms import find_terms, term_source
+from starsift.operators.terms import find_terms, per_text
 
 SOFTMAX, ONE_VS_REST = "softmax", "one_vs_rest"
 # The confidence of any other kind of model, which has no probabilities.
@@ -99,7 +99,7 @@ class TextModel:
             answers = [pa.array(part, mask=missing) for part in self.classifier.decide(scores)]
             return pa.StructArray.from_arrays(answers, ["label", "confidence"])
 
-        return F.arrow_udf(predict_text, "label int, confidence double")(term_source(text))
+        return per_text(predict_text, "label int, confidence double", text)
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """``rating, term, weight`` for each class and term, and for ``(intercept)``."""
@@ -156,7 +156,7 @@ def predict_each(models: Sequence[TextModel], text: Column) -> Column:
         return to_lists(answers, np.full(len(texts), len(models)))
 
     answers_type = "array<struct<label int, confidence double>>"
-    return F.arrow_udf(predict_texts, answers_type)(term_source(text))
+    return per_text(predict_texts, answers_type, text)
 
 
 def predict_labels(tfidf: Tfidf, classifiers: Sequence[Classifier], text: Column) -> Column:
@@ -167,4 +167,4 @@ def predict_labels(tfidf: Tfidf, classifiers: Sequence[Classifier], text: Column
         labels = [one.decide(one.scores(row, term, weight, len(texts)))[0] for one in classifiers]
         return matrix_to_lists(np.column_stack(labels))
 
-    return F.arrow_udf(label_texts, "array<int>")(term_source(text))
+    return per_text(label_texts, "array<int>", text)

@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 
 from starsift.models.arrays import SparseFeatures, log_softmax, offsets_of
 from starsift.models.sums import sum_over_tasks
+from starsift.runtime import in_pieces
 
 _BLOCKS_SCHEMA = (
     "sizes array<struct<class int, size bigint>>, "
     "labels binary, lengths binary, indices binary, `values` binary"
 )
+# The most input that one block is made from. Much smaller blocks would slow down every pass.
+_BLOCK_SOURCE_BYTES = 4 * 2**20
 # Keeps the curvature above zero for a class that is predicted with certainty.
 _LEAST_UNCERTAINTY = 1e-9
 # Few enough entries that the products of one step stay in the processor's cache.
@@ -78,14 +81,14 @@ class _Block(NamedTuple):
 
 
 def to_blocks(rows: DataFrame, features: SparseFeatures, label: Column) -> DataFrame:
-    """One block per batch of rows, with the ``sizes`` of its classes.
+    """One block per batch of rows or piece of a large one, with the ``sizes`` of its classes.
 
     Every row gets a leading feature of 1, whose weight is the intercept.
     """
     entries_of, kinds = features.entries, _stored_types(features.width)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source, labels in (batch.columns for batch in batches):
+        for source, labels in (piece.columns for piece in in_pieces(batches, _BLOCK_SOURCE_BYTES)):
             row, index, value = entries_of(source)
             lengths = np.bincount(row, minlength=len(source))
             starts = offsets_of(lengths)[:-1]

@@ -6,7 +6,6 @@ per Arrow batch, which needs no shuffle and therefore works on streams as it doe
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,9 @@ from starsift.operators.terms import (
     VocabularySpec,
     build_vocabulary,
     find_terms,
+    per_text,
     term_source,
+    text_pieces,
 )
 
 
@@ -62,10 +63,16 @@ class Tfidf:
 
     def sparse_features(self, text: Column) -> SparseFeatures:
         """The text's features, for training on them."""
-        coordinates = attrgetter("row", "term", "weight")
-        return SparseFeatures(
-            term_source(text), lambda texts: coordinates(self.features(texts)), len(self.terms)
-        )
+
+        def coordinates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            parts, first_row = [], 0
+            for piece in text_pieces(texts):
+                found = self.features(piece)
+                parts.append((first_row + found.row, found.term, found.weight))
+                first_row += len(piece)
+            return tuple(map(np.concatenate, zip(*parts)))
+
+        return SparseFeatures(term_source(text), coordinates, len(self.terms))
 
     def entries(self, text: Column) -> Column:
         """The text's known terms as an array of ``index, tf, weight``."""
@@ -81,7 +88,7 @@ class Tfidf:
             return to_lists(pa.record_batch(parts).to_struct_array(), lengths)
 
         entry_type = "array<struct<index int, tf int, weight double>>"
-        return F.arrow_udf(tfidf_entries, entry_type)(term_source(text))
+        return per_text(tfidf_entries, entry_type, text)
 
     def with_term(self, entries: DataFrame) -> DataFrame:
         """Add the ``term`` of each ``index``. A vocabulary is capped, so it can be broadcast."""

@@ -1,8 +1,9 @@
 """Counting words and word pairs across a corpus."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -13,9 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.tokens import MIN_TOKEN_LENGTH, spaced_words
+from starsift.runtime import in_pieces
 
 MAX_VOCABULARY = 2_000_000
 
+# A search for terms takes about twenty times the size of its texts, and a batch can hold 64 MB.
+_SEARCH_BYTES = 2**20
+# The counts of this much text are added up before they leave Python.
+_COUNT_BYTES = 4 * 2**20
 # The row that holds the totals over all terms and texts. No real term is empty.
 _TOTALS = ""
 _COUNTS_SCHEMA = "term string, term_count bigint, doc_freq bigint"
@@ -61,6 +67,22 @@ def term_source(text: Column) -> Column:
     return F.when(is_ascii, text.cast("string")).otherwise(spaced_words(text))
 
 
+def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Inside a task: a batch in runs of whole texts that :func:`find_terms` can afford."""
+    # A mere slice would bring the whole batch's buffer along.
+    return (pa.concat_arrays([piece]) for piece in in_pieces([texts], _SEARCH_BYTES))
+
+
+def per_text(compute: Callable[[pa.Array], pa.Array], kind: str, text: Column) -> Column:
+    """A value of type ``kind`` for each text, which ``compute`` gets in :func:`text_pieces`."""
+
+    @wraps(compute)
+    def piece_by_piece(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(piece) for piece in text_pieces(texts)])
+
+    return F.arrow_udf(piece_by_piece, kind)(term_source(text))
+
+
 def find_terms(texts: pa.Array, stop_words: Sequence[str], ngram_max: int) -> Occurrences:
     """Inside a task: the terms of :func:`text_terms`, for a batch of :func:`term_source`.
 
@@ -100,18 +122,26 @@ def count_terms(
     the long tail is never shuffled and no count is short by more than that share of the total.
     """
 
+    def count_piece(piece: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        terms, row, code = find_terms(piece, stop_words, ngram_max)
+        cells = np.sort(code * len(piece) + row)
+        once_per_text = cells[np.diff(cells, prepend=-1) > 0] // len(piece)
+        return terms, *(np.bincount(codes, minlength=len(terms)) for codes in (code, once_per_text))
+
     def count_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, row, code = find_terms(batch["text"], stop_words, ngram_max)
-            cells = np.sort(code * batch.num_rows + row)
-            once_per_text = cells[np.diff(cells, prepend=-1) > 0] // batch.num_rows
-            occurrences = np.bincount(code, minlength=len(terms))
+        for batch in in_pieces(batches, _COUNT_BYTES):
+            found, *tallies = zip(*map(count_piece, text_pieces(batch["text"])))
+            merged = pa.concat_arrays(found).dictionary_encode()
+            terms, code = merged.dictionary, merged.indices.to_numpy()
+            occurrences, doc_freq = (
+                np.bincount(code, np.concatenate(tally)).astype(np.int64) for tally in tallies
+            )
             counts = {
                 "term": pa.concat_arrays([terms, pa.array([_TOTALS], terms.type)]),
-                "term_count": np.append(occurrences, len(code)),
-                "doc_freq": np.append(np.bincount(once_per_text, minlength=len(terms)), len(batch)),
+                "term_count": np.append(occurrences, occurrences.sum()),
+                "doc_freq": np.append(doc_freq, len(batch)),
             }
-            is_kept = np.append(occurrences > max_error * len(code), True)
+            is_kept = np.append(occurrences > max_error * occurrences.sum(), True)
             yield pa.record_batch(counts).filter(is_kept)
 
     sources = texts.select(term_source(text).alias("text"))

@@ -25,6 +25,7 @@ _FIELD_BYTES = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -143,6 +144,17 @@ def partitions_for(spark: SparkSession, size: int, smallest: int, largest: int)
     return max(1, min(cores, size // smallest), math.ceil(size / largest))
 
 
+def in_pieces(batches: Iterable[Rows], max_bytes: int) -> Iterator[Rows]:
+    """Inside a task: the rows in order, in runs of at most ``max_bytes`` or of one larger row."""
+    for batch in batches:
+        if len(batch) < 2 or batch.nbytes <= max_bytes:
+            yield batch
+        else:
+            rows = math.ceil(len(batch) / math.ceil(batch.nbytes / max_bytes))
+            runs = (batch.slice(first, rows) for first in range(0, len(batch), rows))
+            yield from in_pieces(runs, max_bytes)
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Collect a table that has to be small, and fail rather than cut it short if it is not."""
     table = frame.limit(max_rows + 1).toArrow()
